@@ -6,6 +6,7 @@ from keelwatch.operators.reports import current_reports
 from keelwatch.schemas import SCORING_FIELDS
 from keelwatch.sources.csv_reports import FILINGS_CSV_SCHEMA, read_csv, write_csv
 from keelwatch.sources.html_filings import extract_html_figures
+from keelwatch.sources.pdf_filings import extract_pdf_figures
 
 
 def export_archive(archive: DataFrame, destination: str) -> DataFrame:
@@ -19,6 +20,11 @@ def store_html_filings(pages: DataFrame, destination: str) -> DataFrame:
     return write_csv(extract_html_figures(pages), f"{destination}/filings_csv/html")
 
 
+def store_pdf_filings(filings: DataFrame, destination: str) -> DataFrame:
+    """Replace the PDF part of ``destination/filings_csv``, and read that part back."""
+    return write_csv(extract_pdf_figures(filings), f"{destination}/filings_csv/pdf")
+
+
 def read_filings(spark: SparkSession, destination: str) -> DataFrame:
     """The figures of all filings stored under ``destination``, whatever their format was."""
     return read_csv(spark, f"{destination}/filings_csv/*", FILINGS_CSV_SCHEMA)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from keelwatch.functions.ratios import FEATURES, GAIN_THRESHOLD
 from keelwatch.functions.splits import random_split
 from keelwatch.jobs.statements import assemble_statements
-from keelwatch.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, importances, predict
+from keelwatch.ml import forest
 from keelwatch.ml.validation import evaluate
 from keelwatch.operators import labelling
+from keelwatch.operators.reports import most_recent_reports, with_ratios
 from keelwatch.schemas import COMPANY_YEAR, TRAINING_AMOUNTS
 from keelwatch.session import cached
 from keelwatch.sources.messages import accepted, quarantined, triage
@@ -95,7 +96,7 @@ def train_classifier(
     spark: SparkSession,
     training_table: str,
     destination: str,
-    settings: ForestSettings = DEFAULT_FOREST,
+    settings: forest.ForestSettings = forest.DEFAULT_FOREST,
     scale_by_all: bool = False,
 ) -> TrainingResult:
     """Fit the forest on a random 80% of a training table, and test it on the rest.
@@ -106,9 +107,10 @@ def train_classifier(
     table = spark.read.parquet(training_table)
     identity = ["msg_offset"] if "msg_offset" in table.columns else ["ticker", "report_date"]
     split = table.withColumn("is_train", random_split(*identity, seed=settings.seed))
-    model = fit_forest(split.where("is_train"), identity, settings, table if scale_by_all else None)
+    scale_by = table if scale_by_all else None
+    model = forest.fit_forest(split.where("is_train"), identity, settings, scale_by)
 
-    tested = predict(model, split.where("not is_train")).drop(*TRAINING_AMOUNTS, "is_train")
+    tested = forest.predict(model, split.where("not is_train")).drop(*TRAINING_AMOUNTS, "is_train")
     predictions = replace_table(tested, f"{destination}/predictions")
     test = evaluate(predictions)
     examples, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -118,5 +120,13 @@ def train_classifier(
         model,
         replace_table(metrics, f"{destination}/metrics"),
         predictions,
-        replace_table(importances(spark, model), f"{destination}/importances"),
+        replace_table(forest.importances(spark, model), f"{destination}/importances"),
     )
+
+
+def predict_most_recent(archive: DataFrame, model_path: str) -> DataFrame:
+    """The stored model's prediction for each company's last report, if its ratios are defined."""
+    ratios = with_ratios(archive).select("report_id", *COMPANY_YEAR, *FEATURES)
+    model = forest.load_model(archive.sparkSession, model_path)
+    predicted = forest.predict(model, most_recent_reports(ratios, "report_id"))
+    return predicted.select("ticker", "report_id", "year", "prediction", "probability")

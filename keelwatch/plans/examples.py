@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.ratios import FEATURES
 from keelwatch.functions.splits import company_year_bucket, random_split, stable_split
-from keelwatch.jobs.training import store_split, store_training_set
+from keelwatch.jobs.training import side_counts, store_split, store_training_set
 from keelwatch.ml.forest import scale_features
 from keelwatch.operators import labelling
 from keelwatch.operators.sequences import block_shifts
@@ -60,6 +60,12 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_split(split, scratch_folder(spark))
 
 
+def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many examples, and how many gains, the stable split puts on each side."""
+    examples = inputs.archive_examples(spark, data_dir)
+    return side_counts(examples.withColumn("is_train", stable_split()))
+
+
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's examples with each ratio in units of its standard deviation."""
     return scale_features(materialize(inputs.archive_examples(spark, data_dir)))

@@ -7,6 +7,7 @@ from keelwatch.jobs.publishing import publish_by_id, publish_delivered_csv
 from keelwatch.plans import inputs
 from keelwatch.schemas import SCORING_FIELDS
 from keelwatch.session import scratch_folder
+from keelwatch.sources.csv_reports import parse_delivered_lines
 from keelwatch.sources.messages import decode
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import FolderTopic, with_origin
@@ -27,6 +28,12 @@ def publish_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(published, SCORING_FIELDS).select("file_name", "line_no", *SCORING_FIELDS)
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that cannot be published, with the reason, to send back to their source."""
+    parsed = parse_delivered_lines(read_table(spark, data_dir, "report_csv_lines"))
+    return parsed.dropna(subset="reason").select("file_name", "line_no", "reason", "line_text")
+
+
 def parse_html_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scoring figures of every HTML filing as CSV, and read them back."""
     return store_html_filings(read_table(spark, data_dir, "filing_pages"), scratch_folder(spark))

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from keelwatch.functions.ratios import FEATURES, gain_label
 from keelwatch.functions.scoring import WEIGHTS, health_zone, score_ratios, z_score
 from keelwatch.functions.splits import stable_split
-from keelwatch.jobs.training import store_training_set, train_classifier, training_table_path
+from keelwatch.jobs.training import (
+    predict_most_recent,
+    store_training_set,
+    train_classifier,
+    training_table_path,
+)
 from keelwatch.ml import forest, validation
 from keelwatch.ml.weights import refit_weights
 from keelwatch.operators import labelling
-from keelwatch.operators.reports import most_recent_reports, with_ratios
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
 from keelwatch.session import materialize, scratch_folder
@@ -34,6 +38,20 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenth of predicted probability, how often held-out examples really gained."""
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)) / 10
+    return (
+        _predict_holdout(inputs.archive_examples(spark, data_dir))
+        .groupBy(band.alias("from_probability"))
+        .agg(
+            F.count("*").alias("examples"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("label").alias("gain_share"),
+        )
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six ratios, ranked by how much the forest relies on them."""
     training = materialize(inputs.archive_examples(spark, data_dir).where(stable_split()))
@@ -61,18 +79,13 @@ def predict_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for each company's last report, which has no label yet."""
     model_path = scratch_folder(spark)
     forest.save_model(spark, _fit_on_archive(spark, data_dir), model_path)
-
-    ratios = with_ratios(inputs.archive(spark, data_dir))
-    recent = most_recent_reports(ratios.select("report_id", *COMPANY_YEAR, *FEATURES), "report_id")
-    return forest.predict(forest.load_model(spark, model_path), recent).select(
-        "ticker", "report_id", "year", "prediction", "probability"
-    )
+    return predict_most_recent(inputs.archive(spark, data_dir), model_path)
 
 
 def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model fitted on the archive, and apply it to each message as it arrives."""
     job = LivePredictions(
-        spark, scratch_folder(spark), provide_model=lambda: _fit_on_archive(spark, data_dir)
+        spark, scratch_folder(spark), model=lambda: _fit_on_archive(spark, data_dir)
     )
     return job.catch_up(inputs.topic(data_dir))
 

@@ -125,6 +125,12 @@ def yearly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_archive_board(inputs.archive(spark, data_dir), scratch_folder(spark))
 
 
+def current_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored top five per year among current reports, so no company holds two places."""
+    archive = inputs.archive(spark, data_dir)
+    return store_archive_board(archive, scratch_folder(spark), current_only=True)
+
+
 def sector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five healthiest companies of every sector and year, ties included."""
     scored = with_sector(inputs.known_scores(spark, data_dir), inputs.companies(spark, data_dir))

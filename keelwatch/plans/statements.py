@@ -82,6 +82,11 @@ def missing_statement_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skipped_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies of the universe that assembly skips, or whose undated lines it ignores."""
+    return assembly.assembly_skips(inputs.companies(spark, data_dir), _sheets(spark, data_dir))
+
+
 def publish_statement_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble and publish the universe's reports, and return them as a reader decodes them."""
     folder = scratch_folder(spark)

@@ -4,9 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.schemas import SCORING_AMOUNTS
-from keelwatch.sources.figures import label_of, parse_figure, tidy, unit_exponent
-
-FILING_KEY = ("filing_id", "ticker", "year")
+from keelwatch.sources.figures import FILING_KEY, label_of, parse_figure, tidy, unit_exponent
 
 # Possessive quantifiers keep matching linear, and off the stack, on pages of any length.
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"

@@ -28,8 +28,8 @@ class LiveScores(RowwiseJob):
 class LivePredictions(RowwiseJob):
     """Appends the forest's prediction for each report to ``predictions``.
 
-    ``provide_model`` is called before the very first start only. Its model is stored with the
-    stream's progress, so a restart goes on with the same one even if a newer one exists.
+    ``model`` is called before the very first start only. What it returns is stored with the
+    stream's progress, so a restart goes on with the same model even if a newer one exists.
     """
 
     table = "predictions"
@@ -41,15 +41,15 @@ class LivePredictions(RowwiseJob):
         destination: str,
         progress: str | None = None,
         *,
-        provide_model: Callable[[], PipelineModel],
+        model: Callable[[], PipelineModel],
     ):
         super().__init__(spark, destination, progress)
-        self.provide_model = provide_model
+        self._provide_model = model
         self._model_path = f"{self.progress}/model"
 
     def prepare(self) -> None:
         if not has_model(self.spark, self._model_path):
-            save_model(self.spark, self.provide_model(), self._model_path)
+            save_model(self.spark, self._provide_model(), self._model_path)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         reports = decode(messages, [*COMPANY_YEAR, *TRAINING_AMOUNTS]).where(is_identified())
