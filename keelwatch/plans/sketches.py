@@ -67,6 +67,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers with about 1% or more of all messages, which distort means and labels.
 
     Sketches are merged in lanes first, so the last task gets a few of them and not one per file.
+    The last merge has a constant key because Spark fails on combining no sketches at all.
     """
     accumulate = F.expr(f"approx_top_k_accumulate(ticker, {_TRACKED_TICKERS})")
     combine = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TICKERS})")
@@ -75,8 +76,8 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.sent_reports(spark, data_dir, COMPANY_YEAR)
         .groupBy(F.spark_partition_id() % _SKETCH_LANES)
         .agg(accumulate.alias("sketch"), F.count("*").alias("messages"))
+        .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("messages").alias("total_messages"))
-        .where(F.col("total_messages") > 0)
         .select(F.inline(estimate), "total_messages")
         .toDF("ticker", "messages", "total_messages")
         .where(F.col("messages") >= F.col("total_messages") * _HEAVY_SHARE)
