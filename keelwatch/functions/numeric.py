@@ -28,6 +28,24 @@ def finite_or_zero(value: Column | str) -> Column:
     return finite(value).otherwise(0.0)
 
 
+def two_decimals(value: Column | str) -> Column:
+    """What ``round(value, 2)`` gives, or null if the value is not finite.
+
+    Spark rounds a double by printing it as a decimal, which costs as much as the rest of a score.
+    That only matters close to half a cent or for huge values, so only those are left to it.
+    """
+    cents = column(value) * 100
+    nearest = F.rint(cents)
+    is_clear = (F.abs(cents - nearest) < 0.499) & (F.abs(cents) < 1e12)
+    # Adding 0 turns -0.0 into the 0.0 that round gives.
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(F.round(finite(value), 2))
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient, or null if the divisor is 0 or the result is not finite."""
     return finite(F.try_divide(dividend, divisor))
+
+
+def deviation(name: str) -> Column:
+    """A group's sample deviation; null if all values are equal, where it would be mere noise."""
+    return F.when(F.min(name) < F.max(name), F.stddev_samp(name))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelwatch.functions.numeric import column, finite
+from keelwatch.functions.numeric import column, finite, two_decimals
 
 # The published weights of the five ratios, and the published limits of the grey zone.
 WEIGHTS = {"x1": 1.2, "x2": 1.4, "x3": 3.3, "x4": 0.6, "x5": 1.0}
@@ -59,7 +59,7 @@ def z_score(weights: Mapping[str, float] = WEIGHTS) -> Column:
     spoil the statistics of its peers.
     """
     first, *others = score_terms(weights).values()
-    return F.round(finite(sum(others, first)), 2)
+    return two_decimals(sum(others, first))
 
 
 def health_zone(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators.reports import current_reports
 from keelwatch.schemas import SCORING_FIELDS
+from keelwatch.session import spread
 from keelwatch.sources.csv_reports import FILINGS_CSV_SCHEMA, read_csv, write_csv
 from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.pdf_filings import extract_pdf_figures
@@ -17,7 +18,8 @@ def export_archive(archive: DataFrame, destination: str) -> DataFrame:
 
 def store_html_filings(pages: DataFrame, destination: str) -> DataFrame:
     """Replace the HTML part of ``destination/filings_csv``, and read that part back."""
-    return write_csv(extract_html_figures(pages), f"{destination}/filings_csv/html")
+    figures = extract_html_figures(spread(pages, "filing_id"))
+    return write_csv(figures, f"{destination}/filings_csv/html")
 
 
 def store_pdf_filings(filings: DataFrame, destination: str) -> DataFrame:

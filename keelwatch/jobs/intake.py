@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.lookup import narrow_to
+from keelwatch.operators.lookup import pruning_filter
 from keelwatch.operators.reports import current_reports, latest, with_finite_amounts
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, report_schema
 from keelwatch.session import cached, materialize
@@ -63,8 +63,8 @@ class CompactedLedger:
             self._offsets.write(number, decoded)
             arrived = current_reports(decoded, "msg_offset", F.count("*").alias("messages"))
             if done:
-                both = arrived.unionByName(narrow_to(self.read(), decoded, "year"))
-                versions = both.withColumnRenamed("messages", "_part")
+                held = self.read().where(pruning_filter(decoded, "year"))
+                versions = arrived.unionByName(held).withColumnRenamed("messages", "_part")
                 total = F.sum("_part").alias("messages")
                 arrived = latest(versions, COMPANY_YEAR, "msg_offset", total)
             self._reports.write(number, arrived)
@@ -104,9 +104,10 @@ class ReportArchive:
         """Let the last message of each company and year replace the stored report, whole."""
         figures = ["msg_offset", "report_date", *AMOUNTS]
         decoded = decode(messages).withColumn("report_date", parse_day("report_date"))
-        arrived = materialize(current_reports(decoded.select(*COMPANY_YEAR, *figures), "msg_offset"))
+        sent = decoded.select(*COMPANY_YEAR, *figures)
+        arrived = materialize(current_reports(sent, "msg_offset"))
 
-        held = narrow_to(self._reports.read_last_by_partition(), arrived, "year")
+        held = self._reports.read_last_by_partition().where(pruning_filter(arrived, "year"))
         offers = arrived.select(*COMPANY_YEAR, F.struct(*figures).alias("offer"))
         stays = F.col("offer").isNull() | (F.col("msg_offset") >= F.col("offer.msg_offset"))
         winner = F.when(stays, F.struct(*figures)).otherwise(F.col("offer"))

@@ -1,13 +1,11 @@
 """Publish reports from any of their sources as JSON messages."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.jobs.statements import assemble_statements
 from keelwatch.session import materialize
-from keelwatch.sources.csv_reports import parse_delivered_lines
+from keelwatch.sources.csv_reports import data_lines, parse_lines, rejected_lines
 from keelwatch.sources.tables import replace_table
 from keelwatch.sources.topics import Topic, outgoing
 
@@ -17,28 +15,29 @@ def publish_by_id(reports: DataFrame, identifier: str, topic: Topic) -> None:
     topic.publish(outgoing(reports, identifier, [identifier]))
 
 
-def publish_sorted(reports: DataFrame, order: Sequence[str], topic: Topic) -> None:
-    """Publish reports in the order of the columns that identify them."""
-    ordered = materialize(reports.orderBy(*order))
-    topic.publish(outgoing(ordered, F.monotonically_increasing_id(), order))
-
-
 def publish_statements(
     universe: DataFrame, lines: DataFrame, prices: DataFrame, topic: Topic, destination: str
 ) -> None:
-    """Assemble and publish one report per company and statement date.
+    """Assemble and publish one report per company and statement date, each company's in order.
 
     What assembly skips is recorded in ``destination/skipped``.
     """
+    origin = ["ticker", "report_date"]
     reports = assemble_statements(universe, lines, prices, destination)
-    publish_sorted(reports, ["ticker", "report_date"], topic)
+    numbered = _with_position(reports.repartition("ticker").sortWithinPartitions(*origin))
+    topic.publish(outgoing(numbered, "position", origin))
 
 
 def publish_delivered_csv(lines: DataFrame, topic: Topic, destination: str) -> None:
-    """Publish each acceptable CSV line. The others go to ``destination/quarantine``."""
-    is_rejected = F.col("reason").isNotNull()
-    parsed = parse_delivered_lines(lines)
-    parsed = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-    rejected = parsed.where(is_rejected).select(*lines.columns, "reason")
-    replace_table(rejected, f"{destination}/quarantine")
-    publish_sorted(parsed.where(~is_rejected), ["file_name", "line_no"], topic)
+    """Publish the acceptable CSV lines in order. The others go to ``destination/quarantine``."""
+    origin, is_accepted = ["file_name", "line_no"], F.col("reason").isNull()
+    parsed = parse_lines(data_lines(lines).orderBy(*origin))
+    rejected_text = F.when(~is_accepted, F.col("line_text"))
+    numbered = _with_position(parsed.withColumn("line_text", rejected_text))
+    replace_table(rejected_lines(numbered), f"{destination}/quarantine")
+    topic.publish(outgoing(numbered.where(is_accepted), "position", origin))
+
+
+def _with_position(ordered: DataFrame) -> DataFrame:
+    """Number sorted rows, and store the numbers so that every later read sees the same ones."""
+    return materialize(ordered.withColumn("position", F.monotonically_increasing_id()))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.functions.numeric import deviation
 from keelwatch.functions.ratios import FEATURES
 from keelwatch.functions.splits import SEED
 from keelwatch.session import cached, in_parallel
@@ -95,13 +96,10 @@ def scale_features(examples: DataFrame) -> DataFrame:
 
     ``examples`` are read twice, so pass them materialized.
     """
-    if examples.isEmpty():
-        return examples
-    assembled = _assembler().transform(examples)
-    scaled = _scaler().fit(assembled).transform(assembled)
-    values = {name: F.col("features")[position] for position, name in enumerate(FEATURES)}
-    unpacked = scaled.withColumn("features", vector_to_array("features")).withColumns(values)
-    return unpacked.select(*examples.columns)
+    units = examples.agg(*(deviation(name).alias(name) for name in FEATURES)).first()
+    return examples.withColumns(
+        {name: F.col(name) / units[name] if units[name] else F.lit(0.0) for name in FEATURES}
+    )
 
 
 def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import replace
 from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from keelwatch.functions.splits import md5_bucket
+from keelwatch.functions.splits import md5_bucket, stable_split
 from keelwatch.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, fit_forests, predict
-from keelwatch.session import in_parallel
+from keelwatch.session import in_parallel, materialize
 from keelwatch.sources.tables import literal_table
 
 DEPTHS = (3, 5, 8)
@@ -29,6 +29,34 @@ def evaluate(predictions: DataFrame) -> Row:
     ).first()
 
 
+def predict_holdout(
+    examples: DataFrame, identity: Sequence[str], settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """The test side of the stable split, predicted by a forest that saw only the other side."""
+    split = materialize(examples.withColumn("is_train", stable_split()))
+    model = fit_forest(split.where("is_train"), identity, settings)
+    return predict(model, split.where("not is_train").drop("is_train"))
+
+
+def calibration(predictions: DataFrame) -> DataFrame:
+    """Per tenth of predicted probability, how often the examples really gained."""
+    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)) / 10
+    return predictions.groupBy(band.alias("from_probability")).agg(
+        F.count("*").alias("examples"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("gain_share"),
+    )
+
+
+def confusion_counts(predictions: DataFrame, *group: Column | str) -> DataFrame:
+    """Per group and true label: the ``examples``, and how many were predicted to gain, or right."""
+    return predictions.groupBy(*group, "label").agg(
+        F.count("*").alias("examples"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_gain"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
+    )
+
+
 def cross_validate_depths(
     examples: DataFrame,
     identity: Sequence[str],

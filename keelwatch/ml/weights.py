@@ -5,7 +5,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.scoring import WEIGHTS
+from keelwatch.functions.ratios import gain_label
+from keelwatch.functions.scoring import WEIGHTS, score_ratios
+from keelwatch.operators.labelling import with_next_year_return
+from keelwatch.schemas import COMPANY_YEAR
+from keelwatch.session import materialize
 from keelwatch.sources.tables import literal_table
 
 PENALTY = 0.00005
@@ -17,13 +21,21 @@ _SCHEMA = (
 )
 
 
+def weight_examples(reports: DataFrame, sequence: str) -> DataFrame:
+    """``x1`` to ``x5`` and the ``label`` of each current report that has all of them."""
+    ratios = reports.withColumns(score_ratios())
+    priced = ratios.select(sequence, *COMPANY_YEAR, *_RATIOS, "close_price")
+    returns = with_next_year_return(priced, sequence)
+    return returns.select(*_RATIOS, gain_label("yearly_return").alias("label")).dropna()
+
+
 def refit_weights(examples: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """A logistic model of ``label`` on the unscaled ``x1`` to ``x5``, as one row.
 
     It minimises ``objective``: the mean log loss plus ``penalty`` times the sum of the squared
     weights. Without both labels there is no minimum, and the model's columns are null.
-    Pass ``examples`` materialized.
     """
+    examples = materialize(examples)
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     fitted = [None] * (len(_RATIOS) + 2)
     if 0 < positives < count:

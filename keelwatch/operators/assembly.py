@@ -56,6 +56,13 @@ def dated_records(sheets: DataFrame) -> DataFrame:
     )
 
 
+def income_dates(lines: DataFrame) -> DataFrame:
+    """The ``ticker``, ``report_date`` and ``year`` of every dated income statement."""
+    dated = lines.where(F.col("statement_type") == INCOME).dropna(subset="report_date")
+    days = dated.select("ticker", "report_date").distinct()
+    return days.withColumn("year", F.year("report_date"))
+
+
 def statement_coverage(sheets: DataFrame) -> DataFrame:
     """Per ticker: which statements it has at all, and on how many dates."""
     dated = F.col("report_date").isNotNull()
@@ -118,17 +125,19 @@ def with_close_price(reports: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``close_price`` and its ``price_source``: the report's day, its year's mean, or 0.
 
     A day or year that has rows but no usable close gives null and does not fall back further.
-    Both joins are on unique keys, and both read the same shuffle of the prices.
+    A ticker's year, which has 366 closes at most, becomes one row, so the prices are read once
+    and there is one join.
     """
-    closes = daily_closes(prices)
-    on_day = closes.select(
-        "ticker", F.col("price_date").alias("report_date"), "close", F.lit(True).alias("traded")
+    by_day = F.map_from_entries(F.collect_list(F.struct("price_date", "close")))
+    years = (
+        daily_closes(prices)
+        .groupBy("ticker", F.year("price_date").alias("year"))
+        .agg(by_day.alias("closes"), F.avg("close").alias("mean_close"))
     )
-    traded, has_year = F.col("traded"), F.col("trading_days").isNotNull()
-    price = F.when(traded, F.col("close")).when(has_year, F.col("mean_close")).otherwise(0.0)
+    day, closes = F.col("report_date"), F.col("closes")
+    traded, has_year = F.map_contains_key(closes, day), closes.isNotNull()
+    price = F.when(traded, closes[day]).when(has_year, F.col("mean_close")).otherwise(0.0)
     source = F.when(traded, "exact_day").when(has_year, "year_mean").otherwise("none")
-    return (
-        reports.join(on_day, ["ticker", "report_date"], "left")
-        .join(yearly_closes(closes), ["ticker", "year"], "left")
-        .select(*reports.columns, price.alias("close_price"), source.alias("price_source"))
+    return reports.join(years, ["ticker", "year"], "left").select(
+        *reports.columns, price.alias("close_price"), source.alias("price_source")
     )

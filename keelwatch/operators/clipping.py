@@ -8,28 +8,24 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.moments import is_outlier
 from keelwatch.functions.scoring import ANOMALY_DEVIATIONS
+from keelwatch.limits import max_group_rows
 from keelwatch.operators.benchmarks import BY_YEAR, benchmarks
 from keelwatch.operators.lookup import attach, join_on
 from keelwatch.session import materialize
 
-MAX_SCORES_PER_TASK = 200_000
-
 
 def clip_scores(
-    counts: DataFrame,
-    group: Sequence[str] = BY_YEAR,
-    deviations: float = ANOMALY_DEVIATIONS,
-    max_scores_per_task: int = MAX_SCORES_PER_TASK,
+    counts: DataFrame, group: Sequence[str] = BY_YEAR, deviations: float = ANOMALY_DEVIATIONS
 ) -> DataFrame:
     """``score_counts`` with ``removed_in``: the pass that removes the score, null if it stays.
 
     While a group has more distinct scores than one task should hold, each pass is an aggregation
     and a join. Once it fits, its remaining passes run inside one task.
     """
+    is_crowded = F.col("count") > max_group_rows(counts.sparkSession)
     finished, remaining, passes = [], materialize(counts), 0
     while True:
-        sizes = remaining.groupBy(*group).count()
-        oversized = materialize(sizes.where(F.col("count") > max_scores_per_task).drop("count"))
+        oversized = materialize(remaining.groupBy(*group).count().where(is_crowded).drop("count"))
         if oversized.isEmpty():
             result = _clip_in_tasks(remaining, group, deviations, passes)
             for part in finished:

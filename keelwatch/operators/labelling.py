@@ -1,8 +1,6 @@
 """Turn reports into training examples: six ratios and whether the price rose afterwards."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import positive
@@ -16,17 +14,17 @@ from keelwatch.functions.ratios import (
 )
 from keelwatch.operators.reports import current_with_next_year, is_identified, with_filled_amounts
 from keelwatch.operators.sequences import block_shifts, with_neighbour
+from keelwatch.schemas import COMPANY_YEAR
+from keelwatch.session import materialize
 
 OUTCOME_COLUMNS = ("next_year_price", "yearly_return", "label")
 
 
-def with_next_report_price(
-    reports: DataFrame, sequence: str, shifts: Sequence[int] | None = None
-) -> DataFrame:
+def with_next_report_price(reports: DataFrame, sequence: str) -> DataFrame:
     """Fill the amounts and add the price of the ticker's next report as ``next_year_price``.
 
     Reports follow each other by year, then ``sequence``, so the next one may be a repeat of the
-    same year or lie several years ahead. Pass ``shifts`` if measuring ``reports`` is costly.
+    same year or lie several years ahead. ``reports`` are read more than once.
     """
     paired = with_neighbour(
         with_filled_amounts(reports),
@@ -34,7 +32,7 @@ def with_next_report_price(
         values=["close_price"],
         keys=["ticker"],
         order=["year", sequence],
-        shifts=block_shifts(reports, sequence) if shifts is None else shifts,
+        shifts=block_shifts(reports, sequence),
     )
     return paired.withColumn("next_year_price", F.col("_next.close_price")).drop("_next")
 
@@ -86,15 +84,23 @@ def label_by_next_date(reports: DataFrame, threshold: float = GAIN_THRESHOLD) ->
     return usable_examples(priced, threshold)
 
 
-def labelling_outcome(threshold: float = GAIN_THRESHOLD) -> Column:
-    """Why a row of ``with_next_report_price`` is no example, or which label it gets."""
+def labelling_outcomes(
+    reports: DataFrame, sequence: str, threshold: float = GAIN_THRESHOLD
+) -> DataFrame:
+    """Each report's ``year`` and ``outcome`` in ``label_by_next_report``: its label, or why not."""
     price, next_price = F.col("close_price"), F.col("next_year_price")
-    return (
-        F.when(~is_identified(), "quarantined")
-        .when(next_price.isNull(), "no_next_report")
-        .when(F.col("report_date").isNull(), "no_report_date")
+    own_flaw = (
+        F.when(F.col("report_date").isNull(), "no_report_date")
         .when(has_zero_divisor(), "zero_divisor")
         .when(price == 0, "zero_price")
-        .when(F.try_divide(next_price - price, price) > threshold, "label_1")
-        .otherwise("label_0")
     )
+    label = F.when(F.try_divide(next_price - price, price) > threshold, "label_1")
+    outcome = F.when(next_price.isNull(), "no_next_report").otherwise(
+        F.coalesce("flaw", label.otherwise("label_0"))
+    )
+    checked = materialize(
+        with_filled_amounts(reports).select(sequence, *COMPANY_YEAR, price, own_flaw.alias("flaw"))
+    )
+    priced = with_next_report_price(checked.where(is_identified()), sequence)
+    quarantined = checked.where(~is_identified()).select("year", F.lit("quarantined"))
+    return priced.select("year", outcome.alias("outcome")).union(quarantined)

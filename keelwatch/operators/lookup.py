@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from keelwatch.limits import max_broadcast_bytes, max_group_rows
 from keelwatch.session import materialize
 
-BROADCAST_SETTING = "spark.keelwatch.maxBroadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 # Any key outside the busiest 10,000 holds less than a ten-thousandth of the rows.
-_BUSY_KEYS = 10_000
+_MAX_BUSY_KEYS = 10_000
 
 _MAX_LISTED_VALUES = 1000
 
@@ -22,32 +20,46 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    busy_keys: int = _BUSY_KEYS,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a lookup with at most one row per key. Null keys match each other.
 
-    The lookup is computed and measured first. If it fits ``spark.keelwatch.maxBroadcastBytes``
-    it is broadcast and ``rows`` are not shuffled at all. Otherwise only the entries of the
-    ``busy_keys`` most frequent keys are broadcast, and the other rows, among which no key is
-    hot, go through a shuffle. Pass ``busy_keys=0`` if no key of ``rows`` can be hot.
+    The lookup is computed and measured first. If it fits the broadcast limit, ``rows`` are not
+    shuffled at all. Otherwise only the entries of the ``busy_keys`` are broadcast, and the other
+    rows go through a shuffle. Pass ``skewed=False`` if no key of ``rows`` can be busy.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if _size_in_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    if not busy_keys:
-        return join_on(rows, lookup, keys, how)
 
-    frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busy = F.broadcast(materialize(frequency.orderBy(F.desc("_rows")).limit(busy_keys)))
-    busy_rows, busy_entries = (join_on(side, busy, keys, "left_semi") for side in (rows, lookup))
-    calm_rows, calm_entries = (join_on(side, busy, keys, "left_anti") for side in (rows, lookup))
+    busy = busy_keys(rows, keys) if skewed else None
+    if busy is None:
+        return join_on(rows, lookup, keys, how)
+    busy_rows, calm_rows = split_by_keys(rows, busy)
+    busy_entries, calm_entries = split_by_keys(lookup, busy)
     return join_on(busy_rows, F.broadcast(busy_entries), keys, how).unionByName(
         join_on(calm_rows, calm_entries, keys, how)
     )
 
 
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than one task should get, 10,000 at most; None if there are none."""
+    frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = frequency.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+    busy = materialize(crowded.orderBy(F.desc("_rows")).limit(_MAX_BUSY_KEYS).drop("_rows"))
+    return None if busy.isEmpty() else busy
+
+
+def split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``busy_keys``, and all other rows. Neither side is shuffled."""
+    listed = F.broadcast(busy)
+    return (
+        join_on(rows, listed, busy.columns, "left_semi"),
+        join_on(rows, listed, busy.columns, "left_anti"),
+    )
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -57,16 +69,16 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def narrow_to(stored: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """Skip stored rows whose ``name`` does not occur in ``wanted``, if that has few values.
+def pruning_filter(wanted: DataFrame, name: str) -> Column:
+    """A filter on ``name`` that passes at least the values that occur in ``wanted``.
 
-    The filter reaches the scan, where it prunes folders and row groups. With more than a
-    thousand values there is little to prune, and all of ``stored`` is returned.
+    It reaches the scan of another table, where it prunes folders and row groups ahead of a join.
+    With more than a thousand values there is little to prune, and it passes every row.
     """
     values = wanted.select(name).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
     if len(values) > _MAX_LISTED_VALUES:
-        return stored
-    return stored.where(F.col(name).isin([value for (value,) in values]))
+        return F.lit(True)
+    return F.col(name).isin([value for (value,) in values])
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

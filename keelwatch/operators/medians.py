@@ -9,25 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelwatch.limits import max_group_rows
 from keelwatch.operators.lookup import attach, join_on
 from keelwatch.session import materialize
 
-MAX_VALUES_PER_TASK = 100_000
-
 _SKETCH_ACCURACY = 1000
 _SLICES = 200
 
 
-def exact_medians(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The ``median`` of each group's non-null values; for an even count, the middle two's mean.
 
     Each pass cuts a group's candidates into slices at sketched quantiles and keeps the slices
-    that hold a middle position. ``rows`` are read more than once, so pass them materialized.
+    that hold a middle position, until one task may hold what is left of the group.
     """
     present = rows.dropna(subset=value)
     candidates = materialize(present.groupBy(*group, value).agg(F.count("*").alias("_copies")))
@@ -39,7 +33,8 @@ def exact_medians(
             F.count("*").alias("_distinct"),
         )
     )
-    while not middles.where(F.col("_distinct") > max(max_values_per_task, 2)).isEmpty():
+    is_crowded = F.col("_distinct") > max(max_group_rows(rows.sparkSession), 2)
+    while not middles.where(is_crowded).isEmpty():
         candidates, middles = _narrow(candidates, middles, group, value)
 
     position = F.sum("_copies").over(Window.partitionBy(*group).orderBy(value))

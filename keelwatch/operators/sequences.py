@@ -9,9 +9,12 @@ results equal those of the plain window.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keelwatch.limits import max_group_rows
+from keelwatch.operators.lookup import busy_keys, split_by_keys
+
 _MAX_BLOCK_BITS = 21
 
 
@@ -19,10 +22,11 @@ def block_shifts(rows: DataFrame, sequence: str) -> list[int]:
     """Right shifts that turn a unique ``sequence`` into nested blocks, finest first.
 
     The bits of the sequence's range are shared evenly among the levels. A block therefore has
-    about the square root of the range as members at most, and never more than 2 ** 21.
+    about the square root of the range as members at most, and never more than 2 ** 21. There are
+    no shifts, and the operators use plain windows, if one task may hold all of the rows.
     """
-    low, high = rows.agg(F.min(sequence), F.max(sequence)).first()
-    return shifts_for_range(low or 0, high or 0)
+    count, low, high = rows.agg(F.count("*"), F.min(sequence), F.max(sequence)).first()
+    return shifts_for_range(low, high) if count > max_group_rows(rows.sparkSession) else []
 
 
 def shifts_for_range(low: int, high: int) -> list[int]:
@@ -44,25 +48,20 @@ def with_neighbour(
     """Add the struct ``name`` with the ``values`` of the key's next (or previous) row.
 
     ``order`` ends with the unique sequence column. The struct is null if there is no such row.
-    At every level only the last row of each block is still without a neighbour. It goes on to
-    the next level as the block's delegate and takes along the values of the block's first row.
+    Only busy keys are cut into blocks; the rows of all others are shuffled once. With ``shifts``,
+    ``rows`` are read up to three times.
     """
     *outer, sequence = order
     sort = [F.desc(part) if backwards else F.asc(part) for part in order]
-    scopes = [[*keys, *outer, F.shiftright(sequence, shift)] for shift in shifts] + [list(keys)]
+    in_key = F.lead(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(*sort))
+    busy = busy_keys(rows, keys) if shifts else None
+    if busy is None:
+        return rows.withColumn(name, in_key)
 
-    rows = rows.withColumns({"_head": F.struct(*values), name: F.lit(None)})
-    for scope in scopes:
-        set_aside = F.when(F.col(name).isNotNull(), F.col(sequence))
-        window = Window.partitionBy(*scope, set_aside).orderBy(*sort)
-        from_start = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, F.lead("_head").over(window)),
-                "_head": F.first("_head").over(from_start),
-            }
-        )
-    return rows.drop("_head")
+    busy_rows, calm_rows = split_by_keys(rows, busy)
+    scopes = [[*keys, *outer, F.shiftright(sequence, shift)] for shift in shifts] + [list(keys)]
+    linked = _link_blocks(busy_rows, name, values, scopes, sequence, sort)
+    return calm_rows.withColumn(name, in_key).unionByName(linked)
 
 
 def with_totals_before(
@@ -77,7 +76,8 @@ def with_totals_before(
     ``rows`` are read twice, so pass them cached or materialized.
     """
     blocks = {f"_block{i}": F.shiftright(sequence, shift) for i, shift in enumerate(shifts)}
-    return totals_by_block(rows.withColumns(blocks), values, keys, [sequence, *blocks]).drop(*blocks)
+    totals = totals_by_block(rows.withColumns(blocks), values, keys, [sequence, *blocks])
+    return totals.drop(*blocks)
 
 
 def totals_by_block(
@@ -142,6 +142,34 @@ def with_best_before(
     )
 
 
+def _link_blocks(
+    rows: DataFrame,
+    name: str,
+    values: Sequence[str],
+    scopes: Sequence[Sequence[Column | str]],
+    sequence: str,
+    sort: Sequence[Column],
+) -> DataFrame:
+    """Look for each row's neighbour in ever wider scopes.
+
+    In every scope only the last row is still without a neighbour. It goes on to the next level
+    as the block's delegate and takes along the values of the block's first row. The other rows
+    are set aside in partitions of their own.
+    """
+    rows = rows.withColumns({"_head": F.struct(*values), name: F.lit(None)})
+    for scope in scopes:
+        set_aside = F.when(F.col(name).isNotNull(), F.col(sequence))
+        window = Window.partitionBy(*scope, set_aside).orderBy(*sort)
+        from_start = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.withColumns(
+            {
+                name: F.coalesce(name, F.lead("_head").over(window)),
+                "_head": F.first("_head").over(from_start),
+            }
+        )
+    return rows.drop("_head")
+
+
 def _earlier_rows(scope: Sequence[str], order: str) -> WindowSpec:
     window = Window.partitionBy(*scope).orderBy(F.asc_nulls_first(order))
     return window.rowsBetween(Window.unboundedPreceding, -1)

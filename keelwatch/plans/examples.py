@@ -8,7 +8,6 @@ from keelwatch.functions.splits import company_year_bucket, random_split, stable
 from keelwatch.jobs.training import side_counts, store_split, store_training_set
 from keelwatch.ml.forest import scale_features
 from keelwatch.operators import labelling
-from keelwatch.operators.sequences import block_shifts
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR, TRAINING_AMOUNTS
 from keelwatch.session import materialize, scratch_folder
@@ -32,16 +31,10 @@ def consecutive_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every message on its way into the training table, counted per year."""
-    messages = inputs.topic(data_dir).read(spark)
-    decoded = decode(messages, [*COMPANY_YEAR, "report_date", *TRAINING_AMOUNTS])
-    # Without its ticker, a message that lacks a year cannot come between a company's reports.
-    kept_apart = decoded.withColumn("ticker", F.when(F.col("year").isNotNull(), F.col("ticker")))
-    shifts = block_shifts(messages, "msg_offset")
-    return (
-        labelling.with_next_report_price(kept_apart, "msg_offset", shifts)
-        .groupBy("year", labelling.labelling_outcome().alias("outcome"))
-        .agg(F.count("*").alias("messages"))
-    )
+    fields = [*COMPANY_YEAR, "report_date", *TRAINING_AMOUNTS]
+    decoded = decode(inputs.topic(data_dir).read(spark), fields)
+    outcomes = labelling.labelling_outcomes(decoded, "msg_offset")
+    return outcomes.groupBy("year", "outcome").agg(F.count("*").alias("messages"))
 
 
 def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from keelwatch.jobs.publishing import publish_by_id, publish_delivered_csv
 from keelwatch.plans import inputs
 from keelwatch.schemas import SCORING_FIELDS
 from keelwatch.session import scratch_folder
-from keelwatch.sources.csv_reports import parse_delivered_lines
+from keelwatch.sources.csv_reports import data_lines, parse_lines, rejected_lines
 from keelwatch.sources.messages import decode
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import FolderTopic, with_origin
@@ -29,9 +29,8 @@ def publish_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines that cannot be published, with the reason, to send back to their source."""
-    parsed = parse_delivered_lines(read_table(spark, data_dir, "report_csv_lines"))
-    return parsed.dropna(subset="reason").select("file_name", "line_no", "reason", "line_text")
+    """The delivered lines that cannot be published, with the reason, for their sender to fix."""
+    return rejected_lines(parse_lines(data_lines(read_table(spark, data_dir, "report_csv_lines"))))
 
 
 def parse_html_filings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,13 @@
 """The topic of report messages, read as a table: decoding, cleaning, merging and auditing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.functions.scoring import health_zone, z_score
+from keelwatch.analytics import feed
 from keelwatch.jobs.intake import CompactedLedger, ReportArchive, route_messages
 from keelwatch.jobs.publishing import publish_by_id
-from keelwatch.operators.ranking import leaders
-from keelwatch.operators.reports import current_scores, latest, scores
 from keelwatch.plans import inputs
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, SCORING_FIELDS
-from keelwatch.session import materialize, scratch_folder
+from keelwatch.session import scratch_folder
 from keelwatch.sources.messages import decode, parse_day
 from keelwatch.sources.topics import FolderTopic, with_origin
 
@@ -56,99 +53,21 @@ def upsert_report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year and amount: how often it is missing or zero, and for how many companies.
-
-    The amounts stay side by side until the yearly totals, so no message is multiplied by twelve.
-    """
-    per_company = (
-        inputs.sent_reports(spark, data_dir, [*COMPANY_YEAR, *AMOUNTS])
-        .groupBy(*COMPANY_YEAR)
-        .agg(
-            F.count("*").alias("messages"),
-            *(F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in AMOUNTS),
-            *(F.count_if(F.col(name) == 0).alias(f"zero_{name}") for name in AMOUNTS),
-        )
-    )
-    per_year = per_company.groupBy("year").agg(F.array(*map(_completeness, AMOUNTS)).alias("fields"))
-    return per_year.select("year", F.inline("fields"))
+    """Per year and amount: how often senders leave it out or send 0, and for how many companies."""
+    return feed.field_completeness(inputs.sent_reports(spark, data_dir, [*COMPANY_YEAR, *AMOUNTS]))
 
 
 def archive_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company years that only the archive or only the topic has, or that they score apart."""
-    archived = current_scores(inputs.archive(spark, data_dir), "report_id")
-    sent = current_scores(inputs.sent_reports(spark, data_dir, SCORING_FIELDS), "msg_offset")
-    status = (
-        F.when(F.col("msg_offset").isNull(), "archive_only")
-        .when(F.col("report_id").isNull(), "topic_only")
-        .when(~F.col("archive_z").eqNullSafe(F.col("topic_z")), "score_differs")
-    )
-    return (
-        archived.withColumnRenamed("z_score", "archive_z")
-        .join(sent.withColumnRenamed("z_score", "topic_z"), list(COMPANY_YEAR), "full")
-        .select(*COMPANY_YEAR, status.alias("status"), "archive_z", "topic_z")
-        .dropna(subset="status")
-    )
+    sent = inputs.sent_reports(spark, data_dir, SCORING_FIELDS)
+    return feed.disagreements(inputs.archive(spark, data_dir), sent)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """For reports whose figures were corrected: score and zone of the first and last message."""
-    versions = (
-        inputs.sent_reports(spark, data_dir, [*COMPANY_YEAR, *AMOUNTS])
-        .groupBy(*COMPANY_YEAR, *AMOUNTS)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-        )
-    )
-    return (
-        versions.withColumn("z_score", z_score())
-        .groupBy(*COMPANY_YEAR)
-        .agg(
-            F.sum("copies").alias("messages"),
-            F.count("*").alias("versions"),
-            F.min_by("z_score", "first_offset").alias("first_z"),
-            F.max_by("z_score", "last_offset").alias("last_z"),
-        )
-        .where(F.col("versions") > 1)
-        .withColumns({"first_zone": health_zone("first_z"), "last_zone": health_zone("last_z")})
-    )
+    return feed.restatements(inputs.sent_reports(spark, data_dir, [*COMPANY_YEAR, *AMOUNTS]))
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top five per year as they stood at the end of each month in which messages were sent.
-
-    A score holds from its month until a later message replaces it. Of the scores that hold for
-    the same months, only the top five can ever be on a board, so only those are repeated for
-    each of their months.
-    """
-    sent = scores(inputs.sent_reports(spark, data_dir, SCORING_FIELDS), "msg_offset", "sent_at")
-    by_month = sent.withColumn("month", F.trunc(F.col("sent_at").cast("date"), "month"))
-    monthly = materialize(latest(by_month.drop("sent_at"), [*COMPANY_YEAR, "month"], "msg_offset"))
-
-    in_time = Window.partitionBy(*COMPANY_YEAR).orderBy("month")
-    spans = (
-        monthly.withColumn("highest_offset", F.max("msg_offset").over(in_time))
-        .where(F.col("msg_offset") == F.col("highest_offset"))
-        .select(*COMPANY_YEAR, "z_score", "month", F.lead("month").over(in_time).alias("until"))
-        .dropna(subset="z_score")
-    )
-    contenders = leaders(materialize(spans), ["year", "month", "until"])
-
-    calendar = monthly.agg(F.collect_set("month")).scalar()
-    holds = (F.col("as_of") >= F.col("month")) & ~(F.col("as_of") >= F.col("until")).eqNullSafe(True)
-    standing = contenders.withColumn("as_of", F.explode(calendar)).where(holds).drop("rank")
-    return leaders(materialize(standing), ["as_of", "year"]).select(
-        F.date_format("as_of", "yyyy-MM").alias("as_of_month"), "year", "rank", "ticker", "z_score"
-    )
-
-
-def _completeness(amount: str) -> Column:
-    nulls, zeros = F.col(f"null_{amount}"), F.col(f"zero_{amount}")
-    return F.struct(
-        F.lit(amount).alias("field"),
-        F.sum("messages").alias("messages"),
-        F.sum(nulls).alias("null_values"),
-        F.sum(zeros).alias("zero_values"),
-        F.count_if(nulls + zeros > 0).alias("companies_affected"),
-    )
+    """The top five per year as they stood at the end of each month in which messages were sent."""
+    return feed.board_history(inputs.sent_reports(spark, data_dir, SCORING_FIELDS))

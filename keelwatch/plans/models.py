@@ -2,10 +2,9 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keelwatch.functions.ratios import FEATURES, gain_label
-from keelwatch.functions.scoring import WEIGHTS, health_zone, score_ratios, z_score
+from keelwatch.functions.ratios import FEATURES
+from keelwatch.functions.scoring import health_zone, z_score
 from keelwatch.functions.splits import stable_split
 from keelwatch.jobs.training import (
     predict_most_recent,
@@ -14,7 +13,7 @@ from keelwatch.jobs.training import (
     training_table_path,
 )
 from keelwatch.ml import forest, validation
-from keelwatch.ml.weights import refit_weights
+from keelwatch.ml.weights import refit_weights, weight_examples
 from keelwatch.operators import labelling
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
@@ -33,23 +32,13 @@ def train_price_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction and probability for every held-out example, beside its label."""
-    return _predict_holdout(inputs.archive_examples(spark, data_dir)).select(
-        "report_id", *COMPANY_YEAR, "label", "prediction", "probability"
-    )
+    predictions = validation.predict_holdout(inputs.archive_examples(spark, data_dir), _IDENTITY)
+    return predictions.select("report_id", *COMPANY_YEAR, "label", "prediction", "probability")
 
 
 def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenth of predicted probability, how often held-out examples really gained."""
-    band = F.least(F.floor(F.col("probability") * 10), F.lit(9)) / 10
-    return (
-        _predict_holdout(inputs.archive_examples(spark, data_dir))
-        .groupBy(band.alias("from_probability"))
-        .agg(
-            F.count("*").alias("examples"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg("label").alias("gain_share"),
-        )
-    )
+    return validation.calibration(holdout_predictions(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +53,10 @@ def classifier_versus_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         *inputs.LABELLING_COLUMNS, z_score().alias("z_score")
     )
     examples = labelling.label_by_next_report(scored, "report_id")
-    return (
-        _predict_holdout(examples.select("report_id", *COMPANY_YEAR, *FEATURES, "label", "z_score"))
-        .groupBy(health_zone().alias("health_zone"), "label")
-        .agg(
-            F.count("*").alias("examples"),
-            F.count_if(F.col("prediction") == 1).alias("predicted_gain"),
-            F.count_if(F.col("prediction") == F.col("label")).alias("correct"),
-        )
+    predictions = validation.predict_holdout(
+        examples.select("report_id", *COMPANY_YEAR, *FEATURES, "label", "z_score"), _IDENTITY
     )
+    return validation.confusion_counts(predictions, health_zone().alias("health_zone"))
 
 
 def predict_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +91,8 @@ def walk_forward_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic weights for the five Z-Score ratios, learned from next year's price gains."""
-    ratios = inputs.archive(spark, data_dir).withColumns(score_ratios())
-    reports = ratios.select("report_id", *COMPANY_YEAR, *WEIGHTS, "close_price")
-    examples = labelling.with_next_year_return(reports, "report_id").select(
-        *WEIGHTS, gain_label("yearly_return").alias("label")
-    )
-    return refit_weights(materialize(examples.dropna()))
+    return refit_weights(weight_examples(inputs.archive(spark, data_dir), "report_id"))
 
 
 def _fit_on_archive(spark: SparkSession, data_dir: str) -> PipelineModel:
     return forest.fit_forest(materialize(inputs.archive_examples(spark, data_dir)), _IDENTITY)
-
-
-def _predict_holdout(examples: DataFrame) -> DataFrame:
-    split = materialize(examples.withColumn("is_train", stable_split()))
-    model = forest.fit_forest(split.where("is_train"), _IDENTITY)
-    return forest.predict(model, split.where("not is_train"))

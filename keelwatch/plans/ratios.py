@@ -1,17 +1,12 @@
 """Financial ratios of the archive: their values, their outliers and how they move together."""
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.analytics import ratios
 from keelwatch.functions.ratios import FEATURES, interest_coverage
-from keelwatch.functions.scoring import is_beyond
-from keelwatch.operators.lookup import attach
-from keelwatch.operators.reports import current_ratios, one_row_per_ratio, with_ratios
+from keelwatch.operators.reports import with_ratios
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
-from keelwatch.session import materialize
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,39 +18,9 @@ def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratios of current reports that lie more than two deviations from their year's mean."""
-    ratios = materialize(current_ratios(inputs.archive(spark, data_dir), "report_id"))
-    values = one_row_per_ratio(ratios, *COMPANY_YEAR)
-    market = values.groupBy("year", "ratio").agg(
-        F.avg("ratio_value").alias("year_mean"), _deviation("ratio_value").alias("year_stddev")
-    )
-    return attach(values, market, ["year", "ratio"]).where(
-        is_beyond("ratio_value", "year_mean", "year_stddev")
-    )
+    return ratios.ratio_outliers(inputs.archive(spark, data_dir), "report_id")
 
 
 def ratio_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlations among the six ratios and the label, from one pass over the examples.
-
-    Ratios that move together share their importance in the forest.
-    """
-    pairs = [
-        F.struct(
-            F.lit(first).alias("first_name"),
-            F.lit(second).alias("second_name"),
-            F.count("*").alias("examples"),
-            _correlation(first, second).alias("correlation"),
-        )
-        for first, second in combinations((*FEATURES, "label"), 2)
-    ]
-    examples = inputs.archive_examples(spark, data_dir)
-    return examples.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-
-
-def _deviation(name: str) -> Column:
-    """The sample deviation; null if all values are equal, where it would be rounding noise."""
-    return F.when(F.min(name) < F.max(name), F.stddev_samp(name))
-
-
-def _correlation(first: str, second: str) -> Column:
-    """Unlike ``corr``, which fails in ANSI mode, this is null for a constant variable."""
-    return F.try_divide(F.covar_samp(first, second), _deviation(first) * _deviation(second))
+    """Correlations among the six ratios and the label. Related ratios share their importance."""
+    return ratios.correlations(inputs.archive_examples(spark, data_dir), [*FEATURES, "label"])

@@ -3,28 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.moments import is_outlier
-from keelwatch.functions.numeric import finite
-from keelwatch.functions.scoring import (
-    DISTRESS_BELOW,
-    health_zone,
-    is_beyond,
-    score_ratios,
-    working_capital,
-    z_score,
-)
+from keelwatch.analytics import market, quality
+from keelwatch.functions.scoring import health_zone
 from keelwatch.jobs.boards import store_archive_board
-from keelwatch.operators.benchmarks import (
-    BY_SECTOR,
-    BY_YEAR,
-    benchmarks,
-    compare_with_peers,
-    score_counts,
-)
+from keelwatch.operators.benchmarks import BY_SECTOR, compare_with_peers, score_counts
 from keelwatch.operators.clipping import clip_scores, clipped_benchmarks
-from keelwatch.operators.lookup import attach
-from keelwatch.operators.ranking import leaders, with_rank
-from keelwatch.operators.reports import most_recent_reports, scores, with_sector
+from keelwatch.operators.ranking import leaders
+from keelwatch.operators.reports import scores, with_sector
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
 from keelwatch.session import materialize, scratch_folder
@@ -32,27 +17,12 @@ from keelwatch.session import materialize, scratch_folder
 
 def z_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived report's working capital, five ratios, Z-Score and health zone."""
-    scored = inputs.archive(spark, data_dir).select(
-        "report_id",
-        *COMPANY_YEAR,
-        finite(working_capital()).alias("working_capital"),
-        *(value.alias(name) for name, value in score_ratios().items()),
-        z_score().alias("z_score"),
-    )
-    return scored.withColumn("health_zone", health_zone())
+    return market.score_components(inputs.archive(spark, data_dir), "report_id", *COMPANY_YEAR)
 
 
 def year_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market per year: mean, spread and range of the scores of all reports."""
-    return benchmarks(score_counts(scores(inputs.archive(spark, data_dir)))).select(
-        "year",
-        F.col("group_reports").alias("reports"),
-        "scored",
-        F.col("rounded_mean").alias("yearly_avg_z"),
-        F.col("rounded_stddev").alias("yearly_stddev"),
-        "min_z",
-        "max_z",
-    )
+    return market.yearly_benchmarks(scores(inputs.archive(spark, data_dir)))
 
 
 def benchmarked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +55,7 @@ def sector_benchmarked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrounded_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reports more than two unrounded deviations from their year's mean."""
-    compared = compare_with_peers(materialize(inputs.known_scores(spark, data_dir)))
-    deviations = F.try_divide(F.col("z_score") - F.col("mean_z"), "stddev_z")
-    return compared.where(is_outlier()).select(
-        *COMPANY_YEAR, "z_score", "mean_z", "stddev_z", deviations.alias("deviations")
-    )
+    return market.score_anomalies(inputs.known_scores(spark, data_dir))
 
 
 def sigma_clipped_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,26 +64,13 @@ def sigma_clipped_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's reports by health zone, with the unscored, outperforming and anomalous ones.
-
-    Verdicts depend on year and score alone, so the archive is read once, into score counts.
-    """
-    counts = materialize(score_counts(scores(inputs.archive(spark, data_dir))))
-    score, reports = F.col("z_score"), F.col("reports")
-    tests = {
-        "unscored": score.isNull(),
-        "outperforming": score > F.col("rounded_mean"),
-        "anomalies": is_beyond(score, "rounded_mean", "rounded_stddev"),
-    }
-    return (
-        attach(counts, benchmarks(counts), BY_YEAR)
-        .groupBy("year", health_zone().alias("health_zone"))
-        .agg(
-            F.sum(reports).alias("reports"),
-            (F.sum(reports) / F.max("group_reports")).alias("share"),
-            *(F.sum(F.when(test, reports).otherwise(0)).alias(n) for n, test in tests.items()),
-        )
-    )
+    """Each year's reports by health zone, with the unscored, outperforming and anomalous ones."""
+    return market.zone_distribution(scores(inputs.archive(spark, data_dir)))
+
+
+def zone_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies of each year would change zone if market values fell by 10, 25 or 50%."""
+    return market.stress_test(inputs.archive(spark, data_dir), "report_id")
 
 
 def yearly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,26 +94,15 @@ def sector_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_year_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's rank within its year, and the share of the year that ranks below it."""
-    scored = materialize(inputs.archive_scores(spark, data_dir))
-    sizes = scored.groupBy("year").agg(F.count("*").alias("companies"))
-    below = F.col("companies") - F.col("rank") - F.col("tied") + 1
-    return attach(with_rank(scored), sizes, BY_YEAR).select(
-        "year",
-        "ticker",
-        "z_score",
-        "rank",
-        "companies",
-        (below / F.col("companies")).alias("share_below"),
-    )
+    return market.full_ranking(inputs.archive_scores(spark, data_dir))
 
 
 def distress_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of the universe whose most recent report is in distress, weakest first."""
-    recent = most_recent_reports(scores(inputs.archive(spark, data_dir), "report_id"), "report_id")
-    distressed = recent.where(F.col("z_score") < DISTRESS_BELOW)
-    listed = materialize(distressed.join(inputs.companies(spark, data_dir), "ticker"))
-    return (
-        with_rank(listed, group=(), lowest_first=True)
-        .select("ticker", "company_name", "sector", "year", "z_score", "rank")
-        .orderBy("rank", "ticker")
-    )
+    archive, companies = inputs.archive(spark, data_dir), inputs.companies(spark, data_dir)
+    return market.distress_watchlist(archive, "report_id", companies)
+
+
+def inconsistent_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current reports whose balance sheet contradicts itself, with the score it gives them."""
+    return quality.contradictions(inputs.archive(spark, data_dir), "report_id")

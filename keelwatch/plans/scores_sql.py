@@ -76,3 +76,30 @@ DISTRESS_WATCHLIST = f"""
     SELECT ticker, company_name, sector, year, z_score, rank() OVER (ORDER BY z_score) AS rank
     FROM (FROM {sql.CURRENT_SCORES} QUALIFY year = max(year) OVER (PARTITION BY ticker))
     JOIN companies USING (ticker) WHERE z_score < 1.81"""
+
+_LOWERED = f"""(
+    SELECT * EXCLUDE (x1, x2, x3, x4, x5, z_score)
+        REPLACE (market_cap * (1 - fall_percent / 100e0) AS market_cap), {sql.zone()} AS was
+    FROM (SELECT *, unnest([10, 25, 50]) AS fall_percent FROM {sql.KNOWN_SCORES}))"""
+
+ZONE_STRESS_TEST = f"""
+    SELECT year, fall_percent, count(*) AS companies,
+        count(*) FILTER (was <> becomes) AS zone_changes,
+        count(*) FILTER (was = 'Distress (Red)') AS distressed_before,
+        count(*) FILTER (becomes = 'Distress (Red)') AS distressed_after
+    FROM (SELECT *, {sql.zone()} AS becomes FROM {sql.scored(_LOWERED)})
+    GROUP BY year, fall_percent"""
+
+INCONSISTENT_REPORTS = f"""
+    SELECT ticker, year, report_id, z_score, rule
+    FROM (
+        SELECT *, current_assets > total_assets AS current_assets_above_total,
+            current_liabilities > total_liabilities AS current_liabilities_above_total,
+            abs(total_assets - total_liabilities - stockholders_equity) > abs(total_assets) * 0.1e0
+                AS sides_do_not_balance,
+            total_assets < 0 OR current_assets < 0 OR total_liabilities < 0 OR market_cap < 0
+                AS negative_total
+        FROM {sql.CURRENT_SCORES})
+    UNPIVOT (broken FOR rule IN (current_assets_above_total, current_liabilities_above_total,
+        sides_do_not_balance, negative_total))
+    WHERE broken"""

@@ -1,98 +1,37 @@
-"""Approximate summaries from mergeable sketches, whose size does not grow with the data."""
-
-from collections.abc import Sequence
+"""Approximate summaries of the archive and the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keelwatch.operators.benchmarks import BY_SECTOR
+from keelwatch.analytics import sketches
+from keelwatch.operators.benchmarks import BY_SECTOR, BY_YEAR
 from keelwatch.operators.reports import current_ratios, one_row_per_ratio, scores, with_sector
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
-from keelwatch.session import materialize
 
 SCORE_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 RATIO_PERCENTILES = (25, 50, 75)
 
-# A quantile's position is off by at most a 5,000th of the group.
-_QUANTILE_ACCURACY = 5_000
-
-# Exact up to 32,768 companies; beyond that the standard error is 0.55%.
-_DISTINCT_SKETCH_BITS = 15
-
-# Counts are off by less than 0.1% of all messages, so the cut at 0.75% keeps every ticker with
-# 1% of them and none with less than 0.5%. No more than 200 tickers can reach the cut.
-_TRACKED_TICKERS = 4_000
-_HEAVY_SHARE = 0.0075
-_MAX_HEAVY_TICKERS = 200
-_SKETCH_LANES = 256
-
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each year's scores: a benchmark that outliers do not move."""
     scored = scores(inputs.archive(spark, data_dir))
-    quantiles = _quantiles(scored, ["year"], "z_score", SCORE_PERCENTILES)
-    return quantiles.toDF("year", "percentile", "scored", "z_value")
+    found = sketches.quantiles(scored, BY_YEAR, "z_score", SCORE_PERCENTILES)
+    return found.withColumnsRenamed({"count": "scored", "quantile": "z_value"})
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the six ratios per sector and year: the range that is normal among peers."""
     ratios = current_ratios(inputs.archive(spark, data_dir), "report_id")
     values = one_row_per_ratio(with_sector(ratios, inputs.companies(spark, data_dir)), *BY_SECTOR)
-    quantiles = _quantiles(values, [*BY_SECTOR, "ratio"], "ratio_value", RATIO_PERCENTILES)
-    return quantiles.toDF(*BY_SECTOR, "ratio", "percentile", "companies", "ratio_value")
+    found = sketches.quantiles(values, [*BY_SECTOR, "ratio"], "ratio_value", RATIO_PERCENTILES)
+    return found.withColumnsRenamed({"count": "companies", "quantile": "ratio_value"})
 
 
 def approx_distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and estimated companies per year, and overall under a null year.
-
-    A theta sketch keeps the smallest hashes, so re-sends and their order cannot move it.
-    """
-    sketch = F.theta_sketch_agg(F.xxhash64("ticker"), _DISTINCT_SKETCH_BITS)
-    yearly = materialize(
-        inputs.sent_reports(spark, data_dir, COMPANY_YEAR)
-        .groupBy("year")
-        .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
-    )
-    overall = yearly.agg(
-        F.zeroifnull(F.sum("messages")).alias("messages"),
-        F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS).alias("sketch"),
-    )
-    return yearly.unionByName(overall, allowMissingColumns=True).select(
-        "year", "messages", F.theta_sketch_estimate("sketch").alias("companies")
-    )
+    """Messages beside estimated companies, per year and overall: how far re-sends inflate them."""
+    return sketches.distinct_companies(inputs.sent_reports(spark, data_dir, COMPANY_YEAR))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers with about 1% or more of all messages, which distort means and labels.
-
-    Sketches are merged in lanes first, so the last task gets a few of them and not one per file.
-    The last merge has a constant key because Spark fails on combining no sketches at all.
-    """
-    accumulate = F.expr(f"approx_top_k_accumulate(ticker, {_TRACKED_TICKERS})")
-    combine = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TICKERS})")
-    estimate = F.expr(f"approx_top_k_estimate(sketch, {_MAX_HEAVY_TICKERS})")
-    return (
-        inputs.sent_reports(spark, data_dir, COMPANY_YEAR)
-        .groupBy(F.spark_partition_id() % _SKETCH_LANES)
-        .agg(accumulate.alias("sketch"), F.count("*").alias("messages"))
-        .groupBy(F.lit("all"))
-        .agg(combine.alias("sketch"), F.sum("messages").alias("total_messages"))
-        .select(F.inline(estimate), "total_messages")
-        .toDF("ticker", "messages", "total_messages")
-        .where(F.col("messages") >= F.col("total_messages") * _HEAVY_SHARE)
-    )
-
-
-def _quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, percentiles: Sequence[int]
-) -> DataFrame:
-    """Per group with values and per percentile: the count of values, and the quantile."""
-    sketched = F.percentile_approx(value, [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), sketched)
-    return (
-        rows.groupBy(*group)
-        .agg(F.count(value).alias("count"), by_percentile.alias("quantiles"))
-        .select(*group, "count", F.explode("quantiles").alias("percentile", "quantile"))
-        .select(*group, "percentile", "count", "quantile")
-    )
+    """The tickers with about 1% or more of all messages, which distort means and labels."""
+    return sketches.heavy_senders(inputs.sent_reports(spark, data_dir, COMPANY_YEAR))

@@ -1,9 +1,8 @@
 """From fetched statements and prices to reports, boards and training sets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keelwatch.functions.numeric import finite
+from keelwatch.analytics import quality
 from keelwatch.functions.ratios import FEATURES
 from keelwatch.jobs.boards import store_statement_board
 from keelwatch.jobs.publishing import publish_statements
@@ -29,57 +28,18 @@ def yearly_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price for every income statement date: that day's close, the year's mean, or 0."""
-    lines = inputs.statement_lines(spark, data_dir)
-    dates = (
-        lines.where((F.col("statement_type") == assembly.INCOME) & F.col("report_date").isNotNull())
-        .select("ticker", "report_date")
-        .distinct()
-        .withColumn("year", F.year("report_date"))
-    )
+    dates = assembly.income_dates(inputs.statement_lines(spark, data_dir))
     return assembly.with_close_price(dates, inputs.daily_prices(spark, data_dir)).drop("year")
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ticker seen anywhere: whether its reports can be assembled, and if not, why."""
-    listed = inputs.companies(spark, data_dir).select("ticker", F.lit(True).alias("listed"))
-    price_days = (
-        inputs.daily_prices(spark, data_dir)
-        .groupBy("ticker")
-        .agg(F.count_distinct("price_date").alias("price_days"))
-    )
-    status = F.when(F.col("listed"), assembly.readiness()).otherwise("outside_universe")
-    return (
-        assembly.statement_coverage(_sheets(spark, data_dir))
-        .unionByName(listed, allowMissingColumns=True)
-        .unionByName(price_days, allowMissingColumns=True)
-        .groupBy("ticker")
-        .agg(
-            *(F.max(name).alias(name) for name in ("listed", "any_income", "any_balance_sheet")),
-            *(F.max(name).alias(name) for name in ("income_dates", "balance_dates", "price_days")),
-        )
-        .select("ticker", status.alias("status"), "income_dates", "balance_dates", "price_days")
-        .fillna(0)
-    )
+    return quality.universe_coverage(*_sources(spark, data_dir))
 
 
 def missing_statement_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and line item: how many reports default it to 0, and how many cannot use it."""
-    items = [
-        F.struct(
-            F.lit(label).alias("line_item"),
-            F.count("*").alias("reports"),
-            F.count_if(F.col(name).isNull()).alias("defaulted"),
-            (F.count(name) - F.count(finite(name))).alias("non_finite"),
-        )
-        for name, (_, label) in assembly.LINE_ITEMS.items()
-    ]
-    return (
-        _sheets(spark, data_dir)
-        .where(F.col("has_income") & F.col("report_date").isNotNull())
-        .groupBy(F.year("report_date").alias("year"))
-        .agg(F.array(*items).alias("items"))
-        .select("year", F.inline("items"))
-    )
+    return quality.missing_items(inputs.statement_lines(spark, data_dir))
 
 
 def skipped_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +64,9 @@ def statements_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def statements_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble, price and label the universe's reports, and store them as a training table."""
     stored = store_statement_training_set(*_sources(spark, data_dir), scratch_folder(spark))
-    return stored.select("ticker", "report_date", "year", "close_price", *FEATURES, *OUTCOME_COLUMNS)
+    return stored.select(
+        "ticker", "report_date", "year", "close_price", *FEATURES, *OUTCOME_COLUMNS
+    )
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal freshly read rows out to all cores, unless they come in more partitions than that.
+
+    Parsing costs far more than reading. One well-compressed file, or a topic with a few
+    partitions, would otherwise keep a few cores busy and the rest idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are computed again."""

@@ -47,8 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str = CSV_SCHE
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
-def parse_delivered_lines(lines: DataFrame) -> DataFrame:
-    """The distinct data lines with their report fields and a ``reason``, null if accepted.
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The delivered lines, each once, without the header that is line 1 of every file."""
+    return lines.where(F.col("line_no") != 1).distinct()
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add to each line its report fields, and the ``reason`` to reject it, null if there is none.
 
     A line needs exactly ten well-formed fields, a ticker and a year of up to four digits. An
     amount that is no finite decimal number is null and does not reject the line.
@@ -66,19 +71,19 @@ def parse_delivered_lines(lines: DataFrame) -> DataFrame:
         finite(_if_matches(fields[name], _DECIMAL).cast("double")).alias(name)
         for name in SCORING_AMOUNTS
     ]
-    return (
-        lines.where(F.col("line_no") != 1)
-        .distinct()
-        .withColumn("_fields", parsed)
-        .select(
-            *lines.columns,
-            reason.alias("reason"),
-            fields["ticker"].alias("ticker"),
-            year.alias("year"),
-            *amounts,
-        )
+    return lines.withColumn("_fields", parsed).select(
+        *lines.columns,
+        reason.alias("reason"),
+        fields["ticker"].alias("ticker"),
+        year.alias("year"),
+        *amounts,
     )
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_lines`` that cannot be published, with their reason and text."""
+    return parsed.dropna(subset="reason").select("file_name", "line_no", "reason", "line_text")
+
+
 def _if_matches(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), text)

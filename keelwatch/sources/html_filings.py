@@ -18,20 +18,37 @@ def extract_html_figures(pages: DataFrame) -> DataFrame:
     """One row per filing with its eight scoring amounts, null where the page does not say.
 
     An amount comes from the second cell of the first closed table row whose first cell names
-    it. Comments are ignored. Pages are parsed where they are read and copies are dropped
-    afterwards, so no HTML is shuffled.
+    it. The rows of a page, and the copies of a filing, collapse in the task that parses them, so
+    no HTML is shuffled.
     """
-    page = F.col("_page")
-    rows = F.transform(_captures(page, _CLOSED_ROW), lambda row: _captures(row, _CELL))
-    entries = F.transform(F.filter(rows, lambda cells: F.size(cells) >= 2), _entry)
-    amounts = F.transform(F.lit([label_of(name) for name in SCORING_AMOUNTS]), _amount)
+    label, cells = F.col("label"), F.col("cells")
+    labels = [label_of(name) for name in SCORING_AMOUNTS]
+    figure = F.when(label.isin(labels), parse_figure(_cell_text(cells[1]), F.col("exponent")))
+    first_figures = [
+        F.min_by("figure", F.when(label == wanted, F.col("position"))).alias(name)
+        for name, wanted in zip(SCORING_AMOUNTS, labels)
+    ]
     return (
-        pages.withColumn("_page", F.regexp_replace("html", _COMMENT, ""))
-        .select(*FILING_KEY, F.inline(F.array(F.struct(entries, unit_exponent(page)))))
-        .toDF(*FILING_KEY, "_entries", "_exponent")
-        .withColumn("_amounts", amounts)
-        .select(*FILING_KEY, *(F.col("_amounts")[i].alias(n) for i, n in enumerate(SCORING_AMOUNTS)))
-        .distinct()
+        _table_rows(pages)
+        .withColumn("label", F.when(F.size(cells) >= 2, F.lower(_cell_text(cells[0]))))
+        .withColumn("figure", figure)
+        .groupBy(*FILING_KEY)
+        .agg(*first_figures)
+    )
+
+
+def _table_rows(pages: DataFrame) -> DataFrame:
+    """The ``cells`` of each closed row outside comments; one blank row for a page without any."""
+    page = F.col("page")
+    # Behind a generator of their own, these are worked out once per page and not once per row.
+    per_page = F.struct(
+        unit_exponent(page).alias("exponent"), _captures(page, _CLOSED_ROW).alias("rows")
+    )
+    return (
+        pages.withColumn("page", F.regexp_replace("html", _COMMENT, ""))
+        .select(*FILING_KEY, F.inline(F.array(per_page)))
+        .select(*FILING_KEY, "exponent", F.posexplode_outer("rows").alias("position", "row"))
+        .withColumn("cells", _captures(F.col("row"), _CELL))
     )
 
 
@@ -41,12 +58,3 @@ def _captures(text: Column, pattern: str) -> Column:
 
 def _cell_text(cell: Column) -> Column:
     return tidy(F.replace(F.regexp_replace(cell, _TAG, ""), F.lit("&nbsp;"), F.lit(" ")))
-
-
-def _entry(cells: Column) -> Column:
-    return F.struct(F.lower(_cell_text(cells[0])).alias("label"), cells[1].alias("cell"))
-
-
-def _amount(label: Column) -> Column:
-    first = F.get(F.filter("_entries", lambda entry: entry["label"] == label), 0)
-    return parse_figure(_cell_text(first["cell"]), F.col("_exponent"))

@@ -46,7 +46,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFr
     text_fields = F.concat_ws(" ", *(quick[n] for n in fields if FIELD_TYPES[n] == "string"))
     is_plain = (
         quick[_FLAW].isNull()
-        & (F.instr(text, "}") == F.length(text))
+        & _ends_at_first_brace(text)
         & ~_has_foreign_infinity(text)
         & ~text_fields.rlike(_REPRINTED_NUMBER)
     )
@@ -76,8 +76,9 @@ def triage(messages: DataFrame) -> DataFrame:
         .when(F.col("ticker").isNull(), "no_ticker")
         .otherwise("no_year")
     )
+    raw_text = F.when(~is_identified(), F.col("value"))
     decoded = decode(messages.select("msg_offset", "sent_at", "value"))
-    return decoded.withColumns({"reason": reason, "value": F.when(~is_identified(), F.col("value"))})
+    return decoded.withColumns({"reason": reason, "value": raw_text})
 
 
 def accepted(triaged: DataFrame) -> DataFrame:
@@ -95,6 +96,11 @@ def _parse(text: Column, fields: Sequence[str]) -> Column:
     return F.from_json(text, f"{report_schema(fields)}, {_FLAW} string", _JSON_OPTIONS)
 
 
+def _ends_at_first_brace(text: Column) -> Column:
+    """Whether nothing can follow the object. Counting bytes is much faster than characters."""
+    return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+
+
 def _has_foreign_infinity(text: Column) -> Column:
     """Spark also reads +INF, -INF and +Infinity as numbers; a message may not use them."""
     return text.contains("INF") | text.contains("+Inf")

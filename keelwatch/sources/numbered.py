@@ -12,7 +12,11 @@ from keelwatch.sources.tables import literal_table
 # The number of the optional part that comes before a stream's first batch.
 SEED = -1
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Whatever the cluster's defaults are, a part replaces a broken attempt and ends with a marker.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 class NumberedTable:
@@ -52,7 +56,7 @@ class NumberedTable:
         """Write part ``number`` unless it is complete already, and return its stored rows."""
         if not self.has(number):
             writer = rows.to(self._fields).write.partitionBy(*self.partition_by)
-            writer.option(_MARK_SUCCESS, "true").mode("overwrite").parquet(self._folder(number))
+            writer.options(**_WRITE_OPTIONS).mode("overwrite").parquet(self._folder(number))
             self._own.record(number, self._folder(number))
         if self.keep:
             self.discard_before(number + 1 - self.keep)

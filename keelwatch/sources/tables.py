@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table, and return the stored rows."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.schemas import REPORT_FIELDS
+from keelwatch.session import spread
 from keelwatch.sources import files
 from keelwatch.sources.messages import encode
 from keelwatch.sources.numbered import NumberedTable
@@ -76,7 +77,7 @@ class FolderTopic:
     delivers_in_order: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return spread(self._scan(spark), "msg_offset")
 
     def stream(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
@@ -86,7 +87,7 @@ class FolderTopic:
 
         skipped = NumberedTable(spark, f"{checkpoint}/skipped", "last_offset bigint")
         if start_at == LATEST and not files.exists(spark, f"{checkpoint}/offsets"):
-            skipped.write(0, self.read(spark).agg(F.max("msg_offset").alias("last_offset")))
+            skipped.write(0, self._scan(spark).agg(F.max("msg_offset").alias("last_offset")))
         last_skipped = skipped.read([0]).first()[0] if skipped.has(0) else None
         if last_skipped is None:
             return messages
@@ -104,12 +105,15 @@ class FolderTopic:
         ).write.parquet(hidden)
         files.rename(spark, hidden, f"{self.path}/{segment}")
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+
     def _offset_shift(self, messages: DataFrame) -> int:
         """What to add to the positions so that they follow the messages already there."""
         spark = messages.sparkSession
         if not files.exists(spark, self.path):
             return 0
-        end = self.read(spark).agg(F.max("msg_offset")).first()[0]
+        end = self._scan(spark).agg(F.max("msg_offset")).first()[0]
         if end is None:
             return 0
         return end + 1 - (messages.agg(F.min("position")).first()[0] or 0)
@@ -135,7 +139,7 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format("kafka").options(**self.source_options(EARLIEST))
-        return from_kafka_records(reader.load())
+        return spread(from_kafka_records(reader.load()), "msg_offset")
 
     def stream(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(start_at))

@@ -4,7 +4,7 @@ Each job handles a batch message by message, as if they had come one at a time,
 not depend on where batches begin and end.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.moments import MOMENTS, MOMENTS_SCHEMA, is_outlier, moment_terms
@@ -107,16 +107,22 @@ class BoardEntries(BatchwiseJob):
         return self.entries.read_all()
 
     def _entries(self, scored: DataFrame, best: DataFrame) -> DataFrame:
-        shifts = sequences.block_shifts(scored, "msg_offset")
-        in_batch = sequences.with_best_before(
-            scored, "z_score", self.top, BY_YEAR, "msg_offset", shifts
-        )
-        held = best.groupBy("year").agg(F.collect_list("z_score").alias("held"))
-        earlier = F.concat("best_before", F.coalesce("held", F.array()))
-        higher = F.filter(earlier, lambda score: score > F.col("z_score"))
+        """Arrivals that the held places already outrank are dropped before anything is sorted."""
+
+        def rank_among(others: Column) -> Column:
+            return F.size(F.filter(others, lambda score: score > F.col("z_score"))) + 1
+
+        places = best.groupBy("year").agg(F.collect_list("z_score").alias("held"))
+        held = F.coalesce("held", F.array())
+        contenders = attach(scored, places, BY_YEAR, "left").where(rank_among(held) <= self.top)
+        shifts = sequences.block_shifts(contenders, "msg_offset")
+        earlier = F.concat("best_before", held)
+        standing = {"arrival_rank": rank_among(earlier), "previous_best": F.array_max(earlier)}
         return (
-            attach(in_batch, held, BY_YEAR, "left")
-            .withColumns({"arrival_rank": F.size(higher) + 1, "previous_best": F.array_max(earlier)})
+            sequences.with_best_before(
+                contenders, "z_score", self.top, BY_YEAR, "msg_offset", shifts
+            )
+            .withColumns(standing)
             .where(F.col("arrival_rank") <= self.top)
         )
 

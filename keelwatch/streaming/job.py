@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keelwatch.session import spread
 from keelwatch.sources import files
 from keelwatch.sources.numbered import NumberedTable
 from keelwatch.sources.topics import EARLIEST, LATEST, Topic
@@ -113,15 +114,15 @@ class BatchwiseJob(StreamJob):
         """Handle one micro-batch."""
 
     def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
-        if topic.delivers_in_order or not self.needs_offset_order:
-            return messages.writeStream.foreachBatch(self.process)
         marks = self.state_snapshots("high_water", "msg_offset bigint")
+        checks_order = self.needs_offset_order and not topic.delivers_in_order
 
-        def process_in_order(batch: DataFrame, batch_id: int) -> None:
-            _advance_high_water(marks, batch, batch_id)
-            self.process(batch, batch_id)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if checks_order:
+                _advance_high_water(marks, batch, batch_id)
+            self.process(spread(batch, "msg_offset"), batch_id)
 
-        return messages.writeStream.foreachBatch(process_in_order)
+        return messages.writeStream.foreachBatch(handle)
 
 
 def _advance_high_water(marks: NumberedTable, batch: DataFrame, batch_id: int) -> None:

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.lookup import attach, narrow_to
+from keelwatch.operators.lookup import attach, pruning_filter
 from keelwatch.operators.reports import latest
 from keelwatch.operators.sequences import block_shifts, with_neighbour
 from keelwatch.schemas import COMPANY_YEAR
+from keelwatch.session import materialize
 from keelwatch.sources.numbered import SEED, NumberedTable
 
 COMPACT_EVERY = 50
@@ -52,19 +53,20 @@ class CompanyYearState:
         versions = self._versions(batch_id - 1)
         if batch_id or self._bases.has(SEED):
             wanted = arrivals.select(*COMPANY_YEAR).distinct()
-            nearby = narrow_to(versions, wanted, "ticker")
-            versions = attach(nearby, wanted, COMPANY_YEAR, "left_semi", busy_keys=0)
+            nearby = versions.where(pruning_filter(wanted, "ticker"))
+            versions = attach(nearby, wanted, COMPANY_YEAR, "left_semi", skewed=False)
         return _newest(versions).drop("as_of")
 
     def with_previous(self, batch_id: int, arrivals: DataFrame, values: Sequence[str]) -> DataFrame:
         """The ``arrivals`` and their held rows, each with the ``previous`` message's values."""
+        held, shifts = self.before(batch_id, arrivals), block_shifts(arrivals, "msg_offset")
         return with_neighbour(
-            arrivals.unionByName(self.before(batch_id, arrivals), allowMissingColumns=True),
+            arrivals.unionByName(materialize(held) if shifts else held, allowMissingColumns=True),
             "previous",
             values,
             keys=COMPANY_YEAR,
             order=["msg_offset"],
-            shifts=block_shifts(arrivals, "msg_offset"),
+            shifts=shifts,
             backwards=True,
         )
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from keelwatch.operators.lookup import BROADCAST_SETTING
+from keelwatch import limits
 from keelwatch.session import build_session
 from tests.helpers import settings
 
@@ -32,5 +32,5 @@ def data_root():
 @pytest.fixture
 def no_broadcasts(spark):
     """Every lookup counts as too large to broadcast."""
-    with settings(spark, {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {limits.BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
