@@ -100,7 +100,8 @@ def publish_statements(
     spark: SparkSession, universe: str, statements: str, prices: str, topic: Topic, destination: str
 ) -> None:
     """Assemble reports from statements and prices, and publish them."""
-    publishing.publish_statements(*_fetched(spark, universe, statements, prices), topic, destination)
+    sources = _fetched(spark, universe, statements, prices)
+    publishing.publish_statements(*sources, topic, destination)
 
 
 def publish_archive(spark: SparkSession, archive: str, topic: Topic) -> None:

@@ -80,7 +80,7 @@ def fit_forests(
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``class_probabilities``, the ``probability`` of a gain, and the ``prediction``.
 
-    Rows with an undefined ratio cannot be judged and are left out. Works on streams too.
+    Rows with an undefined ratio get no prediction and are left out. Works on streams too.
     """
     classes = vector_to_array("_probabilities")
     return model.transform(rows.dropna(subset=FEATURES)).select(

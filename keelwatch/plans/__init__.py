@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of input tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that run a job
-let it write into the session's shared folder and return what it stored. Where SQL can state a
-query's result, the module ending in ``_sql`` beside it does so, in DuckDB's dialect, and the
-tests hold the two against each other.
+Every query is a function of ``(spark, data_dir)`` that hands the tables it needs to an operator,
+analysis or job, and returns a DataFrame. A job writes into the session's shared folder, and the
+query returns what it stored. Where SQL can state a query's result, the module ending in ``_sql``
+beside it does so, in DuckDB's dialect, and the tests hold the two against each other.
 """

@@ -16,14 +16,16 @@ PUBLISH_CSV_REPORTS = f"""
     FROM (
         SELECT file_name, line_no, {sql.each(_UNQUOTED, SCORING_FIELDS)}
         FROM (
-            SELECT DISTINCT *, regexp_extract(line_text, '^{_CSV_LINE}$', {list(SCORING_FIELDS)}) raw
+            SELECT DISTINCT *,
+                regexp_extract(line_text, '^{_CSV_LINE}$', {list(SCORING_FIELDS)}) AS raw
             FROM report_csv_lines WHERE line_no <> 1)) fields
     WHERE ticker <> '' AND regexp_full_match(fields.year, '[0-9]{{1,4}}')"""
 
 REJECTED_CSV_LINES = f"""
     SELECT DISTINCT file_name, line_no,
         CASE WHEN NOT regexp_full_match(line_text, '{_CSV_LINE}') THEN 'malformed'
-            WHEN regexp_matches(line_text, '^("")?,') THEN 'no_ticker' ELSE 'bad_year' END AS reason,
+            WHEN regexp_matches(line_text, '^("")?,') THEN 'no_ticker'
+            ELSE 'bad_year' END AS reason,
         line_text
     FROM report_csv_lines ANTI JOIN ({PUBLISH_CSV_REPORTS}) USING (file_name, line_no)
     WHERE line_no <> 1"""

@@ -99,7 +99,8 @@ def benchmarked(scores: str, group: str = "year") -> str:
 def board(reports: str) -> str:
     """The yearly top five of the reports."""
     return f"""
-        SELECT year, (rank() OVER (PARTITION BY year ORDER BY z_score DESC NULLS LAST))::INT AS rank,
+        SELECT year,
+            (rank() OVER (PARTITION BY year ORDER BY z_score DESC NULLS LAST))::INT AS rank,
             ticker, z_score, health_zone, performance, is_anomaly, avg_z AS yearly_avg_z
         FROM {benchmarked(scored(reports))} QUALIFY rank <= 5"""
 

@@ -62,7 +62,8 @@ YEARLY_LEADERBOARD = sql.board(sql.ARCHIVED)
 CURRENT_LEADERBOARD = sql.board(sql.CURRENT)
 
 SECTOR_LEADERBOARD = f"""
-    SELECT year, sector, (rank() OVER (PARTITION BY sector, year ORDER BY z_score DESC))::INT AS rank,
+    SELECT year, sector,
+        (rank() OVER (PARTITION BY sector, year ORDER BY z_score DESC))::INT AS rank,
         ticker, z_score, {sql.zone()} AS health_zone
     FROM {_WITH_SECTOR} WHERE z_score IS NOT NULL QUALIFY rank <= 5"""
 

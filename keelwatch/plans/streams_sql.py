@@ -67,5 +67,6 @@ STREAM_DAILY_INTAKE = f"""
         count(*) FILTER (NOT usable) AS quarantined,
         count(*) FILTER (usable AND z_score IS NULL) AS unscored,
         count(z_score) FILTER (usable) AS scored
-    FROM (SELECT *, ticker IS NOT NULL AND year IS NOT NULL AS usable FROM {sql.scored(sql.DECODED)})
+    FROM (
+        SELECT *, ticker IS NOT NULL AND year IS NOT NULL AS usable FROM {sql.scored(sql.DECODED)})
     GROUP BY sent_date"""

@@ -33,7 +33,8 @@ ZONE_OUTLOOK = f"""
         SELECT *, from_zone AS reached, 0 AS length, 1e0 AS chance FROM starts
         UNION ALL
         SELECT p.sector, p.from_zone, s.to_zone, length + 1, p.chance * s.chance
-        FROM paths p JOIN steps s ON p.sector IS NOT DISTINCT FROM s.sector AND reached = s.from_zone
+        FROM paths p
+        JOIN steps s ON p.sector IS NOT DISTINCT FROM s.sector AND reached = s.from_zone
         WHERE length < 5 AND reached <> 'Distress (Red)')
     SELECT sector, from_zone, horizon,
         coalesce(sum(chance) FILTER (reached = 'Distress (Red)' AND length <= horizon), 0)

@@ -71,7 +71,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         finite(_if_matches(fields[name], _DECIMAL).cast("double")).alias(name)
         for name in SCORING_AMOUNTS
     ]
-    return lines.withColumn("_fields", parsed).select(
+    # Filters cannot pass a generator, which keeps Spark from parsing again inside each of them.
+    return lines.withColumn("_fields", F.explode(F.array(parsed))).select(
         *lines.columns,
         reason.alias("reason"),
         fields["ticker"].alias("ticker"),

@@ -22,6 +22,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _KEY = r'(?<!\\)"(?:\w|\\u\p{XDigit}{4})++"\s*:'
 _NUMBER_AS_TEXT = r'((?<!\\)"(?:ticker|report_date)"\s*:\s*)(-?\d[\d.eE+-]*|NaN|-?Infinity)'
 _REPRINTED_NUMBER = r'\d\.\d|"'
+_NESTED = r"\A[\[{]"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -42,20 +43,31 @@ def decode(messages: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFr
     Almost every message is one flat, well-typed object and is parsed once. Only the others take
     the slower path that closes the gaps in ``from_json``'s checks.
     """
-    text, quick = F.col("value"), F.col("_quick")
-    text_fields = F.concat_ws(" ", *(quick[n] for n in fields if FIELD_TYPES[n] == "string"))
+    text, quick, plain, strict = map(F.col, ("value", "_quick", "_plain", "_strict"))
+    text_fields = [name for name in fields if FIELD_TYPES[name] == "string"]
     is_plain = (
         quick[_FLAW].isNull()
         & _ends_at_first_brace(text)
         & ~_has_foreign_infinity(text)
-        & ~text_fields.rlike(_REPRINTED_NUMBER)
+        & ~F.concat_ws(" ", *(quick[name] for name in text_fields)).rlike(_REPRINTED_NUMBER)
     )
-    report = F.when(is_plain, quick).when(_is_one_value(text), _parse(_explicit(text), fields))
+    parsed_again = F.when(~plain & _is_one_value(text), _parse(_explicit(text), fields))
+
+    # An object or list in a text field is taken from before the rewrite, which would alter it.
+    repaired = strict
+    for name in text_fields:
+        value = F.when(quick[name].rlike(_NESTED), quick[name]).otherwise(strict[name])
+        repaired = repaired.withField(name, value)
 
     # Filters cannot pass a generator, which keeps Spark from parsing again inside each of them.
-    columns = F.inline(F.array(F.col("_report")))
-    parsed = messages.withColumn("_quick", _parse(text, fields)).withColumn("_report", report)
-    return with_finite_amounts(parsed.select(*messages.columns, columns).drop(_FLAW))
+    return with_finite_amounts(
+        messages.withColumn("_quick", _parse(text, fields))
+        .withColumn("_plain", is_plain)
+        .withColumn("_strict", parsed_again)
+        .withColumn("_report", F.when(plain, quick).otherwise(repaired))
+        .select(*messages.columns, F.inline(F.array("_report")))
+        .drop(_FLAW)
+    )
 
 
 def parse_day(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Alerts that judge each message by the messages before it.
+"""Alerts that compare each message with the messages before it.
 
 Each job handles a batch message by message, as if they had come one at a time, so the alerts do
 not depend on where batches begin and end.

@@ -1,4 +1,4 @@
-"""Streams that judge every report on its own as it arrives."""
+"""Streams that rate every report on its own as it arrives."""
 
 from collections.abc import Callable
 

@@ -1,36 +1,82 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from keelwatch import limits
-from keelwatch.session import build_session
-from tests.helpers import settings
+from keelwatch.session import CHECKPOINT_SETTING, build_session
+from tests.helpers import session_with
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
         "keelwatch-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark):
+    """A session in which nothing is small enough to broadcast and most groups count as busy."""
+    return session_with(
+        spark,
+        {
+            limits.BROADCAST_BYTES: "-1",
+            limits.GROUP_ROWS: "8",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        },
+    )
+
+
+@pytest.fixture(params=["spark", "cramped"])
+def either(request):
+    """Each of the two sessions, for operators that choose their plan by size."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at their three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A folder of small and very dirty input tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def no_broadcasts(spark):
-    """Every lookup counts as too large to broadcast."""
-    with settings(spark, {limits.BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+def side_by_side(request, started_cases):
+    """Call a check with the parameters of this case, while the test's other cases run beside it.
+
+    Jobs on small tables leave most cores idle, so this makes long lists of cases much faster.
+    """
+    pool, started = started_cases
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(check, **case.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run

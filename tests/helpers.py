@@ -1,31 +1,44 @@
-"""Comparing results, and reading the same tables with DuckDB."""
+"""Building small tables, comparing results, and reading the same tables with DuckDB."""
 
 import importlib
 import importlib.util
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keelwatch.plans.catalog import QUERIES
 from keelwatch.sources.tables import TABLE_SCHEMAS
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def frame(spark, schema, rows):
+    """Tuples or dictionaries as a DataFrame, dealt out to several partitions."""
+    fields = StructType.fromDDL(schema)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).repartition(3)
+
+
+def input_table(spark, name, rows):
+    """Dictionaries as a DataFrame with the schema of the input table ``name``."""
+    return frame(spark, TABLE_SCHEMAS[name], rows)
+
+
+def session_with(spark, settings):
+    """A session on the same cluster that differs in the given settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def final_plan(result):
+    """The physical plan that was really run, as text."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def sql_for(name):

@@ -75,10 +75,10 @@ def message(offset, sent_at=_START, **fields):
 def odd_tables(seed=7):
     """All input tables. One ticker holds a third of the rows, mostly as copies that tie."""
     rng = random.Random(seed)
-    sectors = ["Chips", "chips", "Freight", None]
+    names, sectors = [None, "Co"], ["Chips", "chips", "Freight", None]
     return {
         "companies": [
-            {"ticker": ticker, "company_name": rng.choice([None, "Co"]), "sector": rng.choice(sectors)}
+            {"ticker": ticker, "company_name": rng.choice(names), "sector": rng.choice(sectors)}
             for ticker in [HOT, "UNSEEN", *TICKERS[:-3]]
         ],
         "annual_reports": [{"report_id": number, **_report(rng)} for number in _sequence(rng, 700)],
@@ -123,7 +123,8 @@ def _messages(rng):
         if rng.random() < 0.08:
             row["value"] = rng.choice(BROKEN_MESSAGES)
         elif rng.random() < 0.05:
-            row["value"] = row["value"].replace("2020-06-30", rng.choice(["2021-02-30", "2020-6-3"]))
+            bad_day = rng.choice(["2021-02-30", "2020-6-3"])
+            row["value"] = row["value"].replace("2020-06-30", bad_day)
         rows.append(row)
     return rows
 
@@ -131,9 +132,10 @@ def _messages(rng):
 def _statement_lines(rng):
     cells = [*LINE_ITEMS.values(), ("cash_flow", "Net Income"), ("income", "ebit")]
     days = [date(year, 12, 31) for year in range(2017, 2023)] + [date(2020, 3, 31), None]
+    absences = [()] * 6 + [("income",), ("balance_sheet",), ("income", "balance_sheet")]
     rows = []
     for ticker in [HOT, *TICKERS]:
-        absent = rng.choice([()] * 6 + [("income",), ("balance_sheet",), ("income", "balance_sheet")])
+        absent = rng.choice(absences)
         for day in rng.sample(days, 6):
             for fetch in range(20 if ticker == HOT else rng.randint(1, 2)):
                 rows += [

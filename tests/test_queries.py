@@ -3,12 +3,60 @@
 import pytest
 
 from keelwatch.plans.catalog import QUERIES
-from tests.helpers import assert_matches_sql, sql_for
+from tests.helpers import assert_matches_sql, session_with, sql_for
+from tests.odd_tables import write_tables
 
 STATED = [name for name in QUERIES if sql_for(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, sql_for(name)) > 0
+def test_sample_tables(spark, data_root, side_by_side, name):
+    data_dir = str(data_root / "sf0.01")
+
+    def check(name):
+        assert assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name)) > 0
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_tables_with_the_plans_for_large_data(cramped, odd_dir, side_by_side, name):
+    def check(name):
+        assert assert_matches_sql(QUERIES[name](cramped, odd_dir), odd_dir, sql_for(name)) > 0
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_dir, side_by_side, name):
+    def check(name):
+        result = QUERIES[name](spark, empty_dir)
+        if sql_for(name):
+            assert_matches_sql(result, empty_dir, sql_for(name))
+        else:
+            assert result.count() <= 9
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["yearly_leaderboard", "decode_reports", "leaderboard_history", "stream_daily_intake"],
+)
+def test_other_session_settings_change_nothing(spark, odd_dir, side_by_side, name):
+    def check(name):
+        settings = {
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.shuffle.partitions": "3",
+        }
+        result = QUERIES[name](session_with(spark, settings), odd_dir)
+        assert_matches_sql(result, odd_dir, sql_for(name))
+
+    side_by_side(check)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
