@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.session import materialize
@@ -18,6 +18,7 @@ _DISTINCT_SKETCH_BITS = 15
 _TRACKED_TICKERS = 4_000
 _HEAVY_SHARE = 0.0075
 _MAX_HEAVY_TICKERS = 200
+
 _SKETCH_LANES = 256
 
 
@@ -41,14 +42,15 @@ def distinct_companies(sent: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes, so re-sends cannot move it.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("ticker"), _DISTINCT_SKETCH_BITS)
-    yearly = materialize(
-        sent.groupBy("year").agg(F.count("*").alias("messages"), sketch.alias("sketch"))
-    )
-    overall = yearly.agg(
+    merged = (
         F.zeroifnull(F.sum("messages")).alias("messages"),
         F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS).alias("sketch"),
     )
-    return yearly.unionByName(overall, allowMissingColumns=True).select(
+    lanes = sent.groupBy("year", _lane()).agg(
+        F.count("*").alias("messages"), sketch.alias("sketch")
+    )
+    yearly = materialize(lanes.groupBy("year").agg(*merged))
+    return yearly.unionByName(yearly.agg(*merged), allowMissingColumns=True).select(
         "year", "messages", F.theta_sketch_estimate("sketch").alias("companies")
     )
 
@@ -56,14 +58,13 @@ def distinct_companies(sent: DataFrame) -> DataFrame:
 def heavy_senders(sent: DataFrame) -> DataFrame:
     """The tickers with about 1% or more of all messages, and an estimate of how many they have.
 
-    Sketches are merged in lanes first, so the last task gets a few of them and not one per file.
     The last merge has a constant key because Spark fails on combining no sketches at all.
     """
     accumulate = F.expr(f"approx_top_k_accumulate(ticker, {_TRACKED_TICKERS})")
     combine = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TICKERS})")
     estimate = F.expr(f"approx_top_k_estimate(sketch, {_MAX_HEAVY_TICKERS})")
     return (
-        sent.groupBy(F.spark_partition_id() % _SKETCH_LANES)
+        sent.groupBy(_lane())
         .agg(accumulate.alias("sketch"), F.count("*").alias("messages"))
         .groupBy(F.lit("all"))
         .agg(combine.alias("sketch"), F.sum("messages").alias("total_messages"))
@@ -71,3 +72,8 @@ def heavy_senders(sent: DataFrame) -> DataFrame:
         .toDF("ticker", "messages", "total_messages")
         .where(F.col("messages") >= F.col("total_messages") * _HEAVY_SHARE)
     )
+
+
+def _lane() -> Column:
+    """Sketches are merged in lanes first, so that the last task gets a few and not one per file."""
+    return F.spark_partition_id() % _SKETCH_LANES

@@ -16,7 +16,8 @@ from keelwatch.ml.forest import DEFAULT_FOREST, ForestSettings, load_model, save
 from keelwatch.operators.ranking import BOARD_SIZE
 from keelwatch.plans.catalog import QUERIES
 from keelwatch.session import build_session
-from keelwatch.sources.tables import literal_table, read_as, replace_table
+from keelwatch.sources.deliveries import FILE_READERS, read_lines
+from keelwatch.sources.tables import literal_table, read_as, replace_table, table_path
 from keelwatch.sources.topics import EARLIEST, LATEST, Topic, open_topic
 from keelwatch.streaming.alerts import ArrivalAnomalies, BoardEntries, ZoneChanges
 from keelwatch.streaming.intake import ReportLedger, ResendFilter
@@ -41,15 +42,18 @@ STREAM_JOBS = {
 _POSITIONALS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": list(STREAM_JOBS), "metavar": "JOB", "help": "one of: %(choices)s"},
+    "table": {"choices": list(FILE_READERS), "metavar": "TABLE", "help": "one of: %(choices)s"},
 }
 _OPTIONS = {
     "archive": {"help": "Parquet table of annual reports"},
+    "batch_size": {"type": int, "help": "most files, or Kafka messages, in one micro-batch"},
     "companies": {"help": "Parquet table of companies and their sectors"},
     "consecutive_years": {"action": "store_true", "help": "label by the very next year only"},
     "current_only": {"action": "store_true", "help": "count a company's year once"},
     "data": {"help": "folder of input tables"},
     "dataset": {"help": "destination of an earlier parse-filings"},
     "destination": {"help": "folder under which the results are stored"},
+    "files": {"help": "folder of delivered files"},
     "html": {"help": "Parquet table of HTML filings"},
     "interval": {"help": "keep running, with a batch every so often, e.g. '30 seconds'"},
     "lines": {"help": "Parquet table of delivered CSV lines"},
@@ -78,6 +82,11 @@ def query(spark: SparkSession, name: str, data: str, destination: str | None = N
     return replace_table(result, f"{destination}/{name}") if destination else result
 
 
+def load(spark: SparkSession, table: str, files: str, data: str) -> None:
+    """Add CSV files, or filings stored as TICKER/YEAR/ID.html or .pdf, to an input table."""
+    FILE_READERS[table](spark, files).write.mode("append").parquet(table_path(data, table))
+
+
 def parse_filings(
     spark: SparkSession, destination: str, html: str | None = None, pdf: str | None = None
 ) -> DataFrame:
@@ -119,6 +128,11 @@ def publish_csv(spark: SparkSession, lines: str, topic: Topic, destination: str)
     publishing.publish_delivered_csv(read_as(spark, lines, "report_csv_lines"), topic, destination)
 
 
+def publish_json(spark: SparkSession, files: str, topic: Topic) -> None:
+    """Publish files that hold one JSON report per line."""
+    publishing.publish_json_lines(read_lines(spark, files), topic)
+
+
 def quarantine(spark: SparkSession, topic: Topic, destination: str) -> None:
     """Divide the topic's messages into accepted reports and a quarantine."""
     intake.route_messages(topic.read(spark), destination)
@@ -203,6 +217,7 @@ def stream(
     progress: str | None = None,
     start_at: str = EARLIEST,
     interval: str | None = None,
+    batch_size: int | None = None,
     top: int | None = None,
     archive: str | None = None,
     companies: str | None = None,
@@ -222,7 +237,8 @@ def stream(
         raise SystemExit(f"stream {job}: {mismatch}") from None
 
     runner = STREAM_JOBS[job](spark, destination, progress, **extras)
-    running, shown = runner.start(topic, start_at, interval), None
+    source = topic.in_batches_of(batch_size) if batch_size else topic
+    running, shown = runner.start(source, start_at, interval), None
     while not running.awaitTermination(timeout=1):
         done = [batch.batchId for batch in running.recentProgress if batch.numInputRows]
         if interval and done and done[-1] != shown:
@@ -233,12 +249,14 @@ def stream(
 
 COMMANDS = (
     query,
+    load,
     parse_filings,
     export_csv,
     publish_statements,
     publish_archive,
     publish_filings,
     publish_csv,
+    publish_json,
     quarantine,
     compact,
     upsert,

@@ -18,7 +18,7 @@ def export_archive(archive: DataFrame, destination: str) -> DataFrame:
 
 def store_html_filings(pages: DataFrame, destination: str) -> DataFrame:
     """Replace the HTML part of ``destination/filings_csv``, and read that part back."""
-    figures = extract_html_figures(spread(pages, "filing_id"))
+    figures = extract_html_figures(spread(pages))
     return write_csv(figures, f"{destination}/filings_csv/html")
 
 

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.jobs.statements import assemble_statements
+from keelwatch.schemas import COMPANY_YEAR
 from keelwatch.session import materialize
 from keelwatch.sources.csv_reports import data_lines, parse_lines, rejected_lines
+from keelwatch.sources.messages import decode
 from keelwatch.sources.tables import replace_table
 from keelwatch.sources.topics import Topic, outgoing
 
+_LINE = ("file_name", "line_no")
+
 
 def publish_by_id(reports: DataFrame, identifier: str, topic: Topic) -> None:
     """Publish reports in the order of a unique number that they carry. Nothing is sorted."""
@@ -30,12 +34,18 @@ def publish_statements(
 
 def publish_delivered_csv(lines: DataFrame, topic: Topic, destination: str) -> None:
     """Publish the acceptable CSV lines in order. The others go to ``destination/quarantine``."""
-    origin, is_accepted = ["file_name", "line_no"], F.col("reason").isNull()
-    parsed = parse_lines(data_lines(lines).orderBy(*origin))
+    is_accepted = F.col("reason").isNull()
+    parsed = parse_lines(data_lines(lines).orderBy(*_LINE))
     rejected_text = F.when(~is_accepted, F.col("line_text"))
     numbered = _with_position(parsed.withColumn("line_text", rejected_text))
     replace_table(rejected_lines(numbered), f"{destination}/quarantine")
-    topic.publish(outgoing(numbered.where(is_accepted), "position", origin))
+    topic.publish(outgoing(numbered.where(is_accepted), "position", _LINE))
+
+
+def publish_json_lines(lines: DataFrame, topic: Topic) -> None:
+    """Publish numbered lines of JSON in order and as they are. Readers quarantine the bad ones."""
+    numbered = _with_position(lines.orderBy(*_LINE).withColumnRenamed("line_text", "value"))
+    topic.publish(outgoing(decode(numbered, COMPANY_YEAR), "position", _LINE, text="value"))
 
 
 def _with_position(ordered: DataFrame) -> DataFrame:

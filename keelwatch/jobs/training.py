@@ -16,7 +16,7 @@ from keelwatch.operators import labelling
 from keelwatch.operators.reports import most_recent_reports, with_ratios
 from keelwatch.schemas import COMPANY_YEAR, TRAINING_AMOUNTS
 from keelwatch.session import cached
-from keelwatch.sources.messages import accepted, quarantined, triage
+from keelwatch.sources.messages import VERDICT, accepted, quarantined, triage
 from keelwatch.sources.tables import literal_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -57,10 +57,10 @@ def store_training_set(
     to ``destination/quarantine``.
     """
     label = labelling.label_by_next_year if consecutive_years else labelling.label_by_next_report
-    with cached(triage(messages)) as triaged:
+    with cached(triage(messages).select("msg_offset", *_REPORT_COLUMNS, *VERDICT)) as triaged:
         replace_table(quarantined(triaged), f"{destination}/quarantine")
-        reports = accepted(triaged).select("msg_offset", *_REPORT_COLUMNS)
-        examples = label(reports, "msg_offset", threshold).select("msg_offset", *_EXAMPLE_COLUMNS)
+        labelled = label(accepted(triaged), "msg_offset", threshold)
+        examples = labelled.select("msg_offset", *_EXAMPLE_COLUMNS)
         return replace_table(examples, training_table_path(destination))
 
 

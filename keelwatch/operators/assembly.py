@@ -1,6 +1,6 @@
 """Assemble yearly reports from fetched statement lines and daily prices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import finite
@@ -57,10 +57,9 @@ def dated_records(sheets: DataFrame) -> DataFrame:
 
 
 def income_dates(lines: DataFrame) -> DataFrame:
-    """The ``ticker``, ``report_date`` and ``year`` of every dated income statement."""
+    """The ``ticker`` and ``report_date`` of every dated line of an income statement."""
     dated = lines.where(F.col("statement_type") == INCOME).dropna(subset="report_date")
-    days = dated.select("ticker", "report_date").distinct()
-    return days.withColumn("year", F.year("report_date"))
+    return dated.select("ticker", "report_date")
 
 
 def statement_coverage(sheets: DataFrame) -> DataFrame:
@@ -121,23 +120,45 @@ def yearly_closes(closes: DataFrame) -> DataFrame:
     )
 
 
-def with_close_price(reports: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``close_price`` and its ``price_source``: the report's day, its year's mean, or 0.
+def prices_on(dates: DataFrame, prices: DataFrame) -> DataFrame:
+    """The ``close_price`` of each distinct ticker and ``report_date``, and its ``price_source``.
+
+    It is that day's close, else the mean of its year, else 0. A day or year that has rows but no
+    usable close gives null and does not fall back further.
 
-    A day or year that has rows but no usable close gives null and does not fall back further.
-    A ticker's year, which has 366 closes at most, becomes one row, so the prices are read once
-    and there is one join.
+    The dates enter the aggregation that picks each day's latest fetch, so the prices are read
+    once and never joined. All days of a year that no report asks for then collapse into one row.
     """
-    by_day = F.map_from_entries(F.collect_list(F.struct("price_date", "close")))
-    years = (
-        daily_closes(prices)
-        .groupBy("ticker", F.year("price_date").alias("year"))
-        .agg(by_day.alias("closes"), F.avg("close").alias("mean_close"))
-    )
-    day, closes = F.col("report_date"), F.col("closes")
-    traded, has_year = F.map_contains_key(closes, day), closes.isNotNull()
-    price = F.when(traded, closes[day]).when(has_year, F.col("mean_close")).otherwise(0.0)
-    source = F.when(traded, "exact_day").when(has_year, "year_mean").otherwise("none")
-    return reports.join(years, ["ticker", "year"], "left").select(
-        *reports.columns, price.alias("close_price"), source.alias("price_source")
+    asked = dates.select("ticker", "report_date", F.col("report_date").alias("price_date"))
+    close = finite("close")
+    parts = (
+        prices.unionByName(asked, allowMissingColumns=True)
+        .groupBy("ticker", "price_date")
+        .agg(
+            F.max("report_date").alias("report_date"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.max_by("close", "fetched_at").alias("close"),
+        )
+        .groupBy("ticker", F.year("price_date").alias("year"), "report_date")
+        .agg(
+            F.count("fetched_at").alias("days"),
+            F.count(close).alias("priced_days"),
+            F.sum(close).alias("total"),
+        )
     )
+    in_year = Window.partitionBy("ticker", "year")
+    days, priced_days, total = (F.sum(n).over(in_year) for n in ("days", "priced_days", "total"))
+    traded = F.col("days") > 0
+    price = F.when(traded, F.col("total")).when(days > 0, F.try_divide(total, priced_days))
+    source = F.when(traded, "exact_day").when(days > 0, "year_mean").otherwise("none")
+    return parts.select(
+        "ticker",
+        "report_date",
+        price.otherwise(0.0).alias("close_price"),
+        source.alias("price_source"),
+    ).dropna(subset="report_date")
+
+
+def with_close_price(reports: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add to assembled reports what ``prices_on`` finds for them. Reads ``reports`` twice."""
+    return reports.join(prices_on(reports, prices), ["ticker", "report_date"])

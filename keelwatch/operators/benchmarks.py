@@ -17,6 +17,7 @@ from keelwatch.functions.scoring import (
     is_beyond,
     performance_label,
 )
+from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
 
 BY_YEAR = ("year",)
@@ -50,8 +51,8 @@ def merge_moments(parts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def with_statistics(rows: DataFrame) -> DataFrame:
     """Add ``mean_z``, ``stddev_z``, ``rounded_mean`` and ``rounded_stddev`` to moments."""
-    summary = {"total_cents": moments.total_cents(), "spread": moments.spread()}
-    return rows.withColumns(summary).withColumns(moments.statistics())
+    summed = computed_once(rows, total_cents=moments.total_cents(), spread=moments.spread())
+    return summed.withColumns(moments.statistics())
 
 
 def benchmarks(counts: DataFrame, group: Sequence[str] = BY_YEAR) -> DataFrame:

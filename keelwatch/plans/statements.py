@@ -29,7 +29,7 @@ def yearly_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price for every income statement date: that day's close, the year's mean, or 0."""
     dates = assembly.income_dates(inputs.statement_lines(spark, data_dir))
-    return assembly.with_close_price(dates, inputs.daily_prices(spark, data_dir)).drop("year")
+    return assembly.prices_on(dates, inputs.daily_prices(spark, data_dir))
 
 
 def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,9 @@ FIELD_TYPES = {
     **dict.fromkeys(AMOUNTS, "double"),
 }
 
+# The score of one message, as streams hold and publish it.
+SENT_SCORE_SCHEMA = "msg_offset bigint, ticker string, year int, z_score double"
+
 
 def report_schema(fields: Iterable[str] = REPORT_FIELDS) -> str:
     """The DDL of the given report fields, typed as they are in a message."""

@@ -18,6 +18,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, the code generated for one micro-batch is still there for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -56,14 +59,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal freshly read rows out to all cores, unless they come in more partitions than that.
 
-    Parsing costs far more than reading. One well-compressed file, or a topic with a few
-    partitions, would otherwise keep a few cores busy and the rest idle.
+    Parsing costs far more than reading, and one well-compressed file would otherwise keep one
+    core busy and the rest idle. Without a ``unique_key`` the rows are dealt in turn, which costs
+    a local sort but also spreads a flood of copies. A stream has no partitions to count, so it
+    is ``sized_like`` a table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+    partitions = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows if partitions > cores else rows.repartition(cores, *unique_key)
 
 
 @contextmanager

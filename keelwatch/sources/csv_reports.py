@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelwatch.functions.numeric import finite
+from keelwatch.operators.columns import computed_once
 from keelwatch.operators.reports import with_finite_amounts
 from keelwatch.schemas import SCORING_AMOUNTS, SCORING_FIELDS, report_schema
 
@@ -67,18 +67,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(fields["ticker"].isNull(), "no_ticker")
         .when(year.isNull(), "bad_year")
     )
-    amounts = [
-        finite(_if_matches(fields[name], _DECIMAL).cast("double")).alias(name)
-        for name in SCORING_AMOUNTS
-    ]
-    # Filters cannot pass a generator, which keeps Spark from parsing again inside each of them.
-    return lines.withColumn("_fields", F.explode(F.array(parsed))).select(
-        *lines.columns,
-        reason.alias("reason"),
-        fields["ticker"].alias("ticker"),
-        year.alias("year"),
-        *amounts,
-    )
+    amounts = {name: _if_matches(fields[name], _DECIMAL).cast("double") for name in SCORING_AMOUNTS}
+    split = computed_once(lines, _fields=parsed)
+    typed = computed_once(split, reason=reason, ticker=fields["ticker"], year=year, **amounts)
+    return with_finite_amounts(typed.drop("_fields"))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

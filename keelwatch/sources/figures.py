@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelwatch.functions.numeric import finite
-
 FILING_KEY = ("filing_id", "ticker", "year")
 
 # The power of ten that a note such as "(in millions)" puts on all figures of a filing.
@@ -35,9 +33,10 @@ def label_of(amount: str) -> str:
 def parse_figure(text: Column, exponent: Column) -> Column:
     """A figure such as ``$ (1,204.5)`` as a number; null for ``n/a``, dashes and the like.
 
-    The unit goes in as a decimal exponent, so 7,727.04 million is exactly 7727040000.
+    The unit goes in as a decimal exponent, so 7,727.04 million is exactly 7727040000. A figure
+    too large for a double is infinite.
     """
     figure = F.regexp_extract(F.translate(text, " ,$", ""), _FIGURE, 1)
     signed = F.translate(figure, "()", "-")
     scaled = F.concat(signed, F.lit("E"), F.zeroifnull(exponent).cast("string"))
-    return finite(scaled.try_cast("double"))
+    return scaled.try_cast("double")

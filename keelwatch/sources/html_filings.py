@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.operators.columns import computed_once
+from keelwatch.operators.reports import with_finite_amounts
 from keelwatch.schemas import SCORING_AMOUNTS
 from keelwatch.sources.figures import FILING_KEY, label_of, parse_figure, tidy, unit_exponent
 
 # Possessive quantifiers keep matching linear, and off the stack, on pages of any length.
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _ATTRIBUTES = r"""(?:\s(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+')?+)*+)?+"""
-_CLOSED_ROW = rf"(?i)<tr{_ATTRIBUTES}>((?:[^<]++|<(?!/?tr[\s>]))*+)</tr\s*+>"
-_CELL = rf"(?i)<t[dh]{_ATTRIBUTES}>((?:[^<]++|<(?!/?t[dh][\s>]))*+)"
+_CLOSED_ROW = rf"(?i)<tr{_ATTRIBUTES}>((?:[^<]+|<(?!/?tr[\s>]))*+)</tr\s*+>"
+_CELL = rf"(?i)<t[dh]{_ATTRIBUTES}>((?:[^<]+|<(?!/?t[dh][\s>]))*+)"
 _TAG = rf"</?[A-Za-z][^\s<>]*+{_ATTRIBUTES}>"
 
 
@@ -28,7 +30,7 @@ def extract_html_figures(pages: DataFrame) -> DataFrame:
         F.min_by("figure", F.when(label == wanted, F.col("position"))).alias(name)
         for name, wanted in zip(SCORING_AMOUNTS, labels)
     ]
-    return (
+    return with_finite_amounts(
         _table_rows(pages)
         .withColumn("label", F.when(F.size(cells) >= 2, F.lower(_cell_text(cells[0]))))
         .withColumn("figure", figure)
@@ -40,13 +42,9 @@ def extract_html_figures(pages: DataFrame) -> DataFrame:
 def _table_rows(pages: DataFrame) -> DataFrame:
     """The ``cells`` of each closed row outside comments; one blank row for a page without any."""
     page = F.col("page")
-    # Behind a generator of their own, these are worked out once per page and not once per row.
-    per_page = F.struct(
-        unit_exponent(page).alias("exponent"), _captures(page, _CLOSED_ROW).alias("rows")
-    )
+    visible = pages.withColumn("page", F.regexp_replace("html", _COMMENT, ""))
     return (
-        pages.withColumn("page", F.regexp_replace("html", _COMMENT, ""))
-        .select(*FILING_KEY, F.inline(F.array(per_page)))
+        computed_once(visible, exponent=unit_exponent(page), rows=_captures(page, _CLOSED_ROW))
         .select(*FILING_KEY, "exponent", F.posexplode_outer("rows").alias("position", "row"))
         .withColumn("cells", _captures(F.col("row"), _CELL))
     )

@@ -11,6 +11,9 @@ from keelwatch.schemas import AMOUNTS, FIELD_TYPES, REPORT_FIELDS, report_schema
 
 QUARANTINE_SCHEMA = "msg_offset bigint, reason string, value string, ticker string, year int"
 
+# The columns that ``triage`` fills only for quarantined messages.
+VERDICT = ("reason", "value")
+
 _FLAW = "_flaw"
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -23,6 +26,7 @@ _KEY = r'(?<!\\)"(?:\w|\\u\p{XDigit}{4})++"\s*:'
 _NUMBER_AS_TEXT = r'((?<!\\)"(?:ticker|report_date)"\s*:\s*)(-?\d[\d.eE+-]*|NaN|-?Infinity)'
 _REPRINTED_NUMBER = r'\d\.\d|"'
 _NESTED = r"\A[\[{]"
+_FOREIGN_INFINITY = r"INF|\+Inf"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -48,7 +52,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = REPORT_FIELDS) -> DataFr
     is_plain = (
         quick[_FLAW].isNull()
         & _ends_at_first_brace(text)
-        & ~_has_foreign_infinity(text)
+        & ~_may_have_foreign_infinity(text)
         & ~F.concat_ws(" ", *(quick[name] for name in text_fields)).rlike(_REPRINTED_NUMBER)
     )
     parsed_again = F.when(~plain & _is_one_value(text), _parse(_explicit(text), fields))
@@ -95,7 +99,7 @@ def triage(messages: DataFrame) -> DataFrame:
 
 def accepted(triaged: DataFrame) -> DataFrame:
     """The rows of ``triage`` that have both a ticker and a year."""
-    return triaged.where(F.col("reason").isNull()).drop("reason", "value")
+    return triaged.where(F.col("reason").isNull()).drop(*VERDICT)
 
 
 def quarantined(triaged: DataFrame) -> DataFrame:
@@ -109,11 +113,11 @@ def _parse(text: Column, fields: Sequence[str]) -> Column:
 
 
 def _ends_at_first_brace(text: Column) -> Column:
-    """Whether nothing can follow the object. Counting bytes is much faster than characters."""
-    return F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    """Whether nothing can follow the object. ``split`` is the fastest way to find a brace."""
+    return F.get(F.split(text, "}", 2), 1) == ""
 
 
-def _has_foreign_infinity(text: Column) -> Column:
+def _may_have_foreign_infinity(text: Column) -> Column:
     """Spark also reads +INF, -INF and +Infinity as numbers; a message may not use them."""
     return text.contains("INF") | text.contains("+Inf")
 
@@ -122,7 +126,8 @@ def _is_one_value(text: Column) -> Column:
     """Whether the text is one well-formed JSON value with nothing after it.
 
     ``from_json`` stops after the first value. No trailing text can be valid both inside an
-    object and inside an array, so the text is tried in each.
+    object and inside an array, so the text is tried in each. No step here may appear twice:
+    Spark would evaluate it ahead of the branch, for every message.
     """
     in_object, in_array = (
         F.from_json(F.concat(F.lit(before), text, F.lit(after)), f"{_FLAW} string", _JSON_OPTIONS)
@@ -131,7 +136,7 @@ def _is_one_value(text: Column) -> Column:
     return (
         in_object[_FLAW].isNull()
         & in_array[_FLAW].isNull()
-        & ~_has_foreign_infinity(F.regexp_replace(text, _STRING, ""))
+        & ~F.regexp_replace(text, _STRING, "").rlike(_FOREIGN_INFINITY)
     )
 
 

@@ -7,11 +7,13 @@ the message was made from, if its publisher left one.
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Protocol
+from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from keelwatch.schemas import REPORT_FIELDS
 from keelwatch.session import spread
@@ -27,6 +29,7 @@ MESSAGE_SCHEMA = f"{TABLE_SCHEMAS['report_messages']}, origin string"
 
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
+_KAFKA_RECORDS_PER_TASK = 1_000_000
 
 
 class Topic(Protocol):
@@ -43,9 +46,14 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append the rows of ``outgoing``, and return once all of them are delivered."""
 
+    def in_batches_of(self, size: int) -> "Topic":
+        """The same topic, streamed at most ``size`` files or messages at a time."""
 
-def outgoing(reports: DataFrame, position: Column | str, origin: Sequence[str]) -> DataFrame:
-    """One message per report, with all the report fields that it has.
+
+def outgoing(
+    reports: DataFrame, position: Column | str, origin: Sequence[str], text: str | None = None
+) -> DataFrame:
+    """One message per report: the column ``text``, or else all the report fields that it has.
 
     ``position`` is a unique number that orders the messages, so that a later version of a report
     is also the later message. ``origin`` names the columns that identify the source row.
@@ -55,7 +63,7 @@ def outgoing(reports: DataFrame, position: Column | str, origin: Sequence[str])
         position,
         F.concat_ws("|", "ticker", F.col("year").cast("string")),
         F.to_json(F.struct(*origin)),
-        encode(fields),
+        text or encode(fields),
     ).toDF("position", "key", "origin", "value")
 
 
@@ -83,11 +91,13 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self._as_stream_path(spark))
+        backlog = self._scan(spark)
+        arriving = reader.parquet(self._as_stream_path(spark))
+        messages = spread(arriving, "msg_offset", sized_like=backlog)
 
         skipped = NumberedTable(spark, f"{checkpoint}/skipped", "last_offset bigint")
         if start_at == LATEST and not files.exists(spark, f"{checkpoint}/offsets"):
-            skipped.write(0, self._scan(spark).agg(F.max("msg_offset").alias("last_offset")))
+            skipped.write(0, backlog.agg(F.max("msg_offset").alias("last_offset")))
         last_skipped = skipped.read([0]).first()[0] if skipped.has(0) else None
         if last_skipped is None:
             return messages
@@ -105,6 +115,9 @@ class FolderTopic:
         ).write.parquet(hidden)
         files.rename(spark, hidden, f"{self.path}/{segment}")
 
+    def in_batches_of(self, size: int) -> Topic:
+        return replace(self, max_files_per_batch=size)
+
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
@@ -138,17 +151,18 @@ class KafkaTopic:
     delivers_in_order: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.source_options(EARLIEST))
-        return spread(from_kafka_records(reader.load()), "msg_offset")
+        return self._load(spark, spark.read, EARLIEST)
 
     def stream(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.source_options(start_at))
-        return from_kafka_records(reader.load())
+        return self._load(spark, spark.readStream, start_at)
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
+    def in_batches_of(self, size: int) -> Topic:
+        return replace(self, options={**self.options, "maxOffsetsPerTrigger": str(size)})
+
     def source_options(self, start_at: str) -> dict[str, str]:
         """The connector's options for reading this topic."""
         return {
@@ -156,18 +170,28 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start_at,
             "includeHeaders": "true",
+            "maxRecordsPerPartition": str(_KAFKA_RECORDS_PER_TASK),
             **self.options,
         }
 
+    def _load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, start_at: str
+    ) -> DataFrame:
+        """The connector cuts partitions into ranges, so a flooded one is read by many tasks."""
+        cores = spark.sparkContext.defaultParallelism
+        options = {"minPartitions": str(cores), **self.source_options(start_at)}
+        return from_kafka_records(reader.format("kafka").options(**options).load())
+
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port/name``, or else in the folder ``location``."""
+    """The topic at ``kafka://host:port/name?option=value``, or else in the folder ``location``."""
     if not location.startswith(_KAFKA_SCHEME):
         return FolderTopic(location)
-    servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    address, _, options = location.removeprefix(_KAFKA_SCHEME).partition("?")
+    servers, _, name = address.partition("/")
     if not servers or not name:
-        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {location!r}")
-    return KafkaTopic(servers, name)
+        raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {address!r}")
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,29 +8,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.moments import MOMENTS, MOMENTS_SCHEMA, is_outlier, moment_terms
-from keelwatch.functions.scoring import ANOMALY_DEVIATIONS, health_zone
+from keelwatch.functions.scoring import ANOMALY_DEVIATIONS, health_zone, z_score
 from keelwatch.operators import sequences
 from keelwatch.operators.benchmarks import BY_YEAR, group_moments, merge_moments, with_statistics
+from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
 from keelwatch.operators.ranking import BOARD_SIZE
-from keelwatch.operators.reports import latest, scores
-from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS
-from keelwatch.session import cached
+from keelwatch.operators.reports import is_identified, latest
+from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS, SENT_SCORE_SCHEMA
 from keelwatch.sources.messages import decode
 from keelwatch.streaming.job import BatchwiseJob
 from keelwatch.streaming.state import COMPACT_EVERY, CompanyYearState
 
-_SCORE_SCHEMA = "msg_offset bigint, ticker string, year int, z_score double"
 
+class ScoreAlerts(BatchwiseJob):
+    """A job that looks at the messages with a score, in the order of their offsets."""
 
-def _scored(messages: DataFrame) -> DataFrame:
-    return scores(decode(messages, SCORING_FIELDS), "msg_offset").dropna(subset="z_score")
+    needs_offset_order = True
 
+    def parse(self, messages: DataFrame) -> DataFrame:
+        reports = decode(messages, SCORING_FIELDS).where(is_identified())
+        scored = computed_once(reports, z_score=z_score()).dropna(subset="z_score")
+        return scored.select("msg_offset", *COMPANY_YEAR, "z_score")
 
-class ArrivalAnomalies(BatchwiseJob):
-    """Appends to ``alerts`` each report that is an outlier among its year's reports so far."""
 
-    needs_offset_order = True
+class ArrivalAnomalies(ScoreAlerts):
+    """Appends to ``alerts`` each report that is an outlier among its year's reports so far."""
 
     def __init__(
         self,
@@ -42,16 +45,15 @@ class ArrivalAnomalies(BatchwiseJob):
         super().__init__(spark, destination, progress)
         self.deviations = deviations
         self.alerts = self.output_log(
-            "alerts", f"{_SCORE_SCHEMA}, seen bigint, running_avg double, running_stddev double"
+            "alerts", f"{SENT_SCORE_SCHEMA}, seen bigint, running_avg double, running_stddev double"
         )
         self._market = self.state_snapshots("market", f"year int, {MOMENTS_SCHEMA}")
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
         market = self._market.read_before(batch_id)
-        with cached(_scored(messages)) as scored:
-            self.alerts.write(batch_id, self._outliers(scored, market))
-            moments = group_moments(scored).unionByName(market)
-            self._market.write(batch_id, merge_moments(moments, BY_YEAR))
+        self.alerts.write(batch_id, self._outliers(arrivals, market))
+        moments = group_moments(arrivals).unionByName(market)
+        self._market.write(batch_id, merge_moments(moments, BY_YEAR))
 
     def result(self) -> DataFrame:
         return self.alerts.read_all()
@@ -75,11 +77,9 @@ class ArrivalAnomalies(BatchwiseJob):
         )
 
 
-class BoardEntries(BatchwiseJob):
+class BoardEntries(ScoreAlerts):
     """Appends to ``entries`` each report that is among its year's best when it arrives."""
 
-    needs_offset_order = True
-
     def __init__(
         self,
         spark: SparkSession,
@@ -90,14 +90,13 @@ class BoardEntries(BatchwiseJob):
         super().__init__(spark, destination, progress)
         self.top = top
         self.entries = self.output_log(
-            "entries", f"{_SCORE_SCHEMA}, arrival_rank int, previous_best double"
+            "entries", f"{SENT_SCORE_SCHEMA}, arrival_rank int, previous_best double"
         )
         self._best = self.state_snapshots("best", "year int, z_score double")
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
         best = self._best.read_before(batch_id)
-        with cached(_scored(messages)) as scored:
-            entries = self.entries.write(batch_id, self._entries(scored, best))
+        entries = self.entries.write(batch_id, self._entries(arrivals, best))
 
         place = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("z_score")))
         contenders = entries.select(*best.columns).union(best).withColumn("place", place)
@@ -127,11 +126,9 @@ class BoardEntries(BatchwiseJob):
         )
 
 
-class ZoneChanges(BatchwiseJob):
+class ZoneChanges(ScoreAlerts):
     """Appends to ``alerts`` each correction that moves a report into another health zone."""
 
-    needs_offset_order = True
-
     def __init__(
         self,
         spark: SparkSession,
@@ -146,24 +143,23 @@ class ZoneChanges(BatchwiseJob):
             "previous_zone string, health_zone string",
         )
         self._scores = CompanyYearState(
-            spark, f"{self.progress}/scores", _SCORE_SCHEMA, compact_every
+            spark, f"{self.progress}/scores", SENT_SCORE_SCHEMA, compact_every
         )
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
         zones = {
             "previous_z": F.col("previous.z_score"),
             "previous_zone": health_zone("previous.z_score"),
             "health_zone": health_zone(),
         }
-        with cached(_scored(messages)) as scored:
-            moved = (
-                self._scores.with_previous(batch_id, scored, ["z_score"])
-                .dropna(subset="previous")
-                .withColumns(zones)
-                .where(F.col("previous_zone") != F.col("health_zone"))
-            )
-            self.alerts.write(batch_id, moved)
-            self._scores.update(batch_id, latest(scored, COMPANY_YEAR, "msg_offset"))
+        moved = (
+            self._scores.with_previous(batch_id, arrivals, ["z_score"])
+            .dropna(subset="previous")
+            .withColumns(zones)
+            .where(F.col("previous_zone") != F.col("health_zone"))
+        )
+        self.alerts.write(batch_id, moved)
+        self._scores.update(batch_id, latest(arrivals, COMPANY_YEAR, "msg_offset"))
 
     def result(self) -> DataFrame:
         return self.alerts.read_all()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelwatch.operators import sequences
 from keelwatch.operators.reports import is_identified, latest
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, report_schema
-from keelwatch.session import cached, materialize
+from keelwatch.session import materialize
 from keelwatch.sources.messages import (
     QUARANTINE_SCHEMA,
     accepted,
@@ -36,16 +36,18 @@ class ReportLedger(BatchwiseJob):
             "counts", "batch_id bigint, accepted bigint, quarantined bigint"
         )
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(triage(messages)) as triaged:
-            self.ledger.write(batch_id, accepted(triaged))
-            self.quarantine.write(batch_id, quarantined(triaged))
-            counts = triaged.agg(
-                F.lit(batch_id).alias("batch_id"),
-                F.count_if(F.col("reason").isNull()).alias("accepted"),
-                F.count("reason").alias("quarantined"),
-            )
-            self.counts.write(batch_id, counts)
+    def parse(self, messages: DataFrame) -> DataFrame:
+        return triage(messages)
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        self.ledger.write(batch_id, accepted(arrivals))
+        self.quarantine.write(batch_id, quarantined(arrivals))
+        counts = arrivals.agg(
+            F.lit(batch_id).alias("batch_id"),
+            F.count_if(F.col("reason").isNull()).alias("accepted"),
+            F.count("reason").alias("quarantined"),
+        )
+        self.counts.write(batch_id, counts)
 
     def result(self) -> DataFrame:
         """A summary of what is stored: one row per ledger year, and one for the quarantine."""
@@ -83,13 +85,14 @@ class ResendFilter(BatchwiseJob):
         self.passed = self.output_log("passed", f"{versioned}, value string")
         self._last = CompanyYearState(spark, f"{self.progress}/last", versioned, compact_every)
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def parse(self, messages: DataFrame) -> DataFrame:
         decoded = decode(messages).where(is_identified())
-        with cached(decoded.select("msg_offset", "sent_at", *REPORT_FIELDS)) as arrivals:
-            compared = self._last.with_previous(batch_id, arrivals, _FIGURES)
-            is_resend = F.col("previous").eqNullSafe(F.struct(*_FIGURES))
-            changes = materialize(compared.where(~is_resend).drop("previous"))
+        return decoded.select("msg_offset", "sent_at", *REPORT_FIELDS)
 
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        compared = self._last.with_previous(batch_id, arrivals, _FIGURES)
+        is_resend = F.col("previous").eqNullSafe(F.struct(*_FIGURES))
+        changes = materialize(compared.where(~is_resend).drop("previous"))
         passed = self.passed.write(batch_id, _numbered(changes).withColumn("value", encode()))
         self._last.update(batch_id, latest(passed.drop("value"), COMPANY_YEAR, "msg_offset"))
 

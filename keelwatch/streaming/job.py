@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keelwatch.session import spread
+from keelwatch.session import cached
 from keelwatch.sources import files
 from keelwatch.sources.numbered import NumberedTable
 from keelwatch.sources.topics import EARLIEST, LATEST, Topic
@@ -110,28 +110,35 @@ class BatchwiseJob(StreamJob):
     needs_offset_order = False
 
     @abstractmethod
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch."""
+    def parse(self, messages: DataFrame) -> DataFrame:
+        """What the job needs of each message. It is worked out once per batch, and cached."""
+
+    @abstractmethod
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Handle the parsed messages of one micro-batch."""
 
     def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
         marks = self.state_snapshots("high_water", "msg_offset bigint")
         checks_order = self.needs_offset_order and not topic.delivers_in_order
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if checks_order:
-                _advance_high_water(marks, batch, batch_id)
-            self.process(spread(batch, "msg_offset"), batch_id)
+            with cached(self.parse(batch)) as arrivals:
+                if checks_order:
+                    _advance_high_water(marks, arrivals, batch_id)
+                self.process(arrivals, batch_id)
 
         return messages.writeStream.foreachBatch(handle)
 
 
-def _advance_high_water(marks: NumberedTable, batch: DataFrame, batch_id: int) -> None:
+def _advance_high_water(marks: NumberedTable, arrivals: DataFrame, batch_id: int) -> None:
     """Stop the stream rather than raise alerts from messages that come in the wrong order."""
-    offsets, before = batch.select("msg_offset"), marks.read_before(batch_id)
-    mark = before.first().msg_offset if batch_id else None
-    if mark is not None and not offsets.where(F.col("msg_offset") <= mark).isEmpty():
-        raise ValueError(
-            f"batch {batch_id} has messages at or below offset {mark}, which is already done; "
-            "a folder whose files are not in offset order must be read without a batch limit"
-        )
-    marks.write(batch_id, offsets.union(before).agg(F.max("msg_offset").alias("msg_offset")))
+    before = marks.read_before(batch_id).withColumnRenamed("msg_offset", "done")
+    first, last, done = F.min("msg_offset"), F.max("msg_offset"), F.max("done")
+    complaint = F.format_string(
+        f"batch {batch_id} has messages at or below offset %d, which is already done; "
+        "a folder whose files are not in offset order must be read without a batch limit",
+        done,
+    )
+    mark = F.when(first <= done, F.raise_error(complaint)).otherwise(F.greatest(last, done))
+    offsets = arrivals.select("msg_offset").unionByName(before, allowMissingColumns=True)
+    marks.write(batch_id, offsets.agg(mark.alias("msg_offset")))

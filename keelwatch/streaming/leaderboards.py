@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.moments import MOMENTS_SCHEMA, is_huge
 from keelwatch.functions.scoring import z_score
 from keelwatch.operators.benchmarks import BY_YEAR, group_moments, merge_moments, with_statistics
-from keelwatch.operators.lookup import attach
+from keelwatch.operators.lookup import pruning_filter
 from keelwatch.operators.ranking import (
     BOARD_COLUMNS,
     BOARD_SCHEMA,
@@ -20,15 +20,14 @@ from keelwatch.operators.ranking import (
     leaderboard,
 )
 from keelwatch.operators.reports import current_scores, latest
-from keelwatch.schemas import COMPANY_YEAR
-from keelwatch.session import cached, materialize
-from keelwatch.sources.messages import QUARANTINE_SCHEMA, accepted, quarantined, triage
+from keelwatch.schemas import COMPANY_YEAR, SENT_SCORE_SCHEMA
+from keelwatch.session import materialize
+from keelwatch.sources.messages import QUARANTINE_SCHEMA, VERDICT, accepted, quarantined, triage
 from keelwatch.sources.numbered import SEED
 from keelwatch.streaming.job import BatchwiseJob
 from keelwatch.streaming.state import COMPACT_EVERY, CompanyYearState
 
 _SCORE_COLUMNS = ("msg_offset", "ticker", "year", "z_score")
-_SCORE_SCHEMA = "msg_offset bigint, ticker string, year int, z_score double"
 
 
 class LiveBoard(BatchwiseJob):
@@ -51,11 +50,13 @@ class LiveBoard(BatchwiseJob):
         self.quarantine = self.output_log("quarantine", QUARANTINE_SCHEMA)
         self._market = self.state_snapshots("market", f"year int, {MOMENTS_SCHEMA}")
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
+    def parse(self, messages: DataFrame) -> DataFrame:
         scored = triage(messages).withColumn("z_score", z_score())
-        with cached(scored.select(*_SCORE_COLUMNS, "reason", "value")) as triaged:
-            self.quarantine.write(batch_id, quarantined(triaged))
-            self._refresh(accepted(triaged), batch_id)
+        return scored.select(*_SCORE_COLUMNS, *VERDICT)
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        self.quarantine.write(batch_id, quarantined(arrivals))
+        self._refresh(accepted(arrivals), batch_id)
 
     def result(self) -> DataFrame:
         return in_board_order(self.board.read_last()).select(*BOARD_COLUMNS)
@@ -95,7 +96,7 @@ class CorrectedBoard(LiveBoard):
         super().__init__(spark, destination, progress, top)
         self.archive = archive
         self._scores = CompanyYearState(
-            spark, f"{self.progress}/scores", _SCORE_SCHEMA, compact_every
+            spark, f"{self.progress}/scores", SENT_SCORE_SCHEMA, compact_every
         )
 
     def prepare(self) -> None:
@@ -118,11 +119,10 @@ class CorrectedBoard(LiveBoard):
             .unionByName(self._market.read_before(batch_id))
         )
 
-        shaken = materialize(_years_to_rebuild(changes, leaders))
-        if not shaken.isEmpty():
-            everyone = materialize(self._scores.of_years(batch_id, shaken))
-            contenders = attach(contenders, shaken, BY_YEAR, "left_anti").unionByName(everyone)
-            moments = attach(moments, shaken, BY_YEAR, "left_anti").union(group_moments(everyone))
+        is_shaken = pruning_filter(_years_to_rebuild(changes, leaders), "year")
+        everyone = materialize(self._scores.after(batch_id, is_shaken))
+        contenders = contenders.where(~is_shaken).unionByName(everyone)
+        moments = moments.where(~is_shaken).unionByName(group_moments(everyone))
         self._publish(batch_id, contenders, moments)
 
     def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -140,4 +140,4 @@ def _years_to_rebuild(changes: DataFrame, leaders: DataFrame) -> DataFrame:
     held, score = F.col("held_z"), F.col("z_score")
     lowered = changes.where(held.isNotNull() & (score.isNull() | (score < held)))
     fallen = lowered.join(leaders, list(COMPANY_YEAR), "left_semi")
-    return fallen.unionByName(changes.where(is_huge(held))).select("year").distinct()
+    return fallen.unionByName(changes.where(is_huge(held))).select("year")

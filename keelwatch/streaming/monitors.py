@@ -37,11 +37,12 @@ class SectorBenchmarks(BatchwiseJob):
             "avg_z double, stddev_z double",
         )
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        per_company = (
-            scores(decode(messages, SCORING_FIELDS))
-            .groupBy(*COMPANY_YEAR)
-            .agg(F.count("*").alias("messages"), *moment_sums())
+    def parse(self, messages: DataFrame) -> DataFrame:
+        return scores(decode(messages, SCORING_FIELDS))
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        per_company = arrivals.groupBy(*COMPANY_YEAR).agg(
+            F.count("*").alias("messages"), *moment_sums()
         )
         sums = [*BY_SECTOR, "messages", *MOMENTS]
         arrived = with_sector(per_company, self.companies).select(*sums)

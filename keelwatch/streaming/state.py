@@ -6,7 +6,7 @@ the state as a table lets the jobs use joins and blocked windows, which spread a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.operators.lookup import attach, pruning_filter
@@ -70,9 +70,9 @@ class CompanyYearState:
             backwards=True,
         )
 
-    def of_years(self, batch_id: int, years: DataFrame) -> DataFrame:
-        """The state after a batch, of all companies in the given years."""
-        return _newest(attach(self._versions(batch_id), years, ["year"])).drop("as_of")
+    def after(self, batch_id: int, wanted: Column) -> DataFrame:
+        """The state after a batch, of the rows whose ticker and year meet a condition."""
+        return _newest(self._versions(batch_id).where(wanted)).drop("as_of")
 
     def _base_number(self, batch_id: int) -> int:
         return max((n for n in self._bases.numbers() if n <= batch_id), default=SEED)

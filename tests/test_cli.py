@@ -29,6 +29,15 @@ def test_from_filings_to_the_live_board(spark, run, data_root, tmp_path):
     assert_matches_sql(board, data_root / "sf0.001", filings_sql.FILINGS_TO_LIVE_LEADERBOARD)
 
 
+def test_from_csv_files_to_the_live_board(spark, run, data_root, tmp_path):
+    run("export-csv --archive DATA/annual_reports.parquet --destination OUT")
+    run("load report_csv_lines --files OUT/reports_csv --data OUT/data")
+    run("publish-csv --lines OUT/data/report_csv_lines.parquet --topic OUT/topic --destination OUT")
+    run("stream leaderboard --topic OUT/topic --destination OUT/live --batch-size 4")
+    board = LiveBoard(spark, str(tmp_path / "live")).result()
+    assert_matches_sql(board, data_root / "sf0.001", scores_sql.CURRENT_LEADERBOARD)
+
+
 def test_from_the_archive_to_predictions(spark, run, tmp_path):
     run("publish-archive --archive DATA/annual_reports.parquet --topic OUT/topic")
     run("training-set --topic OUT/topic --destination OUT")

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelwatch.jobs.statements import assemble_statements
 from keelwatch.operators.benchmarks import BY_YEAR, score_counts
@@ -11,6 +12,7 @@ from keelwatch.operators.reports import scores
 from keelwatch.plans import inputs
 from keelwatch.plans.catalog import QUERIES
 from keelwatch.schemas import SCORING_FIELDS
+from keelwatch.session import spread
 from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.tables import literal_table, read_table
 from tests.helpers import final_plan, session_with
@@ -55,7 +57,7 @@ def test_a_lookup_above_the_limit_is_not_broadcast(cramped, data_dir):
     ("name", "scans", "shuffles"),
     [
         ("statement_pivot", 1, 1),
-        ("report_price_lookup", 2, 4),
+        ("report_price_lookup", 2, 3),
         ("consecutive_year_labels", 1, 1),
         ("score_change_drivers", 1, 1),
     ],
@@ -83,6 +85,24 @@ def test_filters_do_not_parse_messages_again(spark, data_dir):
     assert "from_json" in plan and not re.search("Filter .*from_json", plan)
 
 
+def test_the_slow_path_of_decoding_has_no_step_that_spark_could_hoist(spark, data_dir):
+    plan = final_plan(inputs.sent_reports(spark, data_dir, SCORING_FIELDS))
+    rewrites = re.findall(r"regexp_replace\(value#\d+, .{10}", plan)
+    assert rewrites and len(rewrites) == len(set(rewrites))
+
+
+def test_prices_are_looked_up_in_generated_code_without_a_join(spark, data_dir):
+    plan = final_plan(QUERIES["report_price_lookup"](spark, data_dir))
+    assert not re.search("Join|ObjectHashAggregate|SortAggregate", plan)
+
+
+def test_a_flood_of_copies_is_dealt_out_to_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    copies = spark.range(0, 100 * cores, 1, 1).select(F.lit("copy"))
+    per_task = spread(copies).groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in per_task.collect()] == [100] * cores
+
+
 def test_pages_are_parsed_before_the_shuffle(spark, data_dir):
     plan = final_plan(extract_html_figures(read_table(spark, data_dir, "filing_pages")))
     assert plan.count("Exchange") == 1 and "html" not in plan.split("Exchange")[0]

@@ -120,6 +120,13 @@ def test_topics_are_opened_by_location():
         topics.open_topic("kafka://a:9092")
 
 
+def test_topics_take_options_and_a_batch_size():
+    assert topics.open_topic("folder").in_batches_of(2) == topics.FolderTopic("folder", 2)
+    topic = topics.open_topic("kafka://a:9092/reports?failOnDataLoss=false").in_batches_of(500)
+    wanted = {"subscribe": "reports", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "500"}
+    assert wanted.items() <= topic.source_options(topics.EARLIEST).items()
+
+
 def test_kafka_records_carry_a_message_and_its_origin(spark):
     reports = frame(spark, "id bigint, ticker string, year int", [(9, "Ａ", 2020), (4, "Ａ", 2020)])
     records = topics.to_kafka_records(topics.outgoing(reports, "id", ["id"]))
