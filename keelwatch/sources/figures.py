@@ -1,8 +1,12 @@
 """From the label-and-figure rows of a filing to its scoring amounts, whatever its format."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.operators.columns import computed_once
+from keelwatch.operators.reports import with_finite_amounts
+from keelwatch.schemas import SCORING_AMOUNTS
+
 FILING_KEY = ("filing_id", "ticker", "year")
 
 # The power of ten that a note such as "(in millions)" puts on all figures of a filing.
@@ -13,30 +17,52 @@ _DIGITS = r"[0-9]++(?:\.[0-9]++)?"
 _FIGURE = rf"\A(-?{_DIGITS}|\({_DIGITS}\))\z"
 
 
-def tidy(text: Column) -> Column:
-    """The text with white space collapsed and trimmed."""
-    return F.trim(F.regexp_replace(text, r"[\s\u00a0]+", " "))
+def label_of(amount: str) -> str:
+    """The lower-case label under which filings state an amount."""
+    return amount.replace("_", " ")
 
 
-def unit_exponent(text: Column) -> Column:
-    """The exponent of the first unit note in the text, or null if there is none."""
-    unit = F.lower(F.regexp_extract(text, _UNIT_NOTE, 1))
-    exponents = F.create_map(*(F.lit(part) for pair in _UNIT_EXPONENTS.items() for part in pair))
-    return F.try_element_at(exponents, unit)
+def candidate_rows(filings: DataFrame, text: Column, pattern: str) -> DataFrame:
+    """Each ``row`` that the pattern captures in a filing's text, or one blank row without any.
 
+    A row carries its ``position``, and the ``exponent`` of the first unit note in the text.
+    """
+    texts = filings.select(*FILING_KEY, text.alias("text"))
+    found = computed_once(
+        texts,
+        exponent=_unit_exponent(F.col("text")),
+        rows=F.regexp_extract_all("text", F.lit(pattern), 1),
+    )
+    numbered = F.posexplode_outer("rows").alias("position", "row")
+    return found.select(*FILING_KEY, "exponent", numbered)
 
-def label_of(amount: str) -> str:
-    """The lower-case label under which filings state an amount."""
-    return amount.replace("_", " ")
+
+def first_figures(rows: DataFrame, label: Column, figure: Column) -> DataFrame:
+    """Per filing, each amount as the first of its ``candidate_rows`` with that label states it.
+
+    The rows of a filing, and its copies, collapse in the task that parses them.
+    """
+    labels = {name: label_of(name) for name in SCORING_AMOUNTS}
+    value = F.when(F.col("label").isin(*labels.values()), _number(figure, F.col("exponent")))
+    amounts = [
+        F.min_by("value", F.when(F.col("label") == wanted, F.col("position"))).alias(name)
+        for name, wanted in labels.items()
+    ]
+    valued = rows.withColumn("label", F.lower(label)).withColumn("value", value)
+    return with_finite_amounts(valued.groupBy(*FILING_KEY).agg(*amounts))
+
+
+def _unit_exponent(text: Column) -> Column:
+    unit = F.lower(F.regexp_extract(text, _UNIT_NOTE, 1))
+    exponents = F.create_map(*(F.lit(part) for pair in _UNIT_EXPONENTS.items() for part in pair))
+    return F.zeroifnull(F.try_element_at(exponents, unit))
 
 
-def parse_figure(text: Column, exponent: Column) -> Column:
+def _number(figure: Column, exponent: Column) -> Column:
     """A figure such as ``$ (1,204.5)`` as a number; null for ``n/a``, dashes and the like.
 
-    The unit goes in as a decimal exponent, so 7,727.04 million is exactly 7727040000. A figure
-    too large for a double is infinite.
+    The unit goes in as a decimal exponent, so 7,727.04 million is exactly 7727040000.
     """
-    figure = F.regexp_extract(F.translate(text, " ,$", ""), _FIGURE, 1)
-    signed = F.translate(figure, "()", "-")
-    scaled = F.concat(signed, F.lit("E"), F.zeroifnull(exponent).cast("string"))
-    return scaled.try_cast("double")
+    digits = F.regexp_extract(F.regexp_replace(figure, "[ ,$]", ""), _FIGURE, 1)
+    signed = F.regexp_replace(digits, r"\A\((.*)\)", "-$1")
+    return F.concat(signed, F.lit("E"), exponent.cast("string")).try_cast("double")

@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.columns import computed_once
-from keelwatch.operators.reports import with_finite_amounts
-from keelwatch.schemas import SCORING_AMOUNTS
-from keelwatch.sources.figures import FILING_KEY, label_of, parse_figure, tidy, unit_exponent
+from keelwatch.sources.figures import candidate_rows, first_figures
 
 # Possessive quantifiers keep matching linear, and off the stack, on pages of any length.
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
@@ -20,39 +17,16 @@ def extract_html_figures(pages: DataFrame) -> DataFrame:
     """One row per filing with its eight scoring amounts, null where the page does not say.
 
     An amount comes from the second cell of the first closed table row whose first cell names
-    it. The rows of a page, and the copies of a filing, collapse in the task that parses them, so
-    no HTML is shuffled.
+    it. Comments are ignored. Pages are parsed where they are read, so no HTML is shuffled.
     """
-    label, cells = F.col("label"), F.col("cells")
-    labels = [label_of(name) for name in SCORING_AMOUNTS]
-    figure = F.when(label.isin(labels), parse_figure(_cell_text(cells[1]), F.col("exponent")))
-    first_figures = [
-        F.min_by("figure", F.when(label == wanted, F.col("position"))).alias(name)
-        for name, wanted in zip(SCORING_AMOUNTS, labels)
-    ]
-    return with_finite_amounts(
-        _table_rows(pages)
-        .withColumn("label", F.when(F.size(cells) >= 2, F.lower(_cell_text(cells[0]))))
-        .withColumn("figure", figure)
-        .groupBy(*FILING_KEY)
-        .agg(*first_figures)
+    visible, cells = F.regexp_replace("html", _COMMENT, ""), F.col("cells")
+    rows = candidate_rows(pages, visible, _CLOSED_ROW).withColumn(
+        "cells", F.regexp_extract_all("row", F.lit(_CELL), 1)
     )
-
-
-def _table_rows(pages: DataFrame) -> DataFrame:
-    """The ``cells`` of each closed row outside comments; one blank row for a page without any."""
-    page = F.col("page")
-    visible = pages.withColumn("page", F.regexp_replace("html", _COMMENT, ""))
-    return (
-        computed_once(visible, exponent=unit_exponent(page), rows=_captures(page, _CLOSED_ROW))
-        .select(*FILING_KEY, "exponent", F.posexplode_outer("rows").alias("position", "row"))
-        .withColumn("cells", _captures(F.col("row"), _CELL))
-    )
-
-
-def _captures(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
+    label = F.when(F.size(cells) >= 2, _cell_text(cells[0]))
+    return first_figures(rows, label, _cell_text(cells[1]))
 
 
 def _cell_text(cell: Column) -> Column:
-    return tidy(F.replace(F.regexp_replace(cell, _TAG, ""), F.lit("&nbsp;"), F.lit(" ")))
+    spaced = F.replace(F.regexp_replace(cell, _TAG, ""), F.lit("&nbsp;"), F.lit(" "))
+    return F.trim(F.regexp_replace(spaced, r"[\s\u00a0]+", " "))

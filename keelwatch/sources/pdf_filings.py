@@ -1,39 +1,48 @@
 """Extract the scoring figures from PDF filings.
 
-A PDF has no tables, only pieces of text placed on a page. The pieces become rows, windows work
-out where each one stands, and grouping by height gives the printed lines. Only decompression is
-done in Python.
+Spark cannot unpack a PDF, so one Arrow-batched function turns each into its printed lines. From
+there the figures are found as they are in HTML filings, and no document is shuffled.
 
 This covers generated filings with standard 8-bit fonts, whose pages are stored in reading order,
 plain or Flate-compressed. Scans, encrypted files and embedded font encodings give null amounts.
 """
 
+import re
+import sys
 import zlib
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.reports import with_finite_amounts
 from keelwatch.schemas import SCORING_AMOUNTS
-from keelwatch.sources.figures import FILING_KEY, label_of, parse_figure, tidy, unit_exponent
+from keelwatch.sources.figures import candidate_rows, first_figures, label_of
 
-# One character per byte, so that binary data passes through the string functions unharmed.
-_BYTES = "ISO-8859-1"
+# The helpers below travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LABELS = "|".join(map(label_of, SCORING_AMOUNTS))
+_STATED_FIGURE = rf"(?imd)^(({_LABELS}) ((?:[-($] ?)*+[\d,.]++\)?|n/a|[^\w\s]++))(?= |$)"
 
 # Page content is the one kind of stream whose dictionary is flat and names no type.
-_PAGE_STREAM = (
-    r"(?s)obj\s*+<<(?:[^<>/]++|/(?!Type|Subtype|Length1))*+>>\s*+stream\r?\n(.*?)endstream"
+_PAGE_STREAM = re.compile(
+    rb"(?s)obj\s*<<(?:[^<>/]|/(?!Type|Subtype|Length1))*>>\s*stream\r?\n(.*?)endstream"
 )
 
-# The text operators of ISO 32000-1, section 9.4.
-_NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)"
-_STRING = r"\((?:[^()\\]++|\\.|\([^()]*+\))*+\)|<[\p{XDigit}\s]*+>"
-_PLACEMENT = rf"\bBT\b|T\*|(?:{_NUMBER}\s++){{1,6}}+T[mdDL]"
-_SHOWN_TEXT = rf"(?:{_STRING})\s*+(?:Tj|')|\[(?:{_STRING}|[^\](<]++)*+\]\s*+TJ"
-_WORD_GAP = r"-(?:[2-9]\d\d|\d{4,})"
+# The strings, numbers and operators of page content, after ISO 32000-1, sections 7.3 and 9.4.
+_TOKEN = re.compile(
+    r"(?s)(\((?:[^()\\]|\\.|\([^()]*\))*\)|<[0-9A-Fa-f\s]*>)"
+    r"|([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))"
+    r"""|(/?[A-Za-z'"][\w*]*)"""
+)
+_ESCAPE = re.compile(r"(?s)\\(?:([0-7]{1,3})|([nrt])|\r?\n|(.))")
 
-_LABELS = "|".join(map(label_of, SCORING_AMOUNTS))
-_STATED_FIGURE = rf"(?i)\A({_LABELS}) ((?:[-($] ?)*+[\d,.]++\)?|n/a|[^\w ]++)(?: |\z)"
+# Strings that stand this many thousandths of the font size apart are separate words.
+_WORD_GAP = 200
 
 
 def extract_pdf_figures(filings: DataFrame) -> DataFrame:
@@ -41,110 +50,59 @@ def extract_pdf_figures(filings: DataFrame) -> DataFrame:
 
     An amount is the first figure on the first line that starts with its label and a figure.
     """
-    place = F.struct("page", "depth")
-    label, figure = (F.regexp_extract("line", _STATED_FIGURE, group) for group in (1, 2))
-    lines = printed_lines(filings).withColumns(
-        {"label": F.lower(label), "figure": figure, "unit": unit_exponent(F.col("line"))}
-    )
-    figures = [
-        F.min_by("figure", F.when(F.col("label") == label_of(name), place)).alias(name)
-        for name in SCORING_AMOUNTS
-    ]
-    unit = F.min_by("unit", F.when(F.col("unit").isNotNull(), place)).alias("unit")
-    amounts = [parse_figure(F.col(name), F.col("unit")).alias(name) for name in SCORING_AMOUNTS]
-    return with_finite_amounts(
-        filings.select(*FILING_KEY)
-        .distinct()
-        .join(lines.groupBy("filing_id").agg(unit, *figures), "filing_id", "left")
-        .select(*FILING_KEY, *amounts)
-    )
-
-
-def printed_lines(filings: DataFrame) -> DataFrame:
-    """The ``line`` of text at each ``depth`` of each ``page``. No group is larger than a page."""
-    left_to_right = F.sort_array(F.collect_list(F.struct("x", "step", "text")))
-    return (
-        _placed_text(_operations(filings))
-        .groupBy("filing_id", "page", F.round(-F.col("y")).alias("depth"))
-        .agg(tidy(F.concat_ws(" ", left_to_right["text"])).alias("line"))
-    )
-
-
-def _operations(filings: DataFrame) -> DataFrame:
-    """One row per text operation of every distinct page, numbered by ``step``."""
-
-    @F.udf("binary", useArrow=True)
-    def inflate(stream: bytes) -> bytes:
-        try:
-            return zlib.decompress(stream)
-        except zlib.error:
-            return stream
-
-    streams = F.regexp_extract_all(F.decode("pdf", _BYTES), F.lit(_PAGE_STREAM), 1)
-    content = F.decode(inflate(F.encode("stream", _BYTES)), _BYTES)
-    operations = F.regexp_extract_all(content, F.lit(f"(?s){_SHOWN_TEXT}|{_PLACEMENT}"), 0)
-    return (
-        filings.select("filing_id", F.posexplode(streams).alias("page", "stream"))
-        .dropDuplicates(["filing_id", "page"])
-        .select("filing_id", "page", F.posexplode(operations).alias("step", "operation"))
-    )
-
-
-def _placed_text(operations: DataFrame) -> DataFrame:
-    """Each piece of ``text`` with its ``x`` and ``y``: the last origin plus the moves since."""
-    name = F.col("name")
-    numbers = F.transform(F.split("operation", r"\s+"), lambda part: part.try_cast("double"))
-    a, b, _, d, e, f = (F.get("numbers", position) for position in range(6))
-    on_page = Window.partitionBy("filing_id", "page").orderBy("step")
-    since_origin = Window.partitionBy("filing_id", "page", "origin").orderBy("step")
-
-    new_leading = F.when(name == "TL", a).when(name == "TD", -b)
-    is_move, is_next_line = name.isin("Td", "TD"), name.isin("T*", "'")
-
-    def coordinate(start: Column, scale: Column, move: Column) -> Column:
-        start, scale = (F.first(F.when(name == "Tm", v)).over(since_origin) for v in (start, scale))
-        moved = F.zeroifnull(F.sum(move).over(since_origin))
-        return F.zeroifnull(start) + F.coalesce(scale, F.lit(1.0)) * moved
-
-    named = operations.withColumns(
-        {"name": F.regexp_extract("operation", r"(BT|T[A-Za-z*]|')\z", 1), "numbers": numbers}
-    )
-    tracked = named.withColumns(
-        {
-            "origin": F.count_if(name.isin("BT", "Tm")).over(on_page),
-            "leading": F.last(new_leading, ignorenulls=True).over(on_page),
-        }
-    )
-    placed = tracked.withColumns(
-        {
-            "x": coordinate(e, a, F.when(is_move, a)),
-            "y": coordinate(f, d, F.when(is_move, b).when(is_next_line, -F.col("leading"))),
-        }
-    )
-    return placed.where(name.isin("Tj", "TJ", "'")).withColumn("text", _shown(F.col("operation")))
-
-
-def _shown(operation: Column) -> Column:
-    """The text that an operation shows. A wide gap between two strings reads as a space."""
-    pieces = F.regexp_extract_all(operation, F.lit(f"(?s){_STRING}|{_WORD_GAP}"), 0)
-    return F.concat_ws("", F.transform(pieces, _piece_text))
-
-
-def _piece_text(piece: Column) -> Column:
-    inner = F.substring(piece, 2, F.length(piece) - 2)
-    characters = F.regexp_extract_all(inner, F.lit(r"(?s)[^\\]++|\\[0-7]{1,3}|\\."), 0)
-    from_hex = F.decode(F.unhex(F.regexp_replace(inner, r"\s", "")), _BYTES)
-    return (
-        F.when(piece.startswith("("), F.concat_ws("", F.transform(characters, _unescape)))
-        .when(piece.startswith("<"), from_hex)
-        .otherwise(" ")
-    )
-
-
-def _unescape(part: Column) -> Column:
-    escaped = F.substring(part, 2, 3)
-    return (
-        F.when(~part.startswith("\\"), part)
-        .when(escaped.rlike("^[0-7]"), F.char(F.conv(escaped, 8, 10).cast("int")))
-        .otherwise(F.translate(escaped, "nrt\n\r", "   "))
-    )
+    text = F.udf(printed_text, "string", useArrow=True)("pdf")
+    label, figure = (F.regexp_extract("row", _STATED_FIGURE, group) for group in (2, 3))
+    return first_figures(candidate_rows(filings, text, _STATED_FIGURE), label, figure)
+
+
+def printed_text(pdf: bytes | None) -> str:
+    """The lines of all pages from top to bottom. A line is the text placed at one height."""
+    lines = []
+    for content in _PAGE_STREAM.findall(pdf or b""):
+        with suppress(zlib.error):
+            content = zlib.decompress(content)
+        pieces = sorted(_placed_text(content.decode("latin-1")), key=itemgetter(0, 1))
+        for _, line in groupby(pieces, key=itemgetter(0)):
+            lines.append(" ".join(word for *_, text in line for word in text.split()))
+    return "\n".join(lines)
+
+
+def _placed_text(content: str) -> Iterator[tuple[float, float, str]]:
+    """Each piece of text that a page shows, after how far down and how far right it stands."""
+    x, y, width, height, leading = 0.0, 0.0, 1.0, 1.0, 0.0
+    numbers, text = [], ""
+    for string, number, operator in _TOKEN.findall(content):
+        if string:
+            text += _string_text(string)
+        elif number:
+            numbers.append(float(number))
+            text += " " if numbers[-1] <= -_WORD_GAP else ""
+        else:
+            if operator == "BT":
+                x, y, width, height = 0.0, 0.0, 1.0, 1.0
+            elif operator == "Tm" and len(numbers) == 6:
+                width, _, _, height, x, y = numbers
+            elif operator == "TL" and numbers:
+                leading = numbers[0]
+            elif operator in ("Td", "TD") and len(numbers) == 2:
+                x, y = x + numbers[0] * width, y + numbers[1] * height
+                leading = -numbers[1] if operator == "TD" else leading
+            elif operator in ("T*", "'", '"'):
+                y -= leading * height
+            if operator in ("Tj", "TJ", "'", '"'):
+                yield round(-y, 0), x, text
+            numbers, text = [], ""
+
+
+def _string_text(string: str) -> str:
+    if string.startswith("<"):
+        digits = "".join(string[1:-1].split())
+        return bytes.fromhex(digits + "0" * (len(digits) % 2)).decode("latin-1")
+    return _ESCAPE.sub(_unescaped, string[1:-1])
+
+
+def _unescaped(escape: re.Match) -> str:
+    octal, white_space, itself = escape.groups("")
+    if octal:
+        return chr(int(octal, 8))
+    return " " if white_space else itself

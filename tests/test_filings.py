@@ -61,6 +61,8 @@ PDF_FILES = {
     "unit on an earlier page": (pdf(b"BT ((in thousands)) Tj ET", b"BT (EBIT 6) Tj ET"), 6000.0),
     "topmost line decides": (pdf(b"BT 50 100 Td (EBIT 1) Tj 0 500 Td (EBIT 7) Tj ET"), 7.0),
     "prose is no row": (pdf(b"BT (EBIT rose by 3) Tj 0 -14 Td (EBIT 8) Tj ET"), 8.0),
+    "absurd position": (pdf(b"BT 0 " + b"9" * 400 + b" Td (EBIT 2) Tj 1 Tm Td <3> Tj ET"), 2.0),
+    "unbalanced strings": (pdf(b"(" * 100_000 + b" BT (EBIT 1) Tj ET"), 1.0),
     "cut off": (pdf(b"BT (EBIT 9) Tj ET")[:50], None),
     "no pdf": (bytes(range(256)), None),
     "missing": (None, None),
