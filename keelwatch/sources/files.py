@@ -47,14 +47,15 @@ class OwnFolders:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: dict[int, str] = {}
+        self._made: list[str] = []
 
-    def record(self, number: int, folder: str) -> None:
+    def record(self, folder: str) -> None:
         """Note that this run has made ``folder``."""
-        self._made[number] = folder
+        if folder not in self._made:
+            self._made.append(folder)
 
-    def remove_before(self, number: int) -> None:
-        """Remove the recorded folders with a lower number."""
-        for old in [made for made in self._made if made < number]:
-            storage, location = _locate(self._spark, self._made.pop(old))
+    def keep_newest(self, count: int) -> None:
+        """Remove all recorded folders but the last ``count``."""
+        while len(self._made) > count:
+            storage, location = _locate(self._spark, self._made.pop(0))
             storage.delete(location, True)

@@ -57,15 +57,11 @@ class NumberedTable:
         if not self.has(number):
             writer = rows.to(self._fields).write.partitionBy(*self.partition_by)
             writer.options(**_WRITE_OPTIONS).mode("overwrite").parquet(self._folder(number))
-            self._own.record(number, self._folder(number))
-        if self.keep:
-            self.discard_before(number + 1 - self.keep)
+            if self.keep:
+                self._own.record(self._folder(number))
+                self._own.keep_newest(self.keep)
         return self.read([number])
 
-    def discard_before(self, number: int) -> None:
-        """Free the earlier parts that this object wrote. Parts from other runs are left alone."""
-        self._own.remove_before(number)
-
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts. Only the seed may be missing."""
         return self._scan([self._folder(n) for n in numbers if n != SEED or self.has(SEED)])

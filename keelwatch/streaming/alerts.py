@@ -94,6 +94,9 @@ class BoardEntries(ScoreAlerts):
         )
         self._best = self.state_snapshots("best", "year int, z_score double")
 
+    def signature(self) -> str:
+        return f"{super().signature()}-top{self.top}"
+
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         best = self._best.read_before(batch_id)
         entries = self.entries.write(batch_id, self._entries(arrivals, best))

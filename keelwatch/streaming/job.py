@@ -46,6 +46,10 @@ class StreamJob(ABC):
         self.start(topic, start_at).awaitTermination()
         return self.result()
 
+    def signature(self) -> str:
+        """The kind of job, with those of its settings that its state depends on."""
+        return type(self).__name__
+
     def prepare(self) -> None:
         """Store what has to exist before the first message is read. Runs on every start."""
 
@@ -71,10 +75,12 @@ class StreamJob(ABC):
         return NumberedTable(self.spark, f"{self.progress}/{name}", schema, keep=_STATE_SNAPSHOTS)
 
     def _claim_destination(self) -> None:
-        """New progress counts batches from 0 again, and would take old output for its own."""
-        marker = f"{self.progress}/_STARTED"
+        """Refuse state or output that another job left, which this one would take for its own."""
+        marker = f"{self.progress}/_STARTED-{self.signature()}"
         if files.exists(self.spark, marker):
             return
+        if files.matching(self.spark, f"{self.progress}/_STARTED-*"):
+            raise ValueError(f"{self.progress} was not started by {self.signature()}")
         if files.matching(self.spark, f"{self.destination}/*/{{batch=*,_spark_metadata}}"):
             raise ValueError(
                 f"{self.destination} holds output that was not written with {self.progress}"

@@ -50,6 +50,9 @@ class LiveBoard(BatchwiseJob):
         self.quarantine = self.output_log("quarantine", QUARANTINE_SCHEMA)
         self._market = self.state_snapshots("market", f"year int, {MOMENTS_SCHEMA}")
 
+    def signature(self) -> str:
+        return f"{super().signature()}-top{self.top}"
+
     def parse(self, messages: DataFrame) -> DataFrame:
         scored = triage(messages).withColumn("z_score", z_score())
         return scored.select(*_SCORE_COLUMNS, *VERDICT)

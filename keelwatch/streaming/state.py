@@ -23,7 +23,7 @@ class CompanyYearState:
     """A base, sorted by ticker, and the rows that each batch since has changed.
 
     A batch writes only its own changes. Every ``compact_every`` batches they are folded into a
-    new base.
+    new base. The base before it stays, because a replay of that batch starts from it.
     """
 
     def __init__(

@@ -34,6 +34,8 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
     for number in range(4):
         table.write(number, spark.range(1))
     assert table.numbers() == [0, 2, 3]
+    table.write(50, spark.range(1))
+    assert table.numbers() == [0, 3, 50]
 
 
 def test_folding_in_parts_equals_folding_at_once(spark, odd_dir, tmp_path):

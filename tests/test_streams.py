@@ -103,6 +103,22 @@ def test_a_batch_that_broke_off_is_completed(spark, feed, tmp_path):
     assert board.first().yearly_avg_z == 3.0
 
 
+def test_a_batch_that_compacted_the_state_can_be_replayed(spark, feed, tmp_path):
+    destination = tmp_path / "out"
+    archived = {"report_id": 1, "ticker": "A", "year": 2020, **scoring(10.0)}
+    options = {"archive": input_table(spark, "annual_reports", [archived]), "compact_every": 2}
+    job = CorrectedBoard(spark, str(destination), **options)
+    job.catch_up(feed.send_scores(0, {"B": 2.0}))
+    job.catch_up(feed.send_scores(1, {"A": 12.0}))
+    forget_commit(destination, 1)
+    for table in ("progress/market", "board"):
+        (destination / table / "batch=1/_SUCCESS").unlink()
+
+    board = CorrectedBoard(spark, str(destination), **options).catch_up(feed.topic)
+    assert places(board) == [(1, "A", 12.0), (2, "B", 2.0)]
+    assert board.first().yearly_avg_z == 7.0
+
+
 def test_a_corrected_leader_makes_room_for_an_outsider(spark, feed, tmp_path):
     job = CorrectedBoard(spark, str(tmp_path / "out"), top=2)
     job.catch_up(feed.send_scores(10, {"A": 9.0, "B": 8.0, "C": 7.0, "D": 1e12}))
@@ -181,3 +197,11 @@ def test_output_is_not_mixed_with_that_of_other_progress(spark, feed, tmp_path):
     LiveScores(spark, destination).catch_up(feed.send_scores(0, {"A": 1.0}))
     with pytest.raises(ValueError, match="holds output"):
         LiveScores(spark, destination, str(tmp_path / "other")).start(feed.topic)
+
+
+def test_progress_is_not_resumed_by_another_job_or_board_size(spark, feed, tmp_path):
+    destination = str(tmp_path / "out")
+    LiveBoard(spark, destination).catch_up(feed.topic)
+    for other in (LiveBoard(spark, destination, top=10), CorrectedBoard(spark, destination)):
+        with pytest.raises(ValueError, match="was not started by"):
+            other.start(feed.topic)
