@@ -9,6 +9,7 @@ from keelwatch.functions.moments import is_outlier
 from keelwatch.functions.numeric import finite
 from keelwatch.functions.scoring import (
     ANOMALY_DEVIATIONS,
+    BOOK_VALUE_MODELS,
     DISTRESS,
     DISTRESS_BELOW,
     health_zone,
@@ -21,7 +22,7 @@ from keelwatch.operators.benchmarks import BY_YEAR, benchmarks, compare_with_pee
 from keelwatch.operators.lookup import attach
 from keelwatch.operators.ranking import with_rank
 from keelwatch.operators.reports import current_reports, most_recent_reports, scores
-from keelwatch.schemas import SCORING_FIELDS
+from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS
 from keelwatch.session import materialize
 
 MARKET_FALL_PERCENTS = (10, 25, 50)
@@ -38,6 +39,23 @@ def score_components(reports: DataFrame, *keep: str) -> DataFrame:
     return scored.withColumn("health_zone", health_zone())
 
 
+def book_value_scores(reports: DataFrame, sequence: str) -> DataFrame:
+    """Each current report's Z-Score and zone, beside those of the ``BOOK_VALUE_MODELS``.
+
+    These need no market value, so they rate reports that the Z-Score cannot, and they show where
+    a good zone rests on the share price alone.
+    """
+    at_book_value = reports.withColumn("z_score", z_score()).withColumn(
+        "market_cap", F.col("stockholders_equity")
+    )
+    others, shown = [], ["z_score", health_zone().alias("health_zone")]
+    for name, (weights, limits) in BOOK_VALUE_MODELS.items():
+        others.append(z_score(weights).alias(f"{name}_z"))
+        shown += [f"{name}_z", health_zone(f"{name}_z", *limits).alias(f"{name}_zone")]
+    scored = at_book_value.select(sequence, *COMPANY_YEAR, "z_score", *others)
+    return current_reports(scored, sequence).select(*COMPANY_YEAR, *shown)
+
+
 def yearly_benchmarks(scored: DataFrame) -> DataFrame:
     """Per year: how many reports have a score, and the scores' mean, spread and range."""
     return benchmarks(score_counts(scored)).select(

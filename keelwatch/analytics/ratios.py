@@ -1,9 +1,9 @@
-"""Financial ratios: their outliers, and how they move together."""
+"""Financial ratios: their outliers, how they move together, and how they drift."""
 
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import deviation
@@ -13,6 +13,15 @@ from keelwatch.operators.reports import current_ratios, one_row_per_ratio
 from keelwatch.schemas import COMPANY_YEAR
 from keelwatch.session import materialize
 
+# The usual reading of the population stability index: below 0.1 stable, from 0.25 shifted.
+STABLE_BELOW = 0.1
+SHIFTED_FROM = 0.25
+
+_DECILES = [step / 10 for step in range(1, 10)]
+
+# An empty bin counts as this share, which keeps the index finite.
+_SMALLEST_SHARE = 0.0001
+
 
 def ratio_outliers(
     reports: DataFrame, sequence: str, deviations: float = ANOMALY_DEVIATIONS
@@ -42,3 +51,40 @@ def correlations(examples: DataFrame, names: Sequence[str]) -> DataFrame:
         for a, b in combinations(names, 2)
     ]
     return examples.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
+def ratio_drift(baseline: DataFrame, recent: DataFrame) -> DataFrame:
+    """Per ratio with values on both sides: how far ``recent`` has moved from ``baseline``.
+
+    ``stability_index`` is the population stability index over the baseline's sketched deciles.
+    A model fitted on the baseline should be refitted once its features have shifted.
+    """
+    before, after = one_row_per_ratio(materialize(baseline)), one_row_per_ratio(recent)
+    cuts = before.groupBy("ratio").agg(F.percentile_approx("ratio_value", _DECILES).alias("cuts"))
+    values = before.withColumn("is_recent", F.lit(False)).unionByName(
+        after.withColumn("is_recent", F.lit(True))
+    )
+    is_recent = F.col("is_recent")
+    bins = (
+        attach(values, cuts, ["ratio"])
+        .groupBy("ratio", F.size(F.filter("cuts", lambda cut: cut < F.col("ratio_value"))))
+        .agg(F.count_if(~is_recent).alias("baseline"), F.count_if(is_recent).alias("recent"))
+    )
+    all_bins = Window.partitionBy("ratio")
+    was, now = (
+        F.greatest(F.try_divide(side, F.sum(side).over(all_bins)), F.lit(_SMALLEST_SHARE))
+        for side in ("baseline", "recent")
+    )
+    index = F.col("stability_index")
+    verdict = F.when(index < STABLE_BELOW, "stable").when(index < SHIFTED_FROM, "drifting")
+    return (
+        bins.withColumn("distance", (now - was) * F.log(now / was))
+        .groupBy("ratio")
+        .agg(
+            F.sum("baseline").alias("baseline_values"),
+            F.sum("recent").alias("recent_values"),
+            F.sum("distance").alias("stability_index"),
+        )
+        .where(F.col("recent_values") > 0)
+        .withColumn("verdict", verdict.otherwise("shifted"))
+    )

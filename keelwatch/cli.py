@@ -62,6 +62,7 @@ _OPTIONS = {
     "pdf": {"help": "Parquet table of PDF filings"},
     "prices": {"help": "Parquet table of daily prices"},
     "progress": {"help": "folder for the checkpoint and state (default: DESTINATION/progress)"},
+    "scale_by_all": {"action": "store_true", "help": "scale by the test rows too"},
     "seed": {"type": int, "help": "seed of the split and the forest"},
     "start_at": {"choices": [EARLIEST, LATEST], "help": "where a new stream begins"},
     "statements": {"help": "Parquet table of statement lines"},
@@ -194,10 +195,11 @@ def train(
     trees: int = DEFAULT_FOREST.trees,
     max_depth: int = DEFAULT_FOREST.max_depth,
     seed: int = DEFAULT_FOREST.seed,
+    scale_by_all: bool = False,
 ) -> DataFrame:
     """Train and test the classifier, and store it as DESTINATION/model."""
     settings = ForestSettings(trees, max_depth, seed)
-    result = training.train_classifier(spark, training_table, destination, settings)
+    result = training.train_classifier(spark, training_table, destination, settings, scale_by_all)
     save_model(spark, result.model, f"{destination}/model")
     result.importances.show()
     return result.metrics

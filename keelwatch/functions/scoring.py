@@ -12,6 +12,13 @@ WEIGHTS = {"x1": 1.2, "x2": 1.4, "x3": 3.3, "x4": 0.6, "x5": 1.0}
 DISTRESS_BELOW = 1.81
 SAFE_ABOVE = 2.99
 
+# Altman's later models for private companies (1983) and for those outside manufacturing (1995),
+# whose x4 takes the book value of equity: their published weights and limits of the grey zone.
+BOOK_VALUE_MODELS = {
+    "private": ({"x1": 0.717, "x2": 0.847, "x3": 3.107, "x4": 0.42, "x5": 0.998}, (1.23, 2.9)),
+    "service": ({"x1": 6.56, "x2": 3.26, "x3": 6.72, "x4": 1.05}, (1.1, 2.6)),
+}
+
 # The labels of the health zones, as boards and alerts show them.
 SAFE = "Safe (Green)"
 GREY = "Grey (Caution)"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.splits import md5_bucket, stable_split
 from keelwatch.ml.forest import DEFAULT_FOREST, ForestSettings, fit_forest, fit_forests, predict
+from keelwatch.operators.sequences import with_totals_below
 from keelwatch.session import in_parallel, materialize
 from keelwatch.sources.tables import literal_table
 
@@ -48,6 +49,31 @@ def calibration(predictions: DataFrame) -> DataFrame:
     )
 
 
+def ranking_power(examples: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """Per predictor, its ``auc``: the chance that it rates a gain above a non-gain, ties halved.
+
+    It follows exactly from the labels counted per distinct value, so no examples are paired or
+    sorted. Round the predictors first. Only examples that have all of them count.
+    """
+    counts = (
+        examples.dropna(subset=list(predictors))
+        .unpivot("label", list(predictors), "predictor", "value")
+        .groupBy("predictor", "value")
+        .agg(F.sum("label").alias("gains"), F.sum(1 - F.col("label")).alias("others"))
+    )
+    gains, others = F.sum("gains"), F.sum("others")
+    wins = F.sum(F.col("gains") * (F.col("others_before") + F.col("others") / 2))
+    return (
+        with_totals_below(materialize(counts), ["others"], ["predictor"], "value")
+        .groupBy("predictor")
+        .agg(
+            (gains + others).cast("bigint").alias("examples"),
+            gains.cast("bigint").alias("positives"),
+            F.try_divide(wins, gains * others).alias("auc"),
+        )
+    )
+
+
 def confusion_counts(predictions: DataFrame, *group: Column | str) -> DataFrame:
     """Per group and true label: the ``examples``, and how many were predicted to gain, or right."""
     return predictions.groupBy(*group, "label").agg(

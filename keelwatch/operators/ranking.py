@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.benchmarks import BY_YEAR, benchmarks, score_counts, verdicts
 from keelwatch.operators.lookup import attach, join_on
-from keelwatch.operators.sequences import totals_by_block
+from keelwatch.operators.sequences import with_totals_below
 
 BOARD_SIZE = 5
 
@@ -24,9 +24,6 @@ BOARD_SCHEMA = (
 )
 BOARD_COLUMNS = tuple(field.split()[0] for field in BOARD_SCHEMA.split(","))
 
-# Bands are logarithmic: each covers about 1.6% of a score's size.
-_BANDS_PER_E_FOLD = 64
-
 
 def top_places(counts: DataFrame, group: Sequence[str], top: int) -> DataFrame:
     """The scores among ``score_counts`` that rank ``top`` or better, with their ``rank``.
@@ -84,9 +81,8 @@ def with_reports_ahead(
     """Add to ``score_counts`` how many of the group's reports rank ahead of each score."""
     score = F.col("z_score") if lowest_first else -F.col("z_score")
     position = F.coalesce(score, F.lit(math.inf))
-    band = F.floor(F.signum(position) * F.log1p(F.abs(position)) * _BANDS_PER_E_FOLD)
-    banded = counts.withColumns({"_position": position, "_band": band})
-    return totals_by_block(banded, ["reports"], group, ["_position", "_band"]).select(
+    placed = counts.withColumn("_position", position)
+    return with_totals_below(placed, ["reports"], group, "_position").select(
         *counts.columns, F.col("reports_before").alias("reports_ahead")
     )
 

@@ -17,6 +17,9 @@ from keelwatch.operators.lookup import busy_keys, split_by_keys
 
 _MAX_BLOCK_BITS = 21
 
+# Scores are cut into logarithmic bands, each about 1.6% of a score's size wide.
+_BANDS_PER_E_FOLD = 64
+
 
 def block_shifts(rows: DataFrame, sequence: str) -> list[int]:
     """Right shifts that turn a unique ``sequence`` into nested blocks, finest first.
@@ -76,29 +79,17 @@ def with_totals_before(
     ``rows`` are read twice, so pass them cached or materialized.
     """
     blocks = {f"_block{i}": F.shiftright(sequence, shift) for i, shift in enumerate(shifts)}
-    totals = totals_by_block(rows.withColumns(blocks), values, keys, [sequence, *blocks])
+    totals = _totals_by_block(rows.withColumns(blocks), values, keys, [sequence, *blocks])
     return totals.drop(*blocks)
 
 
-def totals_by_block(
-    rows: DataFrame, values: Sequence[str], keys: Sequence[str], levels: Sequence[str]
+def with_totals_below(
+    rows: DataFrame, values: Sequence[str], keys: Sequence[str], order: str
 ) -> DataFrame:
-    """``with_totals_before`` for blocks of the caller's own making.
-
-    ``levels`` names the order column and then ever coarser block columns, none of them null.
-    The total of all earlier blocks enters a block as one more row, which sorts first.
-    """
-    order, *blocks = levels
-    if blocks:
-        subtotals = rows.groupBy(*keys, *blocks).agg(*(F.sum(v).alias(v) for v in values))
-        brought_forward = totals_by_block(subtotals, values, keys, blocks).select(
-            *keys, *blocks, *(F.col(f"{v}_before").alias(v) for v in values)
-        )
-        rows = rows.unionByName(brought_forward, allowMissingColumns=True)
-
-    earlier = _earlier_rows([*keys, *blocks], order)
-    totals = {f"{v}_before": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}
-    return rows.withColumns(totals).where(F.col(order).isNotNull())
+    """``with_totals_before`` in the order of a score, which is unique per key and not null."""
+    band = F.floor(F.signum(order) * F.log1p(F.abs(order)) * _BANDS_PER_E_FOLD)
+    banded = rows.withColumn("_band", band)
+    return _totals_by_block(banded, values, keys, [order, "_band"]).drop("_band")
 
 
 def with_best_before(
@@ -142,6 +133,27 @@ def with_best_before(
     )
 
 
+def _totals_by_block(
+    rows: DataFrame, values: Sequence[str], keys: Sequence[str], levels: Sequence[str]
+) -> DataFrame:
+    """Running totals, worked out inside blocks.
+
+    ``levels`` names the order column and then ever coarser block columns, none of them null.
+    The total of all earlier blocks enters a block as one more row, which sorts first.
+    """
+    order, *blocks = levels
+    if blocks:
+        subtotals = rows.groupBy(*keys, *blocks).agg(*(F.sum(v).alias(v) for v in values))
+        brought_forward = _totals_by_block(subtotals, values, keys, blocks).select(
+            *keys, *blocks, *(F.col(f"{v}_before").alias(v) for v in values)
+        )
+        rows = rows.unionByName(brought_forward, allowMissingColumns=True)
+
+    earlier = _earlier_rows([*keys, *blocks], order)
+    totals = {f"{v}_before": F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}
+    return rows.withColumns(totals).where(F.col(order).isNotNull())
+
+
 def _link_blocks(
     rows: DataFrame,
     name: str,

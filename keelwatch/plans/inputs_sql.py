@@ -21,10 +21,10 @@ def two_decimals(value: str) -> str:
     return f"round(({value})::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR::DOUBLE"
 
 
-def zone(score: str = "z_score") -> str:
+def zone(score: str = "z_score", low: float = 1.81, high: float = 2.99) -> str:
     """The health zone of a score."""
-    return f"""CASE WHEN {score} > 2.99 THEN 'Safe (Green)'
-        WHEN {score} >= 1.81 THEN 'Grey (Caution)' ELSE 'Distress (Red)' END"""
+    return f"""CASE WHEN {score} > {high} THEN 'Safe (Green)'
+        WHEN {score} >= {low} THEN 'Grey (Caution)' ELSE 'Distress (Red)' END"""
 
 
 def md5_number(text: str) -> str:

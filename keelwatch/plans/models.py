@@ -2,6 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelwatch.functions.ratios import FEATURES
 from keelwatch.functions.scoring import health_zone, z_score
@@ -49,16 +50,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_versus_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's hits and misses on held-out examples, per health zone and true label."""
-    scored = inputs.archive(spark, data_dir).select(
-        *inputs.LABELLING_COLUMNS, z_score().alias("z_score")
-    )
-    examples = labelling.label_by_next_report(scored, "report_id")
-    predictions = validation.predict_holdout(
-        examples.select("report_id", *COMPANY_YEAR, *FEATURES, "label", "z_score"), _IDENTITY
-    )
+    predictions = _scored_holdout(spark, data_dir)
     return validation.confusion_counts(predictions, health_zone().alias("health_zone"))
 
 
+def holdout_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest picks gains better than the Z-Score: each one's held-out ROC area."""
+    percent = F.round(F.col("probability") * 100, 2)
+    predictions = _scored_holdout(spark, data_dir).withColumn("forest", percent)
+    return validation.ranking_power(predictions, ["forest", "z_score"])
+
+
 def predict_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for each company's last report, which has no label yet."""
     model_path = scratch_folder(spark)
@@ -94,5 +96,16 @@ def refit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return refit_weights(weight_examples(inputs.archive(spark, data_dir), "report_id"))
 
 
+def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``holdout_predictions`` with the Z-Score of each report, taken before nulls become 0."""
+    scored = inputs.archive(spark, data_dir).select(
+        *inputs.LABELLING_COLUMNS, z_score().alias("z_score")
+    )
+    examples = labelling.label_by_next_report(scored, "report_id")
+    return validation.predict_holdout(
+        examples.select("report_id", *COMPANY_YEAR, *FEATURES, "label", "z_score"), _IDENTITY
+    )
+
+
 def _fit_on_archive(spark: SparkSession, data_dir: str) -> PipelineModel:
     return forest.fit_forest(materialize(inputs.archive_examples(spark, data_dir)), _IDENTITY)

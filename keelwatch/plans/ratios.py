@@ -1,12 +1,12 @@
-"""Financial ratios of the archive: their values, their outliers and how they move together."""
+"""Financial ratios: their values, their outliers, how they move together and how they drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.analytics import ratios
 from keelwatch.functions.ratios import FEATURES, interest_coverage
-from keelwatch.operators.reports import with_ratios
+from keelwatch.operators.reports import current_ratios, with_ratios
 from keelwatch.plans import inputs
-from keelwatch.schemas import COMPANY_YEAR
+from keelwatch.schemas import COMPANY_YEAR, TRAINING_AMOUNTS
 
 
 def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,10 @@ def ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the six ratios and the label. Related ratios share their importance."""
     return ratios.correlations(inputs.archive_examples(spark, data_dir), [*FEATURES, "label"])
+
+
+def ratio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each ratio on the topic has moved from the archive that the forest learns from."""
+    sent = inputs.sent_reports(spark, data_dir, [*COMPANY_YEAR, *TRAINING_AMOUNTS])
+    archived = current_ratios(inputs.archive(spark, data_dir), "report_id")
+    return ratios.ratio_drift(archived.select(*FEATURES), current_ratios(sent, "msg_offset"))

@@ -20,6 +20,11 @@ def z_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.score_components(inputs.archive(spark, data_dir), "report_id", *COMPANY_YEAR)
 
 
+def book_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current report's score and zone, beside those of two models that need no share price."""
+    return market.book_value_scores(inputs.archive(spark, data_dir), "report_id")
+
+
 def year_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market per year: mean, spread and range of the scores of all reports."""
     return market.yearly_benchmarks(scores(inputs.archive(spark, data_dir)))

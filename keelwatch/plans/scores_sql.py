@@ -10,6 +10,19 @@ Z_SCORE_COMPONENTS = f"""
         x1, x2, x3, x4, x5, z_score, {sql.zone()} AS health_zone
     FROM {sql.scored(sql.ARCHIVE)}"""
 
+_PRIVATE = "0.717e0 * x1 + 0.847e0 * x2 + 3.107e0 * x3 + 0.42e0 * book + 0.998e0 * x5"
+_SERVICE = "6.56e0 * x1 + 3.26e0 * x2 + 6.72e0 * x3 + 1.05e0 * book"
+
+BOOK_VALUE_SCORES = f"""
+    SELECT ticker, year, z_score, {sql.zone()} AS health_zone,
+        {sql.two_decimals(_PRIVATE)} AS private_z,
+        {sql.zone("private_z", 1.23, 2.9)} AS private_zone,
+        {sql.two_decimals(_SERVICE)} AS service_z,
+        {sql.zone("service_z", 1.1, 2.6)} AS service_zone
+    FROM (
+        SELECT *, stockholders_equity / nullif(total_liabilities, 0) AS book
+        FROM {sql.CURRENT_SCORES})"""
+
 YEAR_BENCHMARKS = f"""
     SELECT year, count(*) AS reports, count(z_score) AS scored, avg_z AS yearly_avg_z,
         stddev_z AS yearly_stddev, min(z_score) AS min_z, max(z_score) AS max_z

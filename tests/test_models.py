@@ -50,6 +50,12 @@ def assert_predictions_favour_profits(predictions, incomes):
     assert profitable > losing + 0.1
 
 
+def compare_all_pairs(rated):
+    """Examples, gains and ROC area of (label, rating) pairs, by setting each against each."""
+    gains, others = (np.array([r for label, r in rated if label == side]) for side in (1, 0))
+    return len(rated), len(gains), (np.sign(np.subtract.outer(gains, others)).mean() + 1) / 2
+
+
 def check_training(spark, data_dir):
     _, [(count, positives)] = run_sql(
         data_dir, f"SELECT count(*), sum(label) FROM ({examples_sql.BUILD_TRAINING_SET})"
@@ -78,6 +84,18 @@ def check_calibration(spark, data_dir):
     assert all(abs(band.mean_probability - band.gain_share) < 0.1 for band in bands)
 
 
+def check_ranking_power(spark, data_dir):
+    _, held_out = run_sql(
+        data_dir,
+        f"""SELECT label, z_score FROM ({examples_sql.STABLE_TRAIN_TEST_SPLIT})
+        JOIN {sql.scored(sql.ARCHIVE)} USING (report_id)
+        WHERE NOT is_train AND z_score IS NOT NULL""",
+    )
+    found = {row[0]: row[1:] for row in models.holdout_ranking_power(spark, data_dir).collect()}
+    assert found["z_score"] == pytest.approx(compare_all_pairs(held_out))
+    assert found["forest"][:2] == found["z_score"][:2] and found["forest"][2] > 0.65
+
+
 def check_importances(spark, data_dir):
     found = {row.feature: row for row in models.feature_importance(spark, data_dir).collect()}
     assert found.keys() == set(FEATURES)
@@ -156,6 +174,7 @@ def check_random_split(spark, data_dir):
         check_training,
         check_holdout,
         check_calibration,
+        check_ranking_power,
         check_importances,
         check_zones,
         check_latest_reports,
@@ -208,6 +227,19 @@ def test_refitted_weights_reach_the_minimum(spark, data_root, odd_dir, side_by_s
     side_by_side(check)
 
 
+def test_ranking_power_with_ties_extremes_and_gaps(spark):
+    rng = random.Random(9)
+    ratings = [None, 0.0, -0.0, 1e300, -1e300, *[2.5] * 20, *(n / 100 for n in range(-20, 20))]
+    rows = [(float(rng.random() < 0.4), rng.choice(ratings), 7.0) for _ in range(500)]
+    examples = frame(spark, "label double, rating double, constant double", rows)
+    count, gains, area = compare_all_pairs([row[:2] for row in rows if row[1] is not None])
+    assert_same_rows(
+        validation.ranking_power(examples, ["rating", "constant"]),
+        [("rating", count, gains, area), ("constant", count, gains, 0.5)],
+    )
+    assert validation.ranking_power(examples.where("label = 1"), ["rating"]).first().auc is None
+
+
 def test_one_label_gives_no_weights(spark, odd_dir):
     gains = weight_examples(inputs.archive(spark, odd_dir), "report_id").where("label = 1")
     count, positives, *fitted = refit_weights(gains).first()

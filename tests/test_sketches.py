@@ -3,14 +3,18 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.analytics import sketches
+from keelwatch.analytics.ratios import ratio_drift
+from keelwatch.functions.ratios import FEATURES
 from keelwatch.plans import inputs_sql as sql
+from keelwatch.plans import ratios
 from keelwatch.plans import sketches as queries
 from keelwatch.plans.ratios_sql import CURRENT_RATIO_VALUES
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, frame, run_sql
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -90,6 +94,52 @@ def test_heavy_senders_among_many_light_ones(spark):
     assert_heavy_senders(sketches.heavy_senders(sent.repartition(6)), everyone)
 
 
+def stability_index(baseline, recent):
+    cuts = np.quantile(baseline, np.arange(1, 10) / 10, method="inverted_cdf")
+    was, now = (
+        np.maximum(np.bincount(np.searchsorted(cuts, side), minlength=10) / len(side), 0.0001)
+        for side in (baseline, recent)
+    )
+    return float(np.sum((now - was) * np.log(now / was)))
+
+
+def test_drift_of_moved_constant_and_missing_ratios(either):
+    steps = [float(n) for n in range(101)]
+    baseline = {**dict.fromkeys(FEATURES, steps), "debt_to_equity": [1.0] * 100 + [None]}
+    recent = {
+        "current_ratio": (steps, "stable"),
+        "net_profit_margin": ([n + 8 for n in steps], "drifting"),
+        "roe": ([n + 1e300 for n in steps], "shifted"),
+        "roa": ([None] * 101, None),
+        "debt_to_equity": ([1.0] * 101, "stable"),
+        "debt_to_assets": ([None] * 100 + [-5.0], "shifted"),
+    }
+    schema = ", ".join(f"{name} double" for name in FEATURES)
+    found = ratio_drift(
+        frame(either, schema, zip(*baseline.values())),
+        frame(either, schema, zip(*(values for values, _ in recent.values()))),
+    )
+    expected = []
+    for name, (values, verdict) in recent.items():
+        was, now = ([v for v in side if v is not None] for side in (baseline[name], values))
+        if verdict:
+            expected.append((name, len(was), len(now), stability_index(was, now), verdict))
+    assert_same_rows(found, expected)
+
+
+def test_drift_of_the_topic_from_the_archive(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sides = [
+        np.array(run_sql(data_dir, f"SELECT {sql.RATIO_NAMES} FROM {sql.with_ratios(r)}")[1], float)
+        for r in (sql.CURRENT, sql.current(sql.SENT, "msg_offset"))
+    ]
+    found = {row.ratio: row[1:4] for row in ratios.ratio_drift(spark, data_dir).collect()}
+    for position, name in enumerate(FEATURES):
+        was, now = (side[~np.isnan(side[:, position]), position] for side in sides)
+        exact = (len(was), len(now), stability_index(was, now))
+        assert found[name] == pytest.approx(exact, abs=0.001)
+
+
 def assert_heavy_senders(result, counts):
     total, found = sum(counts.values()), result.collect()
     heavy = {ticker for ticker, count in counts.items() if count >= 0.01 * total}
