@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.operators.lookup import pruning_filter
-from keelwatch.operators.reports import current_reports, latest, with_finite_amounts
+from keelwatch.operators.reports import current_reports, is_identified, latest, with_finite_amounts
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, report_schema
 from keelwatch.session import cached, materialize
 from keelwatch.sources.messages import accepted, decode, parse_day, quarantined, triage
@@ -16,6 +16,8 @@ from keelwatch.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
+_BEFORE_ANY_MESSAGE = -(2**63)
+
 
 @dataclass(frozen=True)
 class RoutedMessages:
@@ -61,13 +63,11 @@ class CompactedLedger:
         fresh = self._unfolded(messages, done) if done else messages
         with cached(decode(fresh).select("msg_offset", *REPORT_FIELDS)) as decoded:
             self._offsets.write(number, decoded)
-            arrived = current_reports(decoded, "msg_offset", F.count("*").alias("messages"))
+            versions = decoded.withColumn("messages", F.lit(1))
             if done:
-                held = self.read().where(pruning_filter(decoded, "year"))
-                versions = arrived.unionByName(held).withColumnRenamed("messages", "_part")
-                total = F.sum("_part").alias("messages")
-                arrived = latest(versions, COMPANY_YEAR, "msg_offset", total)
-            self._reports.write(number, arrived)
+                versions = versions.unionByName(self.read().where(pruning_filter(decoded, "year")))
+            current = current_reports(versions, "msg_offset", messages=F.sum("messages"))
+            self._reports.write(number, current)
 
     def read(self) -> DataFrame:
         """The current reports, each with the number of ``messages`` of its company and year."""
@@ -102,18 +102,17 @@ class ReportArchive:
 
     def merge(self, messages: DataFrame) -> None:
         """Let the last message of each company and year replace the stored report, whole."""
-        figures = ["msg_offset", "report_date", *AMOUNTS]
-        decoded = decode(messages).withColumn("report_date", parse_day("report_date"))
-        sent = decoded.select(*COMPANY_YEAR, *figures)
-        arrived = materialize(current_reports(sent, "msg_offset"))
-
-        held = self._reports.read_last_by_partition().where(pruning_filter(arrived, "year"))
-        offers = arrived.select(*COMPANY_YEAR, F.struct(*figures).alias("offer"))
-        stays = F.col("offer").isNull() | (F.col("msg_offset") >= F.col("offer.msg_offset"))
-        winner = F.when(stays, F.struct(*figures)).otherwise(F.col("offer"))
-        merged = held.join(offers, list(COMPANY_YEAR), "full").withColumn("winner", winner)
+        decoded = decode(messages).where(is_identified()).select("msg_offset", *REPORT_FIELDS)
         number = max(self._reports.numbers(), default=SEED) + 1
-        self._reports.write(number, merged.select(*COMPANY_YEAR, "report_id", "winner.*"))
+        with cached(decoded.withColumn("report_date", parse_day("report_date"))) as sent:
+            held = self._reports.read_last_by_partition().where(pruning_filter(sent, "year"))
+            merged = latest(
+                held.unionByName(sent, allowMissingColumns=True),
+                COMPANY_YEAR,
+                F.coalesce("msg_offset", F.lit(_BEFORE_ANY_MESSAGE)),
+                report_id=F.max("report_id"),
+            )
+            self._reports.write(number, merged)
 
     def read(self) -> DataFrame:
         """The current reports, with the ``action`` that the messages have taken on each."""

@@ -41,20 +41,20 @@ def with_sector(rows: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def latest(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Column | str, **aggregates: Column
 ) -> DataFrame:
-    """The row that is last in ``order`` for each key, whole, plus any further aggregates.
+    """The row that is last in ``order`` for each key, but for columns with their own aggregate.
 
     This is an aggregation and not a window, so the copies of a hot key collapse inside every
     task before the shuffle. Rows of a key that tie in ``order`` must be copies of each other.
     """
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values, *aggregates)
+    values = {name: F.max_by(name, order) for name in rows.columns if name not in keys} | aggregates
+    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in values.items()))
 
 
-def current_reports(reports: DataFrame, sequence: str, *aggregates: Column) -> DataFrame:
+def current_reports(reports: DataFrame, sequence: str, **aggregates: Column) -> DataFrame:
     """The version with the highest ``sequence`` of every identified company and year."""
-    return latest(reports.where(is_identified()), COMPANY_YEAR, sequence, *aggregates)
+    return latest(reports.where(is_identified()), COMPANY_YEAR, sequence, **aggregates)
 
 
 def most_recent_reports(reports: DataFrame, sequence: str) -> DataFrame:

@@ -49,5 +49,6 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as a model's metrics, as a table that needs no Python workers."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    table = spark.range(1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    table = spark.range(1, numPartitions=1).select(F.inline(typed))
     return table if rows else table.limit(0)

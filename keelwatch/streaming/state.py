@@ -20,7 +20,7 @@ COMPACT_EVERY = 50
 
 
 class CompanyYearState:
-    """A base, sorted by ticker, and the rows that each batch since has changed.
+    """A base, sorted by year and ticker, and the rows that each batch since has changed.
 
     A batch writes only its own changes. Every ``compact_every`` batches they are folded into a
     new base. The base before it stays, because a replay of that batch starts from it.
@@ -47,14 +47,15 @@ class CompanyYearState:
     def before(self, batch_id: int, arrivals: DataFrame) -> DataFrame:
         """The state before a batch, of the company years that occur in its ``arrivals``.
 
-        The state is filtered where it is read, and for a small batch Parquet skips all row
-        groups of the base but those with its tickers.
+        The state is filtered where it is read. Parquet skips the row groups of other years, and
+        for a small batch those of other tickers too.
         """
         versions = self._versions(batch_id - 1)
         if batch_id or self._bases.has(SEED):
             wanted = arrivals.select(*COMPANY_YEAR).distinct()
-            nearby = versions.where(pruning_filter(wanted, "ticker"))
-            versions = attach(nearby, wanted, COMPANY_YEAR, "left_semi", skewed=False)
+            for name in COMPANY_YEAR:
+                versions = versions.where(pruning_filter(arrivals, name))
+            versions = attach(versions, wanted, COMPANY_YEAR, "left_semi", skewed=False)
         return _newest(versions).drop("as_of")
 
     def with_previous(self, batch_id: int, arrivals: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -82,8 +83,8 @@ class CompanyYearState:
         return self._bases.read([base]).union(self._changes.read(range(base + 1, batch_id + 1)))
 
     def _write_base(self, number: int, versions: DataFrame) -> DataFrame:
-        current = _newest(versions.repartitionByRange(*COMPANY_YEAR))
-        return self._bases.write(number, current.sortWithinPartitions(*COMPANY_YEAR))
+        current = _newest(versions.repartitionByRange("year", "ticker"))
+        return self._bases.write(number, current.sortWithinPartitions("year", "ticker"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

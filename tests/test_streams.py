@@ -3,9 +3,11 @@
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from keelwatch.plans import streams_sql
 from keelwatch.sources.messages import decode
+from keelwatch.sources.numbered import NumberedTable
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import LATEST, FolderTopic
 from keelwatch.streaming.alerts import ArrivalAnomalies, BoardEntries, ZoneChanges
@@ -89,6 +91,49 @@ def test_right_after_every_batch_stop_and_replay(cramped, tmp_path_factory, side
     side_by_side(check)
 
 
+@pytest.fixture(scope="module")
+def crashing_folders():
+    """Under these folders, the first attempt at each table's batch 1 ends in a made-up crash."""
+    folders, tried, write = [], set(), NumberedTable.write
+
+    def write_or_crash(table, number, rows):
+        if number == 1 and table.path.startswith(tuple(folders)) and table.path not in tried:
+            tried.add(table.path)
+            raise OSError("made-up crash")
+        return write(table, number, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(NumberedTable, "write", write_or_crash)
+        yield folders
+
+
+@pytest.mark.parametrize("result", [name for name in JOBS if name != "STREAM_SCORES"])
+def test_a_crash_before_any_write_changes_nothing(
+    spark, odd_dir, tmp_path_factory, crashing_folders, side_by_side, result
+):
+    messages = odd_tables()["report_messages"]
+
+    def check(result):
+        folder = tmp_path_factory.mktemp(result)
+        crashing_folders.append(f"{folder}/")
+        feed, (kind, inputs, options) = Feed(folder / "topic"), JOBS[result]
+        given = {option: read_table(spark, odd_dir, name) for option, name in inputs.items()}
+        job = kind(spark, str(folder / "out"), **given, **options)
+        job.catch_up(feed.send(messages[:350]))
+        feed.send(messages[350:])
+        stored, crashes = None, 0
+        while stored is None:
+            try:
+                stored = job.catch_up(feed.topic)
+            except StreamingQueryException as failure:
+                assert "made-up crash" in str(failure)
+                crashes += 1
+        assert crashes
+        assert_matches_sql(stored, odd_dir, getattr(streams_sql, result))
+
+    side_by_side(check)
+
+
 def test_a_batch_that_broke_off_is_completed(spark, feed, tmp_path):
     destination = tmp_path / "out"
     CorrectedBoard(spark, str(destination)).catch_up(feed.send_scores(0, {"A": 1.0, "B": 2.0}))
