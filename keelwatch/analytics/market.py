@@ -19,6 +19,7 @@ from keelwatch.functions.scoring import (
     z_score,
 )
 from keelwatch.operators.benchmarks import BY_YEAR, benchmarks, compare_with_peers, score_counts
+from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
 from keelwatch.operators.ranking import with_rank
 from keelwatch.operators.reports import current_reports, most_recent_reports, scores
@@ -138,9 +139,9 @@ def stress_test(
     """
     before, after = F.col("zone_before"), F.col("zone_after")
     lowered_value = F.col("market_cap") * (1 - F.col("fall_percent") / 100)
+    current = current_reports(reports.select(sequence, *SCORING_FIELDS), sequence)
     return (
-        current_reports(reports.select(sequence, *SCORING_FIELDS), sequence)
-        .withColumn("z_score", z_score())
+        computed_once(current, z_score=z_score())
         .dropna(subset="z_score")
         .withColumn("zone_before", health_zone())
         .withColumn("fall_percent", F.explode(F.lit(list(fall_percents))))

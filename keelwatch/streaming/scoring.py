@@ -5,10 +5,11 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.functions.ratios import FEATURES
+from keelwatch.functions.ratios import feature_columns
 from keelwatch.functions.scoring import health_zone
 from keelwatch.ml.forest import has_model, load_model, predict, save_model
-from keelwatch.operators.reports import is_identified, scores, with_ratios
+from keelwatch.operators.columns import computed_once
+from keelwatch.operators.reports import is_identified, scores, with_filled_amounts
 from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS, TRAINING_AMOUNTS
 from keelwatch.sources.messages import decode
 from keelwatch.streaming.job import RowwiseJob
@@ -53,6 +54,6 @@ class LivePredictions(RowwiseJob):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         reports = decode(messages, [*COMPANY_YEAR, *TRAINING_AMOUNTS]).where(is_identified())
-        ratios = with_ratios(reports).select("msg_offset", *COMPANY_YEAR, *FEATURES)
+        ratios = computed_once(with_filled_amounts(reports), **feature_columns())
         predicted = predict(load_model(self.spark, self._model_path), ratios)
         return predicted.select("msg_offset", *COMPANY_YEAR, "prediction", "probability")

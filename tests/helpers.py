@@ -41,6 +41,14 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_compilable(result):
+    """No generated method is above the 8,000 bytes from which the JVM only interprets it."""
+    result.collect()
+    stages = result._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
+    assert 0 < max(sizes) < 8000, sizes
+
+
 def sql_for(name):
     """The statement beside the query ``name``, or None if it has none."""
     module = f"{QUERIES[name].__module__}_sql"

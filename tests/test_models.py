@@ -17,7 +17,7 @@ from keelwatch.plans import examples, examples_sql, inputs, models
 from keelwatch.plans import inputs_sql as sql
 from keelwatch.sources.topics import FolderTopic
 from keelwatch.streaming.scoring import LivePredictions
-from tests.helpers import assert_same_rows, frame, run_sql
+from tests.helpers import assert_compilable, assert_same_rows, frame, run_sql
 from tests.odd_tables import message, write_rows
 
 SMALL_FOREST = forest.ForestSettings(trees=5, max_depth=3)
@@ -291,3 +291,4 @@ def test_a_stream_keeps_its_first_model(spark, tmp_path):
         predictions = job.catch_up(FolderTopic(str(tmp_path / "topic"))).collect()
     assert sorted(row.msg_offset for row in predictions) == [0, 2]
     assert predictions[0].probability == predictions[1].probability > 0.5
+    assert_compilable(job.transform(FolderTopic(str(tmp_path / "topic")).read(spark)))

@@ -15,7 +15,7 @@ from keelwatch.schemas import SCORING_FIELDS
 from keelwatch.session import spread
 from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.tables import literal_table, read_table
-from tests.helpers import final_plan, session_with
+from tests.helpers import assert_compilable, final_plan, session_with
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,13 @@ def test_scoring_is_one_stage_of_generated_code(spark, data_dir, name):
     assert plan.startswith("*(1)") and "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["decode_reports", "consecutive_year_labels", "split_counts", "zone_stress_test"]
+)
+def test_the_widest_expressions_can_be_compiled(spark, data_dir, name):
+    assert_compilable(QUERIES[name](spark, data_dir))
+
+
 def test_the_board_neither_shuffles_nor_sorts_reports(verbose, data_dir):
     plan = final_plan(leaderboard(scores(inputs.archive(verbose, data_dir))))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Sort" not in plan
