@@ -36,8 +36,8 @@ def attach(
     busy = busy_keys(rows, keys) if skewed else None
     if busy is None:
         return join_on(rows, lookup, keys, how)
-    busy_rows, calm_rows = split_by_keys(rows, busy)
-    busy_entries, calm_entries = split_by_keys(lookup, busy)
+    busy_rows, calm_rows = _split_by_keys(rows, busy)
+    busy_entries, calm_entries = _split_by_keys(lookup, busy)
     return join_on(busy_rows, F.broadcast(busy_entries), keys, how).unionByName(
         join_on(calm_rows, calm_entries, keys, how)
     )
@@ -51,15 +51,6 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if busy.isEmpty() else busy
 
 
-def split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the ``busy_keys``, and all other rows. Neither side is shuffled."""
-    listed = F.broadcast(busy)
-    return (
-        join_on(rows, listed, busy.columns, "left_semi"),
-        join_on(rows, listed, busy.columns, "left_anti"),
-    )
-
-
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -81,6 +72,15 @@ def pruning_filter(wanted: DataFrame, name: str) -> Column:
     return F.col(name).isin([value for (value,) in values])
 
 
+def _split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``busy_keys``, and all other rows. Neither side is shuffled."""
+    listed = F.broadcast(busy)
+    return (
+        join_on(rows, listed, busy.columns, "left_semi"),
+        join_on(rows, listed, busy.columns, "left_anti"),
+    )
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     fields = rows.schema.fields
     fixed = F.lit(16 * (len(fields) + 1))

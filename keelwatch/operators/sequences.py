@@ -1,7 +1,7 @@
 """Lead, lag and running aggregates that never put a whole key into one task.
 
 A plain window sorts all rows of a key in one task, and a year or a flooding ticker can hold a
-third of the data. These operators cut each key's rows into blocks of neighbouring sequence
+third of the data. These operators cut such a key's rows into blocks of neighbouring sequence
 numbers, use a window inside each block, and link the blocks through a few rows per block. The
 results equal those of the plain window.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keelwatch.limits import max_group_rows
-from keelwatch.operators.lookup import busy_keys, split_by_keys
+from keelwatch.operators.lookup import busy_keys, join_on
 
 _MAX_BLOCK_BITS = 21
 
@@ -51,20 +51,11 @@ def with_neighbour(
     """Add the struct ``name`` with the ``values`` of the key's next (or previous) row.
 
     ``order`` ends with the unique sequence column. The struct is null if there is no such row.
-    Only busy keys are cut into blocks; the rows of all others are shuffled once. With ``shifts``,
-    ``rows`` are read up to three times.
+    Every row is shuffled once. With ``shifts``, a few of their columns are read twice more.
     """
-    *outer, sequence = order
-    sort = [F.desc(part) if backwards else F.asc(part) for part in order]
-    in_key = F.lead(F.struct(*values)).over(Window.partitionBy(*keys).orderBy(*sort))
-    busy = busy_keys(rows, keys) if shifts else None
-    if busy is None:
-        return rows.withColumn(name, in_key)
-
-    busy_rows, calm_rows = split_by_keys(rows, busy)
-    scopes = [[*keys, *outer, F.shiftright(sequence, shift)] for shift in shifts] + [list(keys)]
-    linked = _link_blocks(busy_rows, name, values, scopes, sequence, sort)
-    return calm_rows.withColumn(name, in_key).unionByName(linked)
+    flagged, shifts = _flag_busy_keys(rows.withColumn("_head", F.struct(*values)), keys, shifts)
+    linked = _link_blocks(flagged, values, keys, order, shifts, backwards)
+    return linked.select(*rows.columns, F.col("_neighbour").alias(name))
 
 
 def with_totals_before(
@@ -76,11 +67,12 @@ def with_totals_before(
 ) -> DataFrame:
     """Add ``<value>_before``, the sum over the key's rows with a lower sequence number.
 
-    ``rows`` are read twice, so pass them cached or materialized.
+    ``rows`` are read up to three times, so pass them cached or materialized.
     """
-    blocks = {f"_block{i}": F.shiftright(sequence, shift) for i, shift in enumerate(shifts)}
-    totals = _totals_by_block(rows.withColumns(blocks), values, keys, [sequence, *blocks])
-    return totals.drop(*blocks)
+    flagged, shifts = _flag_busy_keys(rows, keys, shifts)
+    blocks = _blocks([F.shiftright(sequence, shift) for shift in shifts])
+    totals = _totals_by_block(flagged.withColumns(blocks), values, keys, [sequence, *blocks])
+    return totals.drop("_busy", *blocks)
 
 
 def with_totals_below(
@@ -133,17 +125,33 @@ def with_best_before(
     )
 
 
+def _flag_busy_keys(
+    rows: DataFrame, keys: Sequence[str], shifts: Sequence[int]
+) -> tuple[DataFrame, Sequence[int]]:
+    """The rows with ``_busy`` set for the keys that need blocks, and no shifts if none does."""
+    busy = busy_keys(rows, keys) if shifts else None
+    if busy is None:
+        return rows, []
+    return join_on(rows, F.broadcast(busy.withColumn("_busy", F.lit(True))), keys, "left"), shifts
+
+
+def _blocks(parts: Sequence[Column]) -> dict[str, Column]:
+    """Columns that name a row's block. They are null for calm keys, which stay in one piece."""
+    return {f"_block{i}": F.when(F.col("_busy"), part) for i, part in enumerate(parts)}
+
+
 def _totals_by_block(
     rows: DataFrame, values: Sequence[str], keys: Sequence[str], levels: Sequence[str]
 ) -> DataFrame:
     """Running totals, worked out inside blocks.
 
-    ``levels`` names the order column and then ever coarser block columns, none of them null.
-    The total of all earlier blocks enters a block as one more row, which sorts first.
+    ``levels`` names the order column and then ever coarser block columns. The total of all
+    earlier blocks enters a block as one more row, which sorts first.
     """
     order, *blocks = levels
     if blocks:
-        subtotals = rows.groupBy(*keys, *blocks).agg(*(F.sum(v).alias(v) for v in values))
+        in_blocks = rows.where(F.col(blocks[0]).isNotNull())
+        subtotals = in_blocks.groupBy(*keys, *blocks).agg(*(F.sum(v).alias(v) for v in values))
         brought_forward = _totals_by_block(subtotals, values, keys, blocks).select(
             *keys, *blocks, *(F.col(f"{v}_before").alias(v) for v in values)
         )
@@ -156,30 +164,35 @@ def _totals_by_block(
 
 def _link_blocks(
     rows: DataFrame,
-    name: str,
     values: Sequence[str],
-    scopes: Sequence[Sequence[Column | str]],
-    sequence: str,
-    sort: Sequence[Column],
+    keys: Sequence[str],
+    order: Sequence[str],
+    shifts: Sequence[int],
+    backwards: bool,
 ) -> DataFrame:
-    """Look for each row's neighbour in ever wider scopes.
+    """Add ``_neighbour``, the ``_head`` of the following row.
 
-    In every scope only the last row is still without a neighbour. It goes on to the next level
-    as the block's delegate and takes along the values of the block's first row. The other rows
-    are set aside in partitions of their own.
+    The head of the following block enters a block as one more row, which sorts last. Finding
+    that head is the same problem again, with one row per block.
     """
-    rows = rows.withColumns({"_head": F.struct(*values), name: F.lit(None)})
-    for scope in scopes:
-        set_aside = F.when(F.col(name).isNotNull(), F.col(sequence))
-        window = Window.partitionBy(*scope, set_aside).orderBy(*sort)
-        from_start = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = rows.withColumns(
-            {
-                name: F.coalesce(name, F.lead("_head").over(window)),
-                "_head": F.first("_head").over(from_start),
-            }
+    *outer, sequence = order
+    first, direction = (F.max_by, F.desc_nulls_last) if backwards else (F.min_by, F.asc_nulls_last)
+    blocks = {}
+    if shifts:
+        number, wider = F.shiftright(sequence, shifts[0]), [s - shifts[0] for s in shifts[1:]]
+        head = F.struct(*(first(f"_head.{v}", sequence).alias(v) for v in values)).alias("_head")
+        by_block = rows.where("_busy").groupBy(*keys, "_busy", *outer, number.alias(sequence))
+        blocks = _blocks([*map(F.col, outer), number])
+        following = (
+            _link_blocks(by_block.agg(head), values, keys, order, wider, backwards)
+            .select(*keys, *order, "_neighbour")
+            .toDF(*keys, *blocks, "_head")
         )
-    return rows.drop("_head")
+        rows = rows.withColumns(blocks).unionByName(following, allowMissingColumns=True)
+
+    in_block = Window.partitionBy(*keys, *blocks).orderBy(*map(direction, order))
+    linked = rows.withColumn("_neighbour", F.lead("_head").over(in_block))
+    return linked.where(F.col(sequence).isNotNull())
 
 
 def _earlier_rows(scope: Sequence[str], order: str) -> WindowSpec:

@@ -48,8 +48,8 @@ def test_neighbours(cramped, rows, shifts, backwards):
 
 
 @pytest.mark.parametrize("shifts", SHIFTS)
-def test_running_totals(spark, rows, shifts):
-    table = frame(spark, SCHEMA, rows)
+def test_running_totals(either, rows, shifts):
+    table = frame(either, SCHEMA, rows)
     found = sequences.with_totals_before(table, ["value"], ["key"], "n", shifts)
     assert_same_rows(found, [(*row, sum(earlier_values(rows, row))) for row in rows])
 
