@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from keelwatch.functions.moments import MOMENTS, MOMENTS_SCHEMA
 from keelwatch.functions.scoring import z_score
 from keelwatch.operators.benchmarks import BY_SECTOR, merge_moments, moment_sums, with_statistics
+from keelwatch.operators.lookup import attach
 from keelwatch.operators.reports import is_identified, scores, with_sector
 from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS
 from keelwatch.sources.messages import decode
@@ -18,7 +19,8 @@ class SectorBenchmarks(BatchwiseJob):
     """Publishes ``benchmarks``: mean and spread of all scores so far, per sector and year.
 
     A batch is reduced to one row per company and year before it meets the company list. A
-    stream-static join would come first, and send a flooding ticker to a single task.
+    stream-static join would come first, and send a flooding ticker to a single task. Of the
+    list, only the batch's own companies are shuffled.
     """
 
     def __init__(
@@ -45,7 +47,9 @@ class SectorBenchmarks(BatchwiseJob):
             F.count("*").alias("messages"), *moment_sums()
         )
         sums = [*BY_SECTOR, "messages", *MOMENTS]
-        arrived = with_sector(per_company, self.companies).select(*sums)
+        senders = arrivals.select("ticker").distinct()
+        listed = attach(self.companies, senders, ["ticker"], "left_semi", skewed=False)
+        arrived = with_sector(per_company, listed).select(*sums)
         held = self.benchmarks.read_before(batch_id).select(*sums)
         current = with_statistics(merge_moments(arrived.union(held), BY_SECTOR))
         self.benchmarks.write(batch_id, current.withColumnRenamed("mean_z", "avg_z"))
