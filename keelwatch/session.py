@@ -1,17 +1,25 @@
 """The Spark session, and the shared folder in which intermediate results outlive executors."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PARALLEL_JOBS = 5
+_ARCHIVE = "keelwatch-sources.zip"
+_SET_UP = threading.RLock()
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,11 +48,12 @@ def shared_folder(spark: SparkSession) -> str:
     be out of the executors' reach, so the missing setting is an error.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="keelwatch-"))
+    with _SET_UP:
+        if context.getCheckpointDir() is None:
+            root = spark.conf.get(CHECKPOINT_SETTING, None)
+            if not root and context.master.partition("[")[0] != "local":
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="keelwatch-"))
     return context.getCheckpointDir()
 
 
@@ -53,6 +62,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/keelwatch-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let this application's Python workers import the library, without installing it there.
+
+    A library that is itself imported from an archive has come with ``--py-files``.
+    """
+    package = Path(__file__).parent
+    with _SET_UP:
+        is_shipped = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
+        if is_shipped or not package.is_dir():
+            return
+        target = f"{shared_folder(spark)}/{_ARCHIVE}"
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        files.write_bytes(spark, target, content.getvalue())
+        spark.sparkContext.addPyFile(target)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)

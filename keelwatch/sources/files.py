@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they reach whatever storage Spark itself can.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,13 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     storage, location = _locate(spark, source)
