@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelwatch.session import ship_library
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 * 1024 * 1024
 
@@ -80,12 +82,13 @@ def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
 
 
-def keep_batches_small(spark: SparkSession) -> None:
-    """Have Spark hand Python 3 MiB at a time, unless the session sets a size of its own.
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers the library, and batches of 3 MiB unless the session sets a size.
 
     The arrays derived from a batch are many times as large as its text, and Spark's default of
     64 MiB would let them outgrow a worker's memory.
     """
+    ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
@@ -115,7 +118,7 @@ def with_text_results(
     def text_results(texts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(compute(Ragged.from_binary(texts)), names)
 
-    keep_batches_small(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     results = text_results(valid_text())
     return docs.withColumns({name: results[name] for name in names})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import (
     Ragged,
-    keep_batches_small,
+    prepare_workers,
     spread_ranges,
     valid_text,
     with_text_results,
@@ -90,7 +90,7 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     def decoded(ids: pa.Array) -> pa.Array:
         return shared.value.decode(_id_lists(ids)).to_binary().cast(pa.binary())
 
-    keep_batches_small(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.withColumn("text", F.make_valid_utf8(decoded("token_ids").cast("string")))
 
 

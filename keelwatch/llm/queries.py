@@ -1,15 +1,20 @@
 """Ready-made queries over the corpus tables, each a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.llm.byte_bpe import ByteBpe
 from keelwatch.llm.chunk_encoding import decode_documents, encode_documents, packed_ids
 from keelwatch.llm.decontamination import find_contamination
+from keelwatch.llm.embedding_dedup import near_duplicate_vectors
+from keelwatch.llm.jaccard import similarity_groups
+from keelwatch.llm.line_templates import drop_template_lines
+from keelwatch.llm.quotations import format_chats, link_quotations
 from keelwatch.llm.sharding import shard_of, write_shards
 from keelwatch.llm.tables import read_corpus
 from keelwatch.llm.token_counts import count_tokens
 from keelwatch.llm.token_files import read_token_files, write_token_files
+from keelwatch.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from keelwatch.session import scratch_folder
 
 SHARDS = 16
@@ -30,6 +35,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat: without quotes, and each reply after what it answers."""
+    return format_chats(link_quotations(read_corpus(spark, data_dir, "conversations")))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents into 16 shards, and list where each lies and would lie among 17."""
     docs = read_corpus(spark, data_dir, "documents")
@@ -45,6 +55,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to vectors of its label with a cosine of 0.93 or more, and its group."""
+    return near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links, where linked documents share 90% of their word triples."""
+    return similarity_groups(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows a context of 1,024."""
     return count_tokens(_texts(spark, data_dir), ByteBpe.load()).select(
@@ -56,6 +76,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, and whether its label was held out."""
+    return score_toxicity(_texts(spark, data_dir), fitted_toxicity(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "offending",
+    )
+
+
+def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template ten or more different texts share."""
+    return drop_template_lines(_texts(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the text."""
     tokenizer = ByteBpe.load()
@@ -81,5 +117,15 @@ def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fitted_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a folder's labelled documents. A third is held out, to measure it on."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(_texts(spark, data_dir), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents").select("doc_id", "text")

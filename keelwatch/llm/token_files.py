@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from keelwatch.llm.batches import Ragged, keep_batches_small, valid_text
+from keelwatch.llm.batches import Ragged, prepare_workers, valid_text
 from keelwatch.llm.byte_bpe import ByteBpe
 from keelwatch.llm.range_coder import CorruptBlock, decode_block, encode_block
 
@@ -68,7 +68,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    keep_batches_small(spark)
+    prepare_workers(spark)
     blocks = ordered.select("doc_id", "text").mapInArrow(compress, from_arrow_schema(_BLOCKS))
     plain = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
     blocks.write.options(**plain).parquet(f"{path}/blocks", compression="none")
@@ -87,7 +87,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     index = spark.read.schema(_INDEX).parquet(f"{path}/index").select("part", "part_start")
     blocks = _read_blocks(spark, path).join(F.broadcast(index), "part")
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
-    keep_batches_small(spark)
+    prepare_workers(spark)
     return blocks.select(start, "doc_ids", "lengths", "block").mapInArrow(_documents, _DOCUMENTS)
 
 
