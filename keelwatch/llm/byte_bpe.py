@@ -164,6 +164,18 @@ class ByteBpe:
         return CharacterKinds(kind_of)
 
 
+def ids_type(packed: bool) -> str:
+    """The Spark type of ``ids_array``."""
+    return "binary" if packed else "array<int>"
+
+
+def ids_array(ids: Ragged, packed: bool) -> pa.Array:
+    """Sequences of ids as lists, or ``packed`` as little-endian 32-bit integers."""
+    if not packed:
+        return ids.to_lists()
+    return Ragged(ids.values.astype("<i4", copy=False), ids.bounds).to_binary().cast(pa.binary())
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     model, cutter = definition["model"], definition.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")

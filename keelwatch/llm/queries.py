@@ -109,11 +109,8 @@ def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and list each as it is read back."""
     folder = scratch_folder(spark)
     write_token_files(_texts(spark, data_dir), folder, ByteBpe.load(), END_ID)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.crc32(packed_ids()).alias("ids_crc32"),
+    return read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", _n_packed_tokens(), F.crc32("token_ids").alias("ids_crc32")
     )
 
 
@@ -127,5 +124,9 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def _n_packed_tokens() -> Column:
+    return (F.length("token_ids") / 4).cast("bigint").alias("n_tokens")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir, "documents").select("doc_id", "text")

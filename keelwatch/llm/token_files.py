@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelwatch.llm.batches import Ragged, prepare_workers, valid_text
-from keelwatch.llm.byte_bpe import ByteBpe
+from keelwatch.llm.byte_bpe import ByteBpe, ids_array, ids_type
 from keelwatch.llm.range_coder import CorruptBlock, decode_block, encode_block
 
 BLOCK_IDS = 1 << 21
@@ -32,7 +32,6 @@ _BLOCKS = pa.schema(
     }
 )
 _INDEX = "part int, part_start bigint, n_ids bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, token_ids array<int>"
 
 
 def write_token_files(
@@ -78,9 +77,10 @@ def write_token_files(
     parts.select("part", start.alias("part_start"), "n_ids").write.parquet(f"{path}/index")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """Every stored document: ``doc_id``, its ``start`` in the stream, and its ``token_ids``.
 
+    With ``packed``, the ids are not a list but little-endian 32-bit integers, as loaders read them.
     Blocks are decoded where they are read, without a shuffle. Only the index, which has one row
     per file, is broadcast. A damaged block fails the job with ``CorruptBlock``.
     """
@@ -88,7 +88,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     blocks = _read_blocks(spark, path).join(F.broadcast(index), "part")
     start = (F.col("part_start") + F.col("start_in_part")).alias("start")
     prepare_workers(spark)
-    return blocks.select(start, "doc_ids", "lengths", "block").mapInArrow(_documents, _DOCUMENTS)
+    return blocks.select(start, "doc_ids", "lengths", "block").mapInArrow(
+        lambda batches: _documents(batches, packed),
+        f"doc_id bigint, start bigint, token_ids {ids_type(packed)}",
+    )
 
 
 def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +121,7 @@ def _filled_blocks(
         yield block()
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, doc_ids, lengths, block in zip(*batch.columns):
             ids = Ragged.from_lengths(decode_block(block.as_py()), lengths.values.to_numpy())
@@ -126,5 +129,5 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 raise CorruptBlock("the documents' lengths do not add up to their block")
             starts = start.as_py() + ids.bounds[:-1]
             yield pa.record_batch(
-                {"doc_id": doc_ids.values, "start": starts, "token_ids": ids.to_lists()}
+                {"doc_id": doc_ids.values, "start": starts, "token_ids": ids_array(ids, packed)}
             )
