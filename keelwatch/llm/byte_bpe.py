@@ -9,13 +9,15 @@ so the ids are exactly the library's.
 import json
 import os
 import re
-from array import array
 from functools import cached_property
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from keelwatch.llm.batches import Ragged
@@ -35,6 +37,9 @@ _REMEMBERED_BYTES = 32
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _SPELLING = {byte: 0x100 + n for n, byte in enumerate(sorted({*range(256)} - _PRINTABLE))}
 _READING = {letter: byte for byte, letter in _SPELLING.items()}
+_LETTERS = np.array([_SPELLING.get(byte, byte) for byte in range(256)], "<u2")
+
+_TOKEN_ID = attrgetter("id")
 
 
 class ByteBpe:
@@ -42,7 +47,6 @@ class ByteBpe:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[bytes, bytes] = {}
 
     def __reduce__(self):
         return ByteBpe, (self._definition,)
@@ -107,8 +111,10 @@ class ByteBpe:
         """The ids of each pre-token. Repeated ones are merged once."""
         coded = pre_tokens.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._known.get(piece) or self._merge_new(piece) for piece in distinct]
-        return Ragged.from_binary(pa.array(packed, pa.large_binary()).take(coded.indices), np.int32)
+        ids = pa.array(map(self._known.get, distinct), pa.large_binary(), size=len(distinct))
+        is_new = ids.is_null()
+        ids = pc.replace_with_mask(ids, is_new, self._merge_new(coded.dictionary.filter(is_new)))
+        return Ragged.from_binary(ids.take(coded.indices), np.int32)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
@@ -123,15 +129,19 @@ class ByteBpe:
         kept = Ragged.from_lengths(ids.values[known], Ragged(known, ids.bounds).sums())
         return Ragged(tokens.values, tokens.bounds[kept.bounds])
 
-    def _merge_new(self, piece: bytes) -> bytes:
-        if piece in self._added_tokens:
-            ids = [self._added_tokens[piece]]
-        else:
-            spelled = piece.decode("latin-1").translate(_SPELLING)
-            ids = [token.id for token in self._model.tokenize(spelled)]
-        packed = array("i", ids).tobytes()
-        if len(self._known) < _REMEMBERED and len(piece) <= _REMEMBERED_BYTES:
-            self._known[piece] = packed
+    def _merge_new(self, pre_tokens: pa.Array) -> pa.LargeBinaryArray:
+        """The packed ids of pre-tokens that are not known yet. They are kept while there is room."""
+        pieces, tokenize = Ragged.from_binary(pre_tokens), self._model.tokenize
+        spelled = _LETTERS[pieces.values].tobytes().decode("utf-16-le")
+        ids, bounds = [], [0]
+        for start, end in pairwise(pieces.bounds.tolist()):
+            ids += map(_TOKEN_ID, tokenize(spelled[start:end]))
+            bounds.append(len(ids))
+        packed = Ragged(np.array(ids, np.int32), np.array(bounds)).to_binary()
+
+        kept = np.flatnonzero(pieces.lengths <= _REMEMBERED_BYTES)[: _REMEMBERED - len(self._known)]
+        keys, values = (a.take(kept).to_numpy(zero_copy_only=False) for a in (pre_tokens, packed))
+        self._known.update(zip(keys, values))
         return packed
 
     def _added_token_spans(self, raw: bytes, bounds: np.ndarray) -> list[tuple[int, int]]:
@@ -139,12 +149,19 @@ class ByteBpe:
         if not present:
             return []
         pattern = re.compile(b"|".join(map(re.escape, reversed(present))))
-        texts = zip(bounds.tolist(), bounds[1:].tolist())
+        texts = pairwise(bounds.tolist())
         return [match.span() for low, high in texts for match in pattern.finditer(raw, low, high)]
 
     @cached_property
-    def _model(self):
-        return Tokenizer.from_str(self._definition).model
+    def _known(self) -> dict[bytes, bytes]:
+        return {token: np.int32(n).tobytes() for token, n in self._added_tokens.items()}
+
+    @cached_property
+    def _model(self) -> BPE:
+        model = json.loads(self._definition)["model"]
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        ignore_merges = model.get("ignore_merges", False)
+        return BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=ignore_merges)
 
     @cached_property
     def _added_tokens(self) -> dict[bytes, int]:
@@ -188,5 +205,5 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and not cutter.get("add_prefix_space")
         and not any(model.get(option) for option in model_options)
         and not any(token[name] for token in definition["added_tokens"] for name in token_options)
-        and all(chr(_SPELLING.get(byte, byte)) in model["vocab"] for byte in range(256))
+        and all(chr(letter) in model["vocab"] for letter in _LETTERS)
     )

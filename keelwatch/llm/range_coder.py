@@ -5,7 +5,7 @@ tends to follow the last id (order 1) and the last two (order 2). The mixing wei
 for each pair of confidence levels. Every block starts from nothing, so it can be read alone.
 
 A block is cut into lanes of consecutive ids. Each lane has its own coder, all share the model, and
-they advance in step, so that every operation handles thousands of ids. All arithmetic is on
+they advance in step, so that every operation handles thousands of ids. All results are exact
 integers, which makes a block read the same on every machine.
 
 Layout, little-endian: ``KWT1``, the CRC-32 of all that follows, the vocabulary size, the number of
@@ -27,6 +27,7 @@ _LANE_IDS = 512
 
 # A probability is a weight of 8 bits times a frequency of 20 bits.
 _WEIGHT_BITS = 8
+_WHOLE_WEIGHT = 1 << _WEIGHT_BITS
 _FREQUENCY_BITS = 20
 _PROBABILITY_BITS = _WEIGHT_BITS + _FREQUENCY_BITS
 MAX_VOCABULARY = 1 << (_FREQUENCY_BITS - 1)
@@ -41,9 +42,9 @@ _TRUST_BITS = 4
 _MAX_TRUST = (1 << _TRUST_BITS) - 1
 _TRUST_PER_HIT = 3
 _PAIR_CONTEXTS = 1 << 18
-_PAIR_MULTIPLIER = 0x9E3779B1
+_PAIR_MULTIPLIER = 162_013
 
-_REFRESH_STEPS = 32
+_REFRESH_STEPS = 128
 
 
 class CorruptBlock(ValueError):
@@ -57,13 +58,13 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if len(ids) and not 0 <= ids.min() <= ids.max() < vocabulary:
         raise ValueError("an id lies outside the vocabulary")
     lanes, steps = _shape(len(ids))
-    by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    by_lane = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
 
     model = _Model(vocabulary, lanes)
     ranges = np.full(lanes, _FULL_RANGE)
     narrowings = []
-    for row in by_step:
-        start, width = model.interval(row.astype(np.int64))
+    for row in np.ascontiguousarray(by_lane.T, np.int32):
+        start, width = model.interval(row)
         unit = ranges >> _PROBABILITY_BITS
         ranges = unit * width
         narrowings.append((unit * start, _widen(ranges)))
@@ -72,8 +73,9 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     # end gives the words that it will ask for, with every carry already in place.
     codes, words = np.zeros(lanes, np.int64), []
     for offset, widened in reversed(narrowings):
-        words.append(codes[widened].astype("<u4").tobytes())
-        codes[widened] >>= _WORD_BITS
+        full = codes.take(widened)
+        words.append(full.astype("<u4").tobytes())
+        codes[widened] = full >> _WORD_BITS
         codes += offset
 
     header = _HEADER.pack(vocabulary, len(ids), _checksum(ids))
@@ -96,12 +98,12 @@ def decode_block(block: bytes) -> np.ndarray:
     by_step = np.empty((steps, lanes), np.int32)
     for step in range(steps):
         unit = ranges >> _PROBABILITY_BITS
-        by_step[step] = row = model.id_at(codes // unit)
+        by_step[step] = row = model.id_at(_quotients(codes, unit))
         start, width = model.interval(row)
         codes -= unit * start
         ranges = unit * width
         widened = _widen(ranges)
-        codes[widened] = codes[widened] << _WORD_BITS | words[: len(widened)]
+        codes[widened] = codes.take(widened) << _WORD_BITS | words[: len(widened)]
         words = words[len(widened) :]
 
     ids = by_step.T.ravel()[:count]
@@ -119,6 +121,12 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
+def _quotients(codes: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """``codes // units``. Dividing floats is faster, and off by one at most, which is put right."""
+    rounded = np.rint(codes / units).astype(np.int32)
+    return rounded - (rounded * units > codes)
+
+
 def _widen(ranges: np.ndarray) -> np.ndarray:
     """Make room for one more word in the ranges that have grown narrow, and return their lanes."""
     narrow = np.flatnonzero(ranges < _MIN_RANGE)
@@ -133,8 +141,8 @@ class _Guesser:
         self._entries = np.zeros(contexts, np.int32)
 
     def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts = contexts
-        entries = self._entries[contexts].astype(np.int64)
+        self._contexts = contexts.astype(np.intp)
+        entries = self._entries.take(self._contexts)
         self.guess, self.trust = entries >> _TRUST_BITS, entries & _MAX_TRUST
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
@@ -155,7 +163,7 @@ class _Model:
         self._counts = np.zeros(vocabulary, np.int64)
         self._outcomes = np.ones(((_MAX_TRUST + 1) ** 2, 4), np.int64)
         self._one, self._two = _Guesser(vocabulary), _Guesser(_PAIR_CONTEXTS)
-        self._last = np.zeros(lanes, np.int64)
+        self._last = np.zeros(lanes, np.int32)
         self._steps = 0
         self._uncounted: list[tuple[np.ndarray, np.ndarray]] = []
         self._refresh()
@@ -165,10 +173,10 @@ class _Model:
         """The start and width of each id's stretch. The model then learns them and moves on."""
         one, two = self._one, self._two
         weight, extra_one, extra_two = self._weights
-        hit_one, hit_two = ids == one.guess, ids == two.guess
-        start = weight * self._starts[ids]
+        hit_one, hit_two = (ids == one.guess).astype(np.int32), (ids == two.guess).astype(np.int32)
+        start = weight * self._starts.take(ids)
         start += extra_one * (one.guess < ids) + extra_two * (two.guess < ids)
-        width = weight * self._frequencies[ids] + extra_one * hit_one + extra_two * hit_two
+        width = weight * self._frequencies.take(ids) + extra_one * hit_one + extra_two * hit_two
 
         one.learn(ids, hit_one)
         two.learn(ids, hit_two)
@@ -184,20 +192,23 @@ class _Model:
         """The id whose stretch holds each point: cut out the guesses' extras, then look it up."""
         one, two = self._one.guess, self._two.guess
         weight, extra_one, extra_two = self._weights
-        past_one = point - weight * self._starts[one] - extra_two * (two < one)
-        past_two = point - weight * self._starts[two] - extra_one * (one <= two)
-        plain = point - past_one.clip(0, extra_one) - past_two.clip(0, extra_two)
+        past_one = point - weight * self._starts.take(one) - extra_two * (two < one)
+        past_two = point - weight * self._starts.take(two) - extra_one * (one <= two)
+        for past, extra in ((past_one, extra_one), (past_two, extra_two)):
+            point = point - np.minimum(np.maximum(past, 0), extra)
         if self._id_of_slot is None:
             every_id = np.arange(len(self._counts), dtype=np.int32)
             self._id_of_slot = np.repeat(every_id, self._frequencies)
-        return self._id_of_slot[plain.astype(np.uint32) // weight.astype(np.uint32)].astype(np.int64)
+        return self._id_of_slot.take((point / weight).astype(np.intp))
 
     def _predict(self, ids: np.ndarray) -> None:
         self._one.look_up(ids)
-        self._two.look_up(((self._last * _PAIR_MULTIPLIER >> 13) + ids) & (_PAIR_CONTEXTS - 1))
+        self._two.look_up((self._last * _PAIR_MULTIPLIER + ids) & (_PAIR_CONTEXTS - 1))
         self._last = ids
         self._situation = self._one.trust << _TRUST_BITS | self._two.trust
-        self._weights = [table[self._situation] for table in self._weight_tables]
+        both = self._guess_weights.take(self._situation)
+        one, two = both >> _WEIGHT_BITS, both & (_WHOLE_WEIGHT - 1)
+        self._weights = _WHOLE_WEIGHT - one - two, one << _FREQUENCY_BITS, two << _FREQUENCY_BITS
 
     def _count(self) -> None:
         ids, outcomes = map(np.concatenate, zip(*self._uncounted))
@@ -209,11 +220,11 @@ class _Model:
         """Turn counts into frequencies and weights. No id's probability is ever 0."""
         spare = (1 << _FREQUENCY_BITS) - len(self._counts)
         counts = self._counts if self._steps else np.ones_like(self._counts)
-        self._frequencies = 1 + counts * spare // counts.sum()
-        self._starts = np.cumsum(self._frequencies) - self._frequencies
+        self._frequencies = (1 + counts * spare // counts.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
         self._id_of_slot = None
 
-        whole = 1 << _WEIGHT_BITS
         _, only_one, only_two, both = self._outcomes.T
-        one, two = (n * (whole - 1) // self._outcomes.sum(1) for n in (only_one, only_two + both))
-        self._weight_tables = whole - one - two, one << _FREQUENCY_BITS, two << _FREQUENCY_BITS
+        seen = self._outcomes.sum(axis=1)
+        one, two = (hits * (_WHOLE_WEIGHT - 1) // seen for hits in (only_one, only_two + both))
+        self._guess_weights = (one << _WEIGHT_BITS | two).astype(np.int32)
