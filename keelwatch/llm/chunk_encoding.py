@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import (
@@ -23,7 +23,7 @@ from keelwatch.llm.batches import (
     valid_text,
     with_text_results,
 )
-from keelwatch.llm.byte_bpe import ByteBpe
+from keelwatch.llm.byte_bpe import ByteBpe, ids_array, ids_type
 from keelwatch.llm.words import begins_character, grouped_by_text
 from keelwatch.session import materialize
 
@@ -58,12 +58,18 @@ class ChunkDictionary(NamedTuple):
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer: ByteBpe, dictionary: ChunkDictionary | None = None
+    docs: DataFrame,
+    tokenizer: ByteBpe,
+    dictionary: ChunkDictionary | None = None,
+    packed: bool = False,
+    decode_again: bool = False,
 ) -> DataFrame:
     """Add the ``token_ids`` of every ``text``, and ``reused_bytes``: how much was already encoded.
 
     The ids are those of the ``tokenizers`` library without added begin or end tokens. They do not
-    depend on the ``dictionary``, which by default is ``shared_chunks`` of the same documents.
+    depend on the ``dictionary``, which by default is ``shared_chunks`` of the same documents. They
+    come as a list, or ``packed`` as little-endian 32-bit integers. ``decode_again`` also adds the
+    text ``decoded`` from them, without a second trip to Python.
 
     Null and empty texts have no ids, and texts of any length are encoded whole. Repeated rows each
     keep their row, an empty table stays empty, and the new columns replace any of their names.
@@ -71,15 +77,18 @@ def encode_documents(
     if dictionary is None:
         dictionary = shared_chunks(docs, tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, dictionary))
-    return with_text_results(
-        docs,
-        "token_ids array<int>, reused_bytes bigint",
-        lambda texts: _encode(texts, *shared.value),
-    )
+
+    def compute(texts: Ragged) -> tuple:
+        ids, reused_bytes = _encode(texts, *shared.value)
+        decoded = [shared.value[0].decode(ids).to_binary().cast(pa.string())] if decode_again else []
+        return ids_array(ids, packed), reused_bytes, *decoded
+
+    schema = f"token_ids {ids_type(packed)}, reused_bytes bigint"
+    return with_text_results(docs, f"{schema}, decoded string" if decode_again else schema, compute)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Add, or replace, the ``text`` that ``token_ids`` stand for, special tokens included.
+    """Add, or replace, the ``text`` that the list ``token_ids`` stands for, special tokens included.
 
     A null list is the empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.
@@ -88,23 +97,14 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(_id_lists(ids)).to_binary().cast(pa.binary())
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        lists = Ragged.from_lengths(ids.flatten().fill_null(-1).to_numpy(), lengths)
+        return shared.value.decode(lists).to_binary().cast(pa.binary())
 
     prepare_workers(encoded.sparkSession)
     return encoded.withColumn("text", F.make_valid_utf8(decoded("token_ids").cast("string")))
 
 
-def packed_ids(name: str = "token_ids") -> Column:
-    """A column of id lists as little-endian 32-bit integers, the form that loaders read."""
-
-    @F.arrow_udf("binary")
-    def packed(ids: pa.Array) -> pa.Array:
-        values, bounds = _id_lists(ids)
-        return Ragged(values.astype("<i4", copy=False), bounds).to_binary().cast(pa.binary())
-
-    return packed(name)
-
-
 def shared_chunks(
     docs: DataFrame, tokenizer: ByteBpe, max_bytes: int = DICTIONARY_BYTES
 ) -> ChunkDictionary:
@@ -231,8 +231,3 @@ def _places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in a sorted array, or -1."""
     places = np.searchsorted(ordered, values)
     return np.where(np.searchsorted(ordered, values, "right") > places, places, -1)
-
-
-def _id_lists(ids: pa.Array) -> Ragged:
-    lengths = ids.value_lengths().fill_null(0).to_numpy()
-    return Ragged.from_lengths(ids.flatten().fill_null(-1).to_numpy(), lengths)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.llm.byte_bpe import ByteBpe
-from keelwatch.llm.chunk_encoding import decode_documents, encode_documents, packed_ids
+from keelwatch.llm.chunk_encoding import encode_documents
 from keelwatch.llm.decontamination import find_contamination
 from keelwatch.llm.embedding_dedup import near_duplicate_vectors
 from keelwatch.llm.jaccard import similarity_groups
@@ -94,13 +94,12 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the text."""
-    tokenizer = ByteBpe.load()
-    encoded = encode_documents(_texts(spark, data_dir), tokenizer).drop("text")
-    return decode_documents(encoded, tokenizer).select(
+    docs = _texts(spark, data_dir)
+    return encode_documents(docs, ByteBpe.load(), packed=True, decode_again=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        _n_packed_tokens(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
