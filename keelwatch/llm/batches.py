@@ -123,6 +123,19 @@ def with_text_results(
     return docs.withColumns({name: results[name] for name in names})
 
 
-def boxed(docs: DataFrame, *names: str) -> DataFrame:
-    """The named columns, and each whole row as ``row``, where no working column can clash."""
-    return docs.select(F.struct("*").alias("row"), *names)
+def aside_names(docs: DataFrame) -> list[str]:
+    """The names under which ``set_aside`` keeps the columns of ``docs``."""
+    return [f"_aside{n}" for n in range(len(docs.columns))]
+
+
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """All columns under names that no working column can clash with, and the named ones again."""
+    return docs.select("*", *names).toDF(*aside_names(docs), *names)
+
+
+def restored(rows: DataFrame, docs: DataFrame, /, **columns: Column) -> DataFrame:
+    """The columns of ``docs`` as they were set aside in ``rows``, with some replaced or added."""
+    pairs = zip(docs.columns, map(F.col, aside_names(docs)))
+    selected = {name.lower(): value.alias(name) for name, value in pairs}
+    selected |= {name: value.alias(name) for name, value in columns.items()}
+    return rows.select(*selected.values())

@@ -17,7 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import Ragged, boxed, text_digest, valid_text, with_text_results
+from keelwatch.llm.batches import (
+    Ragged,
+    restored,
+    set_aside,
+    text_digest,
+    valid_text,
+    with_text_results,
+)
 from keelwatch.llm.words import (
     Words,
     ascii_lowered,
@@ -33,6 +40,7 @@ AUTOMATON_BYTES = 4 * 1024 * 1024
 
 _SPANS = "array<struct<first_word int, end_word int, start int, end int>>"
 _FINDINGS = f"n_words bigint, spans {_SPANS}, item_ids array<string>"
+_LISTS = ("spans", "item_ids")
 
 
 def find_contamination(
@@ -74,8 +82,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents, unchanged, in which ``find_contamination`` finds nothing."""
-    found = find_contamination(boxed(docs, "text"), benchmark, **options)
-    return found.where(F.col("n_hit") == 0).select("row.*")
+    found = find_contamination(set_aside(docs, "text"), benchmark, **options)
+    return restored(found.where(F.col("n_hit") == 0), docs)
 
 
 def _benchmark_parts(
@@ -102,20 +110,17 @@ def _add_findings(found: DataFrame, further: Sequence[DataFrame]) -> DataFrame:
     """Merge in what further automata found. Copies of a text collapse before they meet."""
     hits = reduce(DataFrame.union, further).where(F.size("spans") > 0)
     by_text = (
-        hits.select(text_digest().alias("digest"), "spans", "item_ids")
+        hits.select(text_digest().alias("digest"), *_LISTS)
         .distinct()
         .groupBy("digest")
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids")))
+        .agg(*(F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in _LISTS))
     )
-
-    def together(name: str) -> Column:
-        own = F.col("row")[name]
-        return F.sort_array(F.coalesce(F.array_union(own, name), own))
-
-    joined = boxed(found, "text").withColumn("digest", text_digest()).join(by_text, "digest", "left")
-    row = F.col("row").withField("spans", _merged_spans(together("spans")))
-    row = row.withField("item_ids", together("item_ids"))
-    return joined.select(row.alias("row")).select("row.*")
+    keyed = set_aside(found, "text", *_LISTS).withColumn("digest", text_digest())
+    spans, item_ids = (
+        F.sort_array(F.coalesce(F.array_union(name, f"more_{name}"), name)) for name in _LISTS
+    )
+    joined = keyed.join(by_text, "digest", "left")
+    return restored(joined, found, spans=_merged_spans(spans), item_ids=item_ids)
 
 
 def _merged_spans(ordered: Column) -> Column:

@@ -25,7 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import Ragged, boxed, spread_ranges, valid_text, with_text_results
+from keelwatch.llm.batches import (
+    Ragged,
+    aside_names,
+    restored,
+    set_aside,
+    spread_ranges,
+    valid_text,
+    with_text_results,
+)
 from keelwatch.llm.components import connected_components, local_roots
 from keelwatch.llm.shingles import Shingler
 from keelwatch.llm.sparse_product import overlap_counts
@@ -119,13 +127,14 @@ def drop_near_duplicates(
     verdicts = linked.where(~leads | (F.col("count") > 1)).select(*_ROW, leads.alias("stays"))
     verdicts = materialize(verdicts)
 
-    keyed = boxed(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64(valid_text()))
+    keyed = set_aside(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64(valid_text()))
     kept = attach(keyed, verdicts, _ROW, "left_anti", skewed=False)
     if verdicts.where("stays").count():
         repeated = attach(keyed, verdicts.where("stays"), _ROW, "left_semi", skewed=False)
-        first = F.min_by("row", F.to_json("row")).alias("row")
-        kept = kept.select("row").union(repeated.groupBy(*_ROW).agg(first).select("row"))
-    return kept.select("row.*")
+        row = F.struct(*aside_names(docs))
+        firsts = repeated.groupBy(*_ROW).agg(F.min_by(row, F.to_json(row)).alias("row"))
+        kept = kept.select(*aside_names(docs)).union(firsts.select("row.*"))
+    return restored(kept, docs)
 
 
 class _Product:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import boxed, text_digest
+from keelwatch.llm.batches import restored, set_aside, text_digest
 from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
 from keelwatch.session import materialize
@@ -59,15 +59,14 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     recurring = attach(lines, _recurring(lines, rules).select("template"), ["template"], "left_semi")
     dropped = recurring.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
 
-    keyed = boxed(docs, "text").withColumn("digest", text_digest())
-    marked = attach(keyed.drop("text"), dropped, ["digest"], "left")
+    keyed = set_aside(docs, "text").withColumn("digest", text_digest())
     affected = F.col("dropped").isNotNull()
-    marked = computed_once(marked, lines=F.when(affected, F.split("row.text", "\n")))
+    marked = attach(keyed, dropped, ["digest"], "left")
+    marked = computed_once(marked, lines=F.when(affected, F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
-    row = F.col("row").withField("text", F.when(affected, rest).otherwise(F.col("row.text")))
-    row = row.withField("n_dropped_lines", F.zeroifnull(F.array_size("dropped")))
-    return marked.select(row.alias("row")).select("row.*")
+    text = F.when(affected, rest).otherwise(F.col("text"))
+    return restored(marked, docs, text=text, n_dropped_lines=F.zeroifnull(F.array_size("dropped")))
 
 
 def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import boxed
+from keelwatch.llm.batches import aside_names, restored, set_aside
 from keelwatch.operators.lookup import attach
 
 _DRAW_BITS = 52
@@ -52,24 +52,20 @@ def assign_shards(
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run_bits = math.ceil(_RUNS_PER_TASK * tasks / len(weights)).bit_length()
-    values = (F.col("row")[name] for name in rows.columns)
+    values = map(F.col, aside_names(rows))
     content = (part for value in values for part in (value.isNull(), value.cast("string")))
-    placed = boxed(rows).withColumns(
-        {
-            "shard": shard_of(F.col("row")[key], weights, seed),
-            "order": F.xxhash64(F.lit(seed), *content),
-        }
+    placed = set_aside(rows, key).select(
+        *aside_names(rows),
+        shard_of(F.col(key), weights, seed).alias("shard"),
+        F.xxhash64(F.lit(seed), *content).alias("order"),
     )
     placed = placed.withColumn("run", F.shiftright("order", 64 - run_bits))
 
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
     starts = placed.groupBy("shard", "run").count().select("shard", "run", before.alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order"))
-    numbered = attach(placed, starts, ["shard", "run"], skewed=False).withColumn(
-        "slot", F.col("start") + place - 1
-    )
-    others = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return numbered.select(*(F.col("row")[name].alias(name) for name in others), "shard", "slot")
+    numbered = attach(placed, starts, ["shard", "run"], skewed=False)
+    return restored(numbered, rows, shard=F.col("shard"), slot=F.col("start") + place - 1)
 
 
 def write_shards(

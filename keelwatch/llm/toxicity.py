@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import Ragged, boxed, text_digest, with_text_results
+from keelwatch.llm.batches import Ragged, restored, set_aside, text_digest, with_text_results
 from keelwatch.llm.words import CharacterKinds, character_offsets, find_words, grouped_by_text
 from keelwatch.session import materialize
 
@@ -113,8 +113,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, offending_from: float
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, unchanged, that ``score_toxicity`` puts below ``threshold``."""
-    scored = score_toxicity(boxed(docs, "text"), model)
-    return scored.where(F.col("score") < threshold).select("row.*")
+    scored = score_toxicity(set_aside(docs, "text"), model)
+    return restored(scored.where(F.col("score") < threshold), docs)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int) -> DataFrame:
