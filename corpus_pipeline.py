@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.llm.batches import boxed
+from keelwatch.llm.batches import restored, set_aside
 from keelwatch.llm.byte_bpe import ByteBpe
 from keelwatch.llm.chunk_encoding import encode_documents
 from keelwatch.llm.decontamination import drop_contaminated
@@ -38,14 +38,11 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A document that held nothing but such lines goes. Texts that were null or blank to begin with
     stay, and so do repeated rows, which count as one text.
     """
-    cleaned = drop_template_lines(boxed(docs, "text"))
+    cleaned = drop_template_lines(set_aside(docs, "text", "n_chars"))
     untouched = F.col("n_dropped_lines") == 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
+    n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(row.alias("row")).select("row.*")
+    return restored(kept, docs, text=F.col("text"), n_chars=n_chars)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
