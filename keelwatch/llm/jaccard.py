@@ -203,9 +203,12 @@ class _Product:
         """The text of each set, once for every tile that it takes part in."""
         sets = self.rows.where(F.col("can_link") & (F.col("doc_id") == F.col("representative")))
         seats = self._seats(self._neighbourhoods(sets))
-        members = sets.select(*_ROW, "set_id", "copies").join(seats, "set_id").distinct()
-        # Only a repeated row can make the join give a text twice.
-        texts = attach(self._texts, members, _ROW, skewed=False).distinct()
+        members = sets.select(*_ROW, "set_id", "copies").join(seats, "set_id")
+        members = materialize(members.groupBy(*members.columns).count())
+        texts = attach(self._texts, members.drop("count"), _ROW, skewed=False)
+        has_repeated_rows = members.where(F.col("count") > 1).count() > 0
+        if has_repeated_rows:
+            texts = texts.distinct()
         seated = texts.select("*", F.inline("seats"))
         earlier = F.filter("seats.block", lambda block: block < F.col("block"))
         strip = F.pmod("set_id", "strips")
