@@ -235,7 +235,7 @@ class _Product:
 
         # Following each leader to its own lowest leader unites the columns of a group of copies.
         lowest = members.groupBy("set_id").agg(F.min("leader")).toDF("leader", "lowest")
-        followed = members.join(lowest, "leader")
+        followed = attach(members, lowest, ["leader"])
         return followed.select("set_id", "n_shingles", F.col("lowest").alias("leader")).distinct()
 
     def _promising_pairs(self, columns: DataFrame) -> DataFrame:
@@ -266,7 +266,7 @@ class _Product:
         placed = members.select("set_id", "weight", block).distinct()
         strips = placed.groupBy("block").agg(F.ceil(F.sum("weight") / strip_cells).alias("strips"))
         seats = F.sort_array(F.collect_list(F.struct("block", "strips"))).alias("seats")
-        return placed.join(strips, "block").groupBy("set_id").agg(seats)
+        return attach(placed, strips, ["block"]).groupBy("set_id").agg(seats)
 
 
 def _describe(sets: Ragged, threshold: Fraction) -> tuple:
