@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from keelwatch.operators.columns import computed_once
 from keelwatch.operators.reports import with_finite_amounts
 from keelwatch.schemas import SCORING_AMOUNTS, SCORING_FIELDS, report_schema
+from keelwatch.sources.files import revealed
 
 CSV_SCHEMA = report_schema(SCORING_FIELDS)
 FILINGS_CSV_SCHEMA = f"filing_id bigint, {CSV_SCHEMA}"
@@ -31,19 +32,20 @@ _YEAR = r"\A[0-9]{1,4}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def write_csv(reports: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write CSV files with a header, and return the dataset as it reads back.
+def write_csv(reports: DataFrame, path: str) -> DataFrame:
+    """Write CSV files with a header in place of earlier ones, and return them as they read back.
 
     Null and non-finite amounts become empty fields. All else comes back to the last character.
     """
-    writer = with_finite_amounts(reports).write.mode(mode).options(**_FILE_DIALECT)
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
+    writer = with_finite_amounts(reports).write.options(**_FILE_DIALECT)
+    with revealed(reports.sparkSession, path) as hidden:
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(hidden)
     return read_csv(reports.sparkSession, path, reports.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str = CSV_SCHEMA) -> DataFrame:
     """Read a clean dataset with its declared schema. A value that does not fit is an error."""
-    reader = spark.read.schema(schema).options(**_FILE_DIALECT)
+    reader = spark.read.schema(schema).options(**_FILE_DIALECT, recursiveFileLookup="true")
     return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 

@@ -3,7 +3,9 @@
 They go through Hadoop's file system API, so they reach whatever storage Spark itself can.
 """
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,21 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+@contextmanager
+def revealed(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden folder to write to, which becomes ``path`` once the block has succeeded.
+
+    Readers thus see all of it or nothing, and a failed write leaves what was there. An earlier
+    folder at ``path`` stays beside it, under a hidden name that ends in ``.replaced``.
+    """
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    hidden = f"{folder}{slash}.{name}.{uuid.uuid4().hex}"
+    yield hidden
+    if exists(spark, path):
+        rename(spark, path, f"{hidden}.replaced")
+    rename(spark, hidden, path)
+
+
 class OwnFolders:
     """The folders that one writer has made in this run: the only ones that it can remove."""
 

@@ -12,19 +12,17 @@ from keelwatch.sources.tables import literal_table
 # The number of the optional part that comes before a stream's first batch.
 SEED = -1
 
-# Whatever the cluster's defaults are, a part replaces a broken attempt and ends with a marker.
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# Whatever the cluster's defaults are, a part has a marker.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class NumberedTable:
     """Parts under ``path/batch=<number>``, each of which counts once it is completely written.
 
-    Readers never see half a part, and writing a number again is a no-op. A table is used either
-    as a log, whose rows are those of all parts, or as a series of snapshots, of which the last
-    one is current. For snapshots, ``keep`` says how many of its own a run leaves behind.
+    A part is written hidden and revealed whole, so not even a reader that ignores the markers sees
+    half of one. Writing a number again is a no-op. A table is used either as a log, whose rows are
+    those of all parts, or as a series of snapshots, of which the last one is current. For
+    snapshots, ``keep`` says how many of its own a run leaves behind.
     """
 
     def __init__(
@@ -56,7 +54,8 @@ class NumberedTable:
         """Write part ``number`` unless it is complete already, and return its stored rows."""
         if not self.has(number):
             writer = rows.to(self._fields).write.partitionBy(*self.partition_by)
-            writer.options(**_WRITE_OPTIONS).mode("overwrite").parquet(self._folder(number))
+            with files.revealed(self.spark, self._folder(number)) as hidden:
+                writer.options(**_WRITE_OPTIONS).parquet(hidden)
             if self.keep:
                 self._own.record(self._folder(number))
                 self._own.keep_newest(self.keep)

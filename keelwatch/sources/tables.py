@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.schemas import AMOUNTS, report_schema
+from keelwatch.sources.files import revealed
 
 TABLE_SCHEMAS = {
     "companies": "ticker string, company_name string, sector string",
@@ -40,9 +41,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as Parquet in place of an earlier table, and return the stored rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Write ``rows`` as Parquet, then put them in place of an earlier table, and return them."""
+    with revealed(rows.sparkSession, path) as hidden:
+        rows.write.partitionBy(*partition_by).parquet(hidden)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
