@@ -87,17 +87,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *unique_key: str, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal freshly read rows out to all cores, unless they come in more partitions than that.
 
     Parsing costs far more than reading, and one well-compressed file would otherwise keep one
     core busy and the rest idle. Without a ``unique_key`` the rows are dealt in turn, which costs
-    a local sort but also spreads a flood of copies. A stream has no partitions to count, so it
-    is ``sized_like`` a table.
+    a local sort but also spreads a flood of copies.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
-    return rows if partitions > cores else rows.repartition(cores, *unique_key)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *unique_key)
 
 
 @contextmanager

@@ -5,16 +5,18 @@ sender's clock in UTC, ``value`` is the message, and ``origin`` is a JSON note o
 the message was made from, if its publisher left one.
 """
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import ClassVar, Protocol
+from typing import Protocol
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from keelwatch.operators.lookup import attach
 from keelwatch.schemas import REPORT_FIELDS
 from keelwatch.session import spread
 from keelwatch.sources import files
@@ -27,6 +29,9 @@ LATEST = "latest"
 
 MESSAGE_SCHEMA = f"{TABLE_SCHEMAS['report_messages']}, origin string"
 
+# By default Spark passes over files dated a week before the newest, as those of a backfill are.
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "3650000d"}
+
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_PARTITION_BITS = 16
 _KAFKA_RECORDS_PER_TASK = 1_000_000
@@ -35,7 +40,11 @@ _KAFKA_RECORDS_PER_TASK = 1_000_000
 class Topic(Protocol):
     """A log of report messages."""
 
-    delivers_in_order: ClassVar[bool]
+    keyed: bool
+    """Whether offsets order only the messages of each company and year, and not all of them."""
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the topic can be read yet."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest to the current end."""
@@ -49,6 +58,12 @@ class Topic(Protocol):
     def in_batches_of(self, size: int) -> "Topic":
         """The same topic, streamed at most ``size`` files or messages at a time."""
 
+    def in_offset_order(self) -> "Topic":
+        """The same topic, streamed so that no delivery overtakes a message that is there."""
+
+    def batch_ends(self, delivery: DataFrame) -> list[int]:
+        """The offsets after which to cut such a delivery, to keep to the size of a batch."""
+
 
 def outgoing(
     reports: DataFrame, position: Column | str, origin: Sequence[str], text: str | None = None
@@ -77,12 +92,17 @@ class FolderTopic:
     """Messages in Parquet files, with one publisher at a time.
 
     ``max_files_per_batch`` spreads a backlog over several micro-batches, oldest files first.
+    The offsets of files may interleave, so jobs that need their order get all new files in one
+    delivery, and cut that into as many ranges of offsets.
     """
 
     path: str
     max_files_per_batch: int | None = None
 
-    delivers_in_order: ClassVar[bool] = False
+    keyed = False
+
+    def exists(self, spark: SparkSession) -> bool:
+        return files.exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spread(self._scan(spark), "msg_offset")
@@ -91,13 +111,12 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        backlog = self._scan(spark)
-        arriving = reader.parquet(self._as_stream_path(spark))
-        messages = spread(arriving, "msg_offset", sized_like=backlog)
+        messages = reader.options(**_NO_FILE_IS_TOO_OLD).parquet(self._as_stream_path(spark))
+        messages = messages.withColumn("file", F.col("_metadata.file_path"))
 
         skipped = NumberedTable(spark, f"{checkpoint}/skipped", "last_offset bigint")
         if start_at == LATEST and not files.exists(spark, f"{checkpoint}/offsets"):
-            skipped.write(0, backlog.agg(F.max("msg_offset").alias("last_offset")))
+            skipped.write(0, self._scan(spark).agg(F.max("msg_offset").alias("last_offset")))
         last_skipped = skipped.read([0]).first()[0] if skipped.has(0) else None
         if last_skipped is None:
             return messages
@@ -105,26 +124,38 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Write a hidden segment and then reveal it, so that readers get all of it at once."""
-        spark, segment = messages.sparkSession, f"segment={uuid.uuid4().hex}"
-        hidden = f"{self.path}/.{segment}"
-        messages.select(
+        segment = messages.select(
             (F.col("position") + self._offset_shift(messages)).alias("msg_offset"),
             _as_utc(F.current_timestamp()).alias("sent_at"),
             "value",
             "origin",
-        ).write.parquet(hidden)
-        files.rename(spark, hidden, f"{self.path}/{segment}")
+        )
+        path = f"{self.path}/segment={uuid.uuid4().hex}"
+        with files.revealed(messages.sparkSession, path) as hidden:
+            segment.write.parquet(hidden)
 
     def in_batches_of(self, size: int) -> Topic:
         return replace(self, max_files_per_batch=size)
 
+    def in_offset_order(self) -> Topic:
+        return replace(self, max_files_per_batch=None)
+
+    def batch_ends(self, delivery: DataFrame) -> list[int]:
+        if not self.max_files_per_batch:
+            return []
+        batches = math.ceil(delivery.select("file").distinct().count() / self.max_files_per_batch)
+        if batches < 2:
+            return []
+        shares = [n / batches for n in range(1, batches)]
+        return delivery.agg(F.percentile_approx("msg_offset", shares)).first()[0]
+
     def _scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def _offset_shift(self, messages: DataFrame) -> int:
         """What to add to the positions so that they follow the messages already there."""
         spark = messages.sparkSession
-        if not files.exists(spark, self.path):
+        if not self.exists(spark):
             return 0
         end = self._scan(spark).agg(F.max("msg_offset")).first()[0]
         if end is None:
@@ -141,28 +172,45 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
 
-    Messages are keyed by company and year, so the versions of a report keep their order.
+    Offsets of different partitions say nothing about which message came first. A topic with several
+    partitions is therefore read only if it is declared ``keyed`` by company and year, as ``publish``
+    keys it. Any other is refused: pass its ``records`` to ``merge_partitions`` first.
+
+    Publishing keeps the order of a report's versions, unless ``ordered`` is turned off.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    keyed: bool = False
+    ordered: bool = True
 
-    delivers_in_order: ClassVar[bool] = True
+    def exists(self, spark: SparkSession) -> bool:
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.read, EARLIEST)
+        return from_kafka_records(self._load(spark, spark.read, EARLIEST), self.keyed)
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """All messages with their ``partition``, ``offset`` and ``timestamp`` instead of an order."""
+        return _unpacked(self._load(spark, spark.read, EARLIEST))
 
     def stream(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
-        return self._load(spark, spark.readStream, start_at)
+        return from_kafka_records(self._load(spark, spark.readStream, start_at), self.keyed)
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        to_kafka_records(messages, self.ordered).write.format("kafka").options(**options).save()
 
     def in_batches_of(self, size: int) -> Topic:
         return replace(self, options={**self.options, "maxOffsetsPerTrigger": str(size)})
 
+    def in_offset_order(self) -> Topic:
+        return self
+
+    def batch_ends(self, delivery: DataFrame) -> list[int]:
+        return []
+
     def source_options(self, start_at: str) -> dict[str, str]:
         """The connector's options for reading this topic."""
         return {
@@ -180,7 +228,7 @@ class KafkaTopic:
         """The connector cuts partitions into ranges, so a flooded one is read by many tasks."""
         cores = spark.sparkContext.defaultParallelism
         options = {"minPartitions": str(cores), **self.source_options(start_at)}
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        return reader.format("kafka").options(**options).load()
 
 
 def open_topic(location: str) -> Topic:
@@ -191,30 +239,47 @@ def open_topic(location: str) -> Topic:
     servers, _, name = address.partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {address!r}")
-    return KafkaTopic(servers, name, dict(parse_qsl(options)))
+    given = dict(parse_qsl(options))
+    flags = {flag: given.pop(flag).lower() == "true" for flag in given.keys() & {"keyed", "ordered"}}
+    return KafkaTopic(servers, name, given, **flags)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's records as messages. The partition fills the low bits of ``msg_offset``."""
-    origins = F.filter("headers", lambda header: header["key"] == "origin")
-    return records.select(
-        (F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
-        _as_utc(F.col("timestamp")).alias("sent_at"),
-        F.col("value").cast("string"),
-        F.get(origins, 0)["value"].cast("string").alias("origin"),
-    )
+def from_kafka_records(records: DataFrame, keyed: bool = False) -> DataFrame:
+    """Kafka's records as messages. Unless they are ``keyed``, a second partition fails the job."""
+    if keyed:
+        offset = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
+    else:
+        refusal = "the topic has several partitions: merge them first, or declare it keyed=true"
+        offset = F.when(F.col("partition") == 0, F.col("offset")).otherwise(F.raise_error(refusal))
+    messages = _unpacked(records).select(offset, "timestamp", "value", "origin")
+    return messages.toDF("msg_offset", "sent_at", "value", "origin")
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, ordered: bool = True) -> DataFrame:
     """The rows of ``outgoing`` as Kafka's sink takes them.
 
-    Kafka keeps a key's order only if one producer sends it, so each key is sent by one task.
+    Kafka keeps a key's order only if one producer sends it, so a key with different versions is
+    sent by one task. Mere copies have no order to keep, and a flood of them is spread over all.
     """
+    if ordered:
+        text = F.xxhash64("value")
+        only_copies = (F.count("*") > 1) & (F.min(text) == F.max(text))
+        copied = messages.groupBy("key").agg(only_copies.alias("copied")).where("copied")
+        lane = F.when(F.col("copied"), F.col("position"))
+        messages = attach(messages, copied, ["key"], "left").repartition("key", lane)
+        messages = messages.sortWithinPartitions("position")
     origin = F.struct(F.lit("origin").alias("key"), F.col("origin").cast("binary").alias("value"))
-    return (
-        messages.repartition("key")
-        .sortWithinPartitions("position")
-        .select("key", "value", F.array(origin).alias("headers"))
+    return messages.select("key", "value", F.array(origin).alias("headers"))
+
+
+def _unpacked(records: DataFrame) -> DataFrame:
+    origins = F.filter("headers", lambda header: header["key"] == "origin")
+    return records.select(
+        "partition",
+        "offset",
+        _as_utc(F.col("timestamp")).alias("timestamp"),
+        F.col("value").cast("string"),
+        F.get(origins, 0)["value"].cast("string").alias("origin"),
     )
 
 

@@ -35,6 +35,8 @@ class ScoreAlerts(BatchwiseJob):
 class ArrivalAnomalies(ScoreAlerts):
     """Appends to ``alerts`` each report that is an outlier among its year's reports so far."""
 
+    compares_companies = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,6 +82,8 @@ class ArrivalAnomalies(ScoreAlerts):
 class BoardEntries(ScoreAlerts):
     """Appends to ``entries`` each report that is among its year's best when it arrives."""
 
+    compares_companies = True
+
     def __init__(
         self,
         spark: SparkSession,

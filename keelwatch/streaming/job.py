@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from keelwatch.session import cached
+from keelwatch.session import cached, spread
 from keelwatch.sources import files
 from keelwatch.sources.numbered import NumberedTable
+from keelwatch.sources.tables import literal_table
 from keelwatch.sources.topics import EARLIEST, LATEST, Topic
 
 # A replayed batch needs the snapshot before it. Readers of a published one get more time.
@@ -20,9 +21,14 @@ class StreamJob(ABC):
     """A stream from a topic to tables under ``destination``.
 
     ``progress`` holds Spark's checkpoint and the job's state. A job started with the same two
-    folders resumes where it stopped, without losing or doubling a message.
+    folders resumes where it stopped, without losing or doubling a message: a batch reads only what
+    earlier batches stored and writes only parts with its own number, so a replay completes the
+    parts that are missing.
     """
 
+    needs_offset_order = False
+    compares_companies = False
+
     def __init__(self, spark: SparkSession, destination: str, progress: str | None = None):
         self.spark = spark
         self.destination = destination
@@ -34,10 +40,15 @@ class StreamJob(ABC):
         """Start or resume: every ``interval``, or without one until the topic's current end."""
         if start_at not in (EARLIEST, LATEST):
             raise ValueError(f"start_at must be {EARLIEST!r} or {LATEST!r}, not {start_at!r}")
+        if self.compares_companies and topic.keyed:
+            raise ValueError(f"{self.signature()} needs one order of all messages: merge the topic")
         self._claim_destination()
         self.prepare()
         checkpoint = f"{self.progress}/checkpoint"
-        writer = self.writer(topic.stream(self.spark, start_at, checkpoint), topic)
+        source = topic.in_offset_order() if self.needs_offset_order else topic
+        writer = source.stream(self.spark, start_at, checkpoint).writeStream.foreachBatch(
+            lambda delivery, number: self.handle(delivery, number, topic)
+        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -54,8 +65,8 @@ class StreamJob(ABC):
         """Store what has to exist before the first message is read. Runs on every start."""
 
     @abstractmethod
-    def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def handle(self, delivery: DataFrame, number: int, topic: Topic) -> None:
+        """Process the messages that one trigger of the stream has brought."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -81,7 +92,7 @@ class StreamJob(ABC):
             return
         if files.matching(self.spark, f"{self.progress}/_STARTED-*"):
             raise ValueError(f"{self.progress} was not started by {self.signature()}")
-        if files.matching(self.spark, f"{self.destination}/*/{{batch=*,_spark_metadata}}"):
+        if files.matching(self.spark, f"{self.destination}/*/batch=*"):
             raise ValueError(
                 f"{self.destination} holds output that was not written with {self.progress}"
             )
@@ -89,31 +100,25 @@ class StreamJob(ABC):
 
 
 class RowwiseJob(StreamJob):
-    """A job in which each output row depends on one message, appended by Spark's file sink."""
+    """A job in which each output row depends on one message."""
 
     table: str
     schema: str
 
     @abstractmethod
     def transform(self, messages: DataFrame) -> DataFrame:
-        """The output rows for a stream of messages."""
+        """The output rows for a batch of messages."""
 
-    def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
-        sink = self.transform(messages).writeStream.format("parquet")
-        return sink.option("path", f"{self.destination}/{self.table}")
+    def handle(self, delivery: DataFrame, number: int, topic: Topic) -> None:
+        rows = self.transform(spread(delivery, "msg_offset"))
+        self.output_log(self.table, self.schema).write(number, rows)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.destination}/{self.table}")
+        return self.output_log(self.table, self.schema).read_all()
 
 
 class BatchwiseJob(StreamJob):
-    """A job that runs batch operators on every micro-batch.
-
-    A batch reads only what earlier batches stored and writes only parts with its own number.
-    When Spark replays it after a failure, it completes the parts that are missing.
-    """
-
-    needs_offset_order = False
+    """A job that runs batch operators on every micro-batch."""
 
     @abstractmethod
     def parse(self, messages: DataFrame) -> DataFrame:
@@ -123,28 +128,37 @@ class BatchwiseJob(StreamJob):
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Handle the parsed messages of one micro-batch."""
 
-    def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
-        marks = self.state_snapshots("high_water", "msg_offset bigint")
-        checks_order = self.needs_offset_order and not topic.delivers_in_order
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with cached(self.parse(batch)) as arrivals:
-                if checks_order:
-                    _advance_high_water(marks, arrivals, batch_id)
-                self.process(arrivals, batch_id)
-
-        return messages.writeStream.foreachBatch(handle)
-
-
-def _advance_high_water(marks: NumberedTable, arrivals: DataFrame, batch_id: int) -> None:
-    """Stop the stream rather than raise alerts from messages that come in the wrong order."""
-    before = marks.read_before(batch_id).withColumnRenamed("msg_offset", "done")
-    first, last, done = F.min("msg_offset"), F.max("msg_offset"), F.max("done")
-    complaint = F.format_string(
-        f"batch {batch_id} has messages at or below offset %d, which is already done; "
-        "a folder whose files are not in offset order must be read without a batch limit",
-        done,
-    )
-    mark = F.when(first <= done, F.raise_error(complaint)).otherwise(F.greatest(last, done))
-    offsets = arrivals.select("msg_offset").unionByName(before, allowMissingColumns=True)
-    marks.write(batch_id, offsets.agg(mark.alias("msg_offset")))
+    def handle(self, delivery: DataFrame, number: int, topic: Topic) -> None:
+        with cached(self.parse(spread(delivery, "msg_offset"))) as arrivals:
+            if not self.needs_offset_order or topic.keyed:
+                self.process(arrivals, number)
+                return
+            offset, is_left = F.col("msg_offset"), F.lit(True)
+            for batch_id, end in self._plan_batches(delivery, arrivals, number, topic):
+                self.process(arrivals.where(is_left & (offset <= end)), batch_id)
+                is_left = offset > end
+
+    def _plan_batches(
+        self, delivery: DataFrame, arrivals: DataFrame, number: int, topic: Topic
+    ) -> list[tuple[int, int | None]]:
+        """The id and last offset of each batch of a delivery. A replay follows the stored plan.
+
+        Messages that come too late for their place stop the stream, rather than raise wrong alerts.
+        """
+        plans = self.state_snapshots("batches", "batch_id bigint, last_offset bigint")
+        if plans.has(number):
+            return sorted(plans.read([number]).collect())
+        last_id, done = max(plans.read_before(number).collect()) if number else (-1, None)
+        first, last = arrivals.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if first is None:
+            ends = [done]
+        elif done is not None and first <= done:
+            raise ValueError(
+                f"messages at or below offset {done} have come after it was done; "
+                "to take them into account, start the job anew with another destination"
+            )
+        else:
+            ends = sorted({last, *(n for n in topic.batch_ends(delivery) if first <= n < last)})
+        plan = list(enumerate(ends, start=last_id + 1))
+        plans.write(number, literal_table(self.spark, plan, plans.schema))
+        return plan

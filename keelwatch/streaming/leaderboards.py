@@ -5,7 +5,7 @@ scale. Instead every batch starts from the previous board and from exact moments
 its cost follows the size of the batch and not the length of the history.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.moments import MOMENTS_SCHEMA, is_huge
@@ -25,9 +25,10 @@ from keelwatch.session import materialize
 from keelwatch.sources.messages import QUARANTINE_SCHEMA, VERDICT, accepted, quarantined, triage
 from keelwatch.sources.numbered import SEED
 from keelwatch.streaming.job import BatchwiseJob
-from keelwatch.streaming.state import COMPACT_EVERY, CompanyYearState
+from keelwatch.streaming.state import COMPACT_EVERY, CompanyYearState, with_bucket
 
 _SCORE_COLUMNS = ("msg_offset", "ticker", "year", "z_score")
+_BY_BUCKET = ("year", "bucket")
 
 
 class LiveBoard(BatchwiseJob):
@@ -66,13 +67,11 @@ class LiveBoard(BatchwiseJob):
 
     def _refresh(self, arrivals: DataFrame, batch_id: int) -> None:
         moments = group_moments(arrivals).unionByName(self._market.read_before(batch_id))
-        self._publish(batch_id, arrivals.unionByName(self._leaders_before(batch_id)), moments)
+        market = self._market.write(batch_id, merge_moments(moments, BY_YEAR))
+        leaders = self.board.read_before(batch_id).select(*_SCORE_COLUMNS)
+        self._publish(batch_id, arrivals.unionByName(leaders), market)
 
-    def _leaders_before(self, batch_id: int) -> DataFrame:
-        return self.board.read_before(batch_id).select(*_SCORE_COLUMNS)
-
-    def _publish(self, number: int, contenders: DataFrame, moments: DataFrame) -> None:
-        market = self._market.write(number, merge_moments(moments, BY_YEAR))
+    def _publish(self, number: int, contenders: DataFrame, market: DataFrame) -> None:
         board = leaderboard(contenders, self.top, with_statistics(market))
         self.board.write(number, in_board_order(board))
 
@@ -83,8 +82,9 @@ class CorrectedBoard(LiveBoard):
     With an ``archive``, a first board is published from it before any message is read, and any
     message outranks the archived report of its company and year.
 
-    A correction takes the old score out of the moments and puts the new one in. A year is read
-    again in full only when one of its leaders falls, because then an outsider may move up.
+    A year's companies are dealt into buckets, each with its own leaders and moments. A correction
+    takes the old score out of the moments and puts the new one in. Only when a bucket's leader
+    falls is that one bucket read again, because then an outsider may move up.
     """
 
     def __init__(
@@ -101,32 +101,44 @@ class CorrectedBoard(LiveBoard):
         self._scores = CompanyYearState(
             spark, f"{self.progress}/scores", SENT_SCORE_SCHEMA, compact_every
         )
+        self._leaders = self.state_snapshots("leaders", f"{SENT_SCORE_SCHEMA}, bucket bigint")
+        self._market = self.state_snapshots("market", f"year int, bucket bigint, {MOMENTS_SCHEMA}")
 
     def prepare(self) -> None:
         has_begun = self.quarantine.has(0) or self.board.has(SEED)
         if self.archive is not None and not has_begun:
             archived = self._scores.seed(current_scores(self.archive, "report_id"))
-            self._publish(SEED, archived, group_moments(archived))
+            self._hand_on(SEED, archived, group_moments(archived, _BY_BUCKET))
 
     def _refresh(self, arrivals: DataFrame, batch_id: int) -> None:
-        changes = materialize(self._changes(arrivals, batch_id))
-        entering = changes.select(*_SCORE_COLUMNS)
-        leaving = changes.select("year", F.col("held_z").alias("z_score"))
+        changes = materialize(with_bucket(self._changes(arrivals, batch_id)))
+        entering = changes.select(*_SCORE_COLUMNS, "bucket")
+        leaving = changes.select(*_BY_BUCKET, F.col("held_z").alias("z_score"))
         self._scores.update(batch_id, entering)
 
-        leaders = self._leaders_before(batch_id)
+        leaders = self._leaders.read_before(batch_id)
         contenders = entering.unionByName(leaders.join(changes, list(COMPANY_YEAR), "left_anti"))
         moments = (
-            group_moments(entering)
-            .unionByName(group_moments(leaving, sign=-1))
+            group_moments(entering, _BY_BUCKET)
+            .unionByName(group_moments(leaving, _BY_BUCKET, sign=-1))
             .unionByName(self._market.read_before(batch_id))
         )
 
-        is_shaken = pruning_filter(_years_to_rebuild(changes, leaders), "year")
-        everyone = materialize(self._scores.after(batch_id, is_shaken))
-        contenders = contenders.where(~is_shaken).unionByName(everyone)
-        moments = moments.where(~is_shaken).unionByName(group_moments(everyone))
-        self._publish(batch_id, contenders, moments)
+        shaken = _buckets_to_rebuild(changes, leaders)
+        if not shaken.isEmpty():
+            is_shaken = pruning_filter(shaken, "bucket")
+            everyone = self._scores.after(batch_id, is_shaken)
+            contenders = contenders.where(~is_shaken).unionByName(everyone)
+            moments = moments.where(~is_shaken).unionByName(group_moments(everyone, _BY_BUCKET))
+        self._hand_on(batch_id, contenders, moments)
+
+    def _hand_on(self, number: int, contenders: DataFrame, moments: DataFrame) -> None:
+        """Store each bucket's leaders and moments, and publish the board that follows from them."""
+        rank = F.rank().over(Window.partitionBy("bucket").orderBy(F.desc_nulls_last("z_score")))
+        best = contenders.withColumn("rank", rank).where(F.col("rank") <= self.top)
+        leaders = self._leaders.write(number, best)
+        market = self._market.write(number, merge_moments(moments, _BY_BUCKET))
+        self._publish(number, leaders, merge_moments(market.drop("bucket"), BY_YEAR))
 
     def _changes(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """The arrivals that are newer than what is held, with the ``held_z`` they replace."""
@@ -138,9 +150,9 @@ class CorrectedBoard(LiveBoard):
         return newest.join(held, list(COMPANY_YEAR), "left").where(is_newer)
 
 
-def _years_to_rebuild(changes: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The years in which a leader fell, or a score left that cannot be taken back exactly."""
+def _buckets_to_rebuild(changes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The buckets in which a leader fell, or a score left that cannot be taken back exactly."""
     held, score = F.col("held_z"), F.col("z_score")
     lowered = changes.where(held.isNotNull() & (score.isNull() | (score < held)))
     fallen = lowered.join(leaders, list(COMPANY_YEAR), "left_semi")
-    return fallen.unionByName(changes.where(is_huge(held))).select("year")
+    return fallen.unionByName(changes.where(is_huge(held))).select("bucket")

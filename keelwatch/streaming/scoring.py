@@ -51,9 +51,10 @@ class LivePredictions(RowwiseJob):
     def prepare(self) -> None:
         if not has_model(self.spark, self._model_path):
             save_model(self.spark, self._provide_model(), self._model_path)
+        self._model = load_model(self.spark, self._model_path)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         reports = decode(messages, [*COMPANY_YEAR, *TRAINING_AMOUNTS]).where(is_identified())
         ratios = computed_once(with_filled_amounts(reports), **feature_columns())
-        predicted = predict(load_model(self.spark, self._model_path), ratios)
+        predicted = predict(self._model, ratios)
         return predicted.select("msg_offset", *COMPANY_YEAR, "prediction", "probability")

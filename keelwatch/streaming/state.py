@@ -17,10 +17,17 @@ from keelwatch.session import materialize
 from keelwatch.sources.numbered import SEED, NumberedTable
 
 COMPACT_EVERY = 50
+BUCKETS_PER_YEAR = 64
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each company and year: one of the year's, by a hash of the ticker."""
+    share = F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS_PER_YEAR))
+    return rows.withColumn("bucket", F.col("year").cast("bigint") * BUCKETS_PER_YEAR + share)
 
 
 class CompanyYearState:
-    """A base, sorted by year and ticker, and the rows that each batch since has changed.
+    """A base, sorted by bucket and ticker, and the rows that each batch since has changed.
 
     A batch writes only its own changes. Every ``compact_every`` batches they are folded into a
     new base. The base before it stays, because a replay of that batch starts from it.
@@ -29,34 +36,34 @@ class CompanyYearState:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, compact_every: int = COMPACT_EVERY
     ):
-        stamped = f"{schema}, as_of bigint"
+        stamped = f"{schema}, bucket bigint, as_of bigint"
         self._bases = NumberedTable(spark, f"{path}/bases", stamped, keep=2)
         self._changes = NumberedTable(spark, f"{path}/changes", stamped, keep=compact_every + 1)
         self._compact_every = compact_every
 
     def seed(self, rows: DataFrame) -> DataFrame:
-        """Store the state before the first batch, and return it as stored."""
-        return self._write_base(SEED, rows.withColumn("as_of", F.lit(SEED))).drop("as_of")
+        """Store the state before the first batch, and return it as stored, with its buckets."""
+        return self._write_base(SEED, _stamped(rows, SEED)).drop("as_of")
 
     def update(self, batch_id: int, rows: DataFrame) -> None:
         """Record a batch's new rows, one per company and year. Every batch must call this."""
-        self._changes.write(batch_id, rows.withColumn("as_of", F.lit(batch_id)))
+        self._changes.write(batch_id, _stamped(rows, batch_id).sortWithinPartitions("bucket"))
         if batch_id - self._base_number(batch_id) >= self._compact_every:
             self._write_base(batch_id, self._versions(batch_id))
 
     def before(self, batch_id: int, arrivals: DataFrame) -> DataFrame:
         """The state before a batch, of the company years that occur in its ``arrivals``.
 
-        The state is filtered where it is read. Parquet skips the row groups of other years, and
-        for a small batch those of other tickers too.
+        The state is filtered where it is read. Parquet skips the row groups of other years and
+        buckets.
         """
         versions = self._versions(batch_id - 1)
         if batch_id or self._bases.has(SEED):
-            wanted = arrivals.select(*COMPANY_YEAR).distinct()
-            for name in COMPANY_YEAR:
-                versions = versions.where(pruning_filter(arrivals, name))
-            versions = attach(versions, wanted, COMPANY_YEAR, "left_semi", skewed=False)
-        return _newest(versions).drop("as_of")
+            wanted = with_bucket(arrivals.select(*COMPANY_YEAR))
+            for name in ("year", "bucket"):
+                versions = versions.where(pruning_filter(wanted, name))
+            versions = attach(versions, wanted.distinct(), wanted.columns, "left_semi", skewed=False)
+        return _newest(versions).drop("as_of", "bucket")
 
     def with_previous(self, batch_id: int, arrivals: DataFrame, values: Sequence[str]) -> DataFrame:
         """The ``arrivals`` and their held rows, each with the ``previous`` message's values."""
@@ -72,7 +79,7 @@ class CompanyYearState:
         )
 
     def after(self, batch_id: int, wanted: Column) -> DataFrame:
-        """The state after a batch, of the rows whose ticker and year meet a condition."""
+        """The state after a batch, of the buckets that meet a condition."""
         return _newest(self._versions(batch_id).where(wanted)).drop("as_of")
 
     def _base_number(self, batch_id: int) -> int:
@@ -83,9 +90,13 @@ class CompanyYearState:
         return self._bases.read([base]).union(self._changes.read(range(base + 1, batch_id + 1)))
 
     def _write_base(self, number: int, versions: DataFrame) -> DataFrame:
-        current = _newest(versions.repartitionByRange("year", "ticker"))
-        return self._bases.write(number, current.sortWithinPartitions("year", "ticker"))
+        current = _newest(versions.repartitionByRange("bucket", "ticker"))
+        return self._bases.write(number, current.sortWithinPartitions("bucket", "ticker"))
+
+
+def _stamped(rows: DataFrame, number: int) -> DataFrame:
+    return with_bucket(rows).withColumn("as_of", F.lit(number))
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return latest(versions, COMPANY_YEAR, "as_of")
+    return latest(versions, ["bucket", *COMPANY_YEAR], "as_of")

@@ -1,21 +1,25 @@
 """Streams give the same result whatever their batches, stops and replays were."""
 
+import os
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keelwatch.jobs.publishing import publish_by_id
 from keelwatch.plans import streams_sql
+from keelwatch.sources import files
 from keelwatch.sources.messages import decode
 from keelwatch.sources.numbered import NumberedTable
 from keelwatch.sources.tables import read_table
-from keelwatch.sources.topics import LATEST, FolderTopic
+from keelwatch.sources.topics import LATEST, FolderTopic, open_topic
 from keelwatch.streaming.alerts import ArrivalAnomalies, BoardEntries, ZoneChanges
 from keelwatch.streaming.intake import ReportLedger, ResendFilter
 from keelwatch.streaming.leaderboards import CorrectedBoard, LiveBoard
 from keelwatch.streaming.monitors import DailyIntake, SectorBenchmarks
 from keelwatch.streaming.scoring import LiveScores
-from tests.helpers import assert_matches_sql, assert_same_rows, input_table
+from keelwatch.streaming.state import BUCKETS_PER_YEAR, CompanyYearState
+from tests.helpers import assert_matches_sql, assert_same_rows, input_table, session_with
 from tests.odd_tables import message, odd_tables, scoring, write_rows, write_tables
 
 # For each result: its job, the input tables that the job takes, and its other options.
@@ -221,6 +225,96 @@ def test_a_backlog_can_be_taken_in_several_batches(spark, feed, tmp_path):
     assert_same_rows(job.counts.read_all(), [(0, 1, 1), (1, 1, 1), (2, 1, 1)])
 
 
+def test_a_backfilled_file_with_an_old_date_is_processed_once(spark, feed, tmp_path):
+    job = LiveScores(spark, str(tmp_path / "out"))
+    job.catch_up(feed.send_scores(0, {"A": 1.0}))
+    feed.send_scores(1, {"B": 1.0})
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(feed.folder / "1.parquet", (a_year_ago, a_year_ago))
+    job.catch_up(feed.topic)
+    scores = job.catch_up(feed.send_scores(2, {"C": 1.0}))
+    assert_same_rows(scores.select("ticker"), [("A",), ("B",), ("C",)])
+
+
+@pytest.mark.parametrize("result", [name for name in JOBS if JOBS[name][0].needs_offset_order])
+def test_a_batch_size_keeps_the_order_of_interleaved_files(
+    spark, odd_dir, tmp_path_factory, side_by_side, result
+):
+    def check(result):
+        folder = tmp_path_factory.mktemp(result)
+        topic = FolderTopic(str(folder / "topic"))
+        publish_by_id(read_table(spark, odd_dir, "annual_reports").repartition(4), "report_id", topic)
+        topic.read(spark).write.parquet(str(folder / "report_messages.parquet"))
+        job = JOBS[result][0](spark, str(folder / "out"))
+        job.catch_up(topic.in_batches_of(2))
+        forget_commit(folder / "out", 0)
+        assert assert_matches_sql(job.catch_up(topic), folder, getattr(streams_sql, result)) > 0
+        assert len(list((folder / "out").glob("*/batch=*"))) == 2
+
+    side_by_side(check)
+
+
+def test_a_fallen_leader_has_only_its_own_bucket_read_again(spark, feed, tmp_path, monkeypatch):
+    read_again, after = [], CompanyYearState.after
+
+    def counted(*arguments):
+        read_again.append((rows := after(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(CompanyYearState, "after", counted)
+    job = CorrectedBoard(spark, str(tmp_path / "out"), top=1)
+    job.catch_up(feed.send_scores(0, {f"T{n}": float(n) for n in range(10 * BUCKETS_PER_YEAR)}))
+    assert places(job.catch_up(feed.send_scores(1000, {"T639": 0.0}))) == [(1, "T638", 638.0)]
+    assert len(read_again) == 1 and read_again[0] < 30
+
+
+def test_each_batch_decides_whether_it_needs_spreading(spark, feed, tmp_path):
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+
+    class Counting(LiveScores):
+        def transform(self, messages):
+            tasks.append(messages.rdd.getNumPartitions())
+            return super().transform(messages)
+
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    running = Counting(session, str(tmp_path / "out")).start(feed.topic, interval="1 second")
+    try:
+        for name, count in (("few", 1), ("many", 2 * cores)):
+            segment = Feed(tmp_path / name)
+            for offset in range(count):
+                segment.send([message(count + offset)])
+            segment.folder.rename(feed.folder / name)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tasks == [cores, 2 * cores]
+
+
+def test_a_batch_that_crashed_before_its_commit_is_not_seen_downstream(
+    spark, feed, tmp_path, monkeypatch
+):
+    upstream, passed = ResendFilter(spark, str(tmp_path / "up")), tmp_path / "up/passed"
+    downstream, rename = LiveScores(spark, str(tmp_path / "down")), files.rename
+
+    def crash_on_reveal(spark, source, target):
+        if target.startswith(str(passed)):
+            raise OSError("made-up crash")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(files, "rename", crash_on_reveal)
+        upstream.catch_up(feed.send_scores(0, {"A": 1.0, "B": 2.0}))
+    assert list(passed.rglob("*.parquet")) and downstream.catch_up(FolderTopic(str(passed))).isEmpty()
+    upstream.catch_up(feed.topic)
+    scores = downstream.catch_up(FolderTopic(str(passed)))
+    assert_same_rows(scores.select("msg_offset"), [(0,), (1,)])
+
+
+def test_comparing_companies_needs_one_order_of_all_messages(spark, tmp_path):
+    with pytest.raises(ValueError, match="merge the topic"):
+        BoardEntries(spark, str(tmp_path)).start(open_topic("kafka://a:9092/reports?keyed=true"))
+
+
 def test_passed_messages_form_a_topic(spark, feed, tmp_path):
     earnings = enumerate([1, 1.0, 2, 1])
     topic = feed.send(message(n, ticker="A", year=2020, ebit=ebit) for n, ebit in earnings)
