@@ -1,91 +1,118 @@
-"""Sigma clipping: remove a group's outlying scores again and again until none is left."""
+"""Sigma clipping: remove a group's outlying scores again and again until none is left.
 
-from collections.abc import Sequence
+The scores that stay always form one interval, and a pass needs only their sums and their outer
+ends. So a group's task gets exact sums and a bounded number of the lowest and highest scores, and
+runs passes until it is done or has used up one end. In that case the group goes round again with
+its narrower interval. All arithmetic is on whole cents of any size.
+"""
+
+import math
+import sys
+from collections import deque
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.moments import is_outlier
 from keelwatch.functions.scoring import ANOMALY_DEVIATIONS
 from keelwatch.limits import max_group_rows
-from keelwatch.operators.benchmarks import BY_YEAR, benchmarks
-from keelwatch.operators.lookup import attach, join_on
+from keelwatch.operators.benchmarks import BY_YEAR
+from keelwatch.operators.lookup import attach
 from keelwatch.session import materialize
 
+# The helpers below travel with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SUMS = "key string, reports bigint, cents string, squares string"
+_OUTCOME = (
+    "key string, settled boolean, scored bigint, kept bigint, rounds int, "
+    "mean_z double, stddev_z double, min_z double, max_z double"
+)
 
-def clip_scores(
+
+def clipped_benchmarks(
     counts: DataFrame, group: Sequence[str] = BY_YEAR, deviations: float = ANOMALY_DEVIATIONS
 ) -> DataFrame:
-    """``score_counts`` with ``removed_in``: the pass that removes the score, null if it stays.
-
-    While a group has more distinct scores than one task should hold, each pass is an aggregation
-    and a join. Once it fits, its remaining passes run inside one task.
-    """
-    is_crowded = F.col("count") > max_group_rows(counts.sparkSession)
-    finished, remaining, passes = [], materialize(counts), 0
-    while True:
-        oversized = materialize(remaining.groupBy(*group).count().where(is_crowded).drop("count"))
-        if oversized.isEmpty():
-            result = _clip_in_tasks(remaining, group, deviations, passes)
-            for part in finished:
-                result = result.unionByName(part, allowMissingColumns=True)
-            return result
-
-        fitting = attach(remaining, oversized, group, "left_anti")
-        finished.append(_clip_in_tasks(fitting, group, deviations, passes))
+    """Per group of ``score_counts``: how much was removed, and the statistics of the rest."""
+    end_size = max(1, max_group_rows(counts.sparkSession) // 2)
+    key = F.to_json(F.struct(*group)).alias("key")
+    scores = materialize(counts.dropna(subset="z_score").select(key, "z_score", "reports"))
+    outcomes = last = materialize(_clip_ends(scores, end_size, deviations))
+    while not (unsettled := last.where("not settled")).isEmpty():
+        bounded = attach(scores, unsettled.select("key", "min_z", "max_z"), ["key"])
+        inside = bounded.where("z_score BETWEEN min_z AND max_z").select(*scores.columns)
+        last = materialize(_clip_ends(inside, end_size, deviations))
+        outcomes = outcomes.union(last)
+
+    final = {name: F.max_by(name, "settled").alias(name) for name in last.columns[2:]}
+    final["scored"] = F.max("scored").alias("scored")
+    final["rounds"] = F.sum("rounds").cast("int").alias("rounds")
+    named = F.inline(F.array(F.from_json("key", counts.select(*group).schema)))
+    return outcomes.groupBy("key").agg(*final.values()).select(named, *final)
+
+
+def _clip_ends(scores: DataFrame, end_size: int, deviations: float) -> DataFrame:
+    """One round. Spark cuts each end short in every task, before the shuffle."""
+    parts = scores.mapInPandas(_exact_sums, _SUMS)
+    for end, direction in (("low", F.asc), ("high", F.desc)):
+        place = F.row_number().over(Window.partitionBy("key").orderBy(direction("z_score")))
+        outer = scores.withColumn("place", place).where(F.col("place") <= end_size)
+        parts = parts.unionByName(outer.withColumn("end", F.lit(end)), allowMissingColumns=True)
+    return parts.groupBy("key").applyInPandas(lambda rows: _run_passes(rows, deviations), _OUTCOME)
+
+
+def _cents(score: float) -> int:
+    return round(score * 100 if abs(score) < 1e12 else Fraction(score) * 100)
+
+
+def _exact_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sums travel as text, because no Spark type holds the square of every double."""
+    for batch in batches:
+        sums = []
+        for key, rows in batch.groupby("key"):
+            pairs = list(zip(map(_cents, rows.z_score.tolist()), rows.reports.tolist()))
+            count, *powers = (sum(n * cents**power for cents, n in pairs) for power in range(3))
+            sums.append((key, count, *map(str, powers)))
+        yield pd.DataFrame(sums, columns=["key", "reports", "cents", "squares"])
+
+
+def _run_passes(rows: pd.DataFrame, deviations: float) -> pd.DataFrame:
+    """A group's outcome. If it is not settled, ``min_z`` and ``max_z`` bound what is left."""
+    sums, limit = rows[rows.end.isna()], Fraction(deviations) ** 2
+    count, total, squares = (sum(map(int, sums[name])) for name in ("reports", "cents", "squares"))
+    ends = [rows[rows.end == end].sort_values("place") for end in ("low", "high")]
+    lows, highs = (deque(zip(end.z_score.tolist(), end.reports.tolist())) for end in ends)
+
+    key, scored, passes = rows.key.iloc[0], count, 0
+    while lows and highs:
+        # A score stays if (count * cents - total)² * (count - 1) <= limit * count * spread.
+        spread = count * squares - total * total
+        reach = math.isqrt(limit * count * spread // max(count - 1, 1))
+        low = max(-((reach - total) // count), _cents(lows[0][0]))
+        high = min((total + reach) // count, _cents(highs[0][0]))
+        removed = []
+        while lows and _cents(lows[0][0]) < low:
+            removed.append(lows.popleft())
+        while highs and _cents(highs[0][0]) > high:
+            removed.append(highs.popleft())
+        if not removed:
+            stddev = float((Decimal(spread) / max(count * (count - 1), 1)).sqrt() / 100)
+            statistics = total / (100 * count), stddev, lows[0][0], highs[0][0]
+            return pd.DataFrame([(key, True, scored, count, passes, *statistics)])
         passes += 1
-        flagged = _flag_outliers(attach(remaining, oversized, group), group, deviations)
-        done = F.col("_outlier") | F.col("_settled")
-        removed_in = F.when(F.col("_outlier"), passes).alias("removed_in")
-        finished.append(flagged.where(done).select(*counts.columns, removed_in))
-        remaining = flagged.where(~done).select(*counts.columns)
-
-
-def clipped_benchmarks(clipped: DataFrame, group: Sequence[str] = BY_YEAR) -> DataFrame:
-    """Per group of ``clip_scores``: how much was removed, and the statistics of the rest."""
-    clipped = materialize(clipped)
-    effort = clipped.groupBy(*group).agg(
-        F.sum("reports").alias("scored"), F.zeroifnull(F.max("removed_in")).alias("rounds")
-    )
-    kept = benchmarks(clipped.where(F.col("removed_in").isNull()), group)
-    return join_on(effort, kept.withColumnRenamed("scored", "kept"), group).select(
-        *group, "scored", "kept", "rounds", "mean_z", "stddev_z", "min_z", "max_z"
-    )
-
-
-def _flag_outliers(counts: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
-    """One distributed pass. A group is settled when both of its extremes stay."""
-    settled = ~(is_outlier("min_z", deviations) | is_outlier("max_z", deviations))
-    return materialize(
-        attach(counts, benchmarks(counts, group), group).select(
-            *counts.columns,
-            is_outlier("z_score", deviations).alias("_outlier"),
-            settled.alias("_settled"),
-        )
-    )
-
-
-def _clip_in_tasks(
-    counts: DataFrame, group: Sequence[str], deviations: float, earlier_passes: int
-) -> DataFrame:
-    """All remaining passes of each group, with the test of ``is_outlier`` in whole numbers."""
-    limit, scale = (float(deviations) ** 2).as_integer_ratio()
-
-    def clip(scores: pd.DataFrame) -> pd.DataFrame:
-        cents = pd.Series([int(f"{z:.2f}".replace(".", "")) for z in scores.z_score], dtype=object)
-        weights = pd.Series(scores.reports.tolist(), dtype=object)
-        removed_in = pd.Series(pd.NA, index=cents.index, dtype="Int32")
-        passes = earlier_passes
-        while True:
-            count, total = weights.sum(), (weights * cents).sum()
-            spread = count * (weights * cents * cents).sum() - total * total
-            outlier = (cents * count - total) ** 2 * ((count - 1) * scale) > limit * count * spread
-            if not outlier.any():
-                return scores.assign(removed_in=removed_in.array)
-            passes += 1
-            removed_in[cents.index[outlier]] = passes
-            cents, weights = cents[~outlier], weights[~outlier]
-
-    schema = counts.withColumn("removed_in", F.lit(None).cast("int")).schema
-    return counts.groupBy(*group).applyInPandas(clip, schema)
+        for score, n in removed:
+            cents = _cents(score)
+            count, total, squares = count - n, total - n * cents, squares - n * cents * cents
+    bounds = _score_from(low), -_score_from(-high)
+    return pd.DataFrame([(key, False, scored, 0, passes, 0.0, 0.0, *bounds)])
+
+
+def _score_from(cents: int) -> float:
+    """A bound that exactly the scores of at least so many cents reach."""
+    nearest = float(Decimal(f"{cents}e-2"))
+    is_short = math.isfinite(nearest) and _cents(nearest) < cents
+    return math.nextafter(nearest, math.inf) if is_short else nearest

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keelwatch.operators.benchmarks import BY_YEAR, benchmarks, score_counts, verdicts
 from keelwatch.operators.lookup import attach, join_on
 from keelwatch.operators.sequences import with_totals_below
+from keelwatch.session import materialize
 
 BOARD_SIZE = 5
 
@@ -87,6 +88,24 @@ def with_reports_ahead(
     )
 
 
+def score_percentiles(
+    counts: DataFrame, percentiles: Sequence[int], group: Sequence[str] = BY_YEAR
+) -> DataFrame:
+    """Per group and ``percentile``: how many are ``scored``, and the score at that share of them.
+
+    Each distinct score of ``score_counts`` covers a run of positions, so nothing is sketched.
+    """
+    counts = materialize(counts.dropna(subset="z_score"))
+    totals = counts.groupBy(*group).agg(F.sum("reports").alias("scored"))
+    placed = attach(with_reports_ahead(counts, group, lowest_first=True), totals, group)
+    position = F.greatest(F.ceil(F.col("scored") * F.col("percentile") / 100), F.lit(1))
+    return (
+        placed.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where((position - F.col("reports_ahead")).between(1, F.col("reports")))
+        .select(*group, "percentile", "scored", "z_score")
+    )
+
+
 def with_rank(
     scored: DataFrame, group: Sequence[str] = BY_YEAR, lowest_first: bool = False
 ) -> DataFrame:

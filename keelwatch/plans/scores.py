@@ -7,7 +7,7 @@ from keelwatch.analytics import market, quality
 from keelwatch.functions.scoring import health_zone
 from keelwatch.jobs.boards import store_archive_board
 from keelwatch.operators.benchmarks import BY_SECTOR, compare_with_peers, score_counts
-from keelwatch.operators.clipping import clip_scores, clipped_benchmarks
+from keelwatch.operators.clipping import clipped_benchmarks
 from keelwatch.operators.ranking import leaders
 from keelwatch.operators.reports import scores, with_sector
 from keelwatch.plans import inputs
@@ -65,7 +65,7 @@ def unrounded_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_clipped_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly benchmarks after removing outliers again and again, until none is left."""
-    return clipped_benchmarks(clip_scores(score_counts(inputs.known_scores(spark, data_dir))))
+    return clipped_benchmarks(score_counts(inputs.known_scores(spark, data_dir)))
 
 
 def zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.analytics import sketches
-from keelwatch.operators.benchmarks import BY_SECTOR, BY_YEAR
+from keelwatch.operators.benchmarks import BY_SECTOR, score_counts
+from keelwatch.operators.ranking import score_percentiles
 from keelwatch.operators.reports import current_ratios, one_row_per_ratio, scores, with_sector
 from keelwatch.plans import inputs
 from keelwatch.schemas import COMPANY_YEAR
@@ -14,9 +15,8 @@ RATIO_PERCENTILES = (25, 50, 75)
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each year's scores: a benchmark that outliers do not move."""
-    scored = scores(inputs.archive(spark, data_dir))
-    found = sketches.quantiles(scored, BY_YEAR, "z_score", SCORE_PERCENTILES)
-    return found.withColumnsRenamed({"count": "scored", "quantile": "z_value"})
+    counts = score_counts(scores(inputs.archive(spark, data_dir)))
+    return score_percentiles(counts, SCORE_PERCENTILES).withColumnRenamed("z_score", "z_value")
 
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

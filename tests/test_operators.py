@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from keelwatch.limits import GROUP_ROWS
 from keelwatch.operators import sequences
 from keelwatch.operators.benchmarks import score_counts
-from keelwatch.operators.clipping import clip_scores, clipped_benchmarks
+from keelwatch.operators.clipping import clipped_benchmarks
 from keelwatch.operators.lookup import attach, busy_keys, pruning_filter
 from keelwatch.operators.medians import exact_medians
+from keelwatch.operators.numbering import with_position
+from keelwatch.operators.ranking import score_percentiles
 from tests.helpers import assert_same_rows, frame, session_with
 
 SCHEMA = "key string, year int, n bigint, value bigint"
@@ -130,11 +132,40 @@ def test_sigma_clipping(either):
 
     scored = frame(either, "year int, z_score double", [(y, z) for y in years for z in years[y]])
     assert_same_rows(
-        clipped_benchmarks(clip_scores(score_counts(scored))),
+        clipped_benchmarks(score_counts(scored)),
         [(year, len(scores), *clipped(scores)) for year, scores in years.items()],
     )
 
 
+@pytest.mark.parametrize("group_rows", [1, 50_000])
+def test_sigma_clipping_is_exact_whatever_a_task_may_hold(spark, group_rows):
+    on_the_limit = [(1, 1.69, 265_689), (1, 3.0, 1_594_135), (1, 4.31, 265_689)]
+    large = [(2, 1e10, 30), (2, 1e10 + 0.01, 30), (2, 1e10 + 5, 1)]
+    absurd = [(3, 2.0, 50), (3, 1e300, 1), (3, -1e100, 1), (3, None, 4)]
+    session = session_with(spark, {GROUP_ROWS: str(group_rows)})
+    counts = frame(session, "year int, z_score double, reports bigint", on_the_limit + large + absurd)
+    assert sorted(clipped_benchmarks(counts).drop("mean_z", "stddev_z").collect()) == [
+        (1, 2_125_513, 2_125_513, 0, 1.69, 4.31),
+        (2, 61, 60, 1, 1e10, 1e10 + 0.01),
+        (3, 52, 50, 2, 2.0, 2.0),
+    ]
+
+
+def test_percentiles_follow_from_the_counts(spark):
+    rows = [(1, -3.0, 1), (1, 2.0, 49), (1, 2.5, 49), (1, 90.0, 1), (1, None, 7), (2, None, 1)]
+    counts = frame(spark, "year int, z_score double, reports bigint", rows)
+    expected = {1: -3.0, 50: 2.0, 51: 2.5, 99: 2.5, 100: 90.0}
+    found = score_percentiles(counts, list(expected))
+    assert_same_rows(found, [(1, percentile, 100, z) for percentile, z in expected.items()])
+
+
+def test_positions_run_on_across_tasks(spark, rows):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    numbered = with_position(frame(session, SCHEMA, rows), ["value", "n"])
+    ordered = sorted(rows, key=lambda row: (row[3], row[2]))
+    assert_same_rows(numbered, [(*row, position) for position, row in enumerate(ordered)])
+
+
 def test_a_flooding_key_is_spread_over_the_tasks(spark):
     session = session_with(spark, {GROUP_ROWS: "1000", "spark.sql.adaptive.enabled": "false"})
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
