@@ -17,7 +17,8 @@ from keelwatch.session import materialize
 STABLE_BELOW = 0.1
 SHIFTED_FROM = 0.25
 
-_DECILES = [step / 10 for step in range(1, 10)]
+_PERCENTILES = [step / 100 for step in range(101)]
+_DECILES = range(10, 100, 10)
 
 # An empty bin counts as this share, which keeps the index finite.
 _SMALLEST_SHARE = 0.0001
@@ -57,17 +58,27 @@ def ratio_drift(baseline: DataFrame, recent: DataFrame) -> DataFrame:
     """Per ratio with values on both sides: how far ``recent`` has moved from ``baseline``.
 
     ``stability_index`` is the population stability index over the baseline's sketched deciles.
+    A decile that equals a neighbouring percentile is a value that many reports share, such as 0,
+    and has a bin to itself, so that a move away from it shows in either direction.
     A model fitted on the baseline should be refitted once its features have shifted.
     """
     before, after = one_row_per_ratio(materialize(baseline)), one_row_per_ratio(recent)
-    cuts = before.groupBy("ratio").agg(F.percentile_approx("ratio_value", _DECILES).alias("cuts"))
+    sketch = F.percentile_approx("ratio_value", _PERCENTILES).alias("at")
+    at, value = F.col("at"), F.col("ratio_value")
+    cuts = before.groupBy("ratio").agg(sketch)
+    cuts = cuts.select(
+        "ratio",
+        F.array(*(at[n] for n in _DECILES)).alias("cuts"),
+        F.array(*(F.when(at[n].isin(at[n - 1], at[n + 1]), at[n]) for n in _DECILES)).alias("ties"),
+    )
+    is_tied = F.coalesce(F.array_contains("ties", value), F.lit(False))
     values = before.withColumn("is_recent", F.lit(False)).unionByName(
         after.withColumn("is_recent", F.lit(True))
     )
     is_recent = F.col("is_recent")
     bins = (
         attach(values, cuts, ["ratio"])
-        .groupBy("ratio", F.size(F.filter("cuts", lambda cut: cut < F.col("ratio_value"))))
+        .groupBy("ratio", F.size(F.filter("cuts", lambda cut: cut < value)), is_tied)
         .agg(F.count_if(~is_recent).alias("baseline"), F.count_if(is_recent).alias("recent"))
     )
     all_bins = Window.partitionBy("ratio")

@@ -95,11 +95,14 @@ def test_heavy_senders_among_many_light_ones(spark):
 
 
 def stability_index(baseline, recent):
-    cuts = np.quantile(baseline, np.arange(1, 10) / 10, method="inverted_cdf")
-    was, now = (
-        np.maximum(np.bincount(np.searchsorted(cuts, side), minlength=10) / len(side), 0.0001)
-        for side in (baseline, recent)
-    )
+    at = np.quantile(baseline, np.arange(101) / 100, method="inverted_cdf")
+    ties = [at[n] for n in range(10, 100, 10) if at[n] in (at[n - 1], at[n + 1])]
+
+    def shares(side):
+        bins = 2 * np.searchsorted(at[10:100:10], side) + np.isin(side, ties)
+        return np.maximum(np.bincount(bins, minlength=20) / len(side), 0.0001)
+
+    was, now = shares(baseline), shares(recent)
     return float(np.sum((now - was) * np.log(now / was)))
 
 
@@ -127,6 +130,13 @@ def test_drift_of_moved_constant_and_missing_ratios(either):
     assert_same_rows(found, expected)
 
 
+def test_a_move_away_from_a_tied_value_shows_in_either_direction(spark):
+    schema = ", ".join(f"{name} double" for name in FEATURES)
+    moves = dict(zip(FEATURES, [-50.0, 50.0, 0.0]))
+    found = ratio_drift(frame(spark, schema, [[0.0] * 6] * 40), frame(spark, schema, [moves] * 40))
+    assert_same_rows(found.select("ratio", "verdict"), zip(moves, ["shifted", "shifted", "stable"]))
+
+
 def test_drift_of_the_topic_from_the_archive(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     sides = [
