@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from keelwatch.operators import assembly
-from keelwatch.operators.lookup import pruning_filter
+from keelwatch.operators.lookup import narrowing
 from keelwatch.session import materialize
 from keelwatch.sources.tables import replace_table
 
@@ -14,13 +14,12 @@ def assemble_statements(
     """The reports of the universe, priced if ``prices`` are given.
 
     Companies that lack a statement, and statements that lack a date, do not stop the others.
-    They are recorded in ``destination/skipped``. For a short list of tickers, only their lines
-    and prices are read.
+    They are recorded in ``destination/skipped``. The lines and prices of other companies are
+    dropped before any shuffle, unless the universe is too large to broadcast.
     """
-    may_be_listed = pruning_filter(universe, "ticker")
-    sheets = materialize(assembly.statement_sheets(lines.where(may_be_listed)))
-    replace_table(assembly.assembly_skips(universe, sheets), f"{destination}/skipped")
-    reports = assembly.assemble_reports(universe, sheets)
-    if prices is None:
-        return reports
-    return assembly.with_close_price(reports, prices.where(may_be_listed))
+    narrowed = narrowing(universe, "ticker")
+    sheets = assembly.statement_sheets(narrowed(lines))
+    listed = materialize(assembly.listed_sheets(universe, sheets))
+    replace_table(assembly.assembly_skips(listed), f"{destination}/skipped")
+    reports = assembly.assemble_reports(listed)
+    return reports if prices is None else assembly.with_close_price(reports, narrowed(prices))

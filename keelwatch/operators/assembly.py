@@ -84,25 +84,31 @@ def readiness() -> Column:
     )
 
 
-def universe_status(universe: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The ``readiness`` of every ticker of the universe, as ``status``."""
-    covered = universe.select("ticker").join(statement_coverage(sheets), "ticker", "left")
-    return covered.select("ticker", readiness().alias("status"))
+def listed_sheets(universe: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The sheets of the universe, each with its company's ``readiness`` as ``status``.
+
+    A company without sheets has one blank row. A ticker has at most one sheet a day, so the
+    calendar bounds the window.
+    """
+    company = Window.partitionBy("ticker")
+    coverage = {
+        "any_income": F.bool_or("has_income").over(company),
+        "any_balance_sheet": F.bool_or("has_balance_sheet").over(company),
+    }
+    covered = universe.select("ticker").join(sheets, "ticker", "left").withColumns(coverage)
+    return covered.withColumn("status", readiness()).drop(*coverage)
 
 
-def assemble_reports(universe: DataFrame, sheets: DataFrame) -> DataFrame:
+def assemble_reports(listed: DataFrame) -> DataFrame:
     """One report, still without a price, per income statement date of each ready company."""
-    ready = universe_status(universe, sheets).where(F.col("status") == READY)
-    return dated_records(sheets.where("has_income")).join(ready, "ticker", "left_semi")
+    return dated_records(listed.where((F.col("status") == READY) & F.col("has_income")))
 
 
-def assembly_skips(universe: DataFrame, sheets: DataFrame) -> DataFrame:
+def assembly_skips(listed: DataFrame) -> DataFrame:
     """What assembly leaves out, as ``ticker`` and ``reason``: companies and undated lines."""
-    unready = universe_status(universe, sheets).where(F.col("status") != READY)
-    undated = sheets.where(F.col("report_date").isNull()).join(universe, "ticker", "left_semi")
-    return unready.withColumnRenamed("status", "reason").unionByName(
-        undated.select("ticker", F.lit("undated_statement").alias("reason"))
-    )
+    is_undated = F.col("report_date").isNull() & F.col("has_income").isNotNull()
+    reasons = F.array(F.nullif("status", F.lit(READY)), F.when(is_undated, "undated_statement"))
+    return listed.select("ticker", F.explode(reasons).alias("reason")).dropna().distinct()
 
 
 def daily_closes(prices: DataFrame) -> DataFrame:

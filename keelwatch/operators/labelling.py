@@ -13,7 +13,7 @@ from keelwatch.functions.ratios import (
     price_return,
 )
 from keelwatch.operators.reports import current_with_next_year, is_identified, with_filled_amounts
-from keelwatch.operators.sequences import block_shifts, with_neighbour
+from keelwatch.operators.sequences import with_neighbour
 from keelwatch.schemas import COMPANY_YEAR
 from keelwatch.session import materialize
 
@@ -32,7 +32,6 @@ def with_next_report_price(reports: DataFrame, sequence: str) -> DataFrame:
         values=["close_price"],
         keys=["ticker"],
         order=["year", sequence],
-        shifts=block_shifts(reports, sequence),
     )
     return paired.withColumn("next_year_price", F.col("_next.close_price")).drop("_next")
 

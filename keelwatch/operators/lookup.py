@@ -1,10 +1,10 @@
 """Join a large, skewed table to a lookup whose size is not known in advance."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from keelwatch.limits import max_broadcast_bytes, max_group_rows
 from keelwatch.session import materialize
@@ -30,7 +30,7 @@ def attach(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= max_broadcast_bytes(rows.sparkSession):
+    if lookup.agg(_total_bytes(lookup)).first()[0] <= max_broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     busy = busy_keys(rows, keys) if skewed else None
@@ -43,12 +43,16 @@ def attach(
     )
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should get, 10,000 at most; None if there are none."""
-    frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def busy_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame | None:
+    """The keys with more rows than one task should get, 10,000 at most; None if there are none.
+
+    Further ``aggregates`` of their rows come from the same pass.
+    """
+    frequency = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates)
     crowded = frequency.where(F.col("_rows") > max_group_rows(rows.sparkSession))
-    busy = materialize(crowded.orderBy(F.desc("_rows")).limit(_MAX_BUSY_KEYS).drop("_rows"))
-    return None if busy.isEmpty() else busy
+    busiest = crowded.orderBy(F.desc("_rows")).limit(_MAX_BUSY_KEYS).drop("_rows")
+    found = busiest.collect()
+    return materialize(rows.sparkSession.createDataFrame(found, busiest.schema)) if found else None
 
 
 def join_on(
@@ -72,6 +76,22 @@ def pruning_filter(wanted: DataFrame, name: str) -> Column:
     return F.col(name).isin([value for (value,) in values])
 
 
+def narrowing(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops, without a shuffle, rows whose ``name`` does not occur in ``wanted``.
+
+    A short list of values reaches the scan, and a longer one is broadcast if its measured size
+    allows. Beyond that the step keeps every row, so it only ever prepares an exact join.
+    """
+    values = wanted.select(name)
+    count, size = values.agg(F.count("*"), _total_bytes(values)).first()
+    if count <= _MAX_LISTED_VALUES:
+        may_occur = pruning_filter(values, name)
+        return lambda rows: rows.where(may_occur)
+    if size <= max_broadcast_bytes(wanted.sparkSession):
+        return lambda rows: rows.join(F.broadcast(values), name, "left_semi")
+    return lambda rows: rows
+
+
 def _split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the ``busy_keys``, and all other rows. Neither side is shuffled."""
     listed = F.broadcast(busy)
@@ -81,16 +101,18 @@ def _split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFra
     )
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def _total_bytes(rows: DataFrame) -> Column:
     fields = rows.schema.fields
     fixed = F.lit(16 * (len(fields) + 1))
     variable = [size for size in map(_variable_bytes, fields) if size is not None]
-    return rows.agg(F.sum(sum(variable, fixed))).first()[0] or 0
+    return F.zeroifnull(F.sum(sum(variable, fixed)))
 
 
 def _variable_bytes(field: StructField) -> Column | None:
     if isinstance(field.dataType, StringType):
         return F.zeroifnull(F.octet_length(field.name))
     if isinstance(field.dataType, ArrayType):
-        return F.zeroifnull(F.array_size(field.name)) * 8
+        element = field.dataType.elementType
+        words = len(element) + 2 if isinstance(element, StructType) else 1
+        return F.zeroifnull(F.array_size(field.name)) * 8 * words
     return None

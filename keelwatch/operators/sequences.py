@@ -45,15 +45,17 @@ def with_neighbour(
     values: Sequence[str],
     keys: Sequence[str],
     order: Sequence[str],
-    shifts: Sequence[int],
+    shifts: Sequence[int] | None = None,
     backwards: bool = False,
 ) -> DataFrame:
     """Add the struct ``name`` with the ``values`` of the key's next (or previous) row.
 
     ``order`` ends with the unique sequence column. The struct is null if there is no such row.
-    Every row is shuffled once. With ``shifts``, a few of their columns are read twice more.
+    Every row is shuffled once. One pass before that finds the busy keys, and ``shifts`` to suit
+    them if none are given. A few columns of the busy keys' rows are read once more.
     """
-    flagged, shifts = _flag_busy_keys(rows.withColumn("_head", F.struct(*values)), keys, shifts)
+    headed = rows.withColumn("_head", F.struct(*values))
+    flagged, shifts = _flag_busy_keys(headed, keys, order[-1], shifts)
     linked = _link_blocks(flagged, values, keys, order, shifts, backwards)
     return linked.select(*rows.columns, F.col("_neighbour").alias(name))
 
@@ -69,7 +71,7 @@ def with_totals_before(
 
     ``rows`` are read up to three times, so pass them cached or materialized.
     """
-    flagged, shifts = _flag_busy_keys(rows, keys, shifts)
+    flagged, shifts = _flag_busy_keys(rows, keys, sequence, shifts)
     blocks = _blocks([F.shiftright(sequence, shift) for shift in shifts])
     totals = _totals_by_block(flagged.withColumns(blocks), values, keys, [sequence, *blocks])
     return totals.drop("_busy", *blocks)
@@ -126,13 +128,16 @@ def with_best_before(
 
 
 def _flag_busy_keys(
-    rows: DataFrame, keys: Sequence[str], shifts: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], sequence: str, shifts: Sequence[int] | None
 ) -> tuple[DataFrame, Sequence[int]]:
     """The rows with ``_busy`` set for the keys that need blocks, and no shifts if none does."""
-    busy = busy_keys(rows, keys) if shifts else None
+    extent = F.min(sequence).alias("_low"), F.max(sequence).alias("_high")
+    busy = busy_keys(rows, keys, *extent) if shifts is None or shifts else None
     if busy is None:
         return rows, []
-    return join_on(rows, F.broadcast(busy.withColumn("_busy", F.lit(True))), keys, "left"), shifts
+    shifts = shifts or shifts_for_range(*busy.agg(F.min("_low"), F.max("_high")).first())
+    flags = busy.select(*keys, F.lit(True).alias("_busy"))
+    return join_on(rows, F.broadcast(flags), keys, "left"), shifts
 
 
 def _blocks(parts: Sequence[Column]) -> dict[str, Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.jobs.statements import assemble_statements
 from keelwatch.operators.benchmarks import BY_YEAR, score_counts
+from keelwatch.operators.lookup import narrowing
 from keelwatch.operators.ranking import leaderboard, top_places
 from keelwatch.operators.reports import scores
 from keelwatch.plans import inputs
@@ -87,6 +88,19 @@ def test_a_short_universe_reaches_the_scan(verbose, data_dir, tmp_path):
     assert re.search(r"PushedFilters: \[.*In\(ticker", plan)
 
 
+def test_assembled_reports_are_priced_with_one_join(cramped, data_dir, tmp_path):
+    tables = inputs.companies, inputs.statement_lines, inputs.daily_prices
+    reports = assemble_statements(*(table(cramped, data_dir) for table in tables), str(tmp_path))
+    plan = final_plan(reports)
+    assert [plan.count(step) for step in ("FileScan", "Join", "Exchange hash")] == [1, 1, 5]
+
+
+def test_a_long_universe_drops_other_rows_without_a_shuffle(spark, cramped):
+    for session, kept in ((spark, 2000), (cramped, 5000)):
+        narrowed = narrowing(session.range(2000), "id")(session.range(5000))
+        assert narrowed.count() == kept and "hashpartitioning" not in final_plan(narrowed)
+
+
 def test_filters_do_not_parse_messages_again(spark, data_dir):
     plan = final_plan(scores(inputs.sent_reports(spark, data_dir, SCORING_FIELDS)).dropna())
     assert "from_json" in plan and not re.search("Filter .*from_json", plan)
