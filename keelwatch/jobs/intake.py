@@ -1,12 +1,13 @@
 """Take messages in: set the bad ones aside, and keep tables of current reports up to date."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.lookup import pruning_filter
+from keelwatch.operators.lookup import attach, pruning_filter
 from keelwatch.operators.reports import current_reports, is_identified, latest, with_finite_amounts
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, report_schema
 from keelwatch.session import cached, materialize
@@ -17,6 +18,7 @@ from keelwatch.sources.tables import replace_table
 log = logging.getLogger(__name__)
 
 _BEFORE_ANY_MESSAGE = -(2**63)
+_RANGE_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -39,61 +41,98 @@ def route_messages(messages: DataFrame, destination: str) -> RoutedMessages:
     return RoutedMessages(good, bad, *counts)
 
 
-class CompactedLedger:
-    """The current report of every company and year, folded from a growing log of messages.
+class _CurrentReports:
+    """A table by year, with one row per company and year, that takes in each message once.
 
-    A fold writes new versions of the years that it touches and nothing else, and counts only
-    once it is complete. The offsets folded so far are kept beside the reports, so messages may
-    be offered in any order and any number of times.
+    An update writes new versions of the years that it touches and nothing else, and counts only
+    once it is complete. Messages may be offered in any order and any number of times: the offsets
+    taken in are kept, with a count and a checksum per range. Only where those differ are offsets
+    compared, and only new messages are decoded.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._reports = NumberedTable(spark, f"{path}/reports", schema, partition_by=["year"])
+        self._offsets = NumberedTable(spark, f"{path}/offsets", "msg_offset bigint")
+        self._ranges = NumberedTable(
+            spark, f"{path}/ranges", "range bigint, messages bigint, checksum bigint"
+        )
+
+    def _take_in(
+        self, messages: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Store what ``combine`` makes of the new reports and the rows that they concern."""
+        stored = self._reports.numbers()
+        done = [number for number in stored if number != SEED]
+        fresh = self._unseen(messages, done) if done else messages
+        if fresh is None:
+            return
+        # The offsets of an interrupted update keep their number and are never read.
+        number = max(self._offsets.numbers(), default=-1) + 1
+        with cached(decode(fresh).select("msg_offset", *REPORT_FIELDS)) as decoded:
+            self._ranges.write(number, _range_summaries(self._offsets.write(number, decoded)))
+            sent, held = decoded.where(is_identified()), self._reports.read_last_by_partition()
+            if not stored:
+                self._reports.write(number, combine(sent, held))
+                return
+            concerned = sent.select(*COMPANY_YEAR, F.lit(True).alias("concerned")).distinct()
+            held = held.where(pruning_filter(sent, "year"))
+            held = attach(held, concerned, COMPANY_YEAR, "left", skewed=False)
+            changed = combine(sent, held.where("concerned").drop("concerned"))
+            unchanged = held.where("concerned IS NULL").drop("concerned")
+            self._reports.write(number, unchanged.unionByName(changed))
+
+    def _unseen(self, messages: DataFrame, done: list[int]) -> DataFrame | None:
+        """The messages not taken in yet, or None. The text of older ones is never read."""
+        summary = F.sum("messages").alias("messages"), F.bit_xor("checksum").alias("checksum")
+        known = self._ranges.read(done).groupBy("range").agg(*summary)
+        differing = _range_summaries(messages).join(known, known.columns, "left_anti")
+        low, high = differing.agg(F.min("range"), F.max("range")).first()
+        if low is None:
+            return None
+        in_question = _offsets_between(low << _RANGE_BITS, ((high + 1) << _RANGE_BITS) - 1)
+        offered, seen = messages.select("msg_offset"), self._offsets.read(done)
+        unseen = offered.where(in_question).join(seen.where(in_question), "msg_offset", "left_anti")
+        unseen = materialize(unseen)
+        first, last = unseen.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if first is None:
+            return None
+        nearby = messages.where(_offsets_between(first, last))
+        return attach(nearby, unseen, ["msg_offset"], "left_semi", skewed=False)
+
+
+class CompactedLedger(_CurrentReports):
+    """The current report of every company and year, folded from a growing log of messages."""
+
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "ticker string, year int, msg_offset bigint, messages bigint, "
             f"report_date string, {report_schema(AMOUNTS)}"
         )
-        self._reports = NumberedTable(spark, f"{path}/reports", schema, partition_by=["year"])
-        self._offsets = NumberedTable(spark, f"{path}/offsets", "msg_offset bigint")
+        super().__init__(spark, path, schema)
 
     def fold(self, messages: DataFrame) -> None:
         """Add the messages that have not been folded yet."""
-        done = self._reports.numbers()
-        # The offsets of an interrupted fold keep their number and are never read.
-        number = max(self._offsets.numbers(), default=-1) + 1
-        fresh = self._unfolded(messages, done) if done else messages
-        with cached(decode(fresh).select("msg_offset", *REPORT_FIELDS)) as decoded:
-            self._offsets.write(number, decoded)
-            versions = decoded.withColumn("messages", F.lit(1))
-            if done:
-                versions = versions.unionByName(self.read().where(pruning_filter(decoded, "year")))
-            current = current_reports(versions, "msg_offset", messages=F.sum("messages"))
-            self._reports.write(number, current)
+
+        def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
+            versions = sent.withColumn("messages", F.lit(1)).unionByName(held)
+            return latest(versions, COMPANY_YEAR, "msg_offset", messages=F.sum("messages"))
+
+        self._take_in(messages, combine)
 
     def read(self) -> DataFrame:
         """The current reports, each with the number of ``messages`` of its company and year."""
         return self._reports.read_last_by_partition()
 
-    def _unfolded(self, messages: DataFrame, done: list[int]) -> DataFrame:
-        """Offsets are compared first, so the text of old messages is never read."""
-        offsets = messages.select("msg_offset")
-        unseen = materialize(offsets.join(self._offsets.read(done), "msg_offset", "left_anti"))
-        first = unseen.agg(F.min("msg_offset")).first()[0]
-        return messages.where(F.col("msg_offset") >= first).join(unseen, "msg_offset", "left_semi")
-
-
-class ReportArchive:
-    """The stored archive, into which new and corrected reports from a topic are merged.
 
-    A merge writes new versions of the years that it touches, and counts only once it is
-    complete. A message replaces only what is older than itself, so merging is repeatable.
-    """
+class ReportArchive(_CurrentReports):
+    """The stored archive, into which new and corrected reports from a topic are merged."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = (
             "ticker string, year int, report_id bigint, msg_offset bigint, "
             f"report_date date, {report_schema(AMOUNTS)}"
         )
-        self._reports = NumberedTable(spark, f"{path}/reports", schema, partition_by=["year"])
+        super().__init__(spark, path, schema)
 
     def load(self, archive: DataFrame) -> None:
         """Store the archive's current reports, unless the table has been started already."""
@@ -102,17 +141,17 @@ class ReportArchive:
 
     def merge(self, messages: DataFrame) -> None:
         """Let the last message of each company and year replace the stored report, whole."""
-        decoded = decode(messages).where(is_identified()).select("msg_offset", *REPORT_FIELDS)
-        number = max(self._reports.numbers(), default=SEED) + 1
-        with cached(decoded.withColumn("report_date", parse_day("report_date"))) as sent:
-            held = self._reports.read_last_by_partition().where(pruning_filter(sent, "year"))
-            merged = latest(
-                held.unionByName(sent, allowMissingColumns=True),
+
+        def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
+            dated = sent.withColumn("report_date", parse_day("report_date"))
+            return latest(
+                held.unionByName(dated, allowMissingColumns=True),
                 COMPANY_YEAR,
                 F.coalesce("msg_offset", F.lit(_BEFORE_ANY_MESSAGE)),
                 report_id=F.max("report_id"),
             )
-            self._reports.write(number, merged)
+
+        self._take_in(messages, combine)
 
     def read(self) -> DataFrame:
         """The current reports, with the ``action`` that the messages have taken on each."""
@@ -123,3 +162,13 @@ class ReportArchive:
         )
         stored = self._reports.read_last_by_partition()
         return stored.select(*COMPANY_YEAR, action.alias("action"), "report_date", *AMOUNTS)
+
+
+def _range_summaries(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(F.shiftright("msg_offset", _RANGE_BITS).alias("range")).agg(
+        F.count("*").alias("messages"), F.bit_xor(F.xxhash64("msg_offset")).alias("checksum")
+    )
+
+
+def _offsets_between(first: int, last: int) -> Column:
+    return F.col("msg_offset").between(first, last)

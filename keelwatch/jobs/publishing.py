@@ -1,4 +1,8 @@
-"""Publish reports from any of their sources as JSON messages."""
+"""Publish reports from any of their sources as JSON messages, each exactly once.
+
+Every message notes the row that it was made from. A row is sent only if the topic's last message
+from it is missing or says something else, so a job can be repeated, or resumed after a failure.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +19,12 @@ _LINE = ("file_name", "line_no")
 
 
 def publish_by_id(reports: DataFrame, identifier: str, topic: Topic) -> None:
-    """Publish reports in the order of a unique number that they carry. Nothing is sorted."""
-    topic.publish(outgoing(reports, identifier, [identifier]))
+    """Publish reports in the order of a unique number that they carry. Nothing is sorted.
+
+    If they have a ``source``, the same number may stand for another report of another source.
+    """
+    origin = [name for name in ("source", identifier) if name in reports.columns]
+    _publish_new(topic, outgoing(reports, identifier, origin))
 
 
 def publish_statements(
@@ -29,7 +37,7 @@ def publish_statements(
     origin = ["ticker", "report_date"]
     reports = assemble_statements(universe, lines, prices, destination)
     numbered = _with_position(reports.repartition("ticker").sortWithinPartitions(*origin))
-    topic.publish(outgoing(numbered, "position", origin))
+    _publish_new(topic, outgoing(numbered, "position", origin))
 
 
 def publish_delivered_csv(lines: DataFrame, topic: Topic, destination: str) -> None:
@@ -39,13 +47,27 @@ def publish_delivered_csv(lines: DataFrame, topic: Topic, destination: str) -> N
     rejected_text = F.when(~is_accepted, F.col("line_text"))
     numbered = _with_position(parsed.withColumn("line_text", rejected_text))
     replace_table(rejected_lines(numbered), f"{destination}/quarantine")
-    topic.publish(outgoing(numbered.where(is_accepted), "position", _LINE))
+    _publish_new(topic, outgoing(numbered.where(is_accepted), "position", _LINE))
 
 
 def publish_json_lines(lines: DataFrame, topic: Topic) -> None:
     """Publish numbered lines of JSON in order and as they are. Readers quarantine the bad ones."""
     numbered = _with_position(lines.orderBy(*_LINE).withColumnRenamed("line_text", "value"))
-    topic.publish(outgoing(decode(numbered, COMPANY_YEAR), "position", _LINE, text="value"))
+    _publish_new(topic, outgoing(decode(numbered, COMPANY_YEAR), "position", _LINE, text="value"))
+
+
+def _publish_new(topic: Topic, messages: DataFrame) -> None:
+    """Of the messages already on the topic, only origins and digests are shuffled."""
+    spark = messages.sparkSession
+    if topic.exists(spark):
+        digest = F.md5("value")
+        last_sent = topic.read(spark).groupBy("origin").agg(F.max_by(digest, "msg_offset"))
+        known = ["origin", "digest"]
+        messages = messages.withColumn("digest", digest)
+        messages = materialize(messages.join(last_sent.toDF(*known), known, "left_anti"))
+        if messages.isEmpty():
+            return
+    topic.publish(messages)
 
 
 def _with_position(ordered: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from keelwatch import session
+from keelwatch.jobs import intake
 from keelwatch.jobs.intake import CompactedLedger, ReportArchive, route_messages
+from keelwatch.jobs.merging import arrival_log, merge_partitions
 from keelwatch.jobs.publishing import publish_by_id, publish_delivered_csv
 from keelwatch.plans import messages_sql
 from keelwatch.sources import topics
 from keelwatch.sources.messages import decode
 from keelwatch.sources.numbered import NumberedTable
-from keelwatch.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table
+from keelwatch.sources.tables import read_table, replace_table
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table, session_with
+from tests.odd_tables import message
 
 
 def test_a_part_counts_once_and_only_when_it_is_complete(spark, tmp_path):
@@ -64,6 +67,42 @@ def test_merging_in_parts_equals_merging_at_once(spark, odd_dir, tmp_path):
         assert_matches_sql(stored.read(), odd_dir, messages_sql.UPSERT_REPORT_ARCHIVE)
 
 
+def test_only_new_messages_are_decoded_and_only_their_years_written(spark, tmp_path, monkeypatch):
+    sent = [message(n, ticker=f"T{n}", year=2019 + n % 2) for n in range(21)]
+    ledger, decoded, merged, latest = CompactedLedger(spark, str(tmp_path)), [], [], intake.latest
+    ledger.fold(input_table(spark, "report_messages", sent[:20]))
+
+    def counting(step, counts):
+        return lambda rows, *a, **k: counts.append(rows.count()) or step(rows, *a, **k)
+
+    monkeypatch.setattr(intake, "decode", counting(decode, decoded))
+    monkeypatch.setattr(intake, "latest", counting(latest, merged))
+    ledger.fold(input_table(spark, "report_messages", sent))
+    assert [path.name for path in tmp_path.glob("reports/batch=1/year=*")] == ["year=2019"]
+    stored = set(tmp_path.rglob("*"))
+    ledger.fold(input_table(spark, "report_messages", sent))
+    assert (decoded, merged, set(tmp_path.rglob("*"))) == ([1], [1], stored)
+    assert ledger.read().count() == 21
+
+
+def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(2), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(spark.range(5).where(F.raise_error("made-up failure").isNull()), path)
+    assert spark.read.parquet(path).count() == 2
+    assert replace_table(spark.read.parquet(path).limit(1), path).count() == 1
+
+
+def test_publishing_again_sends_only_what_has_changed(spark, tmp_path):
+    topic = topics.FolderTopic(str(tmp_path / "topic"))
+    for ebit in (1.0, 1.0, 2.0, 1.0):
+        rows = [(1, "A", 2020, 5.0), (2, "B", 2020, ebit)]
+        publish_by_id(frame(spark, "id int, ticker string, year int, ebit double", rows), "id", topic)
+    sent = decode(topic.read(spark)).orderBy("msg_offset").collect()
+    assert [row.ebit for row in sent] == [5.0, 1.0, 2.0, 1.0]
+
+
 def test_every_message_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
     messages = read_table(spark, odd_dir, "report_messages")
     routed = route_messages(messages, str(tmp_path))
@@ -140,9 +179,46 @@ def test_kafka_records_carry_a_message_and_its_origin(spark):
             "timestamp": F.lit(datetime(2025, 3, 1, 23, 59, tzinfo=timezone.utc)),
         }
     )
-    messages = topics.with_origin(topics.from_kafka_records(as_consumed), "id bigint")
+    messages = topics.with_origin(topics.from_kafka_records(as_consumed, keyed=True), "id bigint")
     found = decode(messages).orderBy("msg_offset").select("id", "ticker", "sent_at").collect()
     assert found == [(n, "Ａ", datetime(2025, 3, 1, 23, 59)) for n in (4, 9)]
+    with pytest.raises(Exception, match="several partitions"):
+        topics.from_kafka_records(as_consumed.withColumn("partition", F.lit(1))).collect()
+
+
+def test_only_a_key_with_different_versions_is_sent_by_one_task(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    rows = [(n, "COPIED", 2020, 1.0) if n % 2 else (n, "REVISED", 2020, n) for n in range(200)]
+    reports = frame(session, "id bigint, ticker string, year int, ebit double", rows)
+
+    def tasks(ordered):
+        records = topics.to_kafka_records(topics.outgoing(reports, "id", ["id"]), ordered)
+        senders = records.select("key", F.spark_partition_id()).distinct()
+        return dict(senders.groupBy("key").count().collect())
+
+    assert tasks(ordered=True) == {"COPIED|2020": 8, "REVISED|2020": 1}
+    assert tasks(ordered=False)["REVISED|2020"] > 1
+
+
+def test_a_later_correction_wins_from_any_partition(spark, tmp_path):
+    def merge(*records):
+        report = message(0, ticker="A", year=2020)["value"]
+        rows = [(part, offset, datetime(2025, month, 1), report) for part, offset, month in records]
+        schema = "partition int, offset bigint, timestamp timestamp_ntz, value string"
+        return merge_partitions(frame(spark, schema, rows), str(tmp_path))
+
+    first = [(0, 900, 3), (0, 900_000, 1), (1, 5, 4), (1, 4, 2)]
+    merge(*first)
+    merge(*first)
+    log = arrival_log(merge(*first, (1, 6, 1))).orderBy("arrival_no").collect()
+    assert [(*row[:2], row.arrived_at.month, row.arrival_no, row.is_current) for row in log] == [
+        (1, 4, 2, 1, False),
+        (0, 900, 3, 2, False),
+        (0, 900_000, 3, 3, False),
+        (1, 5, 4, 4, False),
+        (1, 6, 4, 5, True),
+    ]
+    assert topics.FolderTopic(str(tmp_path / "messages")).read(spark).count() == 5
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
