@@ -1,8 +1,9 @@
-"""Backtests of the archive's scores against the following year's share prices."""
+"""The archive's scores beside share prices: backtests, and scores between reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.analytics import returns
+from keelwatch.analytics.daily import daily_scores
 from keelwatch.plans import inputs
 
 
@@ -20,3 +21,8 @@ def score_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and score decile: the mean change in traded prices up to the next year."""
     prices = inputs.daily_prices(spark, data_dir)
     return returns.returns_by_decile(inputs.archive_scores(spark, data_dir), prices)
+
+
+def daily_market_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's score and zone on every trading day, as its market value follows the price."""
+    return daily_scores(inputs.archive(spark, data_dir), inputs.daily_prices(spark, data_dir))

@@ -37,3 +37,16 @@ SCORE_DECILE_RETURNS = f"""
         JOIN {sql.YEARLY_CLOSES} b ON b.ticker = s.ticker AND b.year - 1 = s.year
         WHERE a.mean_close > 0 AND b.mean_close > 0 WINDOW peers AS (PARTITION BY s.year))
     GROUP BY year, decile"""
+
+_REVALUED = f"""(
+    SELECT * REPLACE (
+        CASE WHEN close_price > 0 THEN market_cap * (close / close_price) END AS market_cap)
+    FROM (FROM {sql.DAILY_CLOSES} WHERE close > 0) JOIN {sql.CURRENT} USING (ticker)
+    WHERE report_date <= price_date
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, price_date ORDER BY report_date DESC, year DESC) = 1)"""
+
+DAILY_MARKET_SCORES = f"""
+    SELECT ticker, price_date, year, report_date, market_cap AS market_value, z_score,
+        {sql.zone()} AS health_zone
+    FROM {sql.scored(_REVALUED)}"""
