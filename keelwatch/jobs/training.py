@@ -37,6 +37,12 @@ class TrainingResult:
     metrics: DataFrame
     predictions: DataFrame
     importances: DataFrame
+    split: DataFrame
+
+    def preview(self, rows: int = 5) -> DataFrame:
+        """A few test examples with their label, prediction and the probability of each class."""
+        shown = (*COMPANY_YEAR, "label", "prediction", "class_probabilities")
+        return self.predictions.select(*shown).limit(rows)
 
 
 def training_table_path(destination: str) -> str:
@@ -73,6 +79,13 @@ def store_statement_training_set(
 ) -> DataFrame:
     """Replace the training table with examples assembled from statements and prices."""
     reports = assemble_statements(universe, lines, prices, destination)
+    return store_dated_examples(reports, destination, threshold)
+
+
+def store_dated_examples(
+    reports: DataFrame, destination: str, threshold: float = GAIN_THRESHOLD
+) -> DataFrame:
+    """Replace the training table with examples from one report per company and statement date."""
     examples = labelling.label_by_next_date(reports, threshold).select(*_EXAMPLE_COLUMNS)
     return replace_table(examples, training_table_path(destination))
 
@@ -108,19 +121,21 @@ def train_classifier(
     identity = ["msg_offset"] if "msg_offset" in table.columns else ["ticker", "report_date"]
     split = table.withColumn("is_train", random_split(*identity, seed=settings.seed))
     scale_by = table if scale_by_all else None
-    model = forest.fit_forest(split.where("is_train"), identity, settings, scale_by)
+    counts = F.count("*"), F.count_if(F.col("label") == 1), F.count_if("is_train")
+    examples, positives, train_rows = split.agg(*counts).first()
+    model = forest.fit_forest(split.where("is_train"), identity, settings, scale_by, train_rows)
 
     tested = forest.predict(model, split.where("not is_train")).drop(*TRAINING_AMOUNTS, "is_train")
     predictions = replace_table(tested, f"{destination}/predictions")
     test = evaluate(predictions)
-    examples, positives = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    sizes = (examples, positives, examples - test.test_rows, test.test_rows)
+    sizes = (examples, positives, train_rows, test.test_rows)
     metrics = literal_table(spark, [(*sizes, test.accuracy, test.majority_share)], _METRICS_SCHEMA)
     return TrainingResult(
         model,
         replace_table(metrics, f"{destination}/metrics"),
         predictions,
         replace_table(forest.importances(spark, model), f"{destination}/importances"),
+        split,
     )
 
 

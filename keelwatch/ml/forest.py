@@ -45,9 +45,10 @@ def fit_forest(
     identity: Sequence[str],
     settings: ForestSettings = DEFAULT_FOREST,
     scale_by: DataFrame | None = None,
+    count: int | None = None,
 ) -> PipelineModel:
     """Fit assembler, scaler and forest as one model. See ``fit_forests``."""
-    return fit_forests(examples, identity, [settings], scale_by)[0]
+    return fit_forests(examples, identity, [settings], scale_by, count)[0]
 
 
 def fit_forests(
@@ -55,15 +56,16 @@ def fit_forests(
     identity: Sequence[str],
     candidates: Sequence[ForestSettings],
     scale_by: DataFrame | None = None,
+    count: int | None = None,
 ) -> list[PipelineModel]:
     """One model per candidate, all fitted on one cached copy of the examples.
 
     MLlib draws its samples by position in a partition. The rows are therefore laid out by their
     unique ``identity`` columns and their count alone, so that the same examples give the same
     model on any cluster. The scaler sees only these examples, unless ``scale_by`` gives others.
-    ``examples`` are read twice, so pass them materialized.
+    Unless their ``count`` is given, ``examples`` are read twice, so pass them materialized.
     """
-    spark, count = examples.sparkSession, examples.count()
+    spark, count = examples.sparkSession, examples.count() if count is None else count
     if not count:
         log.warning("no training examples: the model gives every report a probability of 0.5")
         return [_undecided_model(spark)] * len(candidates)
@@ -114,9 +116,10 @@ def importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Store a model with its scaling. A marker, written last, shows that it is complete."""
-    model.write().overwrite().save(path)
-    files.touch(spark, f"{path}/_SUCCESS")
+    """Store a model with its scaling. It takes the place of an earlier one once it is complete."""
+    with files.revealed(spark, path) as hidden:
+        model.save(hidden)
+        files.touch(spark, f"{hidden}/_SUCCESS")
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

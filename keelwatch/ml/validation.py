@@ -53,11 +53,11 @@ def ranking_power(examples: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Per predictor, its ``auc``: the chance that it rates a gain above a non-gain, ties halved.
 
     It follows exactly from the labels counted per distinct value, so no examples are paired or
-    sorted. Round the predictors first. Only examples that have all of them count.
+    sorted. Each predictor is measured on all the examples for which it has a value.
     """
     counts = (
-        examples.dropna(subset=list(predictors))
-        .unpivot("label", list(predictors), "predictor", "value")
+        examples.unpivot("label", list(predictors), "predictor", "value")
+        .dropna(subset="value")
         .groupBy("predictor", "value")
         .agg(F.sum("label").alias("gains"), F.sum(1 - F.col("label")).alias("others"))
     )

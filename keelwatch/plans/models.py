@@ -55,10 +55,17 @@ def classifier_versus_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the forest picks gains better than the Z-Score: each one's held-out ROC area."""
-    percent = F.round(F.col("probability") * 100, 2)
-    predictions = _scored_holdout(spark, data_dir).withColumn("forest", percent)
-    return validation.ranking_power(predictions, ["forest", "z_score"])
+    """Whether the forest picks gains better than the Z-Score: each one's held-out ROC area.
+
+    Not every example has a Z-Score, so the forest is also measured on just those that do.
+    """
+    probability = F.col("probability")
+    ratings = {
+        "forest": probability,
+        "forest_where_scored": F.when(F.col("z_score").isNotNull(), probability),
+    }
+    predictions = _scored_holdout(spark, data_dir).withColumns(ratings)
+    return validation.ranking_power(predictions, [*ratings, "z_score"])
 
 
 def predict_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
