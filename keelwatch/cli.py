@@ -1,7 +1,8 @@
 """Run Keelwatch's jobs and queries from the command line.
 
 Every command is a function below. Its keyword parameters are its options, and those without a
-default are required. If it returns a DataFrame, the first rows are printed.
+default are required. If it returns a DataFrame, that is printed: a board whole, and of any other
+table the first rows.
 """
 
 import argparse
@@ -11,14 +12,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.jobs import boards, datasets, intake, publishing, training
+from keelwatch.jobs import boards, chains, datasets, intake, merging, publishing, training
 from keelwatch.ml.forest import DEFAULT_FOREST, ForestSettings, load_model, save_model
-from keelwatch.operators.ranking import BOARD_SIZE
+from keelwatch.operators.ranking import BOARD_COLUMNS, BOARD_SIZE
 from keelwatch.plans.catalog import QUERIES
 from keelwatch.session import build_session
 from keelwatch.sources.deliveries import FILE_READERS, read_lines
 from keelwatch.sources.tables import literal_table, read_as, replace_table, table_path
-from keelwatch.sources.topics import EARLIEST, LATEST, Topic, open_topic
+from keelwatch.sources.topics import EARLIEST, LATEST, KafkaTopic, Topic, open_topic
 from keelwatch.streaming.alerts import ArrivalAnomalies, BoardEntries, ZoneChanges
 from keelwatch.streaming.intake import ReportLedger, ResendFilter
 from keelwatch.streaming.leaderboards import CorrectedBoard, LiveBoard
@@ -91,14 +92,17 @@ def load(spark: SparkSession, table: str, files: str, data: str) -> None:
 def parse_filings(
     spark: SparkSession, destination: str, html: str | None = None, pdf: str | None = None
 ) -> DataFrame:
-    """Extract the scoring figures from HTML or PDF filings into the clean CSV dataset."""
+    """Add a delivery of HTML or PDF filings to the clean CSV dataset."""
     if not html and not pdf:
         raise SystemExit("parse-filings needs --html, --pdf or both")
-    if html:
-        datasets.store_html_filings(read_as(spark, html, "filing_pages"), destination)
-    if pdf:
-        datasets.store_pdf_filings(read_as(spark, pdf, "filing_pdfs"), destination)
-    return datasets.read_filings(spark, destination)
+    pages = read_as(spark, html, "filing_pages") if html else None
+    pdfs = read_as(spark, pdf, "filing_pdfs") if pdf else None
+    return datasets.deliver_filings(spark, destination, pages, pdfs)
+
+
+def filings_to_board(spark: SparkSession, html: str, topic: Topic, destination: str) -> DataFrame:
+    """Parse and publish the HTML filings not yet sent, and bring the live board up to date."""
+    return chains.filings_to_board(read_as(spark, html, "filing_pages"), topic, destination)
 
 
 def export_csv(spark: SparkSession, archive: str, destination: str) -> DataFrame:
@@ -120,8 +124,8 @@ def publish_archive(spark: SparkSession, archive: str, topic: Topic) -> None:
 
 
 def publish_filings(spark: SparkSession, dataset: str, topic: Topic) -> None:
-    """Publish the reports extracted from filings."""
-    publishing.publish_by_id(datasets.read_filings(spark, dataset), "filing_id", topic)
+    """Publish the reports extracted from filings, unless they have been sent."""
+    chains.publish_filings(spark, dataset, topic)
 
 
 def publish_csv(spark: SparkSession, lines: str, topic: Topic, destination: str) -> None:
@@ -134,6 +138,13 @@ def publish_json(spark: SparkSession, files: str, topic: Topic) -> None:
     publishing.publish_json_lines(read_lines(spark, files), topic)
 
 
+def merge_topic(spark: SparkSession, topic: Topic, destination: str) -> None:
+    """Add a Kafka topic's new records, in order of arrival, to the topic DESTINATION/messages."""
+    if not isinstance(topic, KafkaTopic):
+        raise SystemExit("merge-topic needs a Kafka topic; a folder has one order already")
+    merging.merge_partitions(topic.records(spark), destination)
+
+
 def quarantine(spark: SparkSession, topic: Topic, destination: str) -> None:
     """Divide the topic's messages into accepted reports and a quarantine."""
     intake.route_messages(topic.read(spark), destination)
@@ -200,9 +211,16 @@ def train(
     """Train and test the classifier, and store it as DESTINATION/model."""
     settings = ForestSettings(trees, max_depth, seed)
     result = training.train_classifier(spark, training_table, destination, settings, scale_by_all)
-    save_model(spark, result.model, f"{destination}/model")
-    result.importances.show()
-    return result.metrics
+    return _stored_and_shown(spark, result, destination)
+
+
+def learn(
+    spark: SparkSession, universe: str, statements: str, prices: str, topic: Topic, destination: str
+) -> DataFrame:
+    """Publish reports from statements and prices, and train and store the classifier on them."""
+    sources = _fetched(spark, universe, statements, prices)
+    result = chains.learn_from_statements(*sources, topic, destination)
+    return _stored_and_shown(spark, result, destination)
 
 
 def predict(spark: SparkSession, archive: str, model: str, destination: str) -> DataFrame:
@@ -245,7 +263,7 @@ def stream(
         done = [batch.batchId for batch in running.recentProgress if batch.numInputRows]
         if interval and done and done[-1] != shown:
             shown = done[-1]
-            runner.result().show(_SHOWN_ROWS, truncate=False)
+            _show(runner.result())
     return runner.result()
 
 
@@ -253,12 +271,14 @@ COMMANDS = (
     query,
     load,
     parse_filings,
+    filings_to_board,
     export_csv,
     publish_statements,
     publish_archive,
     publish_filings,
     publish_csv,
     publish_json,
+    merge_topic,
     quarantine,
     compact,
     upsert,
@@ -267,6 +287,7 @@ COMMANDS = (
     training_set,
     statement_training_set,
     train,
+    learn,
     predict,
     stream,
 )
@@ -300,7 +321,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("keelwatch").setLevel(logging.INFO)
     result = command(build_session(f"keelwatch {command.__name__}"), **options)
     if result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        _show(result)
+
+
+def _show(result: DataFrame) -> None:
+    is_board = tuple(result.columns) == BOARD_COLUMNS
+    result.show(result.count() if is_board else _SHOWN_ROWS, truncate=False)
+
+
+def _stored_and_shown(
+    spark: SparkSession, result: training.TrainingResult, destination: str
+) -> DataFrame:
+    save_model(spark, result.model, f"{destination}/model")
+    _show(result.preview())
+    _show(result.importances)
+    return result.metrics
 
 
 def _archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,23 @@
 """Write the clean CSV dataset, from the archive or from collected filings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+from functools import reduce
 
-from keelwatch.operators.reports import current_reports
-from keelwatch.schemas import SCORING_FIELDS
-from keelwatch.session import spread
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keelwatch.operators.lookup import attach
+from keelwatch.operators.reports import current_reports, latest
+from keelwatch.schemas import COMPANY_YEAR, SCORING_AMOUNTS, SCORING_FIELDS
+from keelwatch.session import materialize, spread
+from keelwatch.sources import files
 from keelwatch.sources.csv_reports import FILINGS_CSV_SCHEMA, read_csv, write_csv
 from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.pdf_filings import extract_pdf_figures
+from keelwatch.sources.tables import replace_table
+
+HTML, PDF = SOURCES = ("html", "pdf")
 
 
 def export_archive(archive: DataFrame, destination: str) -> DataFrame:
@@ -16,17 +26,91 @@ def export_archive(archive: DataFrame, destination: str) -> DataFrame:
     return write_csv(current.select(*SCORING_FIELDS), f"{destination}/reports_csv")
 
 
+def deliver_filings(
+    spark: SparkSession,
+    destination: str,
+    pages: DataFrame | None = None,
+    pdfs: DataFrame | None = None,
+) -> DataFrame:
+    """Add filings in either format, and return the updated ``destination/clean_csv``.
+
+    It has one report per company and year. Within a format the highest id stands. Between formats
+    the filing with more amounts does, and HTML on a tie. Filings without a ticker, a year or any
+    figure are listed in ``destination/quarantine``. Deliveries may come in any order, or twice.
+    """
+    for delivery, store in ((pages, store_html_filings), (pdfs, store_pdf_filings)):
+        if delivery is not None:
+            store(delivery, destination)
+    filings = read_filings(spark, destination).withColumn("reason", _reason_to_reject())
+    rejected = filings.dropna(subset="reason")
+    replace_table(
+        rejected.select("source", "filing_id", *COMPANY_YEAR, "reason"), f"{destination}/quarantine"
+    )
+
+    usable = filings.where(F.col("reason").isNull()).drop("reason")
+    amended = latest(usable, [*COMPANY_YEAR, "source"], "filing_id", filings=F.count("*"))
+    merit = 2 * _stated_amounts() + (F.col("source") == HTML).cast("int")
+    current = latest(amended, COMPANY_YEAR, merit, filings=F.sum("filings"))
+    columns = (*COMPANY_YEAR, "source", "filing_id", "filings", *SCORING_AMOUNTS)
+    return write_csv(current.select(*columns), f"{destination}/clean_csv")
+
+
 def store_html_filings(pages: DataFrame, destination: str) -> DataFrame:
-    """Replace the HTML part of ``destination/filings_csv``, and read that part back."""
-    figures = extract_html_figures(spread(pages))
-    return write_csv(figures, f"{destination}/filings_csv/html")
+    """Add new pages' figures to ``destination/filings_csv/html``, and read all of it back."""
+    return _store_new(pages, extract_html_figures, _figures_path(destination, HTML))
+
+
+def store_pdf_filings(pdfs: DataFrame, destination: str) -> DataFrame:
+    """Add new files' figures to ``destination/filings_csv/pdf``, and read all of it back."""
+    return _store_new(pdfs, extract_pdf_figures, _figures_path(destination, PDF))
 
 
-def store_pdf_filings(filings: DataFrame, destination: str) -> DataFrame:
-    """Replace the PDF part of ``destination/filings_csv``, and read that part back."""
-    return write_csv(extract_pdf_figures(filings), f"{destination}/filings_csv/pdf")
+def stored_sources(spark: SparkSession, destination: str) -> list[DataFrame]:
+    """For each format delivered so far, the figures of its filings and its name as ``source``."""
+    paths = {source: _figures_path(destination, source) for source in SOURCES}
+    stored = [
+        read_csv(spark, path, FILINGS_CSV_SCHEMA).withColumn("source", F.lit(source))
+        for source, path in paths.items()
+        if files.exists(spark, path)
+    ]
+    if not stored:
+        raise FileNotFoundError(f"no filings are stored under {destination}")
+    return stored
 
 
 def read_filings(spark: SparkSession, destination: str) -> DataFrame:
     """The figures of all filings stored under ``destination``, whatever their format was."""
-    return read_csv(spark, f"{destination}/filings_csv/*", FILINGS_CSV_SCHEMA)
+    return reduce(DataFrame.union, stored_sources(spark, destination))
+
+
+def _figures_path(destination: str, source: str) -> str:
+    return f"{destination}/filings_csv/{source}"
+
+
+def _store_new(
+    filings: DataFrame, extract: Callable[[DataFrame], DataFrame], path: str
+) -> DataFrame:
+    """Ids are compared first, so that no stored filing is parsed again."""
+    spark = filings.sparkSession
+    if files.exists(spark, path):
+        stored = read_csv(spark, path, FILINGS_CSV_SCHEMA)
+        new_ids = materialize(filings.select("filing_id").subtract(stored.select("filing_id")))
+        if new_ids.isEmpty():
+            return stored
+        filings = attach(spread(filings), new_ids, ["filing_id"], "left_semi")
+    else:
+        filings = spread(filings)
+    write_csv(extract(filings), f"{path}/delivery-{uuid.uuid4().hex}")
+    return read_csv(spark, path, FILINGS_CSV_SCHEMA)
+
+
+def _stated_amounts() -> Column:
+    return sum(F.col(name).isNotNull().cast("int") for name in SCORING_AMOUNTS)
+
+
+def _reason_to_reject() -> Column:
+    return (
+        F.when(F.col("ticker").isNull(), "no_ticker")
+        .when(F.col("year").isNull(), "no_year")
+        .when(_stated_amounts() == 0, "no_figures")
+    )

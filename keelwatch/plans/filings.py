@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.jobs.datasets import export_archive, store_html_filings
-from keelwatch.jobs.publishing import publish_by_id, publish_delivered_csv
+from keelwatch.jobs import datasets
+from keelwatch.jobs.chains import filings_to_board
+from keelwatch.jobs.publishing import publish_delivered_csv
 from keelwatch.plans import inputs
 from keelwatch.schemas import SCORING_FIELDS
 from keelwatch.session import scratch_folder
@@ -11,12 +12,11 @@ from keelwatch.sources.csv_reports import data_lines, parse_lines, rejected_line
 from keelwatch.sources.messages import decode
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import FolderTopic, with_origin
-from keelwatch.streaming.leaderboards import LiveBoard
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive's current reports as the clean CSV dataset, and read them back."""
-    return export_archive(inputs.archive(spark, data_dir), scratch_folder(spark))
+    return datasets.export_archive(inputs.archive(spark, data_dir), scratch_folder(spark))
 
 
 def publish_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +35,24 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_html_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scoring figures of every HTML filing as CSV, and read them back."""
-    return store_html_filings(read_table(spark, data_dir, "filing_pages"), scratch_folder(spark))
+    pages = read_table(spark, data_dir, "filing_pages")
+    return datasets.store_html_filings(pages, scratch_folder(spark))
+
+
+def parse_pdf_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scoring figures of every PDF filing as CSV, and read them back."""
+    pdfs = read_table(spark, data_dir, "filing_pdfs")
+    return datasets.store_pdf_filings(pdfs, scratch_folder(spark))
+
+
+def filings_to_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One CSV dataset from HTML and PDF filings, with the current report per company and year."""
+    pages, pdfs = (read_table(spark, data_dir, name) for name in ("filing_pages", "filing_pdfs"))
+    return datasets.deliver_filings(spark, scratch_folder(spark), pages, pdfs)
 
 
 def filings_to_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: HTML filings to CSV, CSV to messages, messages to the live top five."""
     folder = scratch_folder(spark)
     topic = FolderTopic(f"{folder}/messages")
-    reports = store_html_filings(read_table(spark, data_dir, "filing_pages"), folder)
-    publish_by_id(reports, "filing_id", topic)
-    return LiveBoard(spark, f"{folder}/live").catch_up(topic)
+    return filings_to_board(read_table(spark, data_dir, "filing_pages"), topic, folder)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.analytics import quality
 from keelwatch.functions.ratios import FEATURES
 from keelwatch.jobs.boards import store_statement_board
+from keelwatch.jobs.chains import learn_from_statements
 from keelwatch.jobs.publishing import publish_statements
 from keelwatch.jobs.training import store_statement_training_set
 from keelwatch.operators import assembly
@@ -44,7 +45,8 @@ def missing_statement_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of the universe that assembly skips, or whose undated lines it ignores."""
-    return assembly.assembly_skips(inputs.companies(spark, data_dir), _sheets(spark, data_dir))
+    listed = assembly.listed_sheets(inputs.companies(spark, data_dir), _sheets(spark, data_dir))
+    return assembly.assembly_skips(listed)
 
 
 def publish_statement_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,19 @@ def statements_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statements_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learning chain: statements to messages, to a training table, to held-out predictions."""
+    folder = scratch_folder(spark)
+    topic = FolderTopic(f"{folder}/messages")
+    trained = learn_from_statements(*_sources(spark, data_dir), topic, folder)
+    identity = ["ticker", "report_date"]
+    predictions = trained.predictions.select(*identity, "prediction", "probability")
+    if not trained.metrics.first().train_rows:
+        predictions = predictions.limit(0)
+    examples = trained.split.select(*identity, "year", "label", "is_train")
+    return examples.join(predictions, identity, "left")
+
+
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembly.statement_sheets(inputs.statement_lines(spark, data_dir))
 

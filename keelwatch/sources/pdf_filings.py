@@ -1,10 +1,10 @@
 """Extract the scoring figures from PDF filings.
 
-Spark cannot unpack a PDF, so one Arrow-batched function turns each into its printed lines. From
-there the figures are found as they are in HTML filings, and no document is shuffled.
+Spark cannot unpack a PDF, so one Arrow-batched function turns each into its printed rows of cells.
+From there the figures are found as they are in HTML filings.
 
-This covers generated filings with standard 8-bit fonts, whose pages are stored in reading order,
-plain or Flate-compressed. Scans, encrypted files and embedded font encodings give null amounts.
+This covers generated filings with upright pages and standard 8-bit fonts, plain or compressed with
+Flate. Scans, cut-off or encrypted files and embedded font encodings give null amounts.
 """
 
 import re
@@ -19,19 +19,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.schemas import SCORING_AMOUNTS
-from keelwatch.sources.figures import candidate_rows, first_figures, label_of
+from keelwatch.sources.figures import candidate_rows, first_figures
 
 # The helpers below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LABELS = "|".join(map(label_of, SCORING_AMOUNTS))
-_STATED_FIGURE = rf"(?imd)^(({_LABELS}) ((?:[-($] ?)*+[\d,.]++\)?|n/a|[^\w\s]++))(?= |$)"
+_FIRST_TWO_CELLS = r"(?md)^([^\t\n]*+\t[^\t\n]*+)"
 
-# Page content is the one kind of stream whose dictionary is flat and names no type.
-_PAGE_STREAM = re.compile(
-    rb"(?s)obj\s*<<(?:[^<>/]|/(?!Type|Subtype|Length1))*>>\s*stream\r?\n(.*?)endstream"
+# Numbered objects, and the references that lead from the catalog through the pages to their content.
+_OBJECT = re.compile(
+    rb"(?s)\b(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)(?:endstream|\Z)|endobj|\Z)"
 )
+_ROOT = re.compile(rb"/Root\s+(\d+)")
+_CHILDREN = re.compile(rb"/(?:Pages|Kids|Contents)\s*(\[[\d\sR]*\]|\d+\s+\d+\s+R)")
+_REFERENCE = re.compile(rb"\b(\d+)\s+\d+\s+R")
 
 # The strings, numbers and operators of page content, after ISO 32000-1, sections 7.3 and 9.4.
 _TOKEN = re.compile(
@@ -48,29 +49,44 @@ _WORD_GAP = 200
 def extract_pdf_figures(filings: DataFrame) -> DataFrame:
     """One row per filing with its eight scoring amounts, null where ``pdf`` does not say.
 
-    An amount is the first figure on the first line that starts with its label and a figure.
+    An amount comes from the second cell of the first row whose first cell names it.
     """
-    text = F.udf(printed_text, "string", useArrow=True)("pdf")
-    label, figure = (F.regexp_extract("row", _STATED_FIGURE, group) for group in (2, 3))
-    return first_figures(candidate_rows(filings, text, _STATED_FIGURE), label, figure)
+    text, cells = F.udf(printed_text, "string", useArrow=True)("pdf"), F.split("row", "\t")
+    return first_figures(candidate_rows(filings, text, _FIRST_TWO_CELLS), cells[0], cells[1])
 
 
 def printed_text(pdf: bytes | None) -> str:
-    """The lines of all pages from top to bottom. A line is the text placed at one height."""
-    lines = []
-    for content in _PAGE_STREAM.findall(pdf or b""):
+    """The rows of all pages from top to bottom: the cells at one height, separated by tabs."""
+    rows = []
+    for content in _page_contents(pdf or b""):
         with suppress(zlib.error):
             content = zlib.decompress(content)
         pieces = sorted(_placed_text(content.decode("latin-1")), key=itemgetter(0, 1))
-        for _, line in groupby(pieces, key=itemgetter(0)):
-            lines.append(" ".join(word for *_, text in line for word in text.split()))
-    return "\n".join(lines)
+        for _, row in groupby(pieces, key=itemgetter(0)):
+            rows.append("\t".join(" ".join(text.split()) for *_, text in row))
+    return "\n".join(rows)
+
+
+def _page_contents(pdf: bytes) -> Iterator[bytes]:
+    """The streams that the pages show, in the order of the pages. Other streams are drafts."""
+    objects = {number: parts for number, *parts in _OBJECT.findall(pdf)}
+    waiting = _ROOT.findall(pdf)[-1:]
+    while waiting:
+        dictionary, stream = objects.pop(waiting.pop(), (b"", b""))
+        waiting += reversed(_REFERENCE.findall(b" ".join(_CHILDREN.findall(dictionary))))
+        if stream:
+            yield stream
+
+
+def _within(outer: tuple, width: float, height: float, x: float, y: float) -> tuple:
+    """A frame's scales and origin on the page, from those that it has in the ``outer`` frame."""
+    return outer[0] * width, outer[1] * height, outer[2] + outer[0] * x, outer[3] + outer[1] * y
 
 
 def _placed_text(content: str) -> Iterator[tuple[float, float, str]]:
     """Each piece of text that a page shows, after how far down and how far right it stands."""
-    x, y, width, height, leading = 0.0, 0.0, 1.0, 1.0, 0.0
-    numbers, text = [], ""
+    page = line = upright = (1.0, 1.0, 0.0, 0.0)
+    saved, leading, numbers, text = [], 0.0, [], ""
     for string, number, operator in _TOKEN.findall(content):
         if string:
             text += _string_text(string)
@@ -78,18 +94,25 @@ def _placed_text(content: str) -> Iterator[tuple[float, float, str]]:
             numbers.append(float(number))
             text += " " if numbers[-1] <= -_WORD_GAP else ""
         else:
-            if operator == "BT":
-                x, y, width, height = 0.0, 0.0, 1.0, 1.0
-            elif operator == "Tm" and len(numbers) == 6:
-                width, _, _, height, x, y = numbers
-            elif operator == "TL" and numbers:
-                leading = numbers[0]
-            elif operator in ("Td", "TD") and len(numbers) == 2:
-                x, y = x + numbers[0] * width, y + numbers[1] * height
-                leading = -numbers[1] if operator == "TD" else leading
-            elif operator in ("T*", "'", '"'):
-                y -= leading * height
+            match operator, numbers:
+                case "q", _:
+                    saved.append(page)
+                case "Q", _ if saved:
+                    page = saved.pop()
+                case "cm", [width, _, _, height, x, y]:
+                    page = _within(page, width, height, x, y)
+                case "BT", _:
+                    line = upright
+                case "Tm", [width, _, _, height, x, y]:
+                    line = width, height, x, y
+                case "TL", [distance]:
+                    leading = distance
+                case "Td" | "TD", [x, y]:
+                    line, leading = _within(line, 1, 1, x, y), -y if operator == "TD" else leading
+                case "T*" | "'" | '"', _:
+                    line = _within(line, 1, 1, 0, -leading)
             if operator in ("Tj", "TJ", "'", '"'):
+                *_, x, y = _within(page, *line)
                 yield round(-y, 0), x, text
             numbers, text = [], ""
 

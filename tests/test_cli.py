@@ -42,7 +42,7 @@ def test_from_the_archive_to_predictions(spark, run, tmp_path):
     run("publish-archive --archive DATA/annual_reports.parquet --topic OUT/topic")
     run("training-set --topic OUT/topic --destination OUT")
     printed = run("train --training-table OUT/training_set --destination OUT/forest --trees 3")
-    assert "debt_to_assets" in printed and "accuracy" in printed
+    assert all(word in printed for word in ("class_probabilities", "debt_to_assets", "accuracy"))
     assert "class_probabilities" in spark.read.parquet(str(tmp_path / "forest/predictions")).columns
     run("predict --archive DATA/annual_reports.parquet --model OUT/forest/model --destination OUT")
     assert spark.read.parquet(str(tmp_path / "latest_predictions")).count() > 0
@@ -64,6 +64,11 @@ def test_a_list_of_tickers_as_the_universe(spark, run, data_root, tmp_path):
     assert ("UNKNOWN", "no_statements") in spark.read.parquet(str(tmp_path / "skipped")).collect()
 
 
+def test_a_long_board_is_printed_whole(spark, run, tmp_path):
+    printed = run("leaderboard --archive DATA/annual_reports.parquet --destination OUT --top 20")
+    assert printed.count("performing") == spark.read.parquet(str(tmp_path / "board")).count() > 100
+
+
 def test_a_query_can_be_stored(spark, run, data_root, tmp_path):
     run("query year_benchmarks --data DATA --destination OUT")
     stored = spark.read.parquet(str(tmp_path / "year_benchmarks"))

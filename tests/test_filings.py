@@ -5,12 +5,22 @@ import zlib
 
 import pytest
 
-from keelwatch.jobs.datasets import read_filings, store_html_filings, store_pdf_filings
+from keelwatch.jobs.chains import filings_to_board, publish_filings
+from keelwatch.jobs.datasets import (
+    deliver_filings,
+    read_filings,
+    store_html_filings,
+    store_pdf_filings,
+)
+from keelwatch.plans.filings import parse_pdf_filings
+from keelwatch.plans.filings_sql import FILINGS_TO_LIVE_LEADERBOARD
 from keelwatch.schemas import SCORING_AMOUNTS
 from keelwatch.sources.csv_reports import CSV_SCHEMA, data_lines, parse_lines, write_csv
 from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.pdf_filings import extract_pdf_figures
-from tests.helpers import assert_same_rows, frame, input_table
+from keelwatch.sources.tables import read_table
+from keelwatch.sources.topics import FolderTopic
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table
 from tests.odd_tables import ODD_TICKERS
 
 
@@ -19,13 +29,19 @@ def row(figure, label="EBIT"):
 
 
 def pdf(*pages, compress=True):
-    """As much of a PDF as the reader looks at: one content stream per page."""
-    streams = [zlib.compress(page) if compress else page for page in pages]
-    objects = [
-        b"%d 0 obj\n<< /Length %d >>\nstream\n%s\nendstream\nendobj\n" % (number, len(data), data)
-        for number, data in enumerate(streams, start=1)
-    ]
-    return b"%PDF-1.4\n" + b"".join(objects) + b"%%EOF\n"
+    """As much of a PDF as the reader looks at. A draft comes first, and the pages last to first."""
+    kids = b" ".join(b"%d 0 R" % (10 + 2 * n) for n in range(len(pages)))
+    objects = {1: b"<< /Type /Catalog /Pages 2 0 R >>", 2: b"<< /Type /Pages /Kids [%s] >>" % kids}
+    for n, page in enumerate([*pages, b"BT (EBIT) Tj (404) Tj ET"]):
+        data = zlib.compress(page) if compress else page
+        objects[10 + 2 * n] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (11 + 2 * n)
+        objects[11 + 2 * n] = b"<< /Length %d >>\nstream\n%s\nendstream" % (len(data), data)
+    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % entry for entry in reversed(objects.items()))
+    return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+
+
+def cells(figure, label=b"EBIT"):
+    return b"BT (%s) Tj 200 0 Td (%s) Tj ET " % (label, figure)
 
 
 HTML_PAGES = {
@@ -50,20 +66,27 @@ HTML_PAGES = {
 
 PDF_FILES = {
     "side by side": (pdf(b"BT 50 700 Td (EBIT) Tj 170 0 Td (12.5) Tj 9 0 Td (9) Tj ET"), 12.5),
-    "not compressed": (pdf(b"BT (EBIT 3) Tj ET", compress=False), 3.0),
+    "not compressed": (pdf(cells(b"3"), compress=False), 3.0),
     "drawn column by column": (
         pdf(b"BT 14 TL 200 700 Td (1) Tj (2) ' ET BT 50 700 Td (Sales) Tj T* (EBIT) Tj ET"),
         2.0,
     ),
     "text matrix": (pdf(b"BT 9 0 0 9 200 70 Tm (4) Tj 9 0 0 9 50 79 Tm 0 -1 Td (EBIT) Tj ET"), 4.0),
-    "kerning": (pdf(b"BT [(EB) 20 (IT) -900 <35>] TJ ET"), 5.0),
-    "escaped loss": (pdf(rb"BT (\105BIT $ \(1,200\)) Tj ET"), -1200.0),
-    "unit on an earlier page": (pdf(b"BT ((in thousands)) Tj ET", b"BT (EBIT 6) Tj ET"), 6000.0),
-    "topmost line decides": (pdf(b"BT 50 100 Td (EBIT 1) Tj 0 500 Td (EBIT 7) Tj ET"), 7.0),
-    "prose is no row": (pdf(b"BT (EBIT rose by 3) Tj 0 -14 Td (EBIT 8) Tj ET"), 8.0),
-    "absurd position": (pdf(b"BT 0 " + b"9" * 400 + b" Td (EBIT 2) Tj 1 Tm Td <3> Tj ET"), 2.0),
-    "unbalanced strings": (pdf(b"(" * 100_000 + b" BT (EBIT 1) Tj ET"), 1.0),
-    "cut off": (pdf(b"BT (EBIT 9) Tj ET")[:50], None),
+    "nested frames": (
+        pdf(b"q 1 0 0 1 300 70 cm BT (5) Tj ET Q 2 0 0 2 0 10 cm 1 0 0 1 9 30 cm BT (EBIT) Tj ET"),
+        5.0,
+    ),
+    "flipped page": (pdf(b"1 0 0 -1 0 792 cm " + cells(b"6") + b"1 0 0 1 0 9 cm " + cells(b"1")), 6.0),
+    "kerning": (pdf(b"BT [(EB) 20 (IT)] TJ 90 0 Td [<35>] TJ ET"), 5.0),
+    "escaped loss": (pdf(cells(rb"$ \(1,200\)", rb" \105BIT")), -1200.0),
+    "unit on an earlier page": (pdf(b"BT ((in thousands)) Tj ET", cells(b"6")), 6000.0),
+    "first page decides": (pdf(cells(b"7"), cells(b"1")), 7.0),
+    "topmost row decides": (pdf(cells(b"1") + b"1 0 0 1 0 500 cm " + cells(b"7")), 7.0),
+    "prose is no row": (pdf(b"BT 0 14 Td (EBIT 3 times as high) Tj ET " + cells(b"8")), 8.0),
+    "similar label": (pdf(cells(b"1", b"EBIT margin"), cells(b"2")), 2.0),
+    "absurd position": (pdf(b"BT 0 " + b"9" * 400 + b" Td 1 Tm Td <3> Tj ET " + cells(b"2")), 2.0),
+    "unbalanced strings": (pdf(b"(" * 100_000 + b" " + cells(b"1")), 1.0),
+    "cut off": (pdf(cells(b"9"))[:-30], None),
     "no pdf": (bytes(range(256)), None),
     "missing": (None, None),
 }
@@ -88,7 +111,7 @@ def test_each_filing_gives_its_figure_once(spark, table, column, cases, extract)
 
 def test_html_and_pdf_filings_share_one_dataset(spark, tmp_path):
     pages = input_table(spark, "filing_pages", [{"filing_id": 1, "html": row("1")}])
-    pdfs = input_table(spark, "filing_pdfs", [{"filing_id": 2, "pdf": pdf(b"BT (EBIT 2) Tj ET")}])
+    pdfs = input_table(spark, "filing_pdfs", [{"filing_id": 2, "pdf": pdf(cells(b"2"))}])
     store_html_filings(pages, str(tmp_path))
     for _ in range(2):
         store_pdf_filings(pdfs, str(tmp_path))
@@ -96,6 +119,44 @@ def test_html_and_pdf_filings_share_one_dataset(spark, tmp_path):
     assert_same_rows(stored.select("filing_id", "ebit"), [(1, 1.0), (2, 2.0)])
 
 
+def test_sample_pdfs_give_figures_that_fit_together(spark, data_root):
+    found = parse_pdf_filings(spark, str(data_root / "sf0.1")).collect()
+    for name in SCORING_AMOUNTS:
+        assert sum(row[name] is not None for row in found) > 0.85 * len(found)
+    sheets = [row for row in found if row.total_assets and row.current_assets]
+    assert sum(row.current_assets <= row.total_assets for row in sheets) > 0.98 * len(sheets)
+
+
+def test_deliveries_add_up_to_one_report_per_company_and_year(spark, tmp_path):
+    two_amounts = pdf(cells(b"5"), cells(b"1", b"Market cap"))
+    pages = [(1, "A", 2020, row("1") + row("1", "Market cap")), (2, "A", 2020, row("2"))]
+    pages += [(3, "A", 2020, "error"), (4, "B", 2020, row("3")), (5, None, 2020, row("9"))]
+    pdfs = [(1, "A", 2020, pdf(cells(b"4"))), (2, "B", 2020, two_amounts), (3, "B", None, None)]
+
+    def deliver(part):
+        tables = zip(("filing_pages", "filing_pdfs"), (pages[part], pdfs[part]))
+        return deliver_filings(spark, str(tmp_path), *(input_table(spark, *t) for t in tables))
+
+    deliver(slice(1, None))
+    dataset = deliver(slice(2)).select("ticker", "source", "filing_id", "filings", "ebit", "market_cap")
+    assert_same_rows(dataset, [("A", "html", 2, 3, 2.0, None), ("B", "pdf", 2, 2, 5.0, 1.0)])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "quarantine")).select("source", "filing_id", "reason"),
+        [("html", 3, "no_figures"), ("html", 5, "no_ticker"), ("pdf", 3, "no_year")],
+    )
+
+
+def test_the_chain_can_be_resumed_after_any_step(spark, odd_dir, tmp_path):
+    pages, topic = read_table(spark, odd_dir, "filing_pages"), FolderTopic(str(tmp_path / "topic"))
+    store_html_filings(pages.where("filing_id % 2 = 0"), str(tmp_path))
+    publish_filings(spark, str(tmp_path), topic)
+    store_html_filings(pages, str(tmp_path))
+    for _ in range(2):
+        board = filings_to_board(pages, topic, str(tmp_path))
+        assert_matches_sql(board, odd_dir, FILINGS_TO_LIVE_LEADERBOARD)
+    assert topic.read(spark).count() == pages.select("filing_id").distinct().count()
+
+
 def test_csv_files_read_back_unchanged(spark, tmp_path):
     amounts = (0.1 + 0.2, 5e-324, -1.7976931348623157e308, None, 0.0, 350000000001.0)
     tickers = [*ODD_TICKERS, None, "ticker", '"', '""', "\\", "a\rb", "a\r\nb", "\t", "NaN"]

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -13,7 +14,7 @@ from keelwatch.functions.ratios import FEATURES
 from keelwatch.functions.splits import stable_split
 from keelwatch.ml import forest, validation
 from keelwatch.ml.weights import PENALTY, refit_weights, weight_examples
-from keelwatch.plans import examples, examples_sql, inputs, models
+from keelwatch.plans import examples, examples_sql, inputs, models, statements, statements_sql
 from keelwatch.plans import inputs_sql as sql
 from keelwatch.sources.topics import FolderTopic
 from keelwatch.streaming.scoring import LivePredictions
@@ -67,6 +68,19 @@ def check_training(spark, data_dir):
     assert metrics.accuracy > metrics.majority_share + 0.02
 
 
+def check_learning_chain(spark, data_dir):
+    _, expected = run_sql(
+        data_dir,
+        f"SELECT ticker, report_date, year, label FROM ({statements_sql.STATEMENTS_TO_TRAINING_SET})",
+    )
+    rows = statements.statements_to_predictions(spark, data_dir).collect()
+    assert_same_rows([row[:4] for row in rows], expected)
+    assert all((row.prediction is None) == row.is_train for row in rows)
+    tested = [row for row in rows if not row.is_train]
+    assert abs(len(tested) - len(rows) / 5) <= 2 * math.sqrt(len(rows))
+    assert fmean(row.prediction == row.label for row in tested) >= 0.62
+
+
 def check_holdout(spark, data_dir):
     _, held_out = run_sql(
         data_dir,
@@ -79,21 +93,29 @@ def check_holdout(spark, data_dir):
 
 
 def check_calibration(spark, data_dir):
-    bands = models.holdout_calibration(spark, data_dir).where("examples > 300").collect()
-    assert len(bands) > 2
-    assert all(abs(band.mean_probability - band.gain_share) < 0.1 for band in bands)
+    by_band = defaultdict(list)
+    for row in models.holdout_predictions(spark, data_dir).collect():
+        by_band[min(int(row.probability * 10), 9) / 10].append((row.probability, row.label))
+    bands = models.holdout_calibration(spark, data_dir).collect()
+    assert_same_rows(bands, [(b, len(rows), *map(fmean, zip(*rows))) for b, rows in by_band.items()])
+    full = [band for band in bands if band.examples > 300]
+    assert len(full) > 2
+    assert all(abs(band.mean_probability - band.gain_share) < 0.1 for band in full)
 
 
 def check_ranking_power(spark, data_dir):
-    _, held_out = run_sql(
-        data_dir,
-        f"""SELECT label, z_score FROM ({examples_sql.STABLE_TRAIN_TEST_SPLIT})
-        JOIN {sql.scored(sql.ARCHIVE)} USING (report_id)
-        WHERE NOT is_train AND z_score IS NOT NULL""",
-    )
-    found = {row[0]: row[1:] for row in models.holdout_ranking_power(spark, data_dir).collect()}
-    assert found["z_score"] == pytest.approx(compare_all_pairs(held_out))
-    assert found["forest"][:2] == found["z_score"][:2] and found["forest"][2] > 0.65
+    scores = dict(run_sql(data_dir, f"SELECT report_id, z_score FROM {sql.scored(sql.ARCHIVE)}")[1])
+    held_out = models.holdout_predictions(spark, data_dir).collect()
+    scored = [row for row in held_out if scores[row.report_id] is not None]
+    rated = {
+        "forest": [(row.label, row.probability) for row in held_out],
+        "forest_where_scored": [(row.label, row.probability) for row in scored],
+        "z_score": [(row.label, scores[row.report_id]) for row in scored],
+    }
+    expected = {name: compare_all_pairs(pairs) for name, pairs in rated.items()}
+    found = models.holdout_ranking_power(spark, data_dir)
+    assert_same_rows(found, [(name, *figures) for name, figures in expected.items()])
+    assert len(scored) < len(held_out) and expected["forest"][2] > 0.65
 
 
 def check_importances(spark, data_dir):
@@ -175,6 +197,7 @@ def check_random_split(spark, data_dir):
         check_holdout,
         check_calibration,
         check_ranking_power,
+        check_learning_chain,
         check_importances,
         check_zones,
         check_latest_reports,
@@ -235,7 +258,7 @@ def test_ranking_power_with_ties_extremes_and_gaps(spark):
     count, gains, area = compare_all_pairs([row[:2] for row in rows if row[1] is not None])
     assert_same_rows(
         validation.ranking_power(examples, ["rating", "constant"]),
-        [("rating", count, gains, area), ("constant", count, gains, 0.5)],
+        [("rating", count, gains, area), ("constant", 500, sum(r[0] == 1 for r in rows), 0.5)],
     )
     assert validation.ranking_power(examples.where("label = 1"), ["rating"]).first().auc is None
 
