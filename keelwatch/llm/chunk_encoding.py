@@ -200,7 +200,7 @@ def _encode(texts: Ragged, tokenizer: ByteBpe, dictionary: ChunkDictionary) -> t
 
     token_starts = np.flatnonzero(id_at >= 0)
     ids = Ragged(id_at[token_starts], np.searchsorted(token_starts, texts.bounds))
-    return ids.to_lists(), Ragged(chunks.lengths * (entries >= 0), text_bounds).sums()
+    return ids, Ragged(chunks.lengths * (entries >= 0), text_bounds).sums()
 
 
 def _repair_joins(id_at: np.ndarray, texts: Ragged, chunks: Ragged, tokenizer: ByteBpe) -> None:
