@@ -59,8 +59,8 @@ def link_quotations(messages: DataFrame, min_chars: int = MIN_PASSAGE_CHARS) ->
 
     prepare_workers(messages.sparkSession)
     rows = messages.select("conv_id", "turn", "role", valid_text().alias("text"))
-    rows = rows.withColumn("digest", F.md5(F.to_json(F.struct("role", "text"))))
-    parsed = rows.select(*_MESSAGE, passages("text").alias("passages")).dropDuplicates(_MESSAGE)
+    rows = rows.withColumn("digest", F.md5(F.to_json(F.struct("*"))))
+    parsed = rows.select(*_MESSAGE, passages("text").alias("passages")).dropDuplicates(["digest"])
     numbered = with_position(parsed, _MESSAGE, "seq")
 
     extents = numbered.groupBy("conv_id").agg(F.min("seq").alias("root"))
@@ -74,10 +74,10 @@ def link_quotations(messages: DataFrame, min_chars: int = MIN_PASSAGE_CHARS) ->
     replies = tree.select("seq", "parent").join(parents, "parent").drop("parent")
     position = F.coalesce("position", F.col("seq") - F.col("root")).alias("position")
     placed = tree.join(replies, "seq", "left").join(_reply_order(tree), "seq", "left")
-    placed = placed.select(*_MESSAGE, position, "reply_to", "linked")
+    placed = placed.select("digest", position, "reply_to", "linked")
 
     text = F.udf(without_quotes, useArrow=True)("text").alias("text")
-    joined = join_on(rows.distinct(), placed, _MESSAGE)
+    joined = rows.dropDuplicates(["digest"]).join(placed, "digest")
     return joined.select("conv_id", "position", "turn", "role", "reply_to", "linked", text)
 
 
