@@ -40,8 +40,9 @@ def test_any_block_reads_back(pattern, repeats):
 
 def test_each_order_of_context_earns_its_keep():
     skewed = RNG.integers(0, 4, 200_000)
-    decided_by_one = np.tile(RNG.permutation(256), 800)
-    decided_by_two = np.tile([n for a in range(16) for b in range(16, 32) for n in (a, b)], 400)
+    # These periods put the lanes out of step, so that each can learn from what the others have seen.
+    decided_by_one = np.tile(RNG.permutation(251), 800)
+    decided_by_two = np.tile([n for a in range(15) for b in range(15, 30) for n in (a, b)], 450)
     assert bits_per_id(skewed) < 2.5
     assert bits_per_id(decided_by_one) < 0.5
     assert bits_per_id(decided_by_two) < 0.5
