@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from keelwatch.functions.moments import MOMENTS, MOMENTS_SCHEMA
 from keelwatch.functions.scoring import z_score
@@ -10,6 +9,7 @@ from keelwatch.operators.benchmarks import BY_SECTOR, merge_moments, moment_sums
 from keelwatch.operators.lookup import attach
 from keelwatch.operators.reports import is_identified, scores, with_sector
 from keelwatch.schemas import COMPANY_YEAR, SCORING_FIELDS
+from keelwatch.session import spread
 from keelwatch.sources.messages import decode
 from keelwatch.sources.topics import Topic
 from keelwatch.streaming.job import BatchwiseJob, StreamJob
@@ -62,8 +62,8 @@ class SectorBenchmarks(BatchwiseJob):
 class DailyIntake(StreamJob):
     """Publishes ``intake``: how many messages of each day were quarantined, unscored or scored.
 
-    There is no watermark, so a message counts on its own day however late it is. Spark's state
-    is one row per day.
+    There is no watermark, so a message counts on its own day however late it is. Each batch adds
+    its counts to those published before it.
     """
 
     def __init__(self, spark: SparkSession, destination: str, progress: str | None = None):
@@ -73,10 +73,10 @@ class DailyIntake(StreamJob):
             "sent_date date, messages bigint, quarantined bigint, unscored bigint, scored bigint",
         )
 
-    def writer(self, messages: DataFrame, topic: Topic) -> DataStreamWriter:
+    def handle(self, delivery: DataFrame, number: int, topic: Topic) -> None:
         has_score = F.col("z_score").isNotNull()
         days = (
-            decode(messages, SCORING_FIELDS)
+            decode(spread(delivery, "msg_offset"), SCORING_FIELDS)
             .withColumn("z_score", z_score())
             .groupBy(F.col("sent_at").cast("date").alias("sent_date"))
             .agg(
@@ -86,14 +86,8 @@ class DailyIntake(StreamJob):
                 F.count_if(is_identified() & has_score).alias("scored"),
             )
         )
-        return days.writeStream.outputMode("complete").foreachBatch(self._publish)
+        totals = merge_moments(days.union(self.intake.read_before(number)), ["sent_date"])
+        self.intake.write(number, totals)
 
     def result(self) -> DataFrame:
         return self.intake.read_last()
-
-    def _publish(self, days: DataFrame, batch_id: int) -> None:
-        if self.intake.has(batch_id):
-            # A replayed batch still has to run, or Spark would not store its state.
-            days.write.format("noop").mode("append").save()
-        else:
-            self.intake.write(batch_id, days)
