@@ -182,7 +182,7 @@ def _group_members(vectors: DataFrame, components: DataFrame) -> DataFrame:
 
     norms = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("centre", "centre"))
     cosine = F.zeroifnull(F.nanvl(F.try_divide(dot("embedding", "centre"), norms), F.lit(0.0)))
-    centred = members.join(sums.groupBy("component_id").agg(centre), "component_id")
+    centred = attach(members, sums.groupBy("component_id").agg(centre), ["component_id"])
     return materialize(centred.withColumn("centre", cosine))
 
 
@@ -209,7 +209,7 @@ def _count_links(members: DataFrame, threshold: float, task_rows: int) -> DataFr
         F.ceil(F.count_if(in_core) / strip_rows).alias("core_strips"),
         F.ceil(F.count_if(~in_core) / strip_rows).alias("rim_strips"),
     )
-    members = members.join(sizes, "component_id")
+    members = attach(members, sizes, ["component_id"])
     within_core = members.where(in_core).select(
         "vec_id", "component_id", (F.col("core_rows") - F.col("copies")).alias("others")
     )
