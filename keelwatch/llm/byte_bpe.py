@@ -130,7 +130,7 @@ class ByteBpe:
         return Ragged(tokens.values, tokens.bounds[kept.bounds])
 
     def _merge_new(self, pre_tokens: pa.Array) -> pa.LargeBinaryArray:
-        """The packed ids of pre-tokens that are not known yet. They are kept while there is room."""
+        """The packed ids of pre-tokens not known yet, which are remembered while there is room."""
         pieces, tokenize = Ragged.from_binary(pre_tokens), self._model.tokenize
         spelled = _LETTERS[pieces.values].tobytes().decode("utf-16-le")
         ids, bounds = [], [0]

@@ -79,16 +79,19 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, dictionary))
 
     def compute(texts: Ragged) -> tuple:
-        ids, reused_bytes = _encode(texts, *shared.value)
-        decoded = [shared.value[0].decode(ids).to_binary().cast(pa.string())] if decode_again else []
-        return ids_array(ids, packed), reused_bytes, *decoded
+        own_tokenizer, own_dictionary = shared.value
+        ids, reused_bytes = _encode(texts, own_tokenizer, own_dictionary)
+        columns = [ids_array(ids, packed), reused_bytes]
+        if decode_again:
+            columns.append(own_tokenizer.decode(ids).to_binary().cast(pa.string()))
+        return tuple(columns)
 
     schema = f"token_ids {ids_type(packed)}, reused_bytes bigint"
     return with_text_results(docs, f"{schema}, decoded string" if decode_again else schema, compute)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Add, or replace, the ``text`` that the list ``token_ids`` stands for, special tokens included.
+    """Add or replace ``text``: what the list ``token_ids`` stands for, special tokens included.
 
     A null list is the empty text. Null and unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD.

@@ -61,14 +61,15 @@ def near_duplicate_vectors(
     rows = materialize(rows.withColumn("digest", digest))
 
     first = F.min(F.struct("vec_id", "label", "embedding")).alias("first")
-    distinct = rows.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("copies"))
-    distinct = distinct.select("digest", "first.*", "copies")
+    equal = rows.dropna(subset="digest").groupBy("digest")
+    distinct = equal.agg(first, F.count("*").alias("copies")).select("digest", "first.*", "copies")
     distinct = materialize(distinct.withColumn("dimensions", F.size("embedding")))
 
     largest = distinct.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, threshold, window, recall)
     ordered = with_position(_sort_keys(distinct, passes, seed), ["pass", *_SPACE, "key", "vec_id"])
-    components = connected_components(_window_links(ordered, distinct, threshold, window, task_rows))
+    links = _window_links(ordered, distinct, threshold, window, task_rows)
+    components = connected_components(links)
     linked = _count_links(_group_members(distinct, components), threshold, task_rows)
 
     classes = distinct.join(linked, "vec_id", "left").select(
@@ -149,10 +150,13 @@ def _window_links(
         roots = ids[local_roots(len(ids), *nodes[np.concatenate(pairs).T])]
         return pa.table({"vec_id": ids, "root": roots}).filter(ids != roots)
 
-    position = F.col("position")
-    stretches = F.array_distinct(F.array(*(F.floor((position - n) / task_rows) for n in (0, window))))
-    placed = ordered.drop("key").withColumn("stretch", F.explode(stretches))
-    placed = placed.where(F.col("stretch") >= 0).join(vectors.select("vec_id", "embedding"), "vec_id")
+    own, before = (F.floor((F.col("position") - back) / task_rows) for back in (0, window))
+    placed = (
+        ordered.drop("key")
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(own, before))))
+        .where(F.col("stretch") >= 0)
+        .join(vectors.select("vec_id", "embedding"), "vec_id")
+    )
     return placed.groupBy("stretch").applyInArrow(link, "vec_id bigint, root bigint")
 
 
@@ -195,7 +199,8 @@ def _count_links(members: DataFrame, threshold: float, task_rows: int) -> DataFr
 
     def count(tile: pa.Table) -> pa.Table:
         left, right, compared = tile_sides(tile)
-        units, copies = _unit_vectors(Ragged.from_lists(tile["embedding"])), tile["copies"].to_numpy()
+        units = _unit_vectors(Ragged.from_lists(tile["embedding"]))
+        copies = tile["copies"].to_numpy()
         links = (units[left] @ units[right].T >= threshold) & compared
         others = np.zeros(len(tile), np.int64)
         others[left] += links @ copies[right]
@@ -216,7 +221,8 @@ def _count_links(members: DataFrame, threshold: float, task_rows: int) -> DataFr
 
     lot, rim, core = F.xxhash64("vec_id"), F.col("rim_strips"), F.col("core_strips")
     strip = F.when(in_core, rim + F.pmod(lot, core)).otherwise(F.pmod(lot, rim))
-    tiles = with_tiles(members.withColumn("strip", strip), F.when(in_core, rim).otherwise(rim + core))
+    partners = F.when(in_core, rim).otherwise(rim + core)
+    tiles = with_tiles(members.withColumn("strip", strip), partners)
     with_rim = tiles.groupBy("component_id", *TILE).applyInArrow(
         count, "vec_id bigint, component_id bigint, others bigint"
     )

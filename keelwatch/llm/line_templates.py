@@ -49,14 +49,15 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
     Lines end at a line feed, and white space between tokens does not matter. The remaining lines
     keep their order and their exact content. Equal texts, and so repeated rows, count as one
-    document: a document with many copies is not boilerplate, and all its copies get the same result.
+    document: having many copies is not boilerplate, and all copies get the same result.
 
     Every row and column is kept, also if no line is left. Null and empty texts and blank lines
     stay as they are. Lines and texts of any length count. ``n_dropped_lines`` replaces a column of
     that name, and an empty table stays empty.
     """
     lines = _templated_lines(docs, rules)
-    recurring = attach(lines, _recurring(lines, rules).select("template"), ["template"], "left_semi")
+    templates = _recurring(lines, rules).select("template")
+    recurring = attach(lines, templates, ["template"], "left_semi")
     dropped = recurring.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
 
     keyed = set_aside(docs, "text").withColumn("digest", text_digest())

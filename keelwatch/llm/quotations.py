@@ -36,7 +36,7 @@ _MESSAGE = ["conv_id", "turn", "digest"]
 
 
 def link_quotations(messages: DataFrame, min_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
-    """Per message: ``conv_id``, ``position``, ``turn``, ``role``, ``reply_to``, ``linked``, ``text``.
+    """The messages without their quotes, with their ``position``, ``reply_to`` and ``linked``.
 
     A message replies to the earlier message of its conversation from which its outermost matching
     quote level takes the most text, the later one on a tie. Lines and sentences are matched without
@@ -87,8 +87,8 @@ def format_chats(
     """Render the rows of ``link_quotations`` as chats, in reply order.
 
     A conversation of more than ``max_messages`` goes on in further parts. Each ``conv_id`` and
-    ``part`` has its ``n_messages``, ``n_linked``, the ``turns`` in their new order, and the ``text``
-    with every message in ``template``. A null role is written as "unknown".
+    ``part`` has its ``n_messages``, ``n_linked``, the ``turns`` in their new order, and the
+    ``text`` with every message in ``template``. A null role is written as "unknown".
     """
     framed = F.format_string(template, F.coalesce("role", F.lit("unknown")), "text")
     part = F.floor(F.col("position") / max_messages).alias("part")
@@ -201,7 +201,7 @@ def _jump(steps: DataFrame) -> DataFrame:
 
 
 def _walk(nodes: DataFrame) -> DataFrame:
-    """Step ``2 seq`` enters a message and step ``2 seq + 1`` leaves it, each with its ``before``."""
+    """Step ``2 seq`` enters a message and ``2 seq + 1`` leaves it. Each has its ``before``."""
     children = with_position(nodes.select("parent", "seq").dropna(), ["parent", "seq"], "rank")
     elder = children.select("parent", F.col("rank") + 1, "seq").toDF("parent", "rank", "elder")
     elder = children.join(elder, ["parent", "rank"]).select("seq", "elder")

@@ -14,7 +14,8 @@ def with_tiles(rows: DataFrame, partners: Column) -> DataFrame:
     A group's rows are dealt into strips, and a tile is a pair of strips. Two rows thus meet in
     exactly one tile, and no task holds more than two strips however large the group is.
     """
-    met = rows.where(partners > 0).withColumn("_other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    others = F.explode(F.sequence(F.lit(0), partners - 1))
+    met = rows.where(partners > 0).withColumn("_other", others)
     ends = F.least("strip", "_other"), F.greatest("strip", "_other")
     return met.withColumns(dict(zip(TILE, ends))).drop("_other")
 

@@ -112,7 +112,7 @@ def odd_corpus():
         "documents": docs,
         "benchmark": [(7, item), (8, None)],
         "labels": [(n, None, int(n >= 120)) for n in range(180)] + [(180, 1, None)],
-        "embeddings": [(n, vector, 1) for n, vector in enumerate(vectors)] + [(9, [1.0, 0.0], None)],
+        "embeddings": [(n, v, 1) for n, v in enumerate(vectors)] + [(9, [1.0, 0.0], None)],
         "conversations": [
             (1, 0, "user", "Which way is the station?"),
             (1, 1, None, None),

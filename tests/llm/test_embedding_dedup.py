@@ -50,7 +50,7 @@ def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0, 0.0], 1)]
-    rows += [(30, [1.0, 1.0], 1), (30, [1.0, 1.0], 1), (31, [1e-30, 1e-30], 1), (None, [1.0, 1.0], 1)]
+    rows += [(30, [1.0, 1.0], 1)] * 2 + [(31, [1e-30, 1e-30], 1), (None, [1.0, 1.0], 1)]
     alone = [(n, 0, n, True) for n in [*range(12), 20, 21, 22]]
     found = near_duplicate_vectors(frame(spark, SCHEMA, rows))
     assert_same_rows(found, [*alone, (30, 1, 30, True), (31, 1, 30, False)])

@@ -27,7 +27,7 @@ TINY_TASKS = Blocking(column_rows=3, strip_cells=600, strip_rows=6)
 
 
 def varied_texts():
-    """A crowd of near copies, a chain, pairs around the threshold, shared passages and odd texts."""
+    """A crowd of near copies, a chain, pairs near the threshold, shared passages and odd texts."""
     texts = [edited(prose("crowd", 120), n, n % 4) for n in range(40)]
     chained = prose("chain", 200)
     for n in range(12):
@@ -51,7 +51,7 @@ def test_groups_and_links_equal_brute_force(
         texts = varied_texts()
         links = similar_by_brute_force(texts, length, threshold)
         component, degree = smallest_reachable(texts, links), Counter(chain(*links))
-        expected = [(n, len(shingle_set(t, length)), component[n], degree[n]) for n, t in texts.items()]
+        expected = [(n, len(shingle_set(texts[n], length)), component[n], degree[n]) for n in texts]
         docs = documents(cramped if blocking == TINY_TASKS else spark, texts.items(), "set_id")
         assert_same_rows(similarity_groups(docs, length, threshold, blocking), expected)
 
@@ -68,9 +68,9 @@ def test_pairs_are_listed_once_between_representatives(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (5, text), (6, edited(text, 0, 1)), (6, other), (None, text), (8, None), (9, "")]
-    kept = drop_near_duplicates(documents(spark, rows, "row", "text_hash"))
     expected = [(5, text), (6, other), (None, text), (8, None), (9, "")]
+    rows = [*expected, (5, text), (6, edited(text, 0, 1))]
+    kept = drop_near_duplicates(documents(spark, rows, "row", "text_hash"))
     assert_same_rows(kept, [(*row, "mine", "mine") for row in expected])
 
 
@@ -78,7 +78,8 @@ def test_one_document_of_each_group_stays(spark):
 def test_the_product_counts_sparse_and_dense_columns_alike(universe):
     rng = np.random.default_rng(universe)
     sets = [np.unique(rng.integers(0, universe, rng.integers(0, 3000))) for _ in range(70)]
-    left, right = (Ragged.from_lengths(np.concatenate(s), [*map(len, s)]) for s in (sets[:40], sets))
+    right = Ragged.from_lengths(np.concatenate(sets), [*map(len, sets)])
+    left = right.take(np.arange(40))
     expected = [[len(np.intersect1d(a, b, assume_unique=True)) for b in sets] for a in sets[:40]]
     assert overlap_counts(left, right).tolist() == expected
 

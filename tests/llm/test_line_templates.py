@@ -10,7 +10,8 @@ THREE = TemplateRules(min_documents=3)
 
 def posts():
     return [
-        f"Posted by {name} on {n} May at 10:{n}\n{prose(n, 30)}\n\nPosted by {prose(name, 6)}\n{FOOTER}"
+        f"Posted by {name} on {n} May at 10:{n}\n{prose(n, 30)}\n\n"
+        f"Posted by {prose(name, 6)}\n{FOOTER}"
         for n, name in enumerate(NAMES)
     ]
 
@@ -25,8 +26,8 @@ def test_only_recurring_templates_are_dropped(either):
     spaced = "\t" + FOOTER.replace(" ", "  ") + "\r"
     long = "\n".join([prose("long", 20_000), *[FOOTER] * 5000])
     untouched = [*ODD_TEXTS, *[prose("copied", 20)] * 30, *(f"{n} {n}.5" for n in range(20))]
-    docs = documents(either, [*posts(), spaced, long, *untouched], "n_dropped_lines", "row", "lines")
-    cleaned = drop_template_lines(docs)
+    texts = [*posts(), spaced, long, *untouched]
+    cleaned = drop_template_lines(documents(either, texts, "n_dropped_lines", "digest", "lines"))
 
     kept = [("\n".join(post.split("\n")[1:-1]), 2) for post in posts()]
     kept += [("", 1), (prose("long", 20_000), 5000), *((text, 0) for text in untouched)]

@@ -17,7 +17,7 @@ def shards(spark, *layouts):
 
 def test_shares_follow_the_weights(spark):
     counts = Counter(shard for (shard,) in shards(spark, [1, 2, 0, 5]))
-    assert [counts[n] / 20_000 for n in range(4)] == pytest.approx([1 / 8, 2 / 8, 0, 5 / 8], abs=0.01)
+    assert [counts[n] for n in range(4)] == pytest.approx([2500, 5000, 0, 12_500], abs=200)
 
 
 def test_only_the_records_of_a_new_or_retired_shard_move(spark):
@@ -45,7 +45,8 @@ def test_slots_depend_on_no_partitioning_and_need_no_python(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", 3)
     assigned = assign_shards(documents(spark, texts), [1] * 4)
-    assert_same_rows(assigned, assign_shards(documents(other, texts).coalesce(1), [1] * 4).collect())
+    elsewhere = assign_shards(documents(other, texts).coalesce(1), [1] * 4)
+    assert_same_rows(assigned, elsewhere.collect())
     assert "Python" not in final_plan(assigned)
 
 

@@ -40,7 +40,7 @@ def test_any_block_reads_back(pattern, repeats):
 
 def test_each_order_of_context_earns_its_keep():
     skewed = RNG.integers(0, 4, 200_000)
-    # These periods put the lanes out of step, so that each can learn from what the others have seen.
+    # These periods put the lanes out of step, so each can learn from what the others have seen.
     decided_by_one = np.tile(RNG.permutation(251), 800)
     decided_by_two = np.tile([n for a in range(15) for b in range(15, 30) for n in (a, b)], 450)
     assert bits_per_id(skewed) < 2.5
@@ -65,10 +65,11 @@ def test_documents_read_back_in_order_across_blocks_and_files(spark, tokenizer,
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(50 - n, prose(n, 3 * n)) for n in range(60)] + [(None, "no id"), (70, prose(0, 9000))]
     rows += [*enumerate(ODD_TEXTS, start=60)] * 2
-    write_token_files(documents(session, rows, "origin"), str(tmp_path), tokenizer, 2, block_ids=900)
+    docs = documents(session, rows, "origin")
+    write_token_files(docs, str(tmp_path), tokenizer, 2, block_ids=900)
     assert len(list(tmp_path.glob("blocks/*.parquet"))) > 1
 
-    stored, start = sorted(read_token_files(session, str(tmp_path)).collect(), key=lambda r: r[1]), 0
+    stored, start = read_token_files(session, str(tmp_path)).orderBy("start").collect(), 0
     ordered = sorted(rows, key=lambda row: -99 if row[0] is None else row[0])
     for found, (doc_id, text) in zip(stored, ordered, strict=True):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]

@@ -41,7 +41,7 @@ def test_any_batch_is_encoded_as_the_library_encodes_each_text(tokenizer, librar
 
 def test_counts_equal_the_library(spark, tokenizer, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "The cat sat on the mat", prose(0, 20_000), "x" * 50_000]
-    counted = count_tokens(documents(spark, texts, "n_tokens"), tokenizer).orderBy("doc_id").collect()
+    counted = sorted(count_tokens(documents(spark, texts, "n_tokens"), tokenizer).collect())
     assert [row.n_tokens for row in counted] == [len(ids_of(library, text)) for text in texts]
     assert counted[12].n_whole == 6
 

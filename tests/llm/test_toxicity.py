@@ -18,8 +18,9 @@ def tables(spark, folder):
 
 
 def test_sentences_combine_by_noisy_or(spark):
-    texts = ["Fine. So RUDE, rude!", "Rude. Rude\nrude", "é “Vilest” x.y", prose(0, 50_000), *ODD_TEXTS]
-    rows = score_toxicity(documents(spark, texts, "score"), EVEN_ODDS, 0.4).orderBy("doc_id").collect()
+    texts = ["Fine. So RUDE, rude!", "Rude. Rude\nrude", "é “Vilest” x.y", prose(0, 50_000)]
+    docs = documents(spark, [*texts, *ODD_TEXTS], "score")
+    rows = sorted(score_toxicity(docs, EVEN_ODDS, offending_from=0.4).collect())
     assert [row.score for row in rows] == pytest.approx([0.5, 0.875, 1] + [0] * 7)
     quoted = [row.text[found.start : found.end] for row in rows for found in row.offending]
     assert quoted == ["So RUDE, rude", "Rude", "Rude", "rude", "é “Vilest” x.y"]
@@ -56,7 +57,8 @@ def test_held_out_labels_have_no_influence(spark, odd_corpus_dir, tmp_path):
     held_out = {row.doc_id for row in scores if row.held_out}
     corpus = odd_corpus()
     corpus["labels"] = [(n, q, 1 if n in held_out else toxic) for n, q, toxic in corpus["labels"]]
-    assert_same_rows(toxicity_scores(spark, write_corpus(tmp_path, **corpus)).drop("offending"), scores)
+    relabelled = toxicity_scores(spark, write_corpus(tmp_path, **corpus))
+    assert_same_rows(relabelled.drop("offending"), scores)
 
 
 @pytest.mark.parametrize("labels", [[(0, 1), (1, 1)], [(0, 1), (3, 0), (4, None), (None, 1)]])
