@@ -25,7 +25,7 @@ _BLOCK_BITS = 16
 def merge_partitions(records: DataFrame, destination: str) -> DataFrame:
     """Append new records to the topic ``destination/messages``, and return all that it holds.
 
-    ``records`` have ``partition``, ``offset``, ``timestamp`` and ``value``, and may have ``origin``.
+    ``records`` have ``partition``, ``offset``, ``timestamp``, ``value`` and perhaps ``origin``.
     The messages keep the first two, and ``msg_offset`` numbers them from 1 without gaps. A later
     run adds what lies beyond each partition's last merged offset, after all earlier messages.
     """

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FIRST_TWO_CELLS = r"(?md)^([^\t\n]*+\t[^\t\n]*+)"
 
-# Numbered objects, and the references that lead from the catalog through the pages to their content.
+# Numbered objects, and the references from the catalog through the pages to their content.
 _OBJECT = re.compile(
     rb"(?s)\b(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)(?:endstream|\Z)|endobj|\Z)"
 )

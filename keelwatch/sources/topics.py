@@ -172,8 +172,8 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed on to it.
 
-    Offsets of different partitions say nothing about which message came first. A topic with several
-    partitions is therefore read only if it is declared ``keyed`` by company and year, as ``publish``
+    Offsets of different partitions say nothing about which message came first. A topic with
+    several is therefore read only if it is declared ``keyed`` by company and year, as ``publish``
     keys it. Any other is refused: pass its ``records`` to ``merge_partitions`` first.
 
     Publishing keeps the order of a report's versions, unless ``ordered`` is turned off.
@@ -192,7 +192,7 @@ class KafkaTopic:
         return from_kafka_records(self._load(spark, spark.read, EARLIEST), self.keyed)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """All messages with their ``partition``, ``offset`` and ``timestamp`` instead of an order."""
+        """All messages, with ``partition``, ``offset`` and ``timestamp`` instead of an order."""
         return _unpacked(self._load(spark, spark.read, EARLIEST))
 
     def stream(self, spark: SparkSession, start_at: str, checkpoint: str) -> DataFrame:
@@ -240,7 +240,8 @@ def open_topic(location: str) -> Topic:
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, got {address!r}")
     given = dict(parse_qsl(options))
-    flags = {flag: given.pop(flag).lower() == "true" for flag in given.keys() & {"keyed", "ordered"}}
+    own = given.keys() & {"keyed", "ordered"}
+    flags = {flag: given.pop(flag).lower() == "true" for flag in own}
     return KafkaTopic(servers, name, given, **flags)
 
 

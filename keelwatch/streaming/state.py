@@ -59,10 +59,10 @@ class CompanyYearState:
         """
         versions = self._versions(batch_id - 1)
         if batch_id or self._bases.has(SEED):
-            wanted = with_bucket(arrivals.select(*COMPANY_YEAR))
+            wanted = with_bucket(arrivals.select(*COMPANY_YEAR)).distinct()
             for name in ("year", "bucket"):
                 versions = versions.where(pruning_filter(wanted, name))
-            versions = attach(versions, wanted.distinct(), wanted.columns, "left_semi", skewed=False)
+            versions = attach(versions, wanted, wanted.columns, "left_semi", skewed=False)
         return _newest(versions).drop("as_of", "bucket")
 
     def with_previous(self, batch_id: int, arrivals: DataFrame, values: Sequence[str]) -> DataFrame:

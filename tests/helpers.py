@@ -60,11 +60,9 @@ def sql_for(name):
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                source = path if path.is_file() else path / "*.parquet"
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{source}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path if path.is_file() else path / "*.parquet"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -47,9 +47,8 @@ def test_book_value_scores(spark):
 
 def test_zones_under_falling_market_values(spark):
     # The scores are 1.71 + 1.5, 1.21 + 0.9, 0.71 + 0.9 and none, and the second term falls.
-    reports = archive(
-        spark, {"market_cap": 125.0}, {"total_revenue": 50.0}, {"total_revenue": 0.0}, {"ebit": None}
-    )
+    changes = {"market_cap": 125.0}, {"total_revenue": 50.0}, {"total_revenue": 0.0}, {"ebit": None}
+    reports = archive(spark, *changes)
     expected = [(2020, 10, 3, 0, 1, 1), (2020, 25, 3, 1, 1, 1), (2020, 50, 3, 2, 1, 2)]
     assert_same_rows(stress_test(reports, "report_id"), expected)
 
@@ -76,7 +75,8 @@ def test_each_contradiction_is_named(spark):
 def test_a_restated_company_holds_one_place(spark, tmp_path):
     reports = archive(spark, scoring(9.0), {**scoring(1.0), "ticker": "T0"}, scoring(2.0))
     board = store_archive_board(reports, str(tmp_path), current_only=True)
-    assert_same_rows(board.select("rank", "ticker", "yearly_avg_z"), [(1, "T2", 1.5), (2, "T0", 1.5)])
+    places = board.select("rank", "ticker", "yearly_avg_z")
+    assert_same_rows(places, [(1, "T2", 1.5), (2, "T0", 1.5)])
 
 
 def test_sides_of_a_split_are_counted(spark):
@@ -86,7 +86,8 @@ def test_sides_of_a_split_are_counted(spark):
 
 def test_skipped_companies_and_statements(spark):
     day = date(2020, 12, 31)
-    lines = [("A", day, "income"), ("A", None, "balance_sheet"), ("B", day, "income"), ("X", None, "")]
+    lines = [("A", day, "income"), ("A", None, "balance_sheet"), ("B", day, "income")]
+    lines += [("UNLISTED", None, "income")]
     cells = [(*line, "EBIT", 1.0, datetime(2025, 1, 1)) for line in lines]
     sheets = assembly.statement_sheets(input_table(spark, "statement_lines", cells))
     listed = assembly.listed_sheets(frame(spark, "ticker string", ["A", "B", "C"]), sheets)
@@ -105,5 +106,9 @@ def test_daily_scores_follow_the_price_from_the_last_report(spark):
     found = daily_scores(reports, input_table(spark, "daily_prices", prices)).collect()
     assert_same_rows(
         [(row.price_date.day, row.year, *row[4:]) for row in found],
-        [(2, 2020, 75.0, 2.61, GREY), (3, 2020, 150.0, 3.51, SAFE), (5, 2021, None, None, DISTRESS)],
+        [
+            (2, 2020, 75.0, 2.61, GREY),
+            (3, 2020, 150.0, 3.51, SAFE),
+            (5, 2021, None, None, DISTRESS),
+        ],
     )

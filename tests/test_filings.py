@@ -76,7 +76,10 @@ PDF_FILES = {
         pdf(b"q 1 0 0 1 300 70 cm BT (5) Tj ET Q 2 0 0 2 0 10 cm 1 0 0 1 9 30 cm BT (EBIT) Tj ET"),
         5.0,
     ),
-    "flipped page": (pdf(b"1 0 0 -1 0 792 cm " + cells(b"6") + b"1 0 0 1 0 9 cm " + cells(b"1")), 6.0),
+    "flipped page": (
+        pdf(b"1 0 0 -1 0 792 cm " + cells(b"6") + b"1 0 0 1 0 9 cm " + cells(b"1")),
+        6.0,
+    ),
     "kerning": (pdf(b"BT [(EB) 20 (IT)] TJ 90 0 Td [<35>] TJ ET"), 5.0),
     "escaped loss": (pdf(cells(rb"$ \(1,200\)", rb" \105BIT")), -1200.0),
     "unit on an earlier page": (pdf(b"BT ((in thousands)) Tj ET", cells(b"6")), 6000.0),
@@ -138,7 +141,8 @@ def test_deliveries_add_up_to_one_report_per_company_and_year(spark, tmp_path):
         return deliver_filings(spark, str(tmp_path), *(input_table(spark, *t) for t in tables))
 
     deliver(slice(1, None))
-    dataset = deliver(slice(2)).select("ticker", "source", "filing_id", "filings", "ebit", "market_cap")
+    shown = "ticker", "source", "filing_id", "filings", "ebit", "market_cap"
+    dataset = deliver(slice(2)).select(*shown)
     assert_same_rows(dataset, [("A", "html", 2, 3, 2.0, None), ("B", "pdf", 2, 2, 5.0, 1.0)])
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "quarantine")).select("source", "filing_id", "reason"),

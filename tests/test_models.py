@@ -69,10 +69,8 @@ def check_training(spark, data_dir):
 
 
 def check_learning_chain(spark, data_dir):
-    _, expected = run_sql(
-        data_dir,
-        f"SELECT ticker, report_date, year, label FROM ({statements_sql.STATEMENTS_TO_TRAINING_SET})",
-    )
+    stated = statements_sql.STATEMENTS_TO_TRAINING_SET
+    _, expected = run_sql(data_dir, f"SELECT ticker, report_date, year, label FROM ({stated})")
     rows = statements.statements_to_predictions(spark, data_dir).collect()
     assert_same_rows([row[:4] for row in rows], expected)
     assert all((row.prediction is None) == row.is_train for row in rows)
@@ -97,7 +95,8 @@ def check_calibration(spark, data_dir):
     for row in models.holdout_predictions(spark, data_dir).collect():
         by_band[min(int(row.probability * 10), 9) / 10].append((row.probability, row.label))
     bands = models.holdout_calibration(spark, data_dir).collect()
-    assert_same_rows(bands, [(b, len(rows), *map(fmean, zip(*rows))) for b, rows in by_band.items()])
+    expected = [(band, len(rows), *map(fmean, zip(*rows))) for band, rows in by_band.items()]
+    assert_same_rows(bands, expected)
     full = [band for band in bands if band.examples > 300]
     assert len(full) > 2
     assert all(abs(band.mean_probability - band.gain_share) < 0.1 for band in full)

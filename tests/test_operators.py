@@ -143,7 +143,8 @@ def test_sigma_clipping_is_exact_whatever_a_task_may_hold(spark, group_rows):
     large = [(2, 1e10, 30), (2, 1e10 + 0.01, 30), (2, 1e10 + 5, 1)]
     absurd = [(3, 2.0, 50), (3, 1e300, 1), (3, -1e100, 1), (3, None, 4)]
     session = session_with(spark, {GROUP_ROWS: str(group_rows)})
-    counts = frame(session, "year int, z_score double, reports bigint", on_the_limit + large + absurd)
+    rows = on_the_limit + large + absurd
+    counts = frame(session, "year int, z_score double, reports bigint", rows)
     assert sorted(clipped_benchmarks(counts).drop("mean_z", "stddev_z").collect()) == [
         (1, 2_125_513, 2_125_513, 0, 1.69, 4.31),
         (2, 61, 60, 1, 1e10, 1e10 + 0.01),

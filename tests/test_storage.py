@@ -98,7 +98,8 @@ def test_publishing_again_sends_only_what_has_changed(spark, tmp_path):
     topic = topics.FolderTopic(str(tmp_path / "topic"))
     for ebit in (1.0, 1.0, 2.0, 1.0):
         rows = [(1, "A", 2020, 5.0), (2, "B", 2020, ebit)]
-        publish_by_id(frame(spark, "id int, ticker string, year int, ebit double", rows), "id", topic)
+        reports = frame(spark, "id int, ticker string, year int, ebit double", rows)
+        publish_by_id(reports, "id", topic)
     sent = decode(topic.read(spark)).orderBy("msg_offset").collect()
     assert [row.ebit for row in sent] == [5.0, 1.0, 2.0, 1.0]
 

@@ -243,7 +243,8 @@ def test_a_batch_size_keeps_the_order_of_interleaved_files(
     def check(result):
         folder = tmp_path_factory.mktemp(result)
         topic = FolderTopic(str(folder / "topic"))
-        publish_by_id(read_table(spark, odd_dir, "annual_reports").repartition(4), "report_id", topic)
+        reports = read_table(spark, odd_dir, "annual_reports")
+        publish_by_id(reports.repartition(4), "report_id", topic)
         topic.read(spark).write.parquet(str(folder / "report_messages.parquet"))
         job = JOBS[result][0](spark, str(folder / "out"))
         job.catch_up(topic.in_batches_of(2))
@@ -304,7 +305,8 @@ def test_a_batch_that_crashed_before_its_commit_is_not_seen_downstream(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(files, "rename", crash_on_reveal)
         upstream.catch_up(feed.send_scores(0, {"A": 1.0, "B": 2.0}))
-    assert list(passed.rglob("*.parquet")) and downstream.catch_up(FolderTopic(str(passed))).isEmpty()
+    assert list(passed.rglob("*.parquet"))
+    assert downstream.catch_up(FolderTopic(str(passed))).isEmpty()
     upstream.catch_up(feed.topic)
     scores = downstream.catch_up(FolderTopic(str(passed)))
     assert_same_rows(scores.select("msg_offset"), [(0,), (1,)])
