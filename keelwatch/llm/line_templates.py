@@ -22,6 +22,7 @@ WILDCARD = "<*>"
 _WHITE_SPACE = r"[ \t\x0B\f\r]+"
 _IRREGULAR_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_SKETCH_WORDS = 16
 
 
 class TemplateRules(NamedTuple):
@@ -31,17 +32,21 @@ class TemplateRules(NamedTuple):
     leading tokens. A token is constant if ``min_documents`` lines, and ``constant_share`` of all
     lines of its leaf, have it there. A line is generalised only if ``similarity`` of its tokens are
     constant. Otherwise it is its own template, so prose is dropped only if it repeats exactly.
+
+    Every line of a text with many near copies recurs too. With ``spare_copies_from``, a template
+    stays if its documents share that part of their words, so that they can be deduplicated whole.
     """
 
     min_documents: int = 10
     depth: int = 2
     constant_share: float = 0.25
     similarity: float = 0.6
+    spare_copies_from: float | None = None
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """What ``drop_template_lines`` drops: each ``template``, and in how many texts it occurs."""
-    return _recurring(_templated_lines(docs, rules), rules)
+    return _recurring(docs, _templated_lines(docs, rules), rules)
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -56,7 +61,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     that name, and an empty table stays empty.
     """
     lines = _templated_lines(docs, rules)
-    templates = _recurring(lines, rules).select("template")
+    templates = _recurring(docs, lines, rules).select("template")
     recurring = attach(lines, templates, ["template"], "left_semi")
     dropped = recurring.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
 
@@ -70,9 +75,32 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     return restored(marked, docs, text=text, n_dropped_lines=F.zeroifnull(F.array_size("dropped")))
 
 
-def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    counted = lines.groupBy("template").agg(F.count_distinct("digest").alias("n_documents"))
-    return counted.where(F.col("n_documents") >= rules.min_documents)
+def _recurring(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    holders = lines.select("template", "digest").distinct()
+    counted = holders.groupBy("template").agg(F.count("*").alias("n_documents"))
+    recurring = counted.where(F.col("n_documents") >= rules.min_documents)
+    if rules.spare_copies_from is None:
+        return recurring
+    copied = _shared_vocabulary(docs, holders).where(F.col("shared") >= rules.spare_copies_from)
+    return recurring.join(copied, F.xxhash64("template") == F.col("template_id"), "left_anti")
+
+
+def _shared_vocabulary(docs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Per ``template_id``: the part of their words that two of its documents have ``shared``.
+
+    It is estimated from each text's smallest word hashes, by counting and without forming pairs.
+    """
+    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    hashes = F.array_distinct(F.transform(words, lambda word: F.hash(word)))
+    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_WORDS).alias("sketch")
+    sketches = docs.select(text_digest().alias("digest"), sketch).distinct()
+    sampled = holders.select(F.xxhash64("template").alias("template_id"), "digest")
+    sampled = sampled.join(sketches, "digest").select("template_id", F.posexplode("sketch"))
+
+    texts = F.count_if(F.col("pos") == 0).alias("texts")
+    per_word = sampled.groupBy("template_id", "col").agg(F.sum(F.lit(1.0)).alias("n"), texts)
+    shared = F.try_divide(F.sum(F.expr("n * (n - 1)")), F.sum("n") * (F.sum("texts") - 1))
+    return per_word.groupBy("template_id").agg(shared.alias("shared"))
 
 
 def _templated_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:

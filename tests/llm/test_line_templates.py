@@ -2,7 +2,7 @@
 
 from keelwatch.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.helpers import assert_same_rows, final_plan
-from tests.llm.corpus import FOOTER, ODD_TEXTS, documents, prose
+from tests.llm.corpus import FOOTER, ODD_TEXTS, documents, edited, prose
 
 NAMES = "ann bob cem dia eli fay gus hal ivy jon kim lee".split()
 THREE = TemplateRules(min_documents=3)
@@ -41,6 +41,14 @@ def test_a_line_must_recur_across_different_texts(spark):
     assert_same_rows(cleaned, [(None, "a\ntwice"), (None, "b\ntwice\ntwice"), (1, "c")] * 2)
 
 
+def test_near_copies_can_be_spared_and_still_lose_their_boilerplate(spark):
+    copies = [f"{prose('opening', 60)}\n{edited(prose('rest', 90), n, 2)}" for n in range(12)]
+    texts = [*copies, *(prose(n, 100) for n in range(12))]
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in texts])
+    cleaned = drop_template_lines(docs, TemplateRules(spare_copies_from=0.8))
+    assert_same_rows(cleaned, [(n, text, 1) for n, text in enumerate(texts)])
+
+
 def test_an_exact_repeat_is_found_in_a_leaf_crowded_with_prose(spark):
     texts = [f"It was {prose(n, 6)}" for n in range(200)]
     texts += [f"It was first published in our magazine, friends.\n{name}" for name in NAMES[:3]]
