@@ -16,7 +16,7 @@ from keelwatch.llm.byte_bpe import ByteBpe
 from keelwatch.llm.chunk_encoding import encode_documents
 from keelwatch.llm.decontamination import drop_contaminated
 from keelwatch.llm.jaccard import drop_near_duplicates
-from keelwatch.llm.line_templates import drop_template_lines
+from keelwatch.llm.line_templates import TemplateRules, drop_template_lines
 from keelwatch.llm.queries import fitted_toxicity
 from keelwatch.llm.tables import read_corpus
 from keelwatch.llm.toxicity import drop_toxic
@@ -35,10 +35,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines whose template ten or more different texts share, and update ``n_chars``.
 
-    A document that held nothing but such lines goes. Texts that were null or blank to begin with
-    stay, and so do repeated rows, which count as one text.
+    Lines that recur only because their documents are near copies stay, so that the next stage can
+    keep one whole copy. A document that held nothing but boilerplate goes. Texts that were null or
+    blank to begin with stay, and so do repeated rows, which count as one text.
     """
-    cleaned = drop_template_lines(set_aside(docs, "text", "n_chars"))
+    rules = TemplateRules(spare_copies_from=0.8)
+    cleaned = drop_template_lines(set_aside(docs, "text", "n_chars"), rules)
     untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
