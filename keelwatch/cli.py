@@ -18,6 +18,7 @@ from keelwatch.operators.ranking import BOARD_COLUMNS, BOARD_SIZE
 from keelwatch.plans.catalog import QUERIES
 from keelwatch.session import build_session
 from keelwatch.sources.deliveries import FILE_READERS, read_lines
+from keelwatch.sources.numbered import superseded_folders
 from keelwatch.sources.tables import literal_table, read_as, replace_table, table_path
 from keelwatch.sources.topics import EARLIEST, LATEST, KafkaTopic, Topic, open_topic
 from keelwatch.streaming.alerts import ArrivalAnomalies, BoardEntries, ZoneChanges
@@ -267,6 +268,12 @@ def stream(
     return runner.result()
 
 
+def superseded(spark: SparkSession, destination: str) -> None:
+    """Print the folders under a destination that no job needs any more. Nothing is deleted."""
+    for folder in superseded_folders(spark, destination):
+        print(folder)
+
+
 COMMANDS = (
     query,
     load,
@@ -290,6 +297,7 @@ COMMANDS = (
     learn,
     predict,
     stream,
+    superseded,
 )
 
 

@@ -1,6 +1,7 @@
 """Parquet tables written in numbered parts, so that a repeated write changes nothing."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ SEED = -1
 # Whatever the cluster's defaults are, a part has a marker.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_KEEP_MARKER = "_KEEP-"
+_TABLE_DEPTH = 4
+
 
 class NumberedTable:
     """Parts under ``path/batch=<number>``, each of which counts once it is completely written.
@@ -57,6 +61,7 @@ class NumberedTable:
             with files.revealed(self.spark, self._folder(number)) as hidden:
                 writer.options(**_WRITE_OPTIONS).parquet(hidden)
             if self.keep:
+                files.touch(self.spark, f"{self.path}/{_KEEP_MARKER}{self.keep}")
                 self._own.record(self._folder(number))
                 self._own.keep_newest(self.keep)
         return self.read([number])
@@ -79,15 +84,22 @@ class NumberedTable:
 
     def read_last_by_partition(self) -> DataFrame:
         """Each partition as the newest complete part that has it left it."""
-        (column,) = self.partition_by
-        complete = set(self.numbers())
-        versions = []
-        for folder in files.matching(self.spark, f"{self._folder('*')}/{column}=*"):
+        return self._scan([folders[-1] for folders in self._partition_versions()])
+
+    def superseded(self) -> list[str]:
+        """The older snapshots, or older versions of partitions, that nothing reads any more."""
+        if self.keep:
+            return [self._folder(number) for number in self.numbers()[: -self.keep]]
+        return [folder for folders in self._partition_versions() for folder in folders[:-1]]
+
+    def _partition_versions(self) -> list[list[str]]:
+        """For each partition, its folders in the complete parts, oldest first."""
+        complete, versions = set(self.numbers()), defaultdict(dict)
+        for folder in files.matching(self.spark, f"{self._folder('*')}/*=*"):
             number, partition = re.search(r"(-?\d+)/([^/]+)$", folder).groups()
             if int(number) in complete:
-                versions.append((int(number), partition, folder))
-        newest = {partition: folder for _, partition, folder in sorted(versions)}
-        return self._scan(list(newest.values()))
+                versions[partition][int(number)] = folder
+        return [[folders[n] for n in sorted(folders)] for folders in versions.values()]
 
     def _folder(self, number: int | str) -> str:
         return f"{self.path}/batch={number}"
@@ -97,3 +109,21 @@ class NumberedTable:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._fields).option("basePath", self.path)
         return reader.parquet(*folders).select(*self._fields.names)
+
+
+def superseded_folders(spark: SparkSession, destination: str) -> list[str]:
+    """The folders under a job's destination that earlier runs left and that are safe to delete.
+
+    They are only listed. Deleting what another run wrote is left to whoever owns the storage.
+    """
+
+    def found(name: str) -> list[str]:
+        patterns = (f"{destination}{'/*' * depth}/{name}" for depth in range(_TABLE_DEPTH + 1))
+        return [path for pattern in patterns for path in files.matching(spark, pattern)]
+
+    keeps = {path.rsplit("/", 2)[0]: None for path in found("batch=*/*=*")}
+    for marker in found(f"{_KEEP_MARKER}*"):
+        path, _, count = marker.rpartition(f"/{_KEEP_MARKER}")
+        keeps[path] = max(int(count), keeps.get(path) or 0)
+    tables = [NumberedTable(spark, path, "batch int", keep=keep) for path, keep in keeps.items()]
+    return sorted([*found(".*.replaced"), *(old for table in tables for old in table.superseded())])

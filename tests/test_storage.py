@@ -14,7 +14,7 @@ from keelwatch.jobs.publishing import publish_by_id, publish_delivered_csv
 from keelwatch.plans import messages_sql
 from keelwatch.sources import topics
 from keelwatch.sources.messages import decode
-from keelwatch.sources.numbered import NumberedTable
+from keelwatch.sources.numbered import NumberedTable, superseded_folders
 from keelwatch.sources.tables import read_table, replace_table
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table, session_with
 from tests.odd_tables import message
@@ -41,6 +41,20 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
     assert table.numbers() == [0, 3, 50]
 
 
+def test_only_what_nothing_reads_is_listed_as_superseded(spark, tmp_path):
+    for number, years in enumerate([[(1, 2019), (1, 2020)], [(2, 2020)]]):
+        rows, schema = frame(spark, "id int, year int", years), "id int, year int"
+        NumberedTable(spark, f"{tmp_path}/log", schema).write(number, rows)
+        NumberedTable(spark, f"{tmp_path}/progress/state", schema, keep=1).write(number, rows)
+        NumberedTable(spark, f"{tmp_path}/reports", schema, ["year"]).write(number, rows)
+        replace_table(rows, f"{tmp_path}/table")
+    replaced, *parts = (
+        folder.partition(f"{tmp_path}/")[2] for folder in superseded_folders(spark, str(tmp_path))
+    )
+    assert replaced.startswith(".table.")
+    assert parts == ["progress/state/batch=0", "reports/batch=0/year=2020"]
+
+
 def test_folding_in_parts_equals_folding_at_once(spark, odd_dir, tmp_path):
     messages = read_table(spark, odd_dir, "report_messages")
     is_odd = F.col("msg_offset") % 2 != 0
