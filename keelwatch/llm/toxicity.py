@@ -34,8 +34,9 @@ _STEM_LENGTHS = (4, 5, 7)
 
 # The penalty on a weight is _SPARSITY * log(1 + weight): it keeps words out that explain only a
 # document or two, and hardly holds back those that have earned their place.
-_SPARSITY = 1.5
+_SPARSITY = 1.0
 _MIN_EVIDENCE = 5.0
+_HIDDEN_SHARE = 0.5
 _STEPS = 300
 _STEP_SIZE = 0.2
 
@@ -246,12 +247,19 @@ def _evidence(held: np.ndarray, in_toxic: np.ndarray, base_rate: float, size: in
 
 
 def _descend(bags: _Bags, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The bias and weights that minimise the penalised log-loss, by projected Adam steps."""
+    """The bias and weights that minimise the penalised log-loss, by projected Adam steps.
+
+    Each step hides half the sentences of the toxic documents. Otherwise the commonest insults
+    would explain every label, and those that only occur beside them would never be learned.
+    """
+    rng, in_toxic = np.random.default_rng(0), bags.is_toxic[bags.bag_of]
     n_sentences = len(bags.bag_of) + bags.plain.sum()
     values = np.append(weights, np.log(bags.is_toxic.sum() / (1 + n_sentences)))
     momentum, energy = np.zeros_like(values), np.ones_like(values)
     for _ in range(_STEPS):
-        gradient = _gradient(bags, values[-1], values[:-1])
+        shown = ~((rng.random(len(in_toxic)) < _HIDDEN_SHARE) & in_toxic)[bags.sentence]
+        visible = bags._replace(sentence=bags.sentence[shown], feature=bags.feature[shown])
+        gradient = _gradient(visible, values[-1], values[:-1])
         momentum += 0.3 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         values -= _STEP_SIZE * momentum / (np.sqrt(energy) + 0.1)

@@ -48,7 +48,7 @@ def test_held_out_accuracy(spark, data_root):
     scored = toxicity_scores(spark, folder).where("held_out")
     rows = scored.join(read_corpus(spark, folder, "labels"), "doc_id").collect()
     caught = sum(row.predicted and row.toxic for row in rows)
-    assert caught >= 0.75 * sum(row.toxic for row in rows)
+    assert caught >= 0.8 * sum(row.toxic for row in rows)
     assert caught >= 0.95 * sum(row.predicted for row in rows)
 
 
