@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.operators.lookup import attach
 from keelwatch.session import materialize
 
 
@@ -50,12 +51,12 @@ def _lowest_neighbours(pairs: DataFrame, key: str) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
-    joined = pairs.join(_lowest_neighbours(pairs, "low"), "low", "left")
+    joined = attach(pairs, _lowest_neighbours(pairs, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Point each node, and its other lower neighbours, at its lowest neighbour."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = pairs.join(_lowest_neighbours(pairs, "high"), "high")
+    joined = attach(pairs, _lowest_neighbours(pairs, "high"), ["high"])
     return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
