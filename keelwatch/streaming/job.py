@@ -16,6 +16,9 @@ from keelwatch.sources.topics import EARLIEST, LATEST, Topic
 _STATE_SNAPSHOTS = 3
 _PUBLISHED_SNAPSHOTS = 100
 
+# Raised whenever state is stored differently, so that older progress is refused and not misread.
+_LAYOUT = 2
+
 
 class StreamJob(ABC):
     """A stream from a topic to tables under ``destination``.
@@ -87,11 +90,13 @@ class StreamJob(ABC):
 
     def _claim_destination(self) -> None:
         """Refuse state or output that another job left, which this one would take for its own."""
-        marker = f"{self.progress}/_STARTED-{self.signature()}"
+        marker = f"{self.progress}/_STARTED-{self.signature()}-layout{_LAYOUT}"
         if files.exists(self.spark, marker):
             return
         if files.matching(self.spark, f"{self.progress}/_STARTED-*"):
-            raise ValueError(f"{self.progress} was not started by {self.signature()}")
+            raise ValueError(
+                f"{self.progress} was not started by this version of {self.signature()}"
+            )
         if files.matching(self.spark, f"{self.destination}/*/batch=*"):
             raise ValueError(
                 f"{self.destination} holds output that was not written with {self.progress}"
