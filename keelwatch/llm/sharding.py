@@ -16,7 +16,7 @@ from keelwatch.operators.lookup import attach
 
 _DRAW_BITS = 52
 
-# With several runs for each task, hashing deals the runs out evenly.
+# With several runs for each task, ranges of runs can be of equal size.
 _RUNS_PER_TASK = 16
 
 
@@ -44,7 +44,7 @@ def assign_shards(
 
     Slots follow a hash of the whole row, so each shard comes out shuffled, and in the same way
     on any cluster. A shard is cut into runs of hash values that separate tasks number, each
-    starting at the size of the runs before it. ``rows`` are read twice and shuffled once.
+    starting at the size of the runs before it. ``rows`` are counted, sampled and shuffled once.
 
     The new columns replace any of their names. Rows with equal or null keys share a shard but not
     a task, and repeated rows take neighbouring slots. Other columns may hold anything, null and
@@ -65,6 +65,7 @@ def assign_shards(
     starts = placed.groupBy("shard", "run").count().select("shard", "run", before.alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order"))
     numbered = attach(placed, starts, ["shard", "run"], skewed=False)
+    numbered = numbered.repartitionByRange("shard", "run")
     return restored(numbered, rows, shard=F.col("shard"), slot=F.col("start") + place - 1)
 
 
@@ -73,7 +74,7 @@ def write_shards(
 ) -> DataFrame:
     """Write ``assign_shards`` as Parquet folders ``shard=<n>``, and return the stored rows.
 
-    A shard has several files, each in the order of its slots. ``path`` must not exist yet.
+    A shard has several files, each with consecutive slots. ``path`` must not exist yet.
     """
     assigned = assign_shards(rows, weights, key, seed)
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -84,7 +84,7 @@ def test_the_product_counts_sparse_and_dense_columns_alike(universe):
     assert overlap_counts(left, right).tolist() == expected
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
 def test_local_roots_are_the_smallest_reachable_nodes(edges):
     left, right = np.array(edges, np.int64).reshape(-1, 2).T

@@ -2,11 +2,12 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.llm.sharding import assign_shards, shard_of, write_shards
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows, final_plan, session_with
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -42,14 +43,20 @@ def test_odd_rows_are_stored_whole_in_gapless_slots(either, tmp_path):
 
 def test_slots_depend_on_no_partitioning_and_need_no_python(spark):
     texts = [str(n) for n in range(500)]
-    other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", 3)
+    other = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
     assigned = assign_shards(documents(spark, texts), [1] * 4)
     elsewhere = assign_shards(documents(other, texts).coalesce(1), [1] * 4)
     assert_same_rows(assigned, elsewhere.collect())
     assert "Python" not in final_plan(assigned)
 
 
+def test_a_shard_that_holds_everything_is_written_by_many_tasks(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    write_shards(documents(session, [(7, str(n)) for n in range(800)]), f"{tmp_path}/out", [1, 1])
+    files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("out/*/*.parquet")]
+    assert sum(sorted(files), []) == list(range(800)) and max(map(len, files)) < 200
+
+
 @pytest.mark.parametrize("weights", [[], [0], [1, -1], [float("nan")]])
 def test_weights_must_make_sense(spark, weights):
     with pytest.raises(ValueError, match="weights"):

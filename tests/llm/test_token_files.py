@@ -31,7 +31,7 @@ def test_extreme_blocks_read_back(name):
     assert np.array_equal(decode_block(encode_block(ids, MAX_VOCABULARY)), ids)
 
 
-@settings(deadline=None, database=None, max_examples=25)
+@settings(deadline=None, derandomize=True, max_examples=25)
 @given(st.lists(st.integers(0, 4), max_size=40), st.integers(1, 40))
 def test_any_block_reads_back(pattern, repeats):
     ids = np.array(pattern * repeats, np.int32)

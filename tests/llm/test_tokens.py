@@ -31,7 +31,7 @@ def awkward_text(seed, pieces):
     return "".join(np.random.default_rng(seed).choice(AWKWARD_PIECES, pieces))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(AWKWARD_TEXTS | st.text(max_size=12), max_size=6))
 def test_any_batch_is_encoded_as_the_library_encodes_each_text(tokenizer, library, texts):
     encoded = tokenizer.encode(batch(texts))
