@@ -58,10 +58,10 @@ def publish_json_lines(lines: DataFrame, topic: Topic) -> None:
 
 def _publish_new(topic: Topic, messages: DataFrame) -> None:
     """Of the messages already on the topic, only origins and digests are shuffled."""
-    spark = messages.sparkSession
-    if topic.exists(spark):
+    published = topic.published(messages.sparkSession)
+    if published is not None:
         digest = F.md5("value")
-        last_sent = topic.read(spark).groupBy("origin").agg(F.max_by(digest, "msg_offset"))
+        last_sent = published.groupBy("origin").agg(F.max_by(digest, "msg_offset"))
         known = ["origin", "digest"]
         messages = messages.withColumn("digest", digest)
         messages = materialize(messages.join(last_sent.toDF(*known), known, "left_anti"))

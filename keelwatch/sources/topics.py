@@ -43,8 +43,8 @@ class Topic(Protocol):
     keyed: bool
     """Whether offsets order only the messages of each company and year, and not all of them."""
 
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether the topic can be read yet."""
+    def published(self, spark: SparkSession) -> DataFrame | None:
+        """The messages that a publisher must not send again, or None if the topic is new."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest to the current end."""
@@ -101,8 +101,8 @@ class FolderTopic:
 
     keyed = False
 
-    def exists(self, spark: SparkSession) -> bool:
-        return files.exists(spark, self.path)
+    def published(self, spark: SparkSession) -> DataFrame | None:
+        return self._scan(spark) if files.exists(spark, self.path) else None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spread(self._scan(spark), "msg_offset")
@@ -155,7 +155,7 @@ class FolderTopic:
     def _offset_shift(self, messages: DataFrame) -> int:
         """What to add to the positions so that they follow the messages already there."""
         spark = messages.sparkSession
-        if not self.exists(spark):
+        if not files.exists(spark, self.path):
             return 0
         end = self._scan(spark).agg(F.max("msg_offset")).first()[0]
         if end is None:
@@ -185,8 +185,8 @@ class KafkaTopic:
     keyed: bool = False
     ordered: bool = True
 
-    def exists(self, spark: SparkSession) -> bool:
-        return True
+    def published(self, spark: SparkSession) -> DataFrame | None:
+        return replace(self, keyed=True).read(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(self._load(spark, spark.read, EARLIEST), self.keyed)
