@@ -45,30 +45,34 @@ class NumberedTable:
         self._fields = StructType.fromDDL(schema)
         self._own = files.OwnFolders(spark)
 
+    def folder(self, number: int | str) -> str:
+        """Where part ``number`` is stored."""
+        return f"{self.path}/batch={number}"
+
     def has(self, number: int) -> bool:
         """Whether part ``number`` is complete."""
-        return files.exists(self.spark, f"{self._folder(number)}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 
     def numbers(self) -> list[int]:
         """The numbers of the complete parts, in ascending order."""
-        markers = files.matching(self.spark, f"{self._folder('*')}/_SUCCESS")
+        markers = files.matching(self.spark, f"{self.folder('*')}/_SUCCESS")
         return sorted(int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Write part ``number`` unless it is complete already, and return its stored rows."""
         if not self.has(number):
             writer = rows.to(self._fields).write.partitionBy(*self.partition_by)
-            with files.revealed(self.spark, self._folder(number)) as hidden:
+            with files.revealed(self.spark, self.folder(number)) as hidden:
                 writer.options(**_WRITE_OPTIONS).parquet(hidden)
             if self.keep:
                 files.touch(self.spark, f"{self.path}/{_KEEP_MARKER}{self.keep}")
-                self._own.record(self._folder(number))
+                self._own.record(self.folder(number))
                 self._own.keep_newest(self.keep)
         return self.read([number])
 
     def read(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of the given parts. Only the seed may be missing."""
-        return self._scan([self._folder(n) for n in numbers if n != SEED or self.has(SEED)])
+        return self._scan([self.folder(n) for n in numbers if n != SEED or self.has(SEED)])
 
     def read_before(self, number: int) -> DataFrame:
         """The snapshot that part ``number`` builds on."""
@@ -89,21 +93,18 @@ class NumberedTable:
     def superseded(self) -> list[str]:
         """The older snapshots, or older versions of partitions, that nothing reads any more."""
         if self.keep:
-            return [self._folder(number) for number in self.numbers()[: -self.keep]]
+            return [self.folder(number) for number in self.numbers()[: -self.keep]]
         return [folder for folders in self._partition_versions() for folder in folders[:-1]]
 
     def _partition_versions(self) -> list[list[str]]:
         """For each partition, its folders in the complete parts, oldest first."""
         complete, versions = set(self.numbers()), defaultdict(dict)
-        for folder in files.matching(self.spark, f"{self._folder('*')}/*=*"):
+        for folder in files.matching(self.spark, f"{self.folder('*')}/*=*"):
             number, partition = re.search(r"(-?\d+)/([^/]+)$", folder).groups()
             if int(number) in complete:
                 versions[partition][int(number)] = folder
         return [[folders[n] for n in sorted(folders)] for folders in versions.values()]
 
-    def _folder(self, number: int | str) -> str:
-        return f"{self.path}/batch={number}"
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)

@@ -138,32 +138,37 @@ class BatchwiseJob(StreamJob):
             if not self.needs_offset_order or topic.keyed:
                 self.process(arrivals, number)
                 return
+            plans = self.state_snapshots("batches", "batch_id bigint, last_offset bigint")
             offset, is_left = F.col("msg_offset"), F.lit(True)
-            for batch_id, end in self._plan_batches(delivery, arrivals, number, topic):
-                self.process(arrivals.where(is_left & (offset <= end)), batch_id)
+            for batch_id, end in _plan_batches(plans, number, delivery, arrivals, topic):
+                # A replay skips finished batches, whose snapshots may have been removed since.
+                finished = f"{plans.folder(number)}/_FINISHED-{batch_id}"
+                if not files.exists(self.spark, finished):
+                    self.process(arrivals.where(is_left & (offset <= end)), batch_id)
+                    files.touch(self.spark, finished)
                 is_left = offset > end
 
-    def _plan_batches(
-        self, delivery: DataFrame, arrivals: DataFrame, number: int, topic: Topic
-    ) -> list[tuple[int, int | None]]:
-        """The id and last offset of each batch of a delivery. A replay follows the stored plan.
-
-        Messages that come too late for their place stop the stream, rather than raise wrong alerts.
-        """
-        plans = self.state_snapshots("batches", "batch_id bigint, last_offset bigint")
-        if plans.has(number):
-            return sorted(plans.read([number]).collect())
-        last_id, done = max(plans.read_before(number).collect()) if number else (-1, None)
-        first, last = arrivals.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        if first is None:
-            ends = [done]
-        elif done is not None and first <= done:
-            raise ValueError(
-                f"messages at or below offset {done} have come after it was done; "
-                "to take them into account, start the job anew with another destination"
-            )
-        else:
-            ends = sorted({last, *(n for n in topic.batch_ends(delivery) if first <= n < last)})
-        plan = list(enumerate(ends, start=last_id + 1))
-        plans.write(number, literal_table(self.spark, plan, plans.schema))
-        return plan
+
+def _plan_batches(
+    plans: NumberedTable, number: int, delivery: DataFrame, arrivals: DataFrame, topic: Topic
+) -> list[tuple[int, int | None]]:
+    """The id and last offset of each batch of a delivery. A replay follows the stored plan.
+
+    Messages that come too late for their place stop the stream, rather than raise wrong alerts.
+    """
+    if plans.has(number):
+        return sorted(plans.read([number]).collect())
+    last_id, done = max(plans.read_before(number).collect()) if number else (-1, None)
+    first, last = arrivals.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if first is None:
+        ends = [done]
+    elif done is not None and first <= done:
+        raise ValueError(
+            f"messages at or below offset {done} have come after it was done; "
+            "to take them into account, start the job anew with another destination"
+        )
+    else:
+        ends = sorted({last, *(n for n in topic.batch_ends(delivery) if first <= n < last)})
+    plan = list(enumerate(ends, start=last_id + 1))
+    plans.write(number, literal_table(plans.spark, plan, plans.schema))
+    return plan

@@ -255,6 +255,19 @@ def test_a_batch_size_keeps_the_order_of_interleaved_files(
     side_by_side(check)
 
 
+def test_a_delivery_of_many_batches_resumes_in_the_middle(spark, feed, tmp_path):
+    job = BoardEntries(spark, str(tmp_path / "out"), top=1)
+    job.catch_up(feed.send_scores(0, {"A": 0.0}))
+    for offset in range(5, 0, -1):
+        feed.send_scores(offset, {"A": float(offset)})
+    job.catch_up(feed.topic.in_batches_of(1))
+    forget_commit(tmp_path / "out", 1)
+    for marker in ("progress/batches/batch=1/_FINISHED-5", "entries/batch=5/_SUCCESS"):
+        (tmp_path / "out" / marker).unlink()
+    entries = job.catch_up(feed.topic).select("msg_offset", "previous_best")
+    assert_same_rows(entries, enumerate([None, 0.0, 1.0, 2.0, 3.0, 4.0]))
+
+
 def test_a_fallen_leader_has_only_its_own_bucket_read_again(spark, feed, tmp_path, monkeypatch):
     read_again, after = [], CompanyYearState.after
 
