@@ -125,11 +125,14 @@ def _sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int
     size = F.zeroifnull(F.octet_length("text")).alias("bytes")
     texts = docs.select("doc_id", text_digest().alias("digest"), size).join(known, "doc_id")
     texts = texts.groupBy("digest", "bytes").agg(F.max("toxic").alias("toxic"))
+    texts = texts.where(F.col("bytes") <= most_bytes)
 
-    by_hash = Window.partitionBy("toxic").orderBy("digest")
-    ranked = texts.where(F.col("bytes") <= most_bytes).withColumn("n", F.row_number().over(by_hash))
-    first = ranked.where(F.col("n") <= most_texts).withColumn("total", F.sum("bytes").over(by_hash))
-    return materialize(first.where(F.col("total") <= most_bytes).select("digest", "toxic"))
+    def first_by_hash(label: int) -> DataFrame:
+        first = texts.where(F.col("toxic") == label).orderBy("digest").limit(most_texts)
+        total = F.sum("bytes").over(Window.orderBy("digest"))
+        return first.withColumn("total", total).where(F.col("total") <= most_bytes)
+
+    return materialize(first_by_hash(0).union(first_by_hash(1)).select("digest", "toxic"))
 
 
 @cache
