@@ -89,10 +89,16 @@ def train_toxicity(
     """
     sample = _sample(docs, labels, sample_documents // 2, sample_bytes // 2)
     keyed = docs.select("text", text_digest().alias("digest"))
-    texts = keyed.join(F.broadcast(sample), "digest").dropDuplicates(["digest"])
-    bags = with_text_results(texts, "sentences array<array<string>>", _list_sentences)
-    table = bags.select("digest", "toxic", "sentences").toArrow().sort_by("digest")
-    return _fit(table["sentences"].combine_chunks(), table["toxic"].to_numpy() == 1)
+    texts = materialize(keyed.join(F.broadcast(sample), "digest").dropDuplicates(["digest"]))
+    base_rate = sample.agg(F.avg("toxic")).first()[0]
+    evidence = _suspects(texts, base_rate) if base_rate not in (None, 0, 1) else {}
+    if not evidence:
+        return ToxicityModel(0.0, {})
+
+    # Near 0 the penalty outweighs any gain, so each weight starts as high as its evidence suggests.
+    start = 4 * np.log(np.array([*evidence.values()]) / _MIN_EVIDENCE)
+    bias, weights = _descend(_bags(texts, list(evidence)), start)
+    return ToxicityModel(bias, {name: w for name, w in zip(evidence, weights.tolist()) if w > 0})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, offending_from: float = 0.5) -> DataFrame:
@@ -135,6 +141,39 @@ def _sample(docs: DataFrame, labels: DataFrame, most_texts: int, most_bytes: int
     return materialize(first_by_hash(0).union(first_by_hash(1)).select("digest", "toxic"))
 
 
+def _suspects(texts: DataFrame, base_rate: float) -> dict[str, float]:
+    """The features that clearly lean towards toxic texts. Only they can be a cause.
+
+    Each comes with its evidence: the log-likelihood ratio of its own rate against the base rate.
+    """
+    listed = with_text_results(texts, "features array<string>", _list_features)
+    counts = listed.select("toxic", F.explode_outer("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    rate = F.least(F.greatest(toxic / (toxic + clean), F.lit(base_rate)), F.lit(1 - 1e-9))
+    evidence = toxic * F.log(rate / base_rate) + clean * F.log((1 - rate) / (1 - base_rate))
+    found = counts.dropna().where(evidence > _MIN_EVIDENCE).select("feature", evidence)
+    return dict(sorted(found.collect()))
+
+
+def _bags(texts: DataFrame, suspects: list[str]) -> _Bags:
+    """Gather where the suspects occur in the sample. The texts themselves stay on the executors."""
+    shared = texts.sparkSession.sparkContext.broadcast(pa.array(suspects, pa.string()))
+    located = with_text_results(
+        texts,
+        "n_sentences bigint, cues array<struct<sentence bigint, feature int>>",
+        lambda batch: _list_cues(batch, shared.value),
+    )
+    table = located.drop("text").toArrow().sort_by("digest")
+    cues, sizes = table["cues"].combine_chunks(), table["n_sentences"].to_numpy()
+    place, feature = (field.to_numpy() for field in cues.flatten().flatten())
+    bag = cues.value_parent_indices().to_numpy()
+    numbers = bag * sizes.max() + place
+    _, first, sentence = np.unique(numbers, return_index=True, return_inverse=True)
+    plain = sizes - np.bincount(bag[first], minlength=len(sizes))
+    return _Bags(sentence, feature, bag[first], plain, table["toxic"].to_numpy() == 1)
+
+
 @cache
 def _character_kinds() -> CharacterKinds:
     def kind_of(character: str) -> int:
@@ -162,12 +201,6 @@ def _split_sentences(texts: Ragged) -> _Sentences:
     )
 
 
-def _list_sentences(texts: Ragged) -> tuple[pa.ListArray]:
-    sentences = _split_sentences(texts)
-    bounds = np.searchsorted(sentences.owners, np.arange(texts.size + 1)).astype(np.int32)
-    return (pa.ListArray.from_arrays(bounds, sentences.words),)
-
-
 def _distinct_pairs(groups: np.ndarray, members: np.ndarray, n_members: int) -> tuple:
     pairs = np.sort(groups.astype(np.int64) * n_members + members)
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_members, 1))
@@ -183,21 +216,50 @@ def _features(words: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, *stems])
 
 
-def _score(texts: Ragged, model: ToxicityModel, offending_from: float) -> tuple:
+def _list_features(texts: Ragged) -> tuple[pa.ListArray]:
+    """The distinct features of each text."""
+    sentences = _split_sentences(texts)
+    names = _features(sentences.words.flatten().unique()).drop_null().unique()
+    homes, features = _occurrences(sentences, names)
+    owners, features = _distinct_pairs(sentences.owners[homes], features, len(names))
+    bounds = np.searchsorted(owners, np.arange(texts.size + 1)).astype(np.int32)
+    return (pa.ListArray.from_arrays(bounds, names.take(features)),)
+
+
+def _list_cues(texts: Ragged, names: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's number of sentences, and which of them holds which of the features ``names``."""
     sentences = _split_sentences(texts)
+    homes, features = _occurrences(sentences, names)
+    owners = sentences.owners[homes]
+    places = homes - np.searchsorted(sentences.owners, owners)
+    cues = grouped_by_text(texts, owners, sentence=places, feature=features)
+    return np.bincount(sentences.owners, minlength=texts.size), cues
+
+
+def _occurrences(sentences: _Sentences, names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted pairs of a sentence and one of the features ``names``, once per distinct word."""
     coded = sentences.words.flatten().dictionary_encode()
-    entries = pc.index_in(_features(coded.dictionary), pa.array(list(model.weights), pa.string()))
-    weights = pa.array(model.weights.values(), pa.float64()).take(entries).fill_null(0).to_numpy()
-    weights = weights.reshape(1 + len(_STEM_LENGTHS), -1).sum(axis=0)
+    entries = pc.index_in(_features(coded.dictionary), names).fill_null(-1).to_numpy()
+    entries = entries.reshape(1 + len(_STEM_LENGTHS), -1).T
 
     words = coded.indices.to_numpy()
-    found = np.flatnonzero((weights > 0)[words])
+    found = np.flatnonzero((entries >= 0).any(axis=1)[words])
     homes = np.searchsorted(sentences.words.offsets.to_numpy(), found, "right") - 1
-    homes, words = _distinct_pairs(homes, words[found], len(weights))
+    homes, words = _distinct_pairs(homes, words[found], len(entries))
+    pair, kind = np.nonzero(entries[words] >= 0)
+    homes, features = homes[pair], entries[words[pair], kind]
+    order = np.lexsort((features, homes))
+    return homes[order], features[order]
+
+
+def _score(texts: Ragged, model: ToxicityModel, offending_from: float) -> tuple:
+    sentences = _split_sentences(texts)
+    homes, features = _occurrences(sentences, pa.array(list(model.weights), pa.string()))
     cued, homes = np.unique(homes, return_inverse=True)
+    weights = np.array([*model.weights.values()])
 
     # A hazard is -log(1 - p), so the noisy-or of sentences is the sum of their hazards.
-    hazards = np.logaddexp(0, model.bias + np.bincount(homes, weights[words]))
+    hazards = np.logaddexp(0, model.bias + np.bincount(homes, weights[features]))
     totals = np.bincount(sentences.owners[cued], hazards, texts.size)
     chances = 1 - np.exp(-hazards)
     offending = cued[chances >= offending_from]
@@ -211,44 +273,6 @@ def _score(texts: Ragged, model: ToxicityModel, offending_from: float) -> tuple:
     )
 
 
-def _fit(bags: pa.ListArray, is_toxic: np.ndarray) -> ToxicityModel:
-    """Fit to documents given as lists of sentences, which are lists of words."""
-    if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(0.0, {})
-    bag_of = bags.value_parent_indices().to_numpy()
-    words = bags.flatten().flatten().dictionary_encode()
-    homes = bags.flatten().value_parent_indices().to_numpy()
-    homes, word = _distinct_pairs(homes, words.indices.to_numpy(), len(words.dictionary))
-    features = _features(words.dictionary).dictionary_encode()
-    n_features = len(features.dictionary)
-
-    # Only features that clearly lean towards toxic documents can be a cause, and take part.
-    evidence, occurrences = np.zeros(n_features), []
-    for feature_of in features.indices.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1):
-        present = np.flatnonzero((feature_of >= 0)[word])
-        sentence, feature = homes[present], feature_of[word[present]]
-        bag, held = _distinct_pairs(bag_of[sentence], feature, n_features)
-        evidence += _evidence(held, is_toxic[bag], is_toxic.mean(), n_features)
-        occurrences.append(np.stack([sentence, feature])[:, (evidence > _MIN_EVIDENCE)[feature]])
-
-    sentence, feature = np.concatenate(occurrences, axis=1)
-    suspects, feature = np.unique(feature, return_inverse=True)
-    cued, sentence = np.unique(sentence, return_inverse=True)
-    plain = np.bincount(np.delete(bag_of, cued), minlength=len(bags))
-    problem = _Bags(sentence, feature, bag_of[cued], plain, is_toxic)
-    # Near 0 the penalty outweighs any gain, so each weight starts as high as its evidence suggests.
-    bias, weights = _descend(problem, 4 * np.log(evidence[suspects] / _MIN_EVIDENCE))
-    names = features.dictionary.take(suspects[weights > 0]).to_pylist()
-    return ToxicityModel(bias, dict(zip(names, weights[weights > 0].tolist())))
-
-
-def _evidence(held: np.ndarray, in_toxic: np.ndarray, base_rate: float, size: int) -> np.ndarray:
-    """Per feature, the log-likelihood ratio that its documents are toxic more often than others."""
-    toxic, clean = (np.bincount(held[side], minlength=size) for side in (in_toxic, ~in_toxic))
-    rate = (toxic / np.maximum(toxic + clean, 1)).clip(base_rate, 1 - 1e-9)
-    return toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
-
-
 def _descend(bags: _Bags, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The bias and weights that minimise the penalised log-loss, by projected Adam steps.
 
