@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from keelwatch.session import ship_library
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 3 * 1024 * 1024
+_BATCH_BYTES = 2 * 1024 * 1024
 
 
 class Ragged(NamedTuple):
@@ -83,7 +83,7 @@ def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give Python workers the library, and batches of 3 MiB unless the session sets a size.
+    """Give Python workers the library, and batches of 2 MiB unless the session sets a size.
 
     The arrays derived from a batch are many times as large as its text, and Spark's default of
     64 MiB would let them outgrow a worker's memory.

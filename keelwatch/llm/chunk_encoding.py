@@ -140,10 +140,11 @@ def shared_chunks(
         lambda texts: (shared_tokenizer.value.encode(texts).to_lists(),),
     )
     table = entries.toArrow().sort_by("hash")
+    ids, bounds = Ragged.from_lists(table["token_ids"])
     return ChunkDictionary(
         table["hash"].to_numpy(),
         Ragged.from_binary(table["text"].combine_chunks()),
-        Ragged.from_lists(table["token_ids"]),
+        Ragged(ids.astype(np.min_scalar_type(tokenizer.vocabulary.size)), bounds),
     )
 
 
