@@ -35,12 +35,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines whose template ten or more different texts share, and update ``n_chars``.
 
-    Lines that recur only because their documents are near copies stay, so that the next stage can
-    keep one whole copy. A document that held nothing but boilerplate goes. Texts that were null or
-    blank to begin with stay, and so do repeated rows, which count as one text.
+    Near copies that the next stage merges count as one text, so that it can keep one whole copy.
+    A document that held nothing but boilerplate goes. Texts that were null or blank to begin with
+    stay, and so do repeated rows, which count as one text.
     """
     rules = TemplateRules(spare_copies_from=0.8)
-    cleaned = drop_template_lines(set_aside(docs, "text", "n_chars"), rules)
+    cleaned = drop_template_lines(set_aside(docs, "doc_id", "text", "n_chars"), rules)
     untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))

@@ -5,6 +5,8 @@ number of tokens, then by its leading tokens. Tokens with a digit are variable f
 Among the lines of a leaf, a token that many of them have in the same place is constant, and the
 rest become ``<*>``. So "Posted by ann in garden on 3 May" and "Posted by bob in travel on 9 May"
 share a template. Unlike in Drain, the templates follow from counts and not from the order of lines.
+
+Only the option to spare near copies runs Python, to find them with ``jaccard``.
 """
 
 from typing import NamedTuple
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import restored, set_aside, text_digest
+from keelwatch.llm.jaccard import similarity_groups
 from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
 from keelwatch.session import materialize
@@ -22,7 +25,6 @@ WILDCARD = "<*>"
 _WHITE_SPACE = r"[ \t\x0B\f\r]+"
 _IRREGULAR_SPACING = ("  ", "\t", "\v", "\f", "\r")
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
-_SKETCH_WORDS = 16
 
 
 class TemplateRules(NamedTuple):
@@ -33,8 +35,10 @@ class TemplateRules(NamedTuple):
     lines of its leaf, have it there. A line is generalised only if ``similarity`` of its tokens are
     constant. Otherwise it is its own template, so prose is dropped only if it repeats exactly.
 
-    Every line of a text with many near copies recurs too. With ``spare_copies_from``, a template
-    stays if its documents share that part of their words, so that they can be deduplicated whole.
+    Every line of a text with many near copies recurs too. With ``spare_copies_from``, each of the
+    ``similarity_groups`` at that threshold counts as one text, so that it can be deduplicated
+    whole, as long as it holds together without its boilerplate. This needs a ``doc_id``, and a text
+    with no id of its own counts by itself.
     """
 
     min_documents: int = 10
@@ -61,8 +65,11 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     that name, and an empty table stays empty.
     """
     lines = _templated_lines(docs, rules)
-    templates = _recurring(docs, lines, rules).select("template")
-    recurring = attach(lines, templates, ["template"], "left_semi")
+    return _without(docs, lines, _recurring(docs, lines, rules))
+
+
+def _without(docs: DataFrame, lines: DataFrame, templates: DataFrame) -> DataFrame:
+    recurring = attach(lines, templates.select("template"), ["template"], "left_semi")
     dropped = recurring.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
 
     keyed = set_aside(docs, "text").withColumn("digest", text_digest())
@@ -76,31 +83,51 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _recurring(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    holders = lines.select("template", "digest").distinct()
-    counted = holders.groupBy("template").agg(F.count("*").alias("n_documents"))
-    recurring = counted.where(F.col("n_documents") >= rules.min_documents)
+    recurring = _held_often(lines, F.col("digest"), rules)
     if rules.spare_copies_from is None:
         return recurring
-    copied = _shared_vocabulary(docs, holders).where(F.col("shared") >= rules.spare_copies_from)
-    return recurring.join(copied, F.xxhash64("template") == F.col("template_id"), "left_anti")
+    lines = materialize(attach(lines, recurring.select("template"), ["template"], "left_semi"))
+    return _recurring_across_groups(docs, lines, rules)
 
 
-def _shared_vocabulary(docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per ``template_id``: the part of their words that two of its documents have ``shared``.
+def _held_often(lines: DataFrame, holder: Column, rules: TemplateRules) -> DataFrame:
+    holders = lines.select("template", holder.alias("holder")).distinct()
+    counted = holders.groupBy("template").agg(F.count("*").alias("n_documents"))
+    return counted.where(F.col("n_documents") >= rules.min_documents)
+
 
-    It is estimated from each text's smallest word hashes, by counting and without forming pairs.
+def _recurring_across_groups(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The templates of ``lines`` that still recur if each group of near copies counts once.
+
+    Texts may be near copies only by the boilerplate that they lose. So the groups that hold a
+    spared template are compared again without it, until no further template recurs.
     """
-    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
-    hashes = F.array_distinct(F.transform(words, lambda word: F.hash(word)))
-    sketch = F.slice(F.sort_array(hashes), 1, _SKETCH_WORDS).alias("sketch")
-    sketches = docs.select(text_digest().alias("digest"), sketch).distinct()
-    sampled = holders.select(F.xxhash64("template").alias("template_id"), "digest")
-    sampled = sampled.join(sketches, "digest").select("template_id", F.posexplode("sketch"))
-
-    texts = F.count_if(F.col("pos") == 0).alias("texts")
-    per_word = sampled.groupBy("template_id", "col").agg(F.sum(F.lit(1.0)).alias("n"), texts)
-    shared = F.try_divide(F.sum(F.expr("n * (n - 1)")), F.sum("n") * (F.sum("texts") - 1))
-    return per_word.groupBy("template_id").agg(shared.alias("shared"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", text_digest().alias("digest"))
+    recurring, spared, compared = _held_often(lines.limit(0), F.col("digest"), rules), lines, texts
+    if lines.isEmpty():
+        return recurring
+    digests = F.min("digest").alias("digest"), F.max("digest").alias("last")
+    named = texts.dropna(subset="doc_id").groupBy("doc_id").agg(*digests)
+    named = materialize(named.where(F.col("digest") == F.col("last")).drop("last"))
+    holder = F.coalesce(F.col("component_id").cast("string"), "digest")
+
+    while True:
+        groups = similarity_groups(compared, threshold=rules.spare_copies_from)
+        copies = groups.where(F.col("n_links") > 0).join(named, "doc_id")
+        copies = materialize(copies.select("digest", "component_id").distinct())
+        grouped = attach(spared, copies, ["digest"], "left")
+        found = materialize(_held_often(grouped, holder, rules))
+        if found.isEmpty():
+            return recurring
+        recurring = recurring.union(found)
+
+        rest = materialize(attach(grouped, found.select("template"), ["template"], "left_anti"))
+        sparing = rest.select("component_id").dropna()
+        if sparing.isEmpty():
+            return recurring
+        members = attach(copies, sparing.distinct(), ["component_id"], "left_semi").select("digest")
+        compared = _without(attach(texts, members, ["digest"], "left_semi"), lines, recurring)
+        spared, compared = rest.drop("component_id"), materialize(compared)
 
 
 def _templated_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:

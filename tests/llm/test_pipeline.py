@@ -1,12 +1,14 @@
 """The stages catch what was planted, leave the rest alone, and hand on what they decide."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keelwatch.llm.tables import CORPUS_SCHEMAS, read_corpus
-from tests.helpers import frame
-from tests.llm.corpus import FOOTER, ODD_TEXTS, odd_corpus, prose
+from tests.helpers import assert_same_rows, frame
+from tests.llm.corpus import FOOTER, ODD_TEXTS, documents, odd_corpus, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLASHING = ("row", "score", "digest", "n_dropped_lines", "component_id", "n_hit", "token_ids")
@@ -54,5 +56,22 @@ def test_odd_rows_and_clashing_columns(spark, odd_corpus_dir, side_by_side, name
     side_by_side(check)
 
 
+def test_texts_that_only_share_their_words_lose_their_boilerplate(spark):
+    words = prose("vocabulary", 200).split()
+    texts = [" ".join(random.Random(n).sample(words, len(words))) for n in range(12)]
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in texts])
+    cleaned = STAGES["line_dedup"](spark, docs.withColumn("n_chars", F.length("text")), "")
+    assert_same_rows(cleaned, [(n, text, len(text)) for n, text in enumerate(texts)])
+
+
+def test_texts_that_are_alike_only_by_their_boilerplate_count_singly(spark):
+    terms = prose("terms", 400)
+    texts = [prose(n, 10 if n < 12 else 300) for n in range(24)]
+    signed = [f"{text}\n{terms}" + f"\n{FOOTER}" * (n < 12) for n, text in enumerate(texts)]
+    docs = documents(spark, signed).withColumn("n_chars", F.length("text"))
+    cleaned = STAGES["line_dedup"](spark, docs, "")
+    assert_same_rows(cleaned, [(n, text, len(text)) for n, text in enumerate(texts)])
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
