@@ -49,6 +49,14 @@ def test_near_copies_can_be_spared_and_still_lose_their_boilerplate(spark):
     assert_same_rows(cleaned, [(n, text, 1) for n, text in enumerate(texts)])
 
 
+def test_a_crowd_of_near_copies_does_not_shield_a_footer(either):
+    copies = [f"{prose('crowd', 200)}\n{prose(f'ending {n}', 4)}" for n in range(600)]
+    texts = [*copies, *(prose(n, 100) for n in range(24))]
+    docs = documents(either, [f"{text}\n{FOOTER}" for text in texts])
+    cleaned = drop_template_lines(docs, TemplateRules(spare_copies_from=0.8))
+    assert_same_rows(cleaned, [(n, text, 1) for n, text in enumerate(texts)])
+
+
 def test_an_exact_repeat_is_found_in_a_leaf_crowded_with_prose(spark):
     texts = [f"It was {prose(n, 6)}" for n in range(200)]
     texts += [f"It was first published in our magazine, friends.\n{name}" for name in NAMES[:3]]
