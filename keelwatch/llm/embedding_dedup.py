@@ -28,6 +28,7 @@ TASK_ROWS = 2048
 _KEY_BITS = 48
 _BAND_ROWS = 256
 _SPACE = ["label", "dimensions"]
+_ORDER = ["pass", *_SPACE, "key", "vec_id"]
 
 
 def near_duplicate_vectors(
@@ -43,8 +44,9 @@ def near_duplicate_vectors(
     Two rows are linked if their ``label`` is equal and the cosine of their ``embedding``, in double
     precision, is ``threshold`` or more. ``component_id`` is the smallest id that a vector reaches
     through links, and the vector with that id is ``kept``. No pair below the threshold is linked.
-    The number of passes follows from the largest label, so that a pair right at the threshold is
-    found with a chance of about ``recall`` at any size. Closer pairs are found more surely.
+    The first passes follow from the largest label. More are added if the sorted keys show crowding,
+    so that a label's pairs right at the threshold are found with a mean chance of about ``recall``.
+    Groups found to be larger than a window ask for no more. Closer pairs are found more surely.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds
     a null or non-finite number. Vectors of different lengths are not compared. Equal vectors are
@@ -67,9 +69,15 @@ def near_duplicate_vectors(
 
     largest = distinct.groupBy(*_SPACE).count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, threshold, window, recall)
-    ordered = with_position(_sort_keys(distinct, passes, seed), ["pass", *_SPACE, "key", "vec_id"])
+    ordered = with_position(_sort_keys(distinct, range(passes), seed), _ORDER)
     links = _window_links(ordered, distinct, threshold, window, task_rows)
     components = connected_components(links)
+    if largest > window + 1:
+        needed = _measured_passes(ordered, components, threshold, window, recall)
+        if needed > passes:
+            ordered = with_position(_sort_keys(distinct, range(passes, needed), seed), _ORDER)
+            links = _window_links(ordered, distinct, threshold, window, task_rows)
+            components = connected_components(links.union(components))
     linked = _count_links(_group_members(distinct, components), threshold, task_rows)
 
     classes = distinct.join(linked, "vec_id", "left").select(
@@ -99,6 +107,42 @@ def passes_needed(size: int, threshold: float, window: int, recall: float) -> in
     return math.ceil(math.log1p(-recall) / math.log1p(-found))
 
 
+def _measured_passes(
+    ordered: DataFrame, components: DataFrame, threshold: float, window: int, recall: float
+) -> int:
+    """How many passes give every label a mean chance of ``recall``, as its vectors really lie.
+
+    A pass finds a vector's partner if they agree on more bits than the vector shares with the first
+    row beyond its window, on either side. A group larger than a window is crowded by its own links
+    and left out.
+    """
+    large = components.groupBy("component_id").count().where(F.col("count") >= window)
+    members = attach(components, large, ["component_id"], "left_semi")
+    members = members.select(F.explode(F.array("node", "component_id")).alias("vec_id")).distinct()
+
+    reach = F.explode(F.array(F.col("position") - window - 1, F.col("position") + window + 1))
+    beyond = ordered.select("pass", *_SPACE, reach.alias("position"), F.col("key").alias("beyond"))
+    differing = F.length(F.bin(F.col("key").bitwiseXOR(F.col("beyond"))))
+    chances = (
+        ordered.join(beyond, ["pass", *_SPACE, "position"], "left")
+        .groupBy("vec_id", "pass", *_SPACE, "position")
+        .agg(F.zeroifnull(F.max(_KEY_BITS + 1 - differing)).alias("bits"))
+        .groupBy("vec_id", *_SPACE)
+        .agg(F.pow(F.lit(1 - math.acos(threshold) / math.pi), F.avg("bits")).alias("chance"))
+        .join(members, "vec_id", "left_anti")
+    )
+    chance = F.exp(F.floor(F.log("chance") * 32) / 32).alias("chance")
+    levels = chances.groupBy(*_SPACE, chance).count()
+
+    # Numbers of passes that grow by a sixteenth of an octave, over the whole range of an integer.
+    tried = F.array_distinct(F.expr("transform(sequence(0, 16 * 31), n -> ceil(pow(2, n / 16)))"))
+    missed = F.sum(F.col("count") * F.pow(1 - F.col("chance"), "passes")) / F.sum("count")
+    enough = levels.withColumn("passes", F.explode(tried)).groupBy(*_SPACE, "passes")
+    enough = enough.agg(missed.alias("missed")).where(F.col("missed") <= 1 - recall)
+    fewest = enough.groupBy(*_SPACE).agg(F.min("passes").alias("passes"))
+    return fewest.agg(F.max("passes")).first()[0] or 0
+
+
 def _can_link() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -110,20 +154,20 @@ def _unit_vectors(vectors: Ragged) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+def _sort_keys(vectors: DataFrame, passes: range, seed: int) -> DataFrame:
     """One narrow row per vector and pass, whose ``key`` holds the signs of its projections."""
 
     @F.arrow_udf("array<bigint>")
     def keys(embeddings: pa.Array) -> pa.Array:
         batch = Ragged.from_lists(embeddings)
-        packed = np.zeros((batch.size, passes), np.int64)
+        packed = np.zeros((batch.size, len(passes)), np.int64)
         for dimensions in np.unique(batch.lengths):
             rows = np.flatnonzero(batch.lengths == dimensions)
             units = _unit_vectors(batch.take(rows))
-            for n in range(passes):
+            for place, n in enumerate(passes):
                 planes = np.random.default_rng([seed, n]).standard_normal((dimensions, _KEY_BITS))
-                packed[rows, n] = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-        return Ragged.from_lengths(packed.ravel(), np.full(batch.size, passes)).to_lists()
+                packed[rows, place] = (units @ planes > 0) @ (1 << np.arange(_KEY_BITS))
+        return Ragged.from_lengths(packed.ravel(), np.full(batch.size, len(passes))).to_lists()
 
     return vectors.select("vec_id", *_SPACE, F.posexplode(keys("embedding")).alias("pass", "key"))
 

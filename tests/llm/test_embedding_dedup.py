@@ -46,6 +46,20 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     assert dropped <= due and len(dropped) >= 0.98 * len(due) == 0.98 * 300
 
 
+def test_pairs_are_recalled_among_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(3)
+    direction = rng.standard_normal(64)
+    vectors = [at_cosine(rng, direction, math.sqrt(0.8)) for _ in range(2000)]
+    for vector in vectors[:1000]:
+        along = vector @ direction / (direction @ direction) * direction
+        basis = np.linalg.qr(np.stack([direction, vector, rng.standard_normal(64)], axis=1))[0]
+        vectors.append(along + 0.655 * (vector - along) + math.sqrt(0.2 * 0.571) * basis[:, 2])
+    found, expected = found_and_expected(spark, vectors, [0] * len(vectors), window=16)
+    dropped, due = ({row[0] for row in rows if not row[3]} for rows in (found, expected))
+    assert dropped <= due and len(due) >= 1000
+    assert len(dropped) >= 0.997 * len(due)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
