@@ -1,7 +1,7 @@
 """Extract the scoring figures from PDF filings.
 
-Spark cannot unpack a PDF, so one Arrow-batched function turns each into its printed rows of cells.
-From there the figures are found as they are in HTML filings.
+Spark cannot unpack a PDF, so Python lists a file's page streams, and each stream's placed text.
+Spark builds rows and cells from those pieces, and finds the figures as it does in HTML filings.
 
 This covers generated filings with upright pages and standard 8-bit fonts, plain or compressed with
 Flate. Scans, cut-off or encrypted files and embedded font encodings give null amounts.
@@ -12,14 +12,13 @@ import sys
 import zlib
 from collections.abc import Iterator
 from contextlib import suppress
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.sources.figures import candidate_rows, first_figures
+from keelwatch.operators.columns import computed_once
+from keelwatch.sources.figures import FILING_KEY, candidate_rows, first_figures
 
 # The helpers below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,20 +50,40 @@ def extract_pdf_figures(filings: DataFrame) -> DataFrame:
 
     An amount comes from the second cell of the first row whose first cell names it.
     """
-    text, cells = F.udf(printed_text, "string", useArrow=True)("pdf"), F.split("row", "\t")
-    return first_figures(candidate_rows(filings, text, _FIRST_TWO_CELLS), cells[0], cells[1])
-
-
-def printed_text(pdf: bytes | None) -> str:
-    """The rows of all pages from top to bottom: the cells at one height, separated by tabs."""
-    rows = []
-    for content in _page_contents(pdf or b""):
-        with suppress(zlib.error):
-            content = zlib.decompress(content)
-        pieces = sorted(_placed_text(content.decode("latin-1")), key=itemgetter(0, 1))
-        for _, row in groupby(pieces, key=itemgetter(0)):
-            rows.append("\t".join(" ".join(text.split()) for *_, text in row))
-    return "\n".join(rows)
+    rows = candidate_rows(_printed_texts(filings), F.col("text"), _FIRST_TWO_CELLS)
+    cells = F.split("row", "\t")
+    return first_figures(rows, cells[0], cells[1])
+
+
+def printed_rows(filings: DataFrame) -> DataFrame:
+    """The ``cells`` from left to right, per filing, ``file``, ``page`` stream and baseline ``y``.
+
+    Copies of a file count once. A file or page without text gives one row without cells.
+    """
+    streams = F.udf(lambda pdf: list(_page_contents(pdf or b"")), "array<binary>", useArrow=True)
+    pieces = F.udf(_pieces, "array<struct<y: double, x: double, text: string>>", useArrow=True)
+    key = (*FILING_KEY, "file")
+    files = computed_once(filings.select(*FILING_KEY, "pdf"), file=F.md5("pdf"))
+    pages = files.select(*key, F.posexplode_outer(streams("pdf")).alias("page", "stream"))
+    placed = pages.select(*key, "page", F.posexplode_outer(pieces("stream")).alias("n", "piece"))
+    cell = F.when(F.col("n").isNotNull(), F.struct("piece.x", "n", "piece.text"))
+    rows = placed.groupBy(*key, "page", F.col("piece.y").alias("y"))
+    return rows.agg(F.sort_array(F.collect_set(cell)).text.alias("cells"))
+
+
+def _printed_texts(filings: DataFrame) -> DataFrame:
+    """Each file's ``text``: the rows of all pages from top to bottom, with tabs between cells."""
+    row = F.struct("page", "y", F.array_join("cells", "\t").alias("row"))
+    text = F.array_join(F.sort_array(F.collect_list(row)).row, "\n")
+    return printed_rows(filings).groupBy(*FILING_KEY, "file").agg(text.alias("text"))
+
+
+def _pieces(stream: bytes | None) -> list[tuple[float, float, str]]:
+    content = stream or b""
+    with suppress(zlib.error):
+        content = zlib.decompress(content)
+    placed = _placed_text(content.decode("latin-1"))
+    return [(y, x, " ".join(text.split())) for y, x, text in placed]
 
 
 def _page_contents(pdf: bytes) -> Iterator[bytes]:

@@ -17,7 +17,7 @@ from keelwatch.plans.filings_sql import FILINGS_TO_LIVE_LEADERBOARD
 from keelwatch.schemas import SCORING_AMOUNTS
 from keelwatch.sources.csv_reports import CSV_SCHEMA, data_lines, parse_lines, write_csv
 from keelwatch.sources.html_filings import extract_html_figures
-from keelwatch.sources.pdf_filings import extract_pdf_figures
+from keelwatch.sources.pdf_filings import extract_pdf_figures, printed_rows
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import FolderTopic
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table
@@ -112,6 +112,13 @@ def test_each_filing_gives_its_figure_once(spark, table, column, cases, extract)
     assert_same_rows(found, [(name, ebit) for name, (_, ebit) in cases.items()])
 
 
+def test_pdf_cells_are_grouped_by_file_page_and_baseline(spark):
+    files = [pdf(cells(b"1"), b"", cells(b"2", b"Sales"))] * 2 + [pdf(cells(b"3"))]
+    filings = input_table(spark, "filing_pdfs", [{"filing_id": 1, "pdf": file} for file in files])
+    expected = [(0, ["EBIT", "1"]), (1, []), (2, ["Sales", "2"]), (0, ["EBIT", "3"])]
+    assert_same_rows(printed_rows(filings).select("page", "cells"), expected)
+
+
 def test_html_and_pdf_filings_share_one_dataset(spark, tmp_path):
     pages = input_table(spark, "filing_pages", [{"filing_id": 1, "html": row("1")}])
     pdfs = input_table(spark, "filing_pdfs", [{"filing_id": 2, "pdf": pdf(cells(b"2"))}])
