@@ -7,22 +7,23 @@ two sets rule them out before they are computed:
 1. Equal sets collapse into one row.
 2. Two similar sets share some of their first, rarest n-grams. The product is first taken over those
    columns only. Its counts are accumulated per pair, and pairs below their bound are discarded. A
-   column with many rows is not expanded into pairs: its rows go on together.
+   column with many rows is not expanded into pairs: rows with enough of those go on together.
 3. What is left falls into blocks of rows that may be similar. Each block's product is computed
    whole, in tiles of bounded size, which gives the exact overlaps.
 
 No pair at or above the threshold is lost. N-grams are compared by a hash of at least 52 bits.
 """
 
-import math
 from collections.abc import Callable
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import (
@@ -35,32 +36,20 @@ from keelwatch.llm.batches import (
     with_text_results,
 )
 from keelwatch.llm.components import connected_components, local_roots
+from keelwatch.llm.set_join import (
+    LEAST_RESERVE,
+    RESERVE_ONE_IN,
+    ROW,
+    SHINGLE_WORDS,
+    THRESHOLD,
+    Blocking,
+    SetJoin,
+)
 from keelwatch.llm.shingles import Shingler
 from keelwatch.llm.sparse_product import overlap_counts
-from keelwatch.llm.tiles import TILE, tile_sides, with_tiles
+from keelwatch.llm.tiles import TILE, tile_sides
 from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize
-
-SHINGLE_WORDS = 5
-THRESHOLD = 0.8
-
-# A pair must share so many leading n-grams, which tells it from documents that share one by chance.
-_WITNESSES = 3
-
-_SET = ["set_id", "set_check"]
-_ROW = ["doc_id", "text_hash"]
-
-
-class Blocking(NamedTuple):
-    """How the product is cut up. This decides the size of tasks and never the result.
-
-    A column of up to ``column_rows`` rows is expanded into pairs. A strip of a tile holds about
-    ``strip_cells`` n-grams, and about ``strip_rows`` documents at most.
-    """
-
-    column_rows: int = 12
-    strip_cells: int = 1 << 18
-    strip_rows: int = 512
+from keelwatch.session import materialize, releasing_shuffles
 
 
 class _Links(NamedTuple):
@@ -91,7 +80,8 @@ def similarity_groups(
     keep their row and are linked. Different texts under one id join their groups. Other columns
     are ignored, and an empty table gives no rows.
     """
-    groups = _Product(docs, shingle_words, threshold, blocking).groups()
+    with releasing_shuffles(docs.sparkSession):
+        groups = _Product(docs, shingle_words, threshold, blocking).groups()
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -106,9 +96,11 @@ def similar_pairs(
     The first table has ``left_id``, ``right_id``, ``overlap`` and ``similarity``. Its ids are the
     smallest of each set's holders. The second gives every ``doc_id`` that ``representative``.
     """
-    product = _Product(docs, shingle_words, threshold, blocking)
     schema = "left_id bigint, right_id bigint, overlap bigint, similarity double"
-    return product.reported(_list_pairs, schema), product.rows.select("doc_id", "representative")
+    with releasing_shuffles(docs.sparkSession):
+        product = _Product(docs, shingle_words, threshold, blocking)
+        pairs = product.reported(_list_pairs, schema)
+    return pairs, product.rows.select("doc_id", "representative")
 
 
 def drop_near_duplicates(
@@ -121,41 +113,30 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, one stays. Rows without an id or without words all stay.
     """
-    groups = _Product(docs, shingle_words, threshold, blocking).groups()
-    linked = groups.where(F.col("n_links") > 0).groupBy(*_ROW, "component_id").count()
+    with releasing_shuffles(docs.sparkSession):
+        groups = _Product(docs, shingle_words, threshold, blocking).groups()
+    linked = groups.where(F.col("n_links") > 0).groupBy(*ROW, "component_id").count()
     leads = F.col("doc_id") == F.col("component_id")
-    verdicts = linked.where(~leads | (F.col("count") > 1)).select(*_ROW, leads.alias("stays"))
+    verdicts = linked.where(~leads | (F.col("count") > 1)).select(*ROW, leads.alias("stays"))
     verdicts = materialize(verdicts)
 
     keyed = set_aside(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64(valid_text()))
-    kept = attach(keyed, verdicts, _ROW, "left_anti", skewed=False)
+    kept = attach(keyed, verdicts, ROW, "left_anti", skewed=False)
     if verdicts.where("stays").count():
-        repeated = attach(keyed, verdicts.where("stays"), _ROW, "left_semi", skewed=False)
+        repeated = attach(keyed, verdicts.where("stays"), ROW, "left_semi", skewed=False)
         row = F.struct(*aside_names(docs))
-        firsts = repeated.groupBy(*_ROW).agg(F.min_by(row, F.to_json(row)).alias("row"))
+        firsts = repeated.groupBy(*ROW).agg(F.min_by(row, F.to_json(row)).alias("row"))
         kept = kept.select(*aside_names(docs)).union(firsts.select("row.*"))
     return restored(kept, docs)
 
 
-class _Product:
+class _Product(SetJoin):
     """The steps of the product over one corpus."""
 
-    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float, blocking: Blocking):
-        if shingle_words < 1 or not 0 < threshold <= 1:
-            raise ValueError("n-grams need a word, and the threshold lies above 0 and up to 1")
-        self._blocking = blocking
-        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._texts = docs.select(
-            F.col("doc_id").cast("bigint"), valid_text().alias("text")
-        ).withColumn("text_hash", F.xxhash64("text"))
-        shingler = Shingler.fit(self._texts, shingle_words)
-        self._shingler = docs.sparkSession.sparkContext.broadcast(shingler)
-        self.rows = self._described_rows()
-
     def groups(self) -> DataFrame:
         """``rows`` with their component and number of links."""
         schema = "representative bigint, set_id bigint, root bigint, others bigint"
-        found = materialize(self.reported(_sum_up_links, schema))
+        found = self.reported(_sum_up_links, schema)
         components = connected_components(found.select("representative", "root"))
         linked = (
             found.groupBy("representative", "set_id")
@@ -177,104 +158,46 @@ class _Product:
         def multiply(tile: pa.Table) -> pa.Table:
             return report(_links_in_tile(tile, shingler.value, threshold))
 
-        return self._tiles().groupBy("block", *TILE).applyInArrow(multiply, schema)
+        def compare(tiles: DataFrame) -> DataFrame:
+            earlier = F.filter("seats.block", lambda block: block < F.col("block"))
+            rows = tiles.withColumn("earlier_blocks", earlier)
+            rows = rows.drop("seats", "partners", "text_hash")
+            return rows.groupBy("block", *TILE).applyInArrow(multiply, schema)
+
+        return self._in_tiles(self._seats(), compare)
+
+    @cached_property
+    def _shingler(self) -> Broadcast:
+        shingler = Shingler.fit(self._texts, self._shingle_words)
+        return self._texts.sparkSession.sparkContext.broadcast(shingler)
 
-    def _described_rows(self) -> DataFrame:
-        """Each row's set: its digest, size and first n-grams, its holders and the first of them."""
+    def _described(self) -> DataFrame:
         shingler, threshold = self._shingler, self._threshold
-        described = with_text_results(
+        return with_text_results(
             self._texts,
             "set_id bigint, set_check bigint, n_shingles bigint, prefix array<bigint>",
             lambda texts: _describe(shingler.value.sets(texts), threshold),
         )
-        can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        rows = materialize(described.drop("text")).withColumn("can_link", can_link)
-        holders = F.min("doc_id").alias("representative"), F.count("*").alias("copies")
-        classes = rows.where("can_link").groupBy(*_SET, "can_link").agg(*holders)
-        rows = attach(rows, classes.where(F.col("copies") > 1), [*_SET, "can_link"], "left")
-        return rows.withColumns(
-            {
-                "representative": F.coalesce("representative", "doc_id"),
-                "copies": F.coalesce("copies", F.lit(1)),
-            }
-        )
 
-    def _tiles(self) -> DataFrame:
-        """The text of each set, once for every tile that it takes part in."""
-        sets = self.rows.where(F.col("can_link") & (F.col("doc_id") == F.col("representative")))
-        seats = self._seats(self._neighbourhoods(sets))
-        members = sets.select(*_ROW, "set_id", "copies").join(seats, "set_id")
-        members = materialize(members.groupBy(*members.columns).count())
-        texts = attach(self._texts, members.drop("count"), _ROW, skewed=False)
-        has_repeated_rows = members.where(F.col("count") > 1).count() > 0
-        if has_repeated_rows:
-            texts = texts.distinct()
-        seated = texts.select("*", F.inline("seats"))
-        earlier = F.filter("seats.block", lambda block: block < F.col("block"))
-        strip = F.pmod("set_id", "strips")
-        seated = seated.withColumns({"earlier_blocks": earlier, "strip": strip})
-        return with_tiles(seated, F.col("strips")).drop("seats", "strips", "text_hash")
-
-    def _neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        """Sets and their ``leader``s, such that any two similar sets have a leader in common."""
-        entries = sets.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
-        # Spark applies this limit before the shuffle too, so no task gets all of a long column.
-        limit = self._blocking.column_rows
-        rank = F.row_number().over(Window.partitionBy("gram").orderBy("set_id"))
-        heads = entries.withColumn("rank", rank).where(F.col("rank") <= limit + 1)
-        holders = F.sort_array(F.collect_list(F.struct("set_id", "n_shingles", "place")))
-        columns = heads.groupBy("gram").agg(holders.alias("holders"))
-        columns = materialize(columns.where(F.size("holders") > 1))
-
-        is_long = F.size("holders") > limit
-        pairs = self._promising_pairs(columns.where(~is_long))
-        in_pairs = pairs.select(F.inline(F.array("a", "b")), F.col("a.set_id").alias("leader"))
-        long_columns = columns.where(is_long).select("gram", F.expr("holders[0].set_id AS leader"))
-        in_long_columns = attach(entries, long_columns, ["gram"]).select(*in_pairs.columns)
-        members = materialize(in_pairs.union(in_long_columns).distinct())
-
-        # Following each leader to its own lowest leader unites the columns of a group of copies.
-        lowest = members.groupBy("set_id").agg(F.min("leader")).toDF("leader", "lowest")
-        followed = attach(members, lowest, ["leader"])
-        return followed.select("set_id", "n_shingles", F.col("lowest").alias("leader")).distinct()
-
-    def _promising_pairs(self, columns: DataFrame) -> DataFrame:
-        """The product over the short columns, without the pairs that fall below their bounds."""
-        later = F.slice("holders", F.col("pos") + 2, self._blocking.column_rows)
-        pairs = columns.select("holders", F.posexplode("holders").alias("pos", "a"))
-        pairs = pairs.select("a", F.explode(later).alias("b"))
-        needed = self._needed_overlap(F.col("a.n_shingles") + F.col("b.n_shingles"))
-        for side in map(F.col, "ab"):
-            spare = side.n_shingles - needed
-            pairs = pairs.where((spare >= 0) & (side.place < spare + _WITNESSES))
-        counted = pairs.groupBy(*(F.col(side).dropFields("place").alias(side) for side in "ab"))
-        return counted.count().where(F.col("count") >= F.least(needed, F.lit(_WITNESSES)))
-
-    def _needed_overlap(self, total_size: Column) -> Column:
-        share = self._threshold / (1 + self._threshold)
-        return F.ceil(total_size * share.numerator / share.denominator)
-
-    def _seats(self, members: DataFrame) -> DataFrame:
-        """Each set's blocks, and their numbers of strips. Small neighbourhoods share a block."""
-        _, strip_cells, strip_rows = self._blocking
-        weight = F.greatest("n_shingles", F.lit(strip_cells // strip_rows))
-        weight = F.least(weight, F.lit(strip_cells)).alias("weight")
-        members = materialize(members.select("set_id", "leader", weight))
+    def _seats(self) -> DataFrame:
+        """Seats at which all sets of a block meet. Small neighbourhoods share a block."""
+        strip_cells = self._blocking.strip_cells
+        members = materialize(self._neighbourhoods())
         blocks = 1 + (members.agg(F.sum("weight")).first()[0] or 0) * 3 // strip_cells
 
         block = F.pmod("leader", F.lit(blocks)).alias("block")
         placed = members.select("set_id", "weight", block).distinct()
-        strips = placed.groupBy("block").agg(F.ceil(F.sum("weight") / strip_cells).alias("strips"))
-        seats = F.sort_array(F.collect_list(F.struct("block", "strips"))).alias("seats")
-        return attach(placed, strips, ["block"]).groupBy("set_id").agg(seats)
+        strips = F.ceil(F.sum("weight") / strip_cells).alias("partners")
+        seats = attach(placed, placed.groupBy("block").agg(strips), ["block"])
+        return seats.drop("weight").withColumn("strip", F.pmod("set_id", "partners"))
 
 
 def _describe(sets: Ragged, threshold: Fraction) -> tuple:
     digests = b"".join(xxhash.xxh3_128_digest(sets.at(n)) for n in range(sets.size))
     set_id, set_check = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     sizes = sets.lengths
-    needed = np.array([math.ceil(threshold * size) for size in sizes.tolist()], np.int64)
-    lengths = np.minimum(sizes, sizes - needed + _WITNESSES)
+    spare = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
+    lengths = np.minimum(sizes, spare + LEAST_RESERVE + spare // RESERVE_ONE_IN)
     prefixes = sets.values[spread_ranges(sets.bounds[:-1], lengths)].view(np.int64)
     return set_id, set_check, sizes, Ragged.from_lengths(prefixes, lengths).to_lists()
 

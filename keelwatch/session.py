@@ -18,6 +18,7 @@ from keelwatch.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _PARALLEL_JOBS = 5
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "keelwatch-sources.zip"
 _SET_UP = threading.RLock()
 
@@ -87,6 +88,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` into the shared folder and read them back, so that Spark knows their size.
+
+    A checkpoint inherits the estimate of its plan, which every join multiplies. After a long chain
+    of joins that number has so many digits that planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the DataFrames made inside the block free their shuffle files when their action ends.
+
+    Spark otherwise keeps them until it happens to collect garbage, so a chain of stored steps
+    needs disk for all its shuffles at once. A session that has made its own choice keeps it.
+    Select a result after the block, so that its caller's actions can share their shuffles.
+    """
+    with _SET_UP:
+        is_unset = spark.conf.get(_CLEANUP_SETTING, None) is None
+        if is_unset:
+            spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_CLEANUP_SETTING)
+
+
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal freshly read rows out to all cores, unless they come in more partitions than that.
 

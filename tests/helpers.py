@@ -3,6 +3,9 @@
 import importlib
 import importlib.util
 import math
+import os
+import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -41,6 +44,23 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def leaving_no_shuffle_files(spark):
+    """The shuffle files that the block writes are gone soon after it."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs())
+
+    def listed():
+        names = (name for folder in folders for *_, files in os.walk(folder) for name in files)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = listed()
+    yield
+    deadline = time.monotonic() + 10
+    while listed() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not listed() - before
+
+
 def assert_compilable(result):
     """No generated method is above the 8,000 bytes from which the JVM only interprets it."""
     result.collect()

@@ -1,5 +1,6 @@
 """The similarity join finds exactly what comparing all pairs finds."""
 
+import random
 from collections import Counter
 from itertools import chain
 
@@ -7,12 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 
 from keelwatch.llm.batches import Ragged
 from keelwatch.llm.components import connected_components, local_roots
 from keelwatch.llm.jaccard import Blocking, drop_near_duplicates, similar_pairs, similarity_groups
 from keelwatch.llm.sparse_product import overlap_counts
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, leaving_no_shuffle_files
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -58,6 +60,40 @@ def test_groups_and_links_equal_brute_force(
     side_by_side(check)
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of texts in each shuffle into tiles."""
+    counts, apply = [], GroupedData.applyInArrow
+
+    def counted(tiles, *arguments):
+        counts.append(sum(tile["count"] for tile in tiles.count().collect()))
+        return apply(tiles, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    return counts
+
+
+def test_texts_that_only_share_phrases_are_not_shuffled(spark, shipped):
+    words = [f"word{n}" for n in range(100)]
+    texts = [
+        " ".join(random.Random(n).choices(words, k=300))
+        + f" word1 word2 rare{n % 3} word3 word4 word5 word6 rarer{n % 10} word7 word8"
+        for n in range(60)
+    ]
+    groups = similarity_groups(documents(spark, [*texts, f"{texts[0]} word9"]), 3, 0.9)
+    assert_same_rows(groups.where("n_links > 0").drop("n_shingles"), [(0, 0, 1), (60, 0, 1)])
+    assert shipped == [2]
+
+
+def test_the_tiles_of_a_crowd_are_shuffled_in_waves_and_freed(spark, shipped):
+    texts = {n: f"{prose('crowd', 60)} ending{n}" for n in range(30)}
+    docs = documents(spark, texts.items())
+    with leaving_no_shuffle_files(spark):
+        groups = similarity_groups(docs, 3, 0.9, Blocking(strip_cells=100, strip_rows=2))
+    assert_same_rows(groups.drop("n_shingles"), [(n, 0, 29) for n in texts])
+    assert max(shipped) < sum(shipped) / 2
+
+
 def test_pairs_are_listed_once_between_representatives(spark):
     letters = "a b c d e f g h i j"
     texts = [letters, letters.upper(), letters[:-2], letters[:-4], "x y z"]
