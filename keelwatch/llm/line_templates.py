@@ -5,8 +5,6 @@ number of tokens, then by its leading tokens. Tokens with a digit are variable f
 Among the lines of a leaf, a token that many of them have in the same place is constant, and the
 rest become ``<*>``. So "Posted by ann in garden on 3 May" and "Posted by bob in travel on 9 May"
 share a template. Unlike in Drain, the templates follow from counts and not from the order of lines.
-
-Only the option to spare near copies runs Python, to find them with ``jaccard``.
 """
 
 from typing import NamedTuple
@@ -15,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import restored, set_aside, text_digest
-from keelwatch.llm.jaccard import similarity_groups
+from keelwatch.llm.copy_groups import copy_groups
 from keelwatch.operators.columns import computed_once
 from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize
+from keelwatch.session import materialize, releasing_shuffles
 
 WILDCARD = "<*>"
 
@@ -36,7 +34,7 @@ class TemplateRules(NamedTuple):
     constant. Otherwise it is its own template, so prose is dropped only if it repeats exactly.
 
     Every line of a text with many near copies recurs too. With ``spare_copies_from``, each of the
-    ``similarity_groups`` at that threshold counts as one text, so that it can be deduplicated
+    ``copy_groups`` at that threshold counts as one text, so that it can be deduplicated
     whole, as long as it holds together without its boilerplate. This needs a ``doc_id``, and a text
     with no id of its own counts by itself.
     """
@@ -50,7 +48,9 @@ class TemplateRules(NamedTuple):
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """What ``drop_template_lines`` drops: each ``template``, and in how many texts it occurs."""
-    return _recurring(docs, _templated_lines(docs, rules), rules)
+    with releasing_shuffles(docs.sparkSession):
+        recurring = _recurring(docs, _templated_lines(docs, rules), rules)
+    return recurring.select("template", "n_documents")
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -64,8 +64,10 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
     stay as they are. Lines and texts of any length count. ``n_dropped_lines`` replaces a column of
     that name, and an empty table stays empty.
     """
-    lines = _templated_lines(docs, rules)
-    return _without(docs, lines, _recurring(docs, lines, rules))
+    with releasing_shuffles(docs.sparkSession):
+        lines = _templated_lines(docs, rules)
+        cleaned = _without(docs, lines, _recurring(docs, lines, rules))
+    return cleaned.select("*")
 
 
 def _without(docs: DataFrame, lines: DataFrame, templates: DataFrame) -> DataFrame:
@@ -112,8 +114,7 @@ def _recurring_across_groups(docs: DataFrame, lines: DataFrame, rules: TemplateR
     holder = F.coalesce(F.col("component_id").cast("string"), "digest")
 
     while True:
-        groups = similarity_groups(compared, threshold=rules.spare_copies_from)
-        copies = groups.where(F.col("n_links") > 0).join(named, "doc_id")
+        copies = copy_groups(compared, threshold=rules.spare_copies_from).join(named, "doc_id")
         copies = materialize(copies.select("digest", "component_id").distinct())
         grouped = attach(spared, copies, ["digest"], "left")
         found = materialize(_held_often(grouped, holder, rules))

@@ -1,13 +1,15 @@
 """The stages catch what was planted, leave the rest alone, and hand on what they decide."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from keelwatch.llm.tables import CORPUS_SCHEMAS, read_corpus
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, final_plan, frame, leaving_no_shuffle_files
 from tests.llm.corpus import FOOTER, ODD_TEXTS, documents, odd_corpus, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -73,5 +75,21 @@ def test_texts_that_are_alike_only_by_their_boilerplate_count_singly(spark):
     assert_same_rows(cleaned, [(n, text, len(text)) for n, text in enumerate(texts)])
 
 
+def test_line_dedup_spares_copies_without_python_and_frees_its_shuffles(spark, monkeypatch):
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded)
+    texts = [f"{prose('crowd', 200)}\n{prose(f'ending {n}', 4)}" for n in range(20)]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text"))
+    with leaving_no_shuffle_files(spark):
+        cleaned = STAGES["line_dedup"](spark, docs, "")
+    assert_same_rows(cleaned, [(n, text, len(text)) for n, text in enumerate(texts)])
+    assert not re.search("Python|Pandas|Arrow", "".join([*plans, final_plan(cleaned)]))
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).isEmpty()
