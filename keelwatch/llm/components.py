@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize
+from keelwatch.llm.steps import Step, joined, step
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,31 +31,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     pairs = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    pairs = materialize(pairs.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(pairs):
-        pairs = materialize(_small_star(_large_star(pairs)).distinct())
-    return pairs.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
+    pairs = step(pairs.where(F.col("high") != F.col("low"))).rows
+    while (leaves := _leaves(pairs)).figures["unsettled"]:
+        pairs = step(_small_star(_large_star(pairs, leaves)).distinct()).rows
+    return leaves.rows.select(F.col("low").alias("node"), F.col("lowest").alias("component_id"))
 
 
-def _are_stars(pairs: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = pairs.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("leaf"))
-    return degrees.where((F.col("leaf") == 1) & (F.col("degree") > 1)).count() == 0
+def _leaves(pairs: DataFrame) -> Step:
+    """Each node that has a lower neighbour, as ``low``, and its ``lowest`` one.
 
-
-def _lowest_neighbours(pairs: DataFrame, key: str) -> DataFrame:
-    return pairs.groupBy("high").agg(F.min("low").alias("lowest")).toDF(key, "lowest")
+    Those with any other neighbour count as ``unsettled``. Without them, only stars are left.
+    """
+    ways = F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high"))
+    nodes = pairs.select(F.inline(F.array(*ways))).groupBy("low")
+    nodes = nodes.agg(F.min("high").alias("lowest"), F.max("high").alias("highest"))
+    unsettled = F.count_if(F.col("lowest") != F.col("highest"))
+    return step(nodes.where(F.col("lowest") < F.col("low")), unsettled=unsettled)
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, leaves: Step) -> DataFrame:
     """Point each node's higher neighbours at its lowest neighbour."""
-    joined = attach(pairs, _lowest_neighbours(pairs, "low"), ["low"], "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    pairs = joined(pairs, leaves, ["low"], "left")
+    return pairs.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Point each node, and its other lower neighbours, at its lowest neighbour."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = attach(pairs, _lowest_neighbours(pairs, "high"), ["high"])
-    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))
+    pairs = joined(pairs, pairs.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
+    return pairs.select(moved.alias("high"), F.col("lowest").alias("low"))

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.components import connected_components
 from keelwatch.llm.set_join import SHINGLE_WORDS, THRESHOLD, Blocking, SetJoin
+from keelwatch.llm.steps import joined, step
 from keelwatch.llm.tiles import TILE
 from keelwatch.operators.columns import computed_once
-from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize, releasing_shuffles, stored
+from keelwatch.session import releasing_shuffles, stored
 
 _SMALL_NEIGHBOURHOOD = 96
 _HAND_ROWS = 12
@@ -55,22 +55,23 @@ class _Groups(SetJoin):
         components = self._components()
         ends = F.explode(F.array("node", "component_id")).alias("representative")
         nodes = components.select(ends, "component_id").distinct()
-        rows = attach(self.rows.drop("prefix"), nodes, ["representative"], "left")
+        rows = joined(self.rows.drop("prefix"), nodes, ["representative"], "left")
         rows = rows.where(F.col("component_id").isNotNull() | (F.col("copies") > 1))
         return rows.withColumn("component_id", F.coalesce("component_id", "representative"))
 
     def _components(self) -> DataFrame:
         nodes = self._sets.select("set_id", F.col("doc_id").alias("node"))
-        members = materialize(self._neighbourhoods().join(nodes, "set_id").distinct())
+        members = step(self._neighbourhoods().join(nodes, "set_id").distinct()).rows
         limit = min(_SMALL_NEIGHBOURHOOD, self._blocking.strip_rows)
         large = members.groupBy("leader").count().where(F.col("count") > limit)
         hands = F.ceil(F.col("count") / _HAND_ROWS).alias("hands")
-        members = attach(members, large.select("leader", hands), ["leader"], "left")
+        large = step(large.select("leader", hands))
+        members = joined(members, large, ["leader"], "left")
 
         known = stored(connected_components(self._in_tiles(_seats_in_hands(members), self._links)))
-        undecided = members.where(F.col("hands").isNotNull())
-        if undecided.isEmpty():
+        if not large.n_rows:
             return known
+        undecided = members.where(F.col("hands").isNotNull())
         links = self._in_tiles(self._seats_in_strips(undecided, known), self._links)
         return known if links.isEmpty() else stored(connected_components(known.union(links)))
 
@@ -78,7 +79,7 @@ class _Groups(SetJoin):
         """Seats at which all sets of a neighbourhood meet, but for two of its largest component."""
         node = F.coalesce("component_id", "node").alias("node")
         members = members.join(known, "node", "left").select("set_id", "weight", "leader", node)
-        members = materialize(members)
+        members = step(members).rows
         parts = members.groupBy("leader", "node").agg(F.sum("weight").alias("weight"))
         strip_cells = self._blocking.strip_cells
         layouts = parts.groupBy("leader").agg(
@@ -88,7 +89,7 @@ class _Groups(SetJoin):
         )
         inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("node") == F.col("core")
         strip = F.when(in_core, outer + F.pmod("set_id", inner)).otherwise(F.pmod("set_id", outer))
-        return attach(members, layouts.where(outer > 0), ["leader"]).select(
+        return joined(members, layouts.where(outer > 0), ["leader"]).select(
             "set_id",
             "node",
             F.col("leader").alias("block"),
@@ -106,7 +107,7 @@ class _Groups(SetJoin):
         meet = (F.col("a.strip") != F.col("b.strip")) | (F.col(TILE[0]) == F.col(TILE[1]))
         compared = meet & (F.col("a.node") < F.col("b.node")) & (F.least(*sizes) >= needed)
         similar = F.when(compared, F.size(F.array_intersect("a.grams", "b.grams")) >= needed)
-        return pairs.where(similar).select("a.node", "b.node").toDF("low", "high").distinct()
+        return pairs.where(similar).select("a.node", "b.node").toDF("low", "high")
 
     def _described(self) -> DataFrame:
         def key(gram: Column) -> Column:

@@ -47,9 +47,9 @@ from keelwatch.llm.set_join import (
 )
 from keelwatch.llm.shingles import Shingler
 from keelwatch.llm.sparse_product import overlap_counts
+from keelwatch.llm.steps import joined, step
 from keelwatch.llm.tiles import TILE, tile_sides
-from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize, releasing_shuffles
+from keelwatch.session import releasing_shuffles
 
 
 class _Links(NamedTuple):
@@ -118,12 +118,12 @@ def drop_near_duplicates(
     linked = groups.where(F.col("n_links") > 0).groupBy(*ROW, "component_id").count()
     leads = F.col("doc_id") == F.col("component_id")
     verdicts = linked.where(~leads | (F.col("count") > 1)).select(*ROW, leads.alias("stays"))
-    verdicts = materialize(verdicts)
+    verdicts = step(verdicts, staying=F.count_if("stays"))
 
     keyed = set_aside(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64(valid_text()))
-    kept = attach(keyed, verdicts, ROW, "left_anti", skewed=False)
-    if verdicts.where("stays").count():
-        repeated = attach(keyed, verdicts.where("stays"), ROW, "left_semi", skewed=False)
+    kept = joined(keyed, verdicts, ROW, "left_anti", skewed=False)
+    if verdicts.figures["staying"]:
+        repeated = joined(keyed, verdicts.rows.where("stays"), ROW, "left_semi", skewed=False)
         row = F.struct(*aside_names(docs))
         firsts = repeated.groupBy(*ROW).agg(F.min_by(row, F.to_json(row)).alias("row"))
         kept = kept.select(*aside_names(docs)).union(firsts.select("row.*"))
@@ -143,7 +143,7 @@ class _Product(SetJoin):
             .agg(F.sum("others").alias("others"))
             .join(components.toDF("representative", "component_id"), "representative", "left")
         )
-        rows = attach(self.rows.drop("prefix"), linked, ["representative", "set_id"], "left")
+        rows = joined(self.rows.drop("prefix"), linked, ["representative", "set_id"], "left")
         return rows.withColumns(
             {
                 "component_id": F.coalesce("component_id", "representative"),
@@ -182,13 +182,13 @@ class _Product(SetJoin):
     def _seats(self) -> DataFrame:
         """Seats at which all sets of a block meet. Small neighbourhoods share a block."""
         strip_cells = self._blocking.strip_cells
-        members = materialize(self._neighbourhoods())
-        blocks = 1 + (members.agg(F.sum("weight")).first()[0] or 0) * 3 // strip_cells
+        members = step(self._neighbourhoods(), weight=F.sum("weight"))
+        blocks = 1 + (members.figures["weight"] or 0) * 3 // strip_cells
 
         block = F.pmod("leader", F.lit(blocks)).alias("block")
-        placed = members.select("set_id", "weight", block).distinct()
+        placed = members.rows.select("set_id", "weight", block).distinct()
         strips = F.ceil(F.sum("weight") / strip_cells).alias("partners")
-        seats = attach(placed, placed.groupBy("block").agg(strips), ["block"])
+        seats = joined(placed, placed.groupBy("block").agg(strips), ["block"])
         return seats.drop("weight").withColumn("strip", F.pmod("set_id", "partners"))
 
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import restored, set_aside, text_digest
 from keelwatch.llm.copy_groups import copy_groups
+from keelwatch.llm.steps import joined, step
 from keelwatch.operators.columns import computed_once
-from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize, releasing_shuffles
+from keelwatch.session import releasing_shuffles
 
 WILDCARD = "<*>"
 
@@ -71,12 +71,12 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _without(docs: DataFrame, lines: DataFrame, templates: DataFrame) -> DataFrame:
-    recurring = attach(lines, templates.select("template"), ["template"], "left_semi")
+    recurring = joined(lines, templates.select("template"), ["template"], "left_semi")
     dropped = recurring.groupBy("digest").agg(F.collect_set("line_no").alias("dropped"))
 
     keyed = set_aside(docs, "text").withColumn("digest", text_digest())
     affected = F.col("dropped").isNotNull()
-    marked = attach(keyed, dropped, ["digest"], "left")
+    marked = joined(keyed, dropped, ["digest"], "left")
     marked = computed_once(marked, lines=F.when(affected, F.split("text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rest = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
@@ -88,7 +88,7 @@ def _recurring(docs: DataFrame, lines: DataFrame, rules: TemplateRules) -> DataF
     recurring = _held_often(lines, F.col("digest"), rules)
     if rules.spare_copies_from is None:
         return recurring
-    lines = materialize(attach(lines, recurring.select("template"), ["template"], "left_semi"))
+    lines = step(joined(lines, recurring.select("template"), ["template"], "left_semi")).rows
     return _recurring_across_groups(docs, lines, rules)
 
 
@@ -102,7 +102,8 @@ def _recurring_across_groups(docs: DataFrame, lines: DataFrame, rules: TemplateR
     """The templates of ``lines`` that still recur if each group of near copies counts once.
 
     Texts may be near copies only by the boilerplate that they lose. So the groups that hold a
-    spared template are compared again without it, until no further template recurs.
+    spared template are compared again without it, until no further template recurs or none of
+    these groups loses a line.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", text_digest().alias("digest"))
     recurring, spared, compared = _held_often(lines.limit(0), F.col("digest"), rules), lines, texts
@@ -110,25 +111,29 @@ def _recurring_across_groups(docs: DataFrame, lines: DataFrame, rules: TemplateR
         return recurring
     digests = F.min("digest").alias("digest"), F.max("digest").alias("last")
     named = texts.dropna(subset="doc_id").groupBy("doc_id").agg(*digests)
-    named = materialize(named.where(F.col("digest") == F.col("last")).drop("last"))
+    named = step(named.where(F.col("digest") == F.col("last")).drop("last")).rows
     holder = F.coalesce(F.col("component_id").cast("string"), "digest")
+    lost = F.col("n_documents").isNotNull()
 
     while True:
         copies = copy_groups(compared, threshold=rules.spare_copies_from).join(named, "doc_id")
-        copies = materialize(copies.select("digest", "component_id").distinct())
-        grouped = attach(spared, copies, ["digest"], "left")
-        found = materialize(_held_often(grouped, holder, rules))
-        if found.isEmpty():
+        copies = step(copies.select("digest", "component_id").distinct())
+        grouped = joined(spared, copies, ["digest"], "left")
+        found = step(_held_often(grouped, holder, rules))
+        if not found.n_rows:
             return recurring
-        recurring = recurring.union(found)
-
-        rest = materialize(attach(grouped, found.select("template"), ["template"], "left_anti"))
-        sparing = rest.select("component_id").dropna()
-        if sparing.isEmpty():
+        recurring = recurring.union(found.rows)
+
+        marked = step(joined(grouped, found, ["template"], "left")).rows
+        groups = marked.dropna(subset="component_id").groupBy("component_id")
+        groups = groups.agg(F.bool_or(~lost).alias("spares"), F.bool_or(lost).alias("changed"))
+        sparing = step(groups.where("spares"), changed=F.count_if("changed"))
+        # At first a group may also hang on texts with no id of their own, which now drop out.
+        if not (sparing.n_rows if compared is texts else sparing.figures["changed"]):
             return recurring
-        members = attach(copies, sparing.distinct(), ["component_id"], "left_semi").select("digest")
-        compared = _without(attach(texts, members, ["digest"], "left_semi"), lines, recurring)
-        spared, compared = rest.drop("component_id"), materialize(compared)
+        members = joined(copies.rows, sparing, ["component_id"], "left_semi").select("digest")
+        compared = _without(joined(texts, members, ["digest"], "left_semi"), lines, recurring)
+        spared, compared = marked.where(~lost).select(*lines.columns), step(compared).rows
 
 
 def _templated_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -139,20 +144,20 @@ def _templated_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """
     lines = _lines_with_leaves(docs, rules.depth)
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= rules.min_documents)
-    crowded = attach(lines, leaves.select("leaf"), ["leaf"], "left_semi")
+    crowded = joined(lines, leaves.select("leaf"), ["leaf"], "left_semi")
     crowded = computed_once(crowded, masked=F.regexp_replace("line", _TOKEN_WITH_DIGIT, WILDCARD))
     # A row of bare numbers has nothing in common with another, so it keeps its tokens.
     all_variable = F.trim(F.replace("masked", F.lit(WILDCARD))) == ""
     shape = F.when(all_variable, F.col("line")).otherwise(F.col("masked")).alias("shape")
-    crowded = materialize(crowded.select("digest", "line_no", "leaf", shape))
+    crowded = step(crowded.select("digest", "line_no", "leaf", shape)).rows
 
     shapes = crowded.groupBy("leaf", "shape").agg(F.count_distinct("digest").alias("texts"))
-    shapes = materialize(shapes.withColumn("shape_id", F.md5("shape")))
+    shapes = step(shapes.withColumn("shape_id", F.md5("shape"))).rows
     templates = shapes.join(_generalised(shapes, rules), "shape_id", "left")
     own = F.when(F.col("texts") >= rules.min_documents, F.col("shape"))
     templates = templates.select("shape_id", F.coalesce("template", own).alias("template"))
     places = crowded.select("digest", "line_no", F.md5("shape").alias("shape_id"))
-    return attach(places, templates.dropna(), ["shape_id"]).drop("shape_id")
+    return joined(places, templates.dropna(), ["shape_id"]).drop("shape_id")
 
 
 def _lines_with_leaves(docs: DataFrame, depth: int) -> DataFrame:
@@ -189,7 +194,7 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     )
     kept = F.sort_array(F.collect_list(F.struct("place", "token"))).alias("kept")
     similar = (
-        attach(fields, constants.select(*field), field, "left_semi")
+        joined(fields, constants.select(*field), field, "left_semi")
         .groupBy("shape_id", "n_tokens")
         .agg(kept)
         .where(F.size("kept") >= rules.similarity * F.col("n_tokens"))

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.llm.batches import valid_text
+from keelwatch.llm.steps import joined, step
 from keelwatch.llm.tiles import TILE, with_tiles
-from keelwatch.operators.lookup import attach
-from keelwatch.session import materialize, stored
+from keelwatch.session import stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -62,9 +62,10 @@ class SetJoin(ABC):
         self._texts = docs.select(
             F.col("doc_id").cast("bigint"), valid_text().alias("text")
         ).withColumn("text_hash", F.xxhash64("text"))
-        described = materialize(self._described().select(*ROW, *_SET, "n_shingles", "prefix"))
-        self._cells = described.agg(F.sum("n_shingles")).first()[0] or 0
-        self.rows = _with_holders(described)
+        described = self._described().select(*ROW, *_SET, "n_shingles", "prefix")
+        described = step(described, cells=F.sum("n_shingles"))
+        self._cells = described.figures["cells"] or 0
+        self.rows = _with_holders(described.rows)
         stands_for_its_set = F.col("can_link") & (F.col("doc_id") == F.col("representative"))
         self._sets = self.rows.where(stands_for_its_set)
 
@@ -86,18 +87,19 @@ class SetJoin(ABC):
         seat = F.struct(*(name for name in seats.columns if name != "set_id"))
         seats = seats.groupBy("set_id").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
         members = self._sets.select(*ROW, "set_id", "n_shingles", "copies").join(seats, "set_id")
-        members = materialize(members.groupBy(*members.columns).count())
+        members = members.groupBy(*members.columns).count()
         trips = F.aggregate("seats.partners", F.lit(0).cast("bigint"), lambda a, b: a + b)
-        repeats, cells = members.agg(F.max("count"), F.sum(trips * F.col("n_shingles"))).first()
+        members = step(members, repeats=F.max("count"), cells=F.sum(trips * F.col("n_shingles")))
+        repeats, cells = members.figures["repeats"], members.figures["cells"]
 
-        texts = attach(self._texts, members.drop("count", "n_shingles"), ROW, skewed=False)
+        texts = joined(self._texts, members, ROW, skewed=False).drop("count", "n_shingles")
         if repeats and repeats > 1:
             texts = texts.distinct()
         tiles = with_tiles(self._shipped(texts).select("*", F.inline("seats")), F.col("partners"))
         wave_cells = max(self._cells // 2, _LEAST_WAVE_STRIPS * self._blocking.strip_cells)
         waves = 1 + (cells or 0) // wave_cells
         wave = F.pmod(F.xxhash64("block", *TILE), F.lit(waves))
-        found = [materialize(compare(tiles.where(wave == n))) for n in range(waves)]
+        found = [step(compare(tiles.where(wave == n))).rows for n in range(waves)]
         return stored(reduce(DataFrame.union, found))
 
     def _neighbourhoods(self) -> DataFrame:
@@ -113,18 +115,18 @@ class SetJoin(ABC):
         heads = entries.withColumn("rank", rank).where(F.col("rank") <= limit + 1)
         holders = F.sort_array(F.collect_list(F.struct("set_id", "n_shingles", "place")))
         columns = heads.groupBy("gram").agg(holders.alias("holders"))
-        columns = materialize(columns.where(F.size("holders") > 1))
+        columns = step(columns.where(F.size("holders") > 1)).rows
 
         is_long = F.size("holders") > limit
         pairs = self._promising_pairs(columns.where(~is_long))
         in_pairs = pairs.select(F.inline(F.array("a", "b")), F.col("a.set_id").alias("leader"))
         long_columns = columns.where(is_long).select("gram")
-        in_crowds = self._crowds(attach(entries, long_columns, ["gram"], "left_semi"))
-        members = materialize(in_pairs.union(in_crowds.select(*in_pairs.columns)).distinct())
+        in_crowds = self._crowds(joined(entries, long_columns, ["gram"], "left_semi"))
+        members = step(in_pairs.union(in_crowds.select(*in_pairs.columns)).distinct()).rows
 
         # Following each leader to its own lowest leader unites the columns of a group of copies.
         lowest = members.groupBy("set_id").agg(F.min("leader")).toDF("leader", "lowest")
-        followed = attach(members, lowest, ["leader"])
+        followed = joined(members, lowest, ["leader"])
         weight = F.greatest("n_shingles", F.lit(strip_cells // strip_rows))
         weight = F.least(weight, F.lit(strip_cells)).alias("weight")
         return followed.select("set_id", weight, F.col("lowest").alias("leader")).distinct()
@@ -153,11 +155,11 @@ class SetJoin(ABC):
         needed = F.col("n_shingles") - self._spare(F.col("n_shingles"))
         leading = F.size("held") - F.ceil(F.least(needed, self._reserve(needed)) * 2 / 3) + 1
         grams = F.slice("held.gram", 1, leading.cast("int")).alias("grams")
-        crowded = materialize(sets.where(leading > 0).select("set_id", "n_shingles", grams))
+        crowded = step(sets.where(leading > 0).select("set_id", "n_shingles", grams)).rows
         crowded = crowded.select("set_id", "n_shingles", F.explode("grams").alias("gram"))
         leaders = crowded.groupBy("gram").agg(F.min("set_id"), F.count("*"))
         leaders = leaders.toDF("gram", "leader", "sets").where(F.col("sets") > 1).drop("sets")
-        return attach(crowded, leaders, ["gram"])
+        return joined(crowded, leaders, ["gram"])
 
     def _needed_overlap(self, total_size: Column) -> Column:
         share = self._threshold / (1 + self._threshold)
@@ -177,7 +179,7 @@ def _with_holders(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("can_link", F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     holders = F.min("doc_id").alias("representative"), F.count("*").alias("copies")
     classes = rows.where("can_link").groupBy(*_SET, "can_link").agg(*holders)
-    rows = attach(rows, classes.where(F.col("copies") > 1), [*_SET, "can_link"], "left")
+    rows = joined(rows, classes.where(F.col("copies") > 1), [*_SET, "can_link"], "left")
     return rows.withColumns(
         {
             "representative": F.coalesce("representative", "doc_id"),

@@ -30,7 +30,15 @@ def attach(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = materialize(lookup)
-    if lookup.agg(_total_bytes(lookup)).first()[0] <= max_broadcast_bytes(rows.sparkSession):
+    n_bytes = lookup.agg(total_bytes(lookup)).first()[0]
+    return attach_measured(rows, lookup, n_bytes, keys, how, skewed)
+
+
+def attach_measured(
+    rows: DataFrame, lookup: DataFrame, n_bytes: int, keys: Sequence[str], how: str, skewed: bool
+) -> DataFrame:
+    """``attach`` a lookup that is stored already, and whose ``total_bytes`` are ``n_bytes``."""
+    if n_bytes <= max_broadcast_bytes(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), keys, how)
 
     busy = busy_keys(rows, keys) if skewed else None
@@ -83,7 +91,7 @@ def narrowing(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
     allows. Beyond that the step keeps every row, so it only ever prepares an exact join.
     """
     values = wanted.select(name)
-    count, size = values.agg(F.count("*"), _total_bytes(values)).first()
+    count, size = values.agg(F.count("*"), total_bytes(values)).first()
     if count <= _MAX_LISTED_VALUES:
         may_occur = pruning_filter(values, name)
         return lambda rows: rows.where(may_occur)
@@ -101,7 +109,8 @@ def _split_by_keys(rows: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFra
     )
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about how much memory ``rows`` take up."""
     fields = rows.schema.fields
     fixed = F.lit(16 * (len(fields) + 1))
     variable = [size for size in map(_variable_bytes, fields) if size is not None]
