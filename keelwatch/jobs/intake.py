@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.lookup import attach, pruning_filter
+from keelwatch.limits import max_broadcast_bytes
+from keelwatch.operators.lookup import attach, pruning_filter, total_bytes
 from keelwatch.operators.reports import current_reports, is_identified, latest, with_finite_amounts
 from keelwatch.schemas import AMOUNTS, COMPANY_YEAR, REPORT_FIELDS, report_schema
 from keelwatch.session import cached, materialize
@@ -60,7 +61,10 @@ class _CurrentReports:
     def _take_in(
         self, messages: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Store what ``combine`` makes of the new reports and the rows that they concern."""
+        """Store what ``combine`` makes of the new reports and the rows that they concern.
+
+        In a bulk update it gets all rows of their years, and must leave the others as they are.
+        """
         stored = self._reports.numbers()
         done = [number for number in stored if number != SEED]
         fresh = self._unseen(messages, done) if done else messages
@@ -69,18 +73,30 @@ class _CurrentReports:
         # The offsets of an interrupted update keep their number and are never read.
         number = max(self._offsets.numbers(), default=-1) + 1
         with cached(decode(fresh).select("msg_offset", *REPORT_FIELDS)) as decoded:
-            self._ranges.write(number, _range_summaries(self._offsets.write(number, decoded)))
+            self._offsets.write(number, decoded)
+            self._ranges.write(number, _range_summaries(decoded))
             sent, held = decoded.where(is_identified()), self._reports.read_last_by_partition()
-            if not stored:
+            if stored:
+                held = held.where(pruning_filter(sent, "year"))
+            if not stored or self._is_bulk(sent):
                 self._reports.write(number, combine(sent, held))
                 return
             concerned = sent.select(*COMPANY_YEAR, F.lit(True).alias("concerned")).distinct()
-            held = held.where(pruning_filter(sent, "year"))
             held = attach(held, concerned, COMPANY_YEAR, "left", skewed=False)
             changed = combine(sent, held.where("concerned").drop("concerned"))
             unchanged = held.where("concerned IS NULL").drop("concerned")
             self._reports.write(number, unchanged.unionByName(changed))
 
+    def _is_bulk(self, sent: DataFrame) -> bool:
+        """Whether the new reports outweigh both the broadcast limit and the stored table.
+
+        Keeping unchanged rows out of the shuffle takes a second scan of the table and a lookup of
+        all new keys. That only pays while the update is small beside the rows that it spares.
+        """
+        n_bytes = sent.agg(total_bytes(sent)).first()[0]
+        is_large = n_bytes > max_broadcast_bytes(sent.sparkSession)
+        return is_large and n_bytes > self._reports.current_bytes()
+
     def _unseen(self, messages: DataFrame, done: list[int]) -> DataFrame | None:
         """The messages not taken in yet, or None. The text of older ones is never read."""
         summary = F.sum("messages").alias("messages"), F.bit_xor("checksum").alias("checksum")

@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.exists(location) and storage.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     storage, location = _locate(spark, pattern)

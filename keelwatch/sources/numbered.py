@@ -90,6 +90,10 @@ class NumberedTable:
         """Each partition as the newest complete part that has it left it."""
         return self._scan([folders[-1] for folders in self._partition_versions()])
 
+    def current_bytes(self) -> int:
+        """The size of the files that ``read_last_by_partition`` reads."""
+        return sum(files.size(self.spark, folders[-1]) for folders in self._partition_versions())
+
     def superseded(self) -> list[str]:
         """The older snapshots, or older versions of partitions, that nothing reads any more."""
         if self.keep:

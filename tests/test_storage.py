@@ -99,6 +99,74 @@ def test_only_new_messages_are_decoded_and_only_their_years_written(spark, tmp_p
     assert ledger.read().count() == 21
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimized plan of the last part written to each numbered table, by the table's name."""
+    plans, write = {}, NumberedTable.write
+
+    def recording(table, number, rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        plans[table.path.rpartition("/")[2]] = plan
+        return write(table, number, rows)
+
+    monkeypatch.setattr(NumberedTable, "write", recording)
+    return plans
+
+
+def test_a_bulk_merge_reads_the_stored_reports_once(cramped, data_root, tmp_path, written_plans):
+    data_dir = str(data_root / "sf0.01")
+    stored = ReportArchive(cramped, str(tmp_path))
+    stored.load(read_table(cramped, data_dir, "annual_reports"))
+    stored.merge(read_table(cramped, data_dir, "report_messages"))
+    assert_matches_sql(stored.read(), data_dir, messages_sql.UPSERT_REPORT_ARCHIVE)
+    file_scans = {name: plan.count("- Relation [") for name, plan in written_plans.items()}
+    assert file_scans == {"offsets": 0, "ranges": 0, "reports": 1}
+    assert "Join" not in written_plans["reports"]
+
+
+def test_a_small_merge_sets_unchanged_reports_aside(either, tmp_path, written_plans):
+    stored = ReportArchive(either, str(tmp_path))
+    stored.load(input_table(either, "annual_reports", [(n, f"T{n}", 2020) for n in range(50)]))
+    stored.merge(input_table(either, "report_messages", [message(0, ticker="T0", year=2020)]))
+    assert "Join" in written_plans["reports"]
+    assert_same_rows(stored.read().groupBy("action").count(), [("kept", 49), ("updated", 1)])
+
+
+def test_floods_of_odd_and_late_messages_change_only_their_reports(either, tmp_path):
+    keys = [("A", 2020), ("A", 2020), ("B", 2020), ("A", 2019), (None, 2020), ("C", None)]
+    reports = [
+        {"report_id": n, "ticker": ticker, "year": year, "ebit": float(n)}
+        for n, (ticker, year) in enumerate(keys)
+    ]
+    newer = [message(n, ticker="A", year=2020) for n in range(1000, 1500)]
+    newer += [message(1500, year=2019), {"msg_offset": 1501}]
+    older = [message(n, ticker=("A", "")[n % 2], year=2020, ebit=n) for n in range(500)]
+    stored = ReportArchive(either, str(tmp_path))
+    stored.load(input_table(either, "annual_reports", reports))
+    for sent in ([], newer, older, newer + older):
+        stored.merge(input_table(either, "report_messages", sent))
+    assert_same_rows(
+        stored.read().select("ticker", "year", "action", "ebit"),
+        [
+            ("A", 2019, "kept", 3.0),
+            ("A", 2020, "updated", None),
+            ("B", 2020, "kept", 2.0),
+            ("", 2020, "inserted", 499.0),
+        ],
+    )
+    assert len(list(tmp_path.glob("reports/batch=*/year=2019"))) == 1
+
+
+def test_a_bulk_fold_counts_every_message_once(cramped, data_root, tmp_path, written_plans):
+    data_dir = str(data_root / "sf0.01")
+    messages = read_table(cramped, data_dir, "report_messages")
+    ledger = CompactedLedger(cramped, str(tmp_path))
+    ledger.fold(messages.where("msg_offset % 5 = 0"))
+    ledger.fold(messages)
+    assert written_plans["reports"].count("- Relation [") == 1
+    assert_matches_sql(ledger.read(), data_dir, messages_sql.COMPACT_REPORT_LEDGER)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_table(spark.range(2), path)
