filings_to_clean_dataset: parse filings where they are read

Symptom: The content of filings was shuffled before it was reduced to eight figures: that of an HTML page once, and that of a PDF three times.
Evidence: 45,360 filings (0.02 GB) wrote and read 117 MB of shuffle. Of that, 65 MB grouped PDF text into rows and files, and 42 MB dealt whole documents out from four tasks to six.
Fix: A PDF page's rows are built in the task that reads it, and only text that names an amount or a unit goes on. Whole documents are dealt out only if more than half of the cores would be idle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 669 s, shuffle 1.37 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2787 -> 2350 s, shuffle 5.95 -> 1.08 GB, spill 0.67 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 87 -> 89 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 754 -> 650 s, shuffle 1.37 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -97,13 +97,23 @@ def _store_new(
         new_ids = materialize(filings.select("filing_id").subtract(stored.select("filing_id")))
         if new_ids.isEmpty():
             return stored
-        filings = attach(spread(filings), new_ids, ["filing_id"], "left_semi")
+        filings = attach(_on_enough_cores(filings), new_ids, ["filing_id"], "left_semi")
     else:
-        filings = spread(filings)
+        filings = _on_enough_cores(filings)
     write_csv(extract(filings), f"{path}/delivery-{uuid.uuid4().hex}")
     return read_csv(spark, path, FILINGS_CSV_SCHEMA)
 
 
+def _on_enough_cores(filings: DataFrame) -> DataFrame:
+    """``spread`` filings only if most cores would be idle, since that shuffles whole documents.
+
+    Files are counted too, because of the partitions cut from one file all but one may be empty.
+    """
+    tasks = min(filings.rdd.getNumPartitions(), len(filings.inputFiles()))
+    cores = filings.sparkSession.sparkContext.defaultParallelism
+    return spread(filings) if tasks < cores / 2 else filings
+
+
 def _stated_amounts() -> Column:
     return sum(F.col(name).isNotNull().cast("int") for name in SCORING_AMOUNTS)
 

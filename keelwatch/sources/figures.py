@@ -22,6 +22,11 @@ def label_of(amount: str) -> str:
     return amount.replace("_", " ")
 
 
+def bears_on_figures(label: Column, text: Column) -> Column:
+    """Whether a row with this label and whole text names an amount or holds a unit note."""
+    return F.lower(label).isin(*map(label_of, SCORING_AMOUNTS)) | text.rlike(_UNIT_NOTE)
+
+
 def candidate_rows(filings: DataFrame, text: Column, pattern: str) -> DataFrame:
     """Each ``row`` that the pattern captures in a filing's text, or one blank row without any.
 

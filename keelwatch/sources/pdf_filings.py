@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from contextlib import suppress
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.columns import computed_once
-from keelwatch.sources.figures import FILING_KEY, candidate_rows, first_figures
+from keelwatch.sources.figures import FILING_KEY, bears_on_figures, candidate_rows, first_figures
 
 # The helpers below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,24 +58,53 @@ def extract_pdf_figures(filings: DataFrame) -> DataFrame:
 def printed_rows(filings: DataFrame) -> DataFrame:
     """The ``cells`` from left to right, per filing, ``file``, ``page`` stream and baseline ``y``.
 
-    Copies of a file count once. A file or page without text gives one row without cells.
+    Copies of a file count once. A file or page without text gives one row without cells. All
+    pieces of a page come in one list, so its rows are built where it is read.
     """
     streams = F.udf(lambda pdf: list(_page_contents(pdf or b"")), "array<binary>", useArrow=True)
     pieces = F.udf(_pieces, "array<struct<y: double, x: double, text: string>>", useArrow=True)
     key = (*FILING_KEY, "file")
     files = computed_once(filings.select(*FILING_KEY, "pdf"), file=F.md5("pdf"))
     pages = files.select(*key, F.posexplode_outer(streams("pdf")).alias("page", "stream"))
-    placed = pages.select(*key, "page", F.posexplode_outer(pieces("stream")).alias("n", "piece"))
-    cell = F.when(F.col("n").isNotNull(), F.struct("piece.x", "n", "piece.text"))
-    rows = placed.groupBy(*key, "page", F.col("piece.y").alias("y"))
-    return rows.agg(F.sort_array(F.collect_set(cell)).text.alias("cells"))
+    placed = pages.select(*key, "page", _in_reading_order(pieces("stream")).alias("pieces"))
+    lines = F.arrays_zip(F.array_distinct("pieces.y"), _lines(F.col("pieces")))
+    rows = placed.select(*key, "page", F.inline(lines).alias("y", "line"))
+    cells = F.when(F.col("y").isNotNull(), F.split("line", "\t")).otherwise(F.array())
+    return rows.select(*key, "page", "y", cells.alias("cells")).distinct()
+
+
+def _in_reading_order(pieces: Column) -> Column:
+    """A page's pieces from top to bottom, then from left to right, then as they were drawn."""
+
+    def sortable(piece: Column, n: Column) -> Column:
+        # Adding 0 makes -0.0 and 0.0 one baseline.
+        return F.struct((piece.y + 0.0).alias("y"), piece.x, n, piece.text.alias("text"))
+
+    return F.sort_array(F.transform(pieces, sortable))
+
+
+def _lines(pieces: Column) -> Column:
+    """The text of each baseline, with tabs between its pieces, which hold no tab or line break."""
+
+    def with_separator(piece: Column, n: Column) -> Column:
+        separator = F.when(piece.y == F.get(pieces, n - 1).y, "\t").when(n > 0, "\n").otherwise("")
+        return F.concat(separator, piece.text)
+
+    return F.split(F.array_join(F.transform(pieces, with_separator), ""), "\n")
 
 
 def _printed_texts(filings: DataFrame) -> DataFrame:
-    """Each file's ``text``: the rows of all pages from top to bottom, with tabs between cells."""
-    row = F.struct("page", "y", F.array_join("cells", "\t").alias("row"))
-    text = F.array_join(F.sort_array(F.collect_list(row)).row, "\n")
-    return printed_rows(filings).groupBy(*FILING_KEY, "file").agg(text.alias("text"))
+    """Each file's ``text``: the rows of all pages from top to bottom, with tabs between cells.
+
+    Only text that bears on the figures is shuffled. Other prose is left out, and other table rows
+    keep their place as two blank cells. A set ignores copies, so they need no shuffle of their own.
+    """
+    whole = F.array_join("cells", "\t")
+    kept = F.when(bears_on_figures(F.get("cells", 0), whole), whole).when(F.size("cells") > 1, "\t")
+    rows = printed_rows(filings).withColumn("row", kept)
+    row = F.when(F.col("row").isNotNull(), F.struct("page", "y", "row"))
+    text = F.array_join(F.sort_array(F.collect_set(row)).row, "\n")
+    return rows.groupBy(*FILING_KEY, "file").agg(text.alias("text"))
 
 
 def _pieces(stream: bytes | None) -> list[tuple[float, float, str]]:

@@ -5,6 +5,7 @@ import zlib
 
 import pytest
 
+from keelwatch.jobs import datasets
 from keelwatch.jobs.chains import filings_to_board, publish_filings
 from keelwatch.jobs.datasets import (
     deliver_filings,
@@ -20,8 +21,15 @@ from keelwatch.sources.html_filings import extract_html_figures
 from keelwatch.sources.pdf_filings import extract_pdf_figures, printed_rows
 from keelwatch.sources.tables import read_table
 from keelwatch.sources.topics import FolderTopic
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, input_table
-from tests.odd_tables import ODD_TICKERS
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    frame,
+    input_table,
+    session_with,
+)
+from tests.odd_tables import ODD_TICKERS, write_rows
 
 
 def row(figure, label="EBIT"):
@@ -89,6 +97,14 @@ PDF_FILES = {
     "similar label": (pdf(cells(b"1", b"EBIT margin"), cells(b"2")), 2.0),
     "absurd position": (pdf(b"BT 0 " + b"9" * 400 + b" Td 1 Tm Td <3> Tj ET " + cells(b"2")), 2.0),
     "unbalanced strings": (pdf(b"(" * 100_000 + b" " + cells(b"1")), 1.0),
+    "unit in a later cell": (
+        pdf(b"BT (Item) Tj (2020) Tj ((In Millions)) Tj ET", cells(b"2")),
+        2000000.0,
+    ),
+    "label without a figure": (pdf(b"BT (EBIT) Tj ET", cells(b"3")), 3.0),
+    "blank figure decides": (pdf(cells(b""), cells(b"1")), None),
+    "only prose": (pdf(b"BT (Accounts) Tj ET"), None),
+    "long page": (pdf(b"BT " + b"0 9 Td (Other) Tj (1) Tj " * 20_000 + b"ET " + cells(b"4")), 4.0),
     "cut off": (pdf(cells(b"9"))[:-30], None),
     "no pdf": (bytes(range(256)), None),
     "missing": (None, None),
@@ -119,6 +135,60 @@ def test_pdf_cells_are_grouped_by_file_page_and_baseline(spark):
     assert_same_rows(printed_rows(filings).select("page", "cells"), expected)
 
 
+def test_pdf_cells_keep_their_order_at_odd_positions(spark):
+    page = (
+        b"BT 9 0.3 Td (c) Tj ET BT 1 -0.3 Td (b) Tj () Tj (a\t\na) Tj ET BT 0 50 Td () Tj ET "
+        b"BT 0 %s Td (far) Tj 0 -%s Td (nowhere) Tj (either) Tj ET" % (b"9" * 400, b"9" * 400)
+    )
+    rows = printed_rows(input_table(spark, "filing_pdfs", [{"pdf": pdf(page)}] * 2))
+    assert [(str(row.y), row.cells) for row in rows.orderBy("y").collect()] == [
+        ("-inf", ["far"]),
+        ("-50.0", [""]),
+        ("0.0", ["b", "", "a a", "c"]),
+        ("nan", ["nowhere", "either"]),
+    ]
+
+
+def test_of_different_pdfs_with_one_id_the_earlier_table_row_decides(spark):
+    files = [pdf(*[cells(b"0", b"Other")] * n, cells(b"%d" % n)) for n in (3, 1, 2, 1)]
+    filings = input_table(spark, "filing_pdfs", [{"filing_id": 1, "pdf": file} for file in files])
+    assert_same_rows(extract_pdf_figures(filings).select("filing_id", "ebit"), [(1, 1.0)])
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each CSV dataset that is written."""
+    plans = []
+
+    def recording(figures, path):
+        plans.append(final_plan(figures))
+        return write_csv(figures, path)
+
+    monkeypatch.setattr(datasets, "write_csv", recording)
+    return plans
+
+
+@pytest.mark.parametrize(
+    ("table", "store", "shuffles"),
+    [("filing_pages", store_html_filings, 1), ("filing_pdfs", store_pdf_filings, 2)],
+    ids=["html", "pdf"],
+)
+def test_filings_are_parsed_where_they_are_read(
+    spark, tmp_path, written_plans, table, store, shuffles
+):
+    for n in range(spark.sparkContext.defaultParallelism):
+        write_rows(tmp_path / f"{table}.parquet/{n}.parquet", table, [{"filing_id": n}])
+    store(read_table(spark, str(tmp_path), table), str(tmp_path / "dataset"))
+    assert [plan.count("Exchange") for plan in written_plans] == [shuffles]
+
+
+def test_a_single_file_of_filings_is_dealt_out(spark, odd_dir, tmp_path, written_plans):
+    cut_up = session_with(spark, {"spark.sql.files.openCostInBytes": "1"})
+    cores = spark.sparkContext.defaultParallelism
+    store_html_filings(read_table(cut_up, odd_dir, "filing_pages").coalesce(cores), str(tmp_path))
+    assert ("RoundRobinPartitioning" in written_plans[0]) == (cores > 2)
+
+
 def test_html_and_pdf_filings_share_one_dataset(spark, tmp_path):
     pages = input_table(spark, "filing_pages", [{"filing_id": 1, "html": row("1")}])
     pdfs = input_table(spark, "filing_pdfs", [{"filing_id": 2, "pdf": pdf(cells(b"2"))}])
