daily_market_scores: shuffle prices once

Symptom: Prices were shuffled by company and day to find the last fetch, and then again by company to find the day's report.
Evidence: 6.0 million prices and 400,000 reports (0.08 GB) wrote and read 214 MB of shuffle. The first shuffle of the prices took 76 MB of that and had the largest task, at 84 MB.
Fix: The sort that carries reports forward now picks each day's last fetch too. A pass over two columns finds the tickers flooded with copies or refetches, and only those collapse ahead of it, so a flood still does not land in one task.
Effect: at 1 GB of input CPU 436 -> 420 s, shuffle 2.47 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.36 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 1770 -> 1275 s, shuffle 15.00 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 8.19 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 484 -> 328 s, shuffle 2.47 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.36 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import finite, positive
 from keelwatch.functions.scoring import health_zone, z_score
-from keelwatch.operators.assembly import daily_closes
+from keelwatch.operators.assembly import collapse_floods, daily_closes
 from keelwatch.operators.reports import current_reports
 from keelwatch.schemas import SCORING_AMOUNTS
 
@@ -17,20 +17,22 @@ def daily_scores(archive: DataFrame, prices: DataFrame) -> DataFrame:
 
     The ``market_value`` is the report's, moved by the change in the share price since. Reports and
     days are sorted into one timeline per company, along which each report is carried forward, so
-    no day is paired with more than one. Copies collapse first, and the calendar bounds a timeline.
+    no day is paired with more than one. The same sort picks each day's last fetch, so prices are
+    shuffled once. Floods collapse first, so that no timeline outgrows a task.
     """
     current = current_reports(archive.select("report_id", "ticker", *_REPORT), "report_id")
     reports = current.dropna(subset="report_date").select(
         "ticker", F.col("report_date").alias("price_date"), F.struct(*_REPORT).alias("report")
     )
-    days = daily_closes(prices).where(F.col("close") > 0)
-    timeline = Window.partitionBy("ticker").orderBy("price_date", F.asc_nulls_last("report.year"))
+    # A report has no fetch time, so a day's reports come before its prices, in order of year.
+    timeline = Window.partitionBy("ticker").orderBy("price_date", "fetched_at", "report")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = collapse_floods(prices).unionByName(reports, allowMissingColumns=True)
+    reported = events.withColumn("last_report", F.last("report", ignorenulls=True).over(so_far))
     return (
-        days.unionByName(reports, allowMissingColumns=True)
-        .withColumn("report", F.last("report", ignorenulls=True).over(so_far))
-        .dropna(subset=["close", "report"])
-        .select("ticker", "price_date", "close", "report.*")
+        daily_closes(reported, timeline)
+        .where((F.col("close") > 0) & F.col("last_report").isNotNull())
+        .select("ticker", "price_date", "close", "last_report.*")
         .withColumn("market_cap", finite("market_cap") * (F.col("close") / positive("close_price")))
         .select(
             "ticker",

@@ -1,9 +1,11 @@
 """Assemble yearly reports from fetched statement lines and daily prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numeric import finite
+from keelwatch.limits import max_group_rows
+from keelwatch.operators.lookup import pruning_filter
 from keelwatch.operators.reports import latest
 
 INCOME = "income"
@@ -27,6 +29,8 @@ LINE_ITEMS = {
 
 READY = "ready"
 
+_DAYS_A_YEAR = 365.25
+
 
 def statement_sheets(lines: DataFrame) -> DataFrame:
     """One row per ticker and statement date, null included, with the values as last fetched.
@@ -111,10 +115,34 @@ def assembly_skips(listed: DataFrame) -> DataFrame:
     return listed.select("ticker", F.explode(reasons).alias("reason")).dropna().distinct()
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
-    """The close of each ticker and day as last fetched, null unless it is finite."""
-    standing = latest(prices, ["ticker", "price_date"], "fetched_at")
-    return standing.select("ticker", "price_date", finite("close").alias("close"))
+def daily_closes(prices: DataFrame, timeline: WindowSpec | None = None) -> DataFrame:
+    """The close of each ticker and day as last fetched, null unless it is finite.
+
+    A caller that sorts the rows of ``collapse_floods`` by ticker, day and fetch anyway can pass
+    that ``timeline``. The last fetch is then picked along it, without another shuffle.
+    """
+    if timeline is None:
+        standing = latest(prices, ["ticker", "price_date"], "fetched_at")
+    else:
+        ends_day = ~F.lead("price_date").over(timeline).eqNullSafe(F.col("price_date"))
+        standing = prices.withColumn("_last", ends_day).where("_last").drop("_last")
+    return standing.drop("fetched_at").withColumn("close", finite("close"))
+
+
+def collapse_floods(prices: DataFrame) -> DataFrame:
+    """The prices that have a ticker, a day and a fetch time, fit for a window per ticker.
+
+    One pass over two columns finds the tickers with more rows than their years have days, or than
+    one task may hold. These are read apart and keep only each day's last fetch, so the calendar
+    bounds every ticker. The others are not shuffled, unless too many flood to be listed.
+    """
+    years = F.year(F.max("price_date")) - F.year(F.min("price_date")) + 1
+    most_rows = F.least(years * _DAYS_A_YEAR, F.lit(max_group_rows(prices.sparkSession)))
+    tickers = prices.groupBy("ticker").agg((F.count("price_date") > most_rows).alias("floods"))
+    may_flood = pruning_filter(tickers.where("floods"), "ticker")
+    fetches = prices.dropna(subset=["ticker", "price_date", "fetched_at"])
+    collapsed = latest(fetches.where(may_flood), ["ticker", "price_date"], "fetched_at")
+    return fetches.where(~may_flood).unionByName(collapsed)
 
 
 def yearly_closes(closes: DataFrame) -> DataFrame:

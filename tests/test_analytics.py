@@ -1,7 +1,10 @@
 """Analyses of a few made-up reports, against figures worked out by hand."""
 
+import math
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from keelwatch.analytics.daily import daily_scores
 from keelwatch.analytics.market import book_value_scores, stress_test
 from keelwatch.analytics.quality import contradictions
@@ -9,7 +12,7 @@ from keelwatch.functions.scoring import DISTRESS, GREY, SAFE
 from keelwatch.jobs.boards import store_archive_board
 from keelwatch.jobs.training import side_counts
 from keelwatch.operators import assembly
-from tests.helpers import assert_same_rows, frame, input_table
+from tests.helpers import assert_same_rows, final_plan, frame, input_table
 from tests.odd_tables import scoring
 
 # The five ratios are 0.2, 0.1, 0.1, 1.5 and 1, and x4 is 1 at book value.
@@ -112,3 +115,52 @@ def test_daily_scores_follow_the_price_from_the_last_report(spark):
             (5, 2021, None, None, DISTRESS),
         ],
     )
+
+
+def test_daily_scores_take_only_the_standing_fetch_and_report(either):
+    report = {"ticker": "A", "report_date": date(2020, 1, 1), "close_price": 10.0}
+    reports = archive(
+        either,
+        {**report, "year": 2019},
+        {**report, "year": 2018},
+        {**report, "year": 2020, "report_date": date(2020, 1, 2)},
+        {**report, "year": 2020, "report_date": None},
+        {**report, "year": 2021, "report_date": date(2020, 1, 6), "market_cap": None},
+        {**report, "year": None},
+        {**report, "ticker": None},
+    )
+    closes = [(1, 10.0, 1), (1, 99.0, None), (2, math.nan, 1), (2, 20.0, 2), (3, 10.0, 1)]
+    closes += [(3, None, 2), (4, 10.0, None), (5, 10.0, 1), (5, math.inf, 2), (7, 10.0, 1)]
+    prices = [("A", date(2020, 1, d), close, n and datetime(2025, 1, n)) for d, close, n in closes]
+    strays = [(None, date(2020, 1, 1)), ("A", None), ("a", date(2020, 1, 1))]
+    prices += [(*key, 10.0, datetime(2025, 1, 1)) for key in strays]
+    found = daily_scores(reports, input_table(either, "daily_prices", prices * 2))
+    assert_same_rows(
+        found.select(F.day("price_date"), "year", "market_value"),
+        [(1, 2019, 75.0), (2, 2019, 150.0), (7, 2021, None)],
+    )
+
+
+def refetched(spark, tickers, fetches, prefix="T"):
+    """One day's close of each ticker, fetched again every second. The close counts the fetches."""
+    return spark.range(tickers * fetches).selectExpr(
+        f"concat('{prefix}', id % {tickers}) AS ticker",
+        "date'2020-01-02' AS price_date",
+        f"double(id div {tickers} + 1) AS close",
+        f"timestamp_seconds(id div {tickers}) AS fetched_at",
+    )
+
+
+def test_only_flooding_tickers_collapse_ahead_of_their_timeline(spark):
+    calm = refetched(spark, 3, 2)
+    assert "Exchange" not in final_plan(assembly.collapse_floods(calm))
+    kept = assembly.collapse_floods(calm.union(refetched(spark, 1, 5000, "HOT")))
+    assert_same_rows(
+        kept.groupBy("ticker").agg(F.count("*"), F.max("close")),
+        [("HOT0", 1, 5000.0), ("T0", 2, 2.0), ("T1", 2, 2.0), ("T2", 2, 2.0)],
+    )
+
+
+def test_any_number_of_flooding_tickers_collapse(spark):
+    kept = assembly.collapse_floods(refetched(spark, 1200, 400))
+    assert_same_rows(kept.groupBy("close").count(), [(400.0, 1200)])

@@ -79,6 +79,12 @@ def test_calm_tickers_are_labelled_with_one_shuffle(spark, data_dir):
     assert final_plan(inputs.archive_examples(spark, data_dir)).count("Exchange") == 1
 
 
+def test_calm_prices_reach_their_daily_scores_with_one_shuffle(spark, odd_dir):
+    plan = final_plan(QUERIES["daily_market_scores"](spark, odd_dir))
+    assert not re.search(r"hashpartitioning\(ticker#\d+, price_date", plan)
+    assert [plan.count(step) for step in ("Exchange", "Sort [", "Window [")] == [2, 1, 1]
+
+
 def test_a_short_universe_reaches_the_scan(verbose, data_dir, tmp_path):
     lines = inputs.statement_lines(verbose, data_dir)
     tickers = lines.select("ticker").distinct().orderBy("ticker").take(8)
