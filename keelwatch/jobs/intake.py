@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 _BEFORE_ANY_MESSAGE = -(2**63)
 _RANGE_BITS = 18
 
+# With the year first, the sort that brings versions together also serves the write by year.
+_YEAR_AND_COMPANY = ("year", "ticker")
+
 
 @dataclass(frozen=True)
 class RoutedMessages:
@@ -131,7 +134,7 @@ class CompactedLedger(_CurrentReports):
 
         def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
             versions = sent.withColumn("messages", F.lit(1)).unionByName(held)
-            return latest(versions, COMPANY_YEAR, "msg_offset", messages=F.sum("messages"))
+            return latest(versions, _YEAR_AND_COMPANY, "msg_offset", messages=F.sum("messages"))
 
         self._take_in(messages, combine)
 
@@ -160,12 +163,15 @@ class ReportArchive(_CurrentReports):
 
         def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
             dated = sent.withColumn("report_date", parse_day("report_date"))
+            versions = held.unionByName(dated, allowMissingColumns=True)
+            # Picked column by column, a report would carry a copy of its offset beside each amount.
+            report = F.struct("msg_offset", "report_date", *AMOUNTS).alias("report")
             return latest(
-                held.unionByName(dated, allowMissingColumns=True),
-                COMPANY_YEAR,
-                F.coalesce("msg_offset", F.lit(_BEFORE_ANY_MESSAGE)),
+                versions.select(*COMPANY_YEAR, "report_id", report),
+                _YEAR_AND_COMPANY,
+                F.coalesce("report.msg_offset", F.lit(_BEFORE_ANY_MESSAGE)),
                 report_id=F.max("report_id"),
-            )
+            ).select(*COMPANY_YEAR, "report_id", "report.*")
 
         self._take_in(messages, combine)
 

@@ -122,6 +122,7 @@ def test_a_bulk_merge_reads_the_stored_reports_once(cramped, data_root, tmp_path
     file_scans = {name: plan.count("- Relation [") for name, plan in written_plans.items()}
     assert file_scans == {"offsets": 0, "ranges": 0, "reports": 1}
     assert "Join" not in written_plans["reports"]
+    assert written_plans["reports"].count("max_by(") == 1
 
 
 def test_a_small_merge_sets_unchanged_reports_aside(either, tmp_path, written_plans):
