@@ -62,11 +62,12 @@ class _CurrentReports:
         )
 
     def _take_in(
-        self, messages: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, messages: DataFrame, combine: Callable[[DataFrame, DataFrame, bool], DataFrame]
     ) -> None:
         """Store what ``combine`` makes of the new reports and the rows that they concern.
 
-        In a bulk update it gets all rows of their years, and must leave the others as they are.
+        It is told if the update is a bulk one. It then gets all rows of their years, and must
+        leave the others as they are.
         """
         stored = self._reports.numbers()
         done = [number for number in stored if number != SEED]
@@ -81,12 +82,13 @@ class _CurrentReports:
             sent, held = decoded.where(is_identified()), self._reports.read_last_by_partition()
             if stored:
                 held = held.where(pruning_filter(sent, "year"))
-            if not stored or self._is_bulk(sent):
-                self._reports.write(number, combine(sent, held))
+            bulk = not stored or self._is_bulk(sent)
+            if bulk:
+                self._reports.write(number, combine(sent, held, bulk))
                 return
             concerned = sent.select(*COMPANY_YEAR, F.lit(True).alias("concerned")).distinct()
             held = attach(held, concerned, COMPANY_YEAR, "left", skewed=False)
-            changed = combine(sent, held.where("concerned").drop("concerned"))
+            changed = combine(sent, held.where("concerned").drop("concerned"), bulk)
             unchanged = held.where("concerned IS NULL").drop("concerned")
             self._reports.write(number, unchanged.unionByName(changed))
 
@@ -132,7 +134,7 @@ class CompactedLedger(_CurrentReports):
     def fold(self, messages: DataFrame) -> None:
         """Add the messages that have not been folded yet."""
 
-        def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
+        def combine(sent: DataFrame, held: DataFrame, _bulk: bool) -> DataFrame:
             versions = sent.withColumn("messages", F.lit(1)).unionByName(held)
             return latest(versions, _YEAR_AND_COMPANY, "msg_offset", messages=F.sum("messages"))
 
@@ -161,17 +163,20 @@ class ReportArchive(_CurrentReports):
     def merge(self, messages: DataFrame) -> None:
         """Let the last message of each company and year replace the stored report, whole."""
 
-        def combine(sent: DataFrame, held: DataFrame) -> DataFrame:
+        def last_sent(versions: DataFrame, offset: str) -> DataFrame:
+            order = F.coalesce(offset, F.lit(_BEFORE_ANY_MESSAGE))
+            return latest(versions, _YEAR_AND_COMPANY, order, report_id=F.max("report_id"))
+
+        def combine(sent: DataFrame, held: DataFrame, bulk: bool) -> DataFrame:
             dated = sent.withColumn("report_date", parse_day("report_date"))
             versions = held.unionByName(dated, allowMissingColumns=True)
-            # Picked column by column, a report would carry a copy of its offset beside each amount.
+            if not bulk:
+                return last_sent(versions, "msg_offset")
+            # Picked column by column, a report carries a copy of its offset beside each amount.
             report = F.struct("msg_offset", "report_date", *AMOUNTS).alias("report")
-            return latest(
-                versions.select(*COMPANY_YEAR, "report_id", report),
-                _YEAR_AND_COMPANY,
-                F.coalesce("report.msg_offset", F.lit(_BEFORE_ANY_MESSAGE)),
-                report_id=F.max("report_id"),
-            ).select(*COMPANY_YEAR, "report_id", "report.*")
+            ids = (*COMPANY_YEAR, "report_id")
+            current = last_sent(versions.select(*ids, report), "report.msg_offset")
+            return current.select(*ids, "report.*")
 
         self._take_in(messages, combine)
 

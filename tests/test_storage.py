@@ -129,7 +129,7 @@ def test_a_small_merge_sets_unchanged_reports_aside(either, tmp_path, written_pl
     stored = ReportArchive(either, str(tmp_path))
     stored.load(input_table(either, "annual_reports", [(n, f"T{n}", 2020) for n in range(50)]))
     stored.merge(input_table(either, "report_messages", [message(0, ticker="T0", year=2020)]))
-    assert "Join" in written_plans["reports"]
+    assert "Join" in written_plans["reports"] and written_plans["reports"].count("max_by(") > 1
     assert_same_rows(stored.read().groupBy("action").count(), [("kept", 49), ("updated", 1)])
 
 
